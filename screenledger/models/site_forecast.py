@@ -19,7 +19,7 @@ _AHEAD = range(1, HORIZON_DAYS + 1)
 
 # Open cases are counted by age in days, as young ones clear much sooner than old ones.
 _AGE_GROUPS = {"fresh": "<= 2", "young": "BETWEEN 3 AND 6", "aged": "BETWEEN 7 AND 14", "old": "> 14"}
-_FEATURES = ("1", *_AGE_GROUPS, "level", "weekday_level", "onsets")
+_FEATURES = (*_AGE_GROUPS, "level", "weekday_level", "onsets")
 
 
 def forecast_open_cases(feed: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -29,29 +29,32 @@ def forecast_open_cases(feed: DataFrame, cutoff: dt.date) -> DataFrame:
     level. A site's weight falls with its level, so that a large chain does not decide the fit.
     """
     rows = usable_rows(feed, cutoff + dt.timedelta(days=HORIZON_DAYS)).where(not_null("cmh_id"))
-    by_day_ahead = ", ".join(
-        f"if(ahead = {ahead}, double({name}), 0D)" for ahead in _AHEAD for name in _FEATURES
-    )
-    site_days = _site_days(rows, weekly_cutoffs(cutoff)).withColumns(
-        {
-            "features": array_to_vector(F.expr(f"array({by_day_ahead})")),
-            "weight": 1 / (1 + F.col("level")),
-        }
-    )
+    site_days = _site_days(rows, weekly_cutoffs(cutoff))
     # A day that the whole feed lacks says nothing about its cases.
     feed_days = observed_days(rows.where(F.col("date") <= cutoff)).select("date")
-    training = site_days.join(F.broadcast(feed_days), "date")
+    # Most sites look alike, and pooling equal examples leaves a least-squares fit unchanged.
+    examples = materialize(
+        site_days.join(F.broadcast(feed_days), "date")
+        .groupBy("ahead", *_FEATURES)
+        .agg(F.avg("actual").alias("actual"), F.expr("count(*) / (1 + level) AS weight"))
+    )
     coming = site_days.where(F.col("cutoff") == cutoff)
-    if training.where("actual > 0").isEmpty():
+    if examples.where("actual > 0").isEmpty():
         predicted = coming.withColumn("prediction", F.expr(" + ".join(_AGE_GROUPS)))
     else:
         regression = LinearRegression(
             labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
         )
-        predicted = regression.fit(training).transform(coming)
+        predicted = regression.fit(_with_vector(examples)).transform(_with_vector(coming))
     return predicted.selectExpr("cmh_id", "date", "actual", "greatest(prediction, 0D) AS forecast")
 
 
+def _with_vector(site_days: DataFrame) -> DataFrame:
+    """Add `features`, in which each day ahead has its own constant and its own copy of each."""
+    slots = (f"if(ahead = {n}, double({name}), 0D)" for n in _AHEAD for name in (1, *_FEATURES))
+    return site_days.withColumn("features", array_to_vector(F.expr(f"array({', '.join(slots)})")))
+
+
 def _site_days(rows: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     """One row per site, cutoff and day `ahead`, with the features known on the cutoff."""
     level_days = 7 * _LEVEL_WEEKS

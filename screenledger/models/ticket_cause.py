@@ -17,29 +17,24 @@ _VOCABULARY_SIZE = 1 << 16
 def classify_ticket_cause(tickets: DataFrame, scored_from: dt.date) -> DataFrame:
     """A `predicted_cause` for each ticket that has no cause or was opened from `scored_from` on.
 
-    Naive Bayes learns from the other tickets. It counts a term once per note, so a pasted log
+    Naive Bayes learns from the other tickets. It counts a word once per note, so a pasted log
     cannot drown what the agent wrote. The prediction is null only if there is nothing to learn.
     """
     is_example = (F.col("opened_at") < midnight(scored_from)) & not_null("cause")
-    notes = tickets.withColumn("words", _words("description")).withColumn("terms", _terms("words"))
+    notes = tickets.withColumn("words", _words("description"))
     examples, others = notes.where(is_example), notes.where(~is_example)
     causes = StringIndexer(inputCol="cause", outputCol="label").fit(examples)
     if not causes.labels:
         return others.selectExpr("case_number", "cause", "string(NULL) AS predicted_cause")
-    terms = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE
+    words = CountVectorizer(
+        inputCol="words", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE
     )
-    model = Pipeline(stages=[terms, NaiveBayes()]).fit(causes.transform(examples))
+    model = Pipeline(stages=[words, NaiveBayes()]).fit(causes.transform(examples))
     predicted = F.get(F.lit(causes.labels), F.col("prediction").cast("int"))
     return model.transform(others).select("case_number", "cause", predicted.alias("predicted_cause"))
 
 
 def _words(text: str) -> Column:
-    """The lower-cased words of the whole text in any script. Numbers say nothing about causes."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
-
-
-def _terms(words: str) -> Column:
-    """Words and adjacent pairs, plus an empty term so that even a blank note has one."""
-    pairs = f"transform({words}, (word, at) -> concat_ws(' ', word, get({words}, at + 1)))"
-    return F.expr(f"array_distinct(concat(array(''), {words}, {pairs}))")
+    """The distinct lower-cased words of the text, plus an empty one so that no note has none."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.array_append(F.array_distinct(words), "")

@@ -19,6 +19,7 @@ from screenledger.operators.joins import lookup
 from screenledger.operators.spans import merge_spans, span_days
 from screenledger.reports.dimensions import sku_type_names, with_ranking, with_sku
 from screenledger.reports.screen_days import identified_screens, screens_by_site, with_down_days
+from screenledger.sources.workspace import materialize
 
 _AVAILABILITY = "(screen_days - down_days) / screen_days"
 
@@ -85,7 +86,7 @@ def site_monthly_availability(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 def site_wide_outages(history: DataFrame, feed: DataFrame, min_screens: int = 2) -> DataFrame:
     """The runs of days on which a site had at least `min_screens` screens and all were down."""
-    screens = _sited_screens(history, feed)
+    screens = materialize(_sited_screens(history, feed))
     site_block = ["cmh_id", "block"]
     dark = (
         screens.groupBy(site_block)

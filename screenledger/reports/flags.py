@@ -10,41 +10,51 @@ A device's rows are taken in order of date, then type, inventory id and site, wi
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import indicator
 from screenledger.functions.dates import hours_crossed, whole_days
 from screenledger.operators.calendars import first_date
 from screenledger.operators.neighbours import with_neighbour_dates
+from screenledger.operators.tallies import count_fortnights, unpack_tallies
 
 FEED_COLUMNS = ("date", "asset_id", "ams_id", "cmh_id", "device_type")
 SAME_DAY_ORDER = ("device_type", "ams_id", "cmh_id")
 
 
+def with_surroundings(rows: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Describe each row's neighbours as `unpack_tallies` describes those of a tally."""
+    return (
+        with_neighbour_dates(rows, "asset_id", ties)
+        .selectExpr(
+            "*",
+            "datediff(date, prev_date) <=> 1 AS follows_on",
+            "coalesce(datediff(next_date, date) <= 1, false) AS goes_on",
+            "next_date IS NULL AS is_last",
+        )
+        .drop("prev_date", "next_date")
+    )
+
+
 def new_rows(first_day: Column, copies: Column) -> Column:
-    """How many of `copies` successive rows of one date are new, given the first's `prev_date`."""
-    continuing = F.expr("if(datediff(date, prev_date) = 1, 1, 0)")
-    return F.when(F.col("date") != first_day, copies - continuing).otherwise(0)
+    """How many of `copies` successive rows of one date are new, given their surroundings."""
+    return F.when(F.col("date") != first_day, copies - F.expr("int(follows_on)")).otherwise(0)
 
 
 def closed_rows(today: dt.date | None) -> Column:
-    """1 if a row closes its case, given its `next_date`. Without `today` no day is exempt."""
-    ends_history = F.expr("next_date IS NULL AND date IS NOT NULL")
-    is_today = F.col("date").eqNullSafe(today)
-    return indicator(F.expr("datediff(next_date, date) > 1") | (ends_history & ~is_today))
+    """1 if a row closes its case, given its surroundings. Without `today` no day is exempt."""
+    still_open = F.col("is_last") & F.col("date").eqNullSafe(today)
+    return indicator(F.expr("date IS NOT NULL AND NOT goes_on") & ~still_open)
 
 
 def case_flags(feed: DataFrame, today: dt.date | None) -> DataFrame:
     """Every feed row with all its columns, plus `new_case` and `closed_case` as 1 or 0."""
     ties = [name for name in (*SAME_DAY_ORDER, "loaded_at") if name in feed.columns]
-    return (
-        with_neighbour_dates(feed, "asset_id", ties)
-        .withColumn("new_case", new_rows(first_date(feed), F.lit(1)))
-        .withColumn("closed_case", closed_rows(today))
-        .drop("prev_date", "next_date")
-    )
+    flags = {"new_case": new_rows(first_date(feed), F.lit(1)), "closed_case": closed_rows(today)}
+    return with_surroundings(feed, ties).withColumns(flags).drop("follows_on", "goes_on", "is_last")
 
 
 def flag_new_case(feed: DataFrame) -> DataFrame:
@@ -79,29 +89,17 @@ def hourly_gap_flags(feed: DataFrame) -> DataFrame:
     )
 
 
-def tally_feed(feed: DataFrame) -> DataFrame:
-    """One row per device, day and type, with its number of `copies` and greatest `cmh_id`.
-
-    Rows that agree in these three are adjacent in the flag order, so the ledgers can count their
-    flags without seeing them one by one.
-    """
-    return feed.groupBy("asset_id", "date", "device_type").agg(
-        F.count("*").alias("copies"), F.max("cmh_id").alias("cmh_id")
-    )
+def count_feed(feed: DataFrame, *aggregates: Column) -> DataFrame:
+    """The feed's rows counted per device, type and day, in the form that `flag_tallies` takes."""
+    return count_fortnights(feed, "asset_id", "device_type", *aggregates)
 
 
-def flag_tallies(tallies: DataFrame, first_day: Column, today: dt.date | None) -> DataFrame:
-    """Add to each tally how many of its rows are `new_rows` and `closed_rows`.
+def flag_tallies(counted: DataFrame, first_day: Column, today: dt.date | None) -> DataFrame:
+    """Per device, day and type, how many of its `copies` are `new_rows` and `closed_rows`.
 
-    The window holds one row per day and type, even for a tag that fills much of the feed.
+    Rows that agree in those three are adjacent in the flag order, so the ledgers can count their
+    flags without sorting them one by one.
     """
-    history = Window.partitionBy("asset_id").orderBy(
-        F.asc_nulls_last("date"), F.asc_nulls_last("device_type")
-    )
-    return tallies.withColumns(
-        {"prev_date": F.lag("date").over(history), "next_date": F.lead("date").over(history)}
-    ).select(
-        *tallies.columns,
-        new_rows(first_day, F.col("copies")).alias("new_rows"),
-        closed_rows(today).alias("closed_rows"),
+    return unpack_tallies(counted).withColumns(
+        {"new_rows": new_rows(first_day, F.col("copies")), "closed_rows": closed_rows(today)}
     )

@@ -9,7 +9,7 @@ from screenledger.functions.columns import emit, not_null
 from screenledger.functions.dates import ONE_DAY
 from screenledger.operators.calendars import first_date
 from screenledger.reports.dimensions import under_each_ranking
-from screenledger.reports.flags import FEED_COLUMNS, case_flags, flag_tallies, tally_feed
+from screenledger.reports.flags import FEED_COLUMNS, case_flags, count_feed, flag_tallies
 
 _CONTINUES = "new_rows < copies"
 _OPENS = "new_rows > 0"
@@ -24,7 +24,7 @@ def daily_case_summary(feed: DataFrame, today: dt.date, first_day: Column | None
     """
     first_day = first_date(feed) if first_day is None else first_day
     return (
-        flag_tallies(tally_feed(feed), first_day, today)
+        flag_tallies(count_feed(feed), first_day, today)
         .groupBy("device_type", "date")
         .agg(
             F.count("asset_id").alias("open_cases"),
@@ -68,17 +68,47 @@ def case_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
 def case_ledger_by_rank(feed: DataFrame, accounts: DataFrame, today: dt.date) -> DataFrame:
     """`case_ledger` split by the ranking of the site that `asset_site_map` gives each device."""
     site = F.when(not_null("asset_id"), F.max("cmh_id").over(Window.partitionBy("asset_id")))
-    movements = _device_movements(_flagged(feed).withColumn("cmh_id", site), "cmh_id")
-    ranked = under_each_ranking(movements.where(F.col("date") != today), accounts)
-    label = F.col("ranking").cast("string").alias("clinic_ranking")
-    return _balances(ranked, label).orderBy(
-        F.desc("date"), F.asc_nulls_last("device_type"), F.asc_nulls_last("clinic_ranking")
+    return (
+        count_feed(feed, F.max("cmh_id").alias("cmh_id"))
+        .withColumn("cmh_id", site)
+        .transform(under_each_ranking, accounts)
+        .transform(flag_tallies, first_date(feed), None)
+        .transform(roll_forward, "ranking")
+        .withColumn("ranking", F.col("ranking").cast("string"))
+        .withColumnRenamed("ranking", "clinic_ranking")
+        .where(F.col("date") != today)
+        .orderBy(F.desc("date"), *map(F.asc_nulls_last, ("device_type", "clinic_ranking")))
     )
 
 
-def roll_forward(flagged_tallies: DataFrame) -> DataFrame:
-    """The ledger for all dates. A date's row needs only that day's and the next day's tallies."""
-    return _balances(_device_movements(flagged_tallies))
+def roll_forward(tallies: DataFrame, *splits: str) -> DataFrame:
+    """The ledger of flagged tallies for all dates. A date needs only its own and the next day.
+
+    A day starts with the devices present on it, plus those `carried` in: they continue a case the
+    next day without a row of that type on this one, as opening stock or after a change of type.
+    """
+    bookings = emit(
+        {"date": F.date_sub("date", 1), "held": F.col("carried"), "new": F.col("new"), "closed": 0},
+        {"date": F.col("date"), "held": F.col("present"), "new": 0, "closed": F.col("closed")},
+    )
+    return (
+        tallies.where(not_null("date"))
+        .groupBy("device_type", "date", *splits)
+        .agg(
+            F.count("asset_id").alias("present"),
+            _devices_where(f"{_CONTINUES} AND NOT kind_on_eve").alias("carried"),
+            _devices_where(_OPENS).alias("new"),
+            _devices_where(_CLOSES).alias("closed"),
+        )
+        .select("device_type", *splits, bookings)
+        .groupBy("device_type", "date", *splits)
+        .agg(
+            F.sum("held").alias("starting_balance"),
+            F.sum("new").alias("new_cases"),
+            F.sum("closed").alias("closed_cases"),
+        )
+        .withColumn("net_cases", F.expr("starting_balance + new_cases - closed_cases"))
+    )
 
 
 def as_published(ledger: DataFrame, today: dt.date) -> DataFrame:
@@ -157,40 +187,9 @@ def ledger_dates(feed: DataFrame) -> DataFrame:
 
 
 def _flagged(feed: DataFrame, today: dt.date | None = None) -> DataFrame:
-    return flag_tallies(tally_feed(feed), first_date(feed), today)
+    return flag_tallies(count_feed(feed), first_date(feed), today)
 
 
 def _devices_where(condition: str) -> Column:
     """Count tagged devices. A group has one row per device, so no distinct count is needed."""
     return F.expr(f"count_if(asset_id IS NOT NULL AND {condition})")
-
-
-def _device_movements(flagged: DataFrame, *carried: str) -> DataFrame:
-    """One row per device, type and ledger date, grouped within the flag window's partitions."""
-    bookings = emit(
-        {
-            "date": F.date_sub("date", 1),
-            "held": F.expr(_CONTINUES),
-            "opens": F.expr(_OPENS),
-            "closes": False,
-        },
-        {"date": F.col("date"), "held": True, "opens": False, "closes": F.expr(_CLOSES)},
-    )
-    return (
-        flagged.where(not_null("date"))
-        .select("asset_id", "device_type", *carried, bookings)
-        .groupBy("asset_id", "device_type", "date", *carried)
-        .agg(*(F.max(name).alias(name) for name in ("held", "opens", "closes")))
-    )
-
-
-def _balances(movements: DataFrame, *splits: Column) -> DataFrame:
-    return (
-        movements.groupBy("device_type", "date", *splits)
-        .agg(
-            _devices_where("held").alias("starting_balance"),
-            _devices_where("opens").alias("new_cases"),
-            _devices_where("closes").alias("closed_cases"),
-        )
-        .withColumn("net_cases", F.expr("starting_balance + new_cases - closed_cases"))
-    )

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from screenledger.functions.dates import ONE_DAY
 from screenledger.operators.calendars import first_date
 from screenledger.operators.joins import lookup
-from screenledger.operators.neighbours import with_neighbour_dates
 from screenledger.reports.dimensions import is_installed
-from screenledger.reports.flags import FEED_COLUMNS, SAME_DAY_ORDER, closed_rows, new_rows
+from screenledger.reports.flags import (
+    FEED_COLUMNS,
+    SAME_DAY_ORDER,
+    closed_rows,
+    new_rows,
+    with_surroundings,
+)
 from screenledger.vocabulary import ANDROID, LINUX
 
 # The prefix of each group of measures, and the rows that it covers.
@@ -57,7 +62,7 @@ def installed_case_flags(
         .transform(lookup, rankings, "cmh_id")
         .selectExpr(*FEED_COLUMNS, "ranking", "listings * coalesce(accounts, 1) AS copies")
     )
-    return with_neighbour_dates(paired, "asset_id", [*SAME_DAY_ORDER, "ranking"]).select(
+    return with_surroundings(paired, [*SAME_DAY_ORDER, "ranking"]).select(
         "date",
         "ranking",
         "device_type",

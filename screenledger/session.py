@@ -10,6 +10,10 @@ SETTINGS = {
     # Lookups count on adaptive execution to broadcast small tables and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writing a few partitions at once spares the sort before a partitioned write.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The reports share much generated code, more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

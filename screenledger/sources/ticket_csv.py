@@ -7,6 +7,7 @@ accounted for. So a record is matched strictly by a pattern, then cast to the de
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenledger.functions.columns import emit
 from screenledger.sources.schemas import EXPORT_HEADINGS, SCHEMAS
 
 ACCEPTED = "ok"
@@ -45,12 +46,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("case_number"), "bad_number")
         .otherwise(ACCEPTED)
     )
+    values = {name: F.when(F.col("outcome") == ACCEPTED, F.col(name)) for name in fields}
+    # Emitting the result keeps later filters from being pushed down with a copy of every pattern.
     return (
         lines.where("line_no > 1")
         .withColumns(fields)
         .withColumns(typed)
         .withColumn("outcome", outcome)
-        .withColumns({name: F.when(F.col("outcome") == ACCEPTED, F.col(name)) for name in fields})
+        .select(*lines.columns, emit({"outcome": F.col("outcome"), **values}))
     )
 
 

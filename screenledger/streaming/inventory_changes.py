@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
+from screenledger.operators.joins import lookup
 from screenledger.sources.revisions import AppendTable
+from screenledger.sources.workspace import materialize
 from screenledger.streaming.job import StreamJob
 
 _STATE = "struct<status: string, cmh_id: bigint>"
@@ -28,11 +30,7 @@ class InventoryChanges(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        exported = (
-            batch.where(not_null("ams_id"))
-            .groupBy("ams_id", "export_date")
-            .agg(F.max(F.struct("status", "cmh_id")).alias("new"), F.lit(True).alias("in_batch"))
-        )
+        exported = _exported_states(batch).withColumn("in_batch", F.lit(True))
         logged = self.log.read(before=batch_id).drop("old").withColumn("in_batch", F.lit(False))
         changes = (
             logged.unionByName(exported)
@@ -54,3 +52,24 @@ class InventoryChanges(StreamJob):
                 "new.cmh_id AS new_cmh_id",
             )
         )
+
+
+def _exported_states(exports: DataFrame) -> DataFrame:
+    """Each device's state, as `new`, in every export in which it can have changed.
+
+    Most devices show one state throughout a batch, and only their first export matters. Just the
+    others are followed export by export.
+    """
+    rows = exports.where(not_null("ams_id")).select("ams_id", "status", "cmh_id", "export_date")
+    states = rows.groupBy("ams_id", "status", "cmh_id").agg(F.min("export_date").alias("since"))
+    first = F.min(F.struct("since", "status", "cmh_id")).alias("first")
+    devices = materialize(states.groupBy("ams_id").agg(F.count("*").alias("states"), first))
+    steady = devices.where("states = 1").selectExpr(
+        "ams_id", "first.since AS export_date", "struct(first.status, first.cmh_id) AS new"
+    )
+    changing = (
+        lookup(rows, devices.where("states > 1").select("ams_id"), "ams_id", "semi")
+        .groupBy("ams_id", "export_date")
+        .agg(F.max(F.struct("status", "cmh_id")).alias("new"))
+    )
+    return steady.unionByName(changing)

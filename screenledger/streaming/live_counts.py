@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from screenledger.functions.columns import not_null
 from screenledger.functions.dates import Day, is_among, shifted
 from screenledger.reports.coverage import disconnects_by_rank
-from screenledger.reports.flags import flag_tallies, tally_feed
+from screenledger.reports.flags import count_feed, flag_tallies
 from screenledger.reports.ledger import as_published, roll_forward
 from screenledger.sources.revisions import ReplaceTable
 from screenledger.streaming.job import DayLog, StreamJob
@@ -25,10 +25,8 @@ class LiveCaseLedger(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, today: dt.date):
         super().__init__(spark, output_dir)
         self.today = today
-        self.tallies = DayLog(
-            spark,
-            f"{output_dir}/tallies",
-            "asset_id string, date date, device_type string, copies bigint",
+        self.sightings = DayLog(
+            spark, f"{output_dir}/sightings", "asset_id string, date date, device_type string"
         )
         self.ledger = ReplaceTable(
             spark,
@@ -38,8 +36,8 @@ class LiveCaseLedger(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.tallies.append(batch_id, tally_feed(batch.where(not_null("date"))))
-        changed = self.tallies.days_of(batch_id)
+        self.sightings.append(batch_id, batch.where(not_null("date")))
+        changed = self.sightings.days_of(batch_id)
         if not changed:
             return
         earlier_first_day = self._first_day(before=batch_id) or min(changed)
@@ -48,8 +46,9 @@ class LiveCaseLedger(StreamJob):
             # What was the opening stock may now be new.
             changed.add(earlier_first_day)
         restated = shifted(changed, -1, 0)
-        flagged = flag_tallies(self.tallies.read(shifted(restated, 0, 1)), F.lit(first_day), None)
-        ledger = _restate(self.ledger.read(before=batch_id), roll_forward(flagged), restated)
+        counted = count_feed(self.sightings.read(shifted(restated, 0, 1)))
+        fresh = roll_forward(flag_tallies(counted, F.lit(first_day), None))
+        ledger = _restate(self.ledger.read(before=batch_id), fresh, restated)
         self.ledger.write(batch_id, ledger, note={"first_day": first_day.isoformat()})
 
     def result(self) -> DataFrame:
