@@ -61,10 +61,9 @@ def _centres(sites: DataFrame, scaled: list[Column], count: int) -> list[np.ndar
     if points.isEmpty():
         return [np.zeros(len(scaled))]
     vectors = points.withColumn("features", array_to_vector("point"))
-    runs = (
-        KMeans(k=count, weightCol="sites", seed=seed, maxIter=100, tol=2e-3).fit(vectors)
-        for seed in _SEEDS
-    )
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=count, weightCol="sites", solver="row", maxIter=100, tol=2e-3)
+    runs = (kmeans.setSeed(seed).fit(vectors) for seed in _SEEDS)
     return min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import stripe
 
+_STRIPES_PER_PARTITION = 8
+
 
 def with_neighbour_dates(rows: DataFrame, key: str, ties: Sequence[str]) -> DataFrame:
     """Add `prev_date` and `next_date` within `key`, ordered by `date` then `ties`, nulls last.
@@ -16,8 +18,10 @@ def with_neighbour_dates(rows: DataFrame, key: str, ties: Sequence[str]) -> Data
     Only the two ends of each stripe meet in the key's own window, which so holds a bounded
     number of rows per day however many the key has.
 
-    The stripe includes the input partition so that even exact copies of a row are spread.
+    Each input partition brings a few stripes of its own. Their number thus grows with the input,
+    and even exact copies of a row are spread.
     """
+    own_stripe = stripe(F.spark_partition_id(), stripe(*ties) % _STRIPES_PER_PARTITION)
     order = [F.asc_nulls_last(name) for name in ties]
     in_stripe = Window.partitionBy(key, "date", "_stripe").orderBy(*order)
     enclosed = (F.lag("_stripe").over(in_stripe) + F.lead("_stripe").over(in_stripe)).isNotNull()
@@ -25,7 +29,7 @@ def with_neighbour_dates(rows: DataFrame, key: str, ties: Sequence[str]) -> Data
     in_key = Window.partitionBy(key, "_aside").orderBy(F.asc_nulls_last("date"), *order)
     own_date = F.when(F.col("_aside").isNotNull(), F.col("date"))
     return (
-        rows.withColumn("_stripe", stripe(*ties, F.spark_partition_id()))
+        rows.withColumn("_stripe", own_stripe)
         .withColumn("_aside", F.when(enclosed, F.xxhash64("date", "_stripe")))
         .withColumns(
             {

@@ -10,7 +10,6 @@ import json
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenledger.functions.dates import Day
@@ -109,8 +108,8 @@ class AppendTable:
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            # The limit tells the planner that there is nothing to run.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
         return reader.parquet(*folders).select(self.schema.names)
 

@@ -11,6 +11,21 @@ ALERT_DEVICES = 3
 RECURRENCE_DAYS = 7
 
 
+def earliest_reports(reports: DataFrame, devices: int) -> DataFrame:
+    """The first `devices` devices to be reported for each site and day, with their `place`.
+
+    Spark applies a limit on `row_number` before the window's shuffle too, so a large site sends
+    only that many rows from each task.
+    """
+    by_arrival = Window.partitionBy("cmh_id", "date").orderBy("loaded_at", "asset_id")
+    return (
+        reports.groupBy("cmh_id", "date", "asset_id")
+        .agg(F.min("loaded_at").alias("loaded_at"))
+        .withColumn("place", F.row_number().over(by_arrival))
+        .where(F.col("place") <= devices)
+    )
+
+
 class SiteAlerts(StreamJob):
     """One alert per site and day, timed by the report that made `threshold` devices down."""
 
@@ -27,10 +42,11 @@ class SiteAlerts(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.reports.append(batch_id, self._earliest(batch.where(not_null("asset_id", "cmh_id", "date"))))
+        complete = batch.where(not_null("asset_id", "cmh_id", "date"))
+        self.reports.append(batch_id, earliest_reports(complete, self.threshold))
         days = self.reports.days_of(batch_id)
         due = (
-            self._earliest(self.reports.read(days))
+            earliest_reports(self.reports.read(days), self.threshold)
             .where(F.col("place") == self.threshold)
             .withColumnRenamed("loaded_at", "alerted_at")
         )
@@ -40,20 +56,6 @@ class SiteAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _earliest(self, reports: DataFrame) -> DataFrame:
-        """The first `threshold` devices of each site and day; no later one can affect the alert.
-
-        Spark applies a limit on `row_number` before the window's shuffle too, so a large site
-        sends only that many rows from each task.
-        """
-        by_arrival = Window.partitionBy("cmh_id", "date").orderBy("loaded_at", "asset_id")
-        return (
-            reports.groupBy("cmh_id", "date", "asset_id")
-            .agg(F.min("loaded_at").alias("loaded_at"))
-            .withColumn("place", F.row_number().over(by_arrival))
-            .where(F.col("place") <= self.threshold)
-        )
-
 
 class TicketRecurrence(StreamJob):
     """Days on which a device is down again `within_days` after its ticket was closed.

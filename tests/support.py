@@ -86,6 +86,11 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def physical_plan(result):
+    """The text of the DataFrame's physical plan; the final one if it has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
     return repr(exact), [value for value in row if isinstance(value, float)], repr(row)
@@ -99,7 +104,11 @@ def _close(left, right):
 
 def assert_rows(result, expected):
     """The DataFrame holds exactly the expected rows, in any order."""
-    actual, expected = sorted(rows_of(result), key=_sort_key), sorted(expected, key=_sort_key)
+    assert_same_rows(rows_of(result), expected)
+
+
+def assert_same_rows(actual, expected):
+    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
         same = len(found) == len(wanted) and all(map(_close, found, wanted))
         assert same, f"found {found}, expected {wanted}"
