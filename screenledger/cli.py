@@ -34,7 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="plan", metavar="PLAN", required=True)
     for name, plan in PLANS.items():
         description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with one <table>.parquet per input")
         command.add_argument("--save", metavar="PATH", help="write the result as a new table")
         for parameter in inspect.signature(plan).parameters.values():

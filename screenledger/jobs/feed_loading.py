@@ -16,7 +16,9 @@ class FeedStore:
     def __init__(self, spark: SparkSession, output_dir: str):
         columns = SCHEMAS["issue_daily"].toDDL()
         self.feed = AppendTable(spark, f"{output_dir}/feed", columns, partition_by="date")
-        self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", f"{columns}, outcome string")
+        self.quarantine = AppendTable(
+            spark, f"{output_dir}/quarantine", f"{columns}, outcome string"
+        )
 
     def load(self, delivery_no: int, delivery: DataFrame) -> None:
         """Add a delivery. Loading its number again only completes what a stop left undone."""

@@ -25,7 +25,10 @@ class LatestInventory:
         states = (
             exports.where(not_null("ams_id"))
             .groupBy("ams_id", *STATE_COLUMNS)
-            .agg(F.min("export_date").alias("first_export"), F.max("export_date").alias("last_export"))
+            .agg(
+                F.min("export_date").alias("first_export"),
+                F.max("export_date").alias("last_export"),
+            )
         )
         merged = (
             states.unionByName(self.table.read())

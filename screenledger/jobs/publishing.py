@@ -46,12 +46,11 @@ def publish_reports(
     def view(name: str, rows: DataFrame) -> Report:
         return Report(name, "view", publish_view(rows, name))
 
-    fleet = view(
-        "fleet_coverage", coverage.fleet_coverage(*(tables[name] for name in COVERAGE_INPUTS), since)
-    )
+    fleet_tables = (tables[name] for name in COVERAGE_INPUTS)
+    fleet = view("fleet_coverage", coverage.fleet_coverage(*fleet_tables, since))
     reconciled = ensure_table(
         reconciliation.reconcile_closed_cases(closures, tickets, tables["assets_history"]),
-        f"{output_dir}/reconcile_closed_cases/as_of={now:%Y%m%dT%H%M%S}",
+        _table_path(output_dir, "reconcile_closed_cases", now),
     )
     audit = audits.case_device_audit(closures, tickets, tables["clinics"], tables["devices"])
     return [
@@ -68,6 +67,14 @@ def publish_reports(
     ]
 
 
+def archive(reports: list[Report], output_dir: str, now: dt.datetime) -> list[Report]:
+    """Store every report as a table for readers outside the session, whose views end with it."""
+    return [
+        report._replace(rows=ensure_table(report.rows, _table_path(output_dir, report.name, now)))
+        for report in reports
+    ]
+
+
 def row_counts(reports: list[Report]) -> DataFrame:
     """The number of rows that a reader of each report gets."""
     counts = (
@@ -77,3 +84,7 @@ def row_counts(reports: list[Report]) -> DataFrame:
         for name, kind, rows in reports
     )
     return reduce(DataFrame.union, counts)
+
+
+def _table_path(output_dir: str, name: str, now: dt.datetime) -> str:
+    return f"{output_dir}/{name}/as_of={now:%Y%m%dT%H%M%S}"

@@ -91,7 +91,11 @@ def snapshots_as_known(
     return (
         unpack_days(masks, "is_open", "is_new", "is_closed")
         .groupBy("date", "ranking")
-        .agg(*(F.count_if(f"is_{kind}").alias(f"{kind}_cases") for kind in ("open", "new", "closed")))
+        .agg(
+            F.count_if("is_open").alias("open_cases"),
+            F.count_if("is_new").alias("new_cases"),
+            F.count_if("is_closed").alias("closed_cases"),
+        )
         .withColumn("new_cases", after_opening_stock)
         .join(runs, "date")
         .withColumnRenamed("date", "run_date")

@@ -17,7 +17,9 @@ def load_ticket_exports(lines: DataFrame, output_dir: str) -> DataFrame:
     origin = ("file_name", "line_no", "exported_on", "outcome")
     fields = list(EXPORT_HEADINGS.values())
     is_accepted = F.col("outcome") == ACCEPTED
-    records = ensure_table(parsed.where(is_accepted).select(*origin, *fields), f"{output_dir}/records")
+    records = ensure_table(
+        parsed.where(is_accepted).select(*origin, *fields), f"{output_dir}/records"
+    )
     rejects = ensure_table(
         parsed.where(~is_accepted).select(*origin, "line_text"), f"{output_dir}/quarantine"
     )

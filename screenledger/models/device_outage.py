@@ -60,7 +60,9 @@ def predict_device_outage(
 def _installed_on(history: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     """The screens in the exports of the cutoff days; other exports are not read."""
     exported = F.col("export_date")
-    on_cutoffs = ((exported >= midnight(day)) & (exported < midnight(day + ONE_DAY)) for day in cutoffs)
+    on_cutoffs = (
+        (exported >= midnight(day)) & (exported < midnight(day + ONE_DAY)) for day in cutoffs
+    )
     return (
         identified_screens(history.where(reduce(or_, on_cutoffs)))
         .groupBy("ams_id", F.to_date(exported).alias("cutoff"))
@@ -71,7 +73,8 @@ def _installed_on(history: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
 def _outage_record(feed: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     """Per device and cutoff, its outages up to then and whether it `failed` in the week after."""
     needed = F.col("date").between(
-        min(cutoffs) - dt.timedelta(days=_RECORD_DAYS), max(cutoffs) + dt.timedelta(days=HORIZON_DAYS)
+        min(cutoffs) - dt.timedelta(days=_RECORD_DAYS),
+        max(cutoffs) + dt.timedelta(days=HORIZON_DAYS),
     )
     past_days = days_covered(1 - _RECORD_DAYS, 0)
     days_since = F.when(past_days > 0, F.expr("greatest(datediff(cutoff, end_date), 0)"))

@@ -11,7 +11,6 @@ uncertain candidate instead of all pairs.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +52,8 @@ def link_device_records(
     stays unlinked, with the probability of its best candidate.
     """
     enrolments = materialize(_enrolments(devices, clinics))
-    holdings = materialize(_holdings(history, registered_types(registry, sku, sku_type), enrolments))
+    tag_types = registered_types(registry, sku, sku_type)
+    holdings = materialize(_holdings(history, tag_types, enrolments))
     candidates = materialize(_compared(_candidates(enrolments, holdings), enrolments, holdings))
     best = (
         _weighed(candidates, learn_reliability(candidates))
@@ -62,7 +62,7 @@ def link_device_records(
         .agg(F.expr("max(struct(share / rivals AS probability, ams_id, tag_match)) AS best"))
         .select("id", "best.*")
     )
-    return _decide(enrolments.join(best, "id", "left"), threshold)
+    return _decide(enrolments.join(best, "id", "left").fillna({"probability": 0}), threshold)
 
 
 def learn_reliability(candidates: DataFrame) -> Reliability:
@@ -128,12 +128,14 @@ def _holdings(history: DataFrame, tag_types: DataFrame, enrolments: DataFrame) -
 
 
 def _blocks(holdings: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per value of `key`, the most recently seen `ams_id` and the number of `rivals` it stands for."""
+    """Per value of `key`, the most recently seen `ams_id` and how many `rivals` it stands for."""
     return (
         holdings.groupBy(*key, "ams_id")
         .agg(F.max("last_seen").alias("last_seen"))
         .groupBy(*key)
-        .agg(F.expr("max(struct(last_seen, ams_id)).ams_id AS ams_id"), F.count("*").alias("rivals"))
+        .agg(
+            F.expr("max(struct(last_seen, ams_id)).ams_id AS ams_id"), F.count("*").alias("rivals")
+        )
     )
 
 
@@ -193,7 +195,8 @@ def _compared(candidates: DataFrame, enrolments: DataFrame, holdings: DataFrame)
             "rivals",
             "CASE WHEN edits = 0 THEN 'same' WHEN edits = 1 THEN 'near'"
             " WHEN tag IS NOT NULL THEN 'other' END AS tag_match",
-            "CASE WHEN was_there THEN 'same' WHEN cmh_id IS NOT NULL THEN 'other' END AS site_match",
+            "CASE WHEN was_there THEN 'same'"
+            " WHEN cmh_id IS NOT NULL THEN 'other' END AS site_match",
             "CASE WHEN kind = device_kind THEN 'same'"
             " WHEN kind != device_kind THEN 'other' END AS kind_match",
             f"if(edits IS NULL, 1, rivals / {fleet_size}) * if(was_there, cmh_id_share, 1)"
@@ -204,12 +207,11 @@ def _compared(candidates: DataFrame, enrolments: DataFrame, holdings: DataFrame)
 
 def _weighed(candidates: DataFrame, reliability: Reliability) -> DataFrame:
     """Add the `share` of its enrolment's probability that each row takes, rivals included."""
-    chances = (
-        F.coalesce(*(F.when(F.col(field) == way, chance) for way, chance in ways.items()), F.lit(1.0))
-        for field, ways in reliability.items()
-    )
-    weighed = candidates.withColumn("weight", reduce(mul, chances, F.expr("rivals / by_luck")))
-    return weighed.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("id")))
+    weight = F.expr("rivals / by_luck")
+    for field, ways in reliability.items():
+        chances = (F.when(F.col(field) == way, chance) for way, chance in ways.items())
+        weight *= F.coalesce(*chances, F.lit(1.0))
+    return candidates.withColumn("share", weight / F.sum(weight).over(Window.partitionBy("id")))
 
 
 def _decide(scored: DataFrame, threshold: float) -> DataFrame:
@@ -237,7 +239,7 @@ def _decide(scored: DataFrame, threshold: float) -> DataFrame:
             "client_id",
             "asset_id",
             "if(evidence = 'client_id', shared_id, if(evidence IS NULL, NULL, ams_id)) AS ams_id",
-            "if(evidence = 'client_id', shared_probability, coalesce(probability, 0)) AS probability",
+            "if(evidence = 'client_id', shared_probability, probability) AS probability",
             "evidence",
         )
     )

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenledger.functions.columns import emit
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days, unpack_days
 from screenledger.reports.dimensions import registered_types, with_platforms, with_ranking
 from screenledger.reports.screen_days import identified_screens, with_down_days
@@ -13,6 +14,7 @@ from screenledger.vocabulary import HIGHEST_RANKING, LOWEST_RANKING
 TERMS = ("intercept", "ranking", "weekend", "android")
 PENALTY = 0.0005
 
+_SCHEMA = "term string, odds_ratio double, screen_days bigint"
 _MAX_STEPS = 100
 
 
@@ -30,18 +32,15 @@ def outage_risk_factors(
     The fit minimises the mean log loss plus `penalty` times the squared coefficients other than
     the intercept. There are no rows unless screens were seen both working and down.
     """
-    cells = materialize(outcome_counts(history, feed, accounts, registered_types(registry, sku, sku_type)))
+    tag_types = registered_types(registry, sku, sku_type)
+    cells = materialize(outcome_counts(history, feed, accounts, tag_types))
     # At most 80 rows: ten rankings by two kinds of day, two platforms and two outcomes.
     counts = np.array(sorted(cells.select(F.lit(1), *TERMS[1:], "down", "count").collect()), float)
-    odds_ratios = []
-    if len(counts) and len(set(counts[:, -2])) == 2:
-        fitted = _fit_logistic(counts[:, :-2], counts[:, -2], counts[:, -1], penalty)
-        odds_ratios = np.exp(fitted).tolist()
-    return (
-        cells.agg(F.sum("count").alias("screen_days"))
-        .select(F.posexplode(F.lit(odds_ratios).cast("array<double>")), "screen_days")
-        .select(F.get(F.lit(list(TERMS)), "pos").alias("term"), F.col("col").alias("odds_ratio"), "screen_days")
-    )
+    if len({down for *_, down, _ in counts}) < 2:
+        return cells.sparkSession.createDataFrame([], _SCHEMA)
+    odds_ratios = np.exp(_fit_logistic(counts[:, :-2], counts[:, -2], counts[:, -1], penalty))
+    rows = ({"term": term, "odds_ratio": float(odds)} for term, odds in zip(TERMS, odds_ratios))
+    return cells.agg(F.sum("count").alias("screen_days")).select(emit(*rows), "screen_days")
 
 
 def outcome_counts(

@@ -18,7 +18,12 @@ _LEVEL_WEEKS = 4
 _AHEAD = range(1, HORIZON_DAYS + 1)
 
 # Open cases are counted by age in days, as young ones clear much sooner than old ones.
-_AGE_GROUPS = {"fresh": "<= 2", "young": "BETWEEN 3 AND 6", "aged": "BETWEEN 7 AND 14", "old": "> 14"}
+_AGE_GROUPS = {
+    "fresh": "<= 2",
+    "young": "BETWEEN 3 AND 6",
+    "aged": "BETWEEN 7 AND 14",
+    "old": "> 14",
+}
 _FEATURES = (*_AGE_GROUPS, "level", "weekday_level", "onsets")
 
 
@@ -43,7 +48,7 @@ def forecast_open_cases(feed: DataFrame, cutoff: dt.date) -> DataFrame:
         predicted = coming.withColumn("prediction", F.expr(" + ".join(_AGE_GROUPS)))
     else:
         regression = LinearRegression(
-            labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
+            labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-3
         )
         predicted = regression.fit(_with_vector(examples)).transform(_with_vector(coming))
     return predicted.selectExpr("cmh_id", "date", "actual", "greatest(prediction, 0D) AS forecast")

@@ -31,7 +31,8 @@ def classify_ticket_cause(tickets: DataFrame, scored_from: dt.date) -> DataFrame
     )
     model = Pipeline(stages=[words, NaiveBayes()]).fit(causes.transform(examples))
     predicted = F.get(F.lit(causes.labels), F.col("prediction").cast("int"))
-    return model.transform(others).select("case_number", "cause", predicted.alias("predicted_cause"))
+    scored = model.transform(others)
+    return scored.select("case_number", "cause", predicted.alias("predicted_cause"))
 
 
 def _words(text: str) -> Column:

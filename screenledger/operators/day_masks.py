@@ -86,8 +86,9 @@ def unpack_ordinals(masks: DataFrame, key: str, subset: str) -> DataFrame:
     Ordinals count from 1 across blocks. A row with an empty subset stays, with a null ordinal.
     Needs one row per `key` and block.
     """
+    so_far = Window.partitionBy(key).orderBy("block")
     return (
-        masks.withColumn("_through", total_days("days").over(Window.partitionBy(key).orderBy("block")))
+        masks.withColumn("_through", total_days("days").over(so_far))
         .selectExpr("*", _EVERY_OFFSET)
         .where(f"bit_get({subset}, _offset) = 1 OR ({subset} = 0 AND _offset = 0)")
         .selectExpr(

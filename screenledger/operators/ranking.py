@@ -14,13 +14,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, with their `place` and the `group_total`.
 
-    `group_total` sums `weight` over all rows of the group, kept or not. Each stripe of a group
-    nominates its own first rows and subtotal, and only the nominees meet.
+    `group_total` sums `weight` over all rows of the group, kept or not. A group is striped by
+    input partition; each stripe nominates its first rows and subtotal, and only nominees meet.
     """
     in_stripe = Window.partitionBy(*keys, "_stripe")
     in_group = Window.partitionBy(*keys)
     nominees = (
-        rows.withColumn("_stripe", stripe(*rows.columns))
+        rows.withColumn("_stripe", stripe(F.spark_partition_id()))
         .withColumn("_subtotal", F.sum(weight).over(in_stripe))
         .withColumn("_place", F.row_number().over(in_stripe.orderBy(*order)))
         .where(F.col("_place") <= limit)

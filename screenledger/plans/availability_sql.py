@@ -20,7 +20,8 @@ walked AS (
     WINDOW life AS (PARTITION BY ams_id ORDER BY date)
 ),
 stretches AS (
-    SELECT *, count(*) FILTER (down) OVER (PARTITION BY ams_id, stretch) AS down_in_a_row FROM walked
+    SELECT *, count(*) FILTER (down) OVER (PARTITION BY ams_id, stretch) AS down_in_a_row
+    FROM walked
 )
 SELECT ams_id, count(*) AS screen_days, count(*) FILTER (down) AS down_days,
     count(*) FILTER (fails) AS failures, max(down_in_a_row) AS longest_down,

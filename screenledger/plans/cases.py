@@ -31,7 +31,9 @@ def open_case_worklist(spark: SparkSession, data_dir: str, *, today: dt.date = T
     return cases.open_case_worklist(*tables, today)
 
 
-def case_closure_reasons(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_closure_reasons(
+    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+) -> DataFrame:
     """Say whether each closed case was a real recovery."""
     feed, history = read_tables(spark, data_dir, "issue_daily", "assets_history")
     return cases.case_closure_reasons(feed, history, today)
@@ -59,7 +61,8 @@ def case_reopen_rates(
     spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, within_days: int = 7
 ) -> DataFrame:
     """Measure how many closed cases soon come back."""
-    return recovery.case_reopen_rates(read_table(spark, data_dir, "issue_daily"), today, within_days)
+    feed = read_table(spark, data_dir, "issue_daily")
+    return recovery.case_reopen_rates(feed, today, within_days)
 
 
 def case_survival_curve(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:

@@ -63,6 +63,8 @@ def daily_rank_summary(spark: SparkSession, data_dir: str, *, today: dt.date = T
     return snapshot.daily_rank_summary(*read_tables(spark, data_dir, *_RANKED_FEED), today)
 
 
-def installed_case_flags(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def installed_case_flags(
+    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+) -> DataFrame:
     """List the flagged rows of installed devices that the snapshot counts."""
     return snapshot.installed_case_flags(*read_tables(spark, data_dir, *_RANKED_FEED), today)

@@ -17,7 +17,9 @@ def ticket_case_match(spark: SparkSession, data_dir: str, *, today: dt.date = TO
     return help_desk.ticket_case_match(closures, feed, today)
 
 
-def case_ticket_coverage(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_ticket_coverage(
+    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+) -> DataFrame:
     """Show for each outage whether and how soon its site had a ticket."""
     feed, tickets = read_tables(spark, data_dir, "issue_daily", "cases", needs=_TIMES)
     return help_desk.case_ticket_coverage(feed, tickets, today)

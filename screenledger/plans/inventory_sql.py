@@ -116,7 +116,9 @@ FROM placed GROUP BY ALL
 DEVICE_IDENTITY_GROUPS = """
 WITH RECURSIVE links AS (
     SELECT DISTINCT ams_id, nullif(upper(trim(asset_id, ' ')), '') AS tag
-    FROM (SELECT ams_id, asset_id FROM issue_daily UNION SELECT ams_id, asset_tag FROM assets_history)
+    FROM (
+        SELECT ams_id, asset_id FROM issue_daily UNION SELECT ams_id, asset_tag FROM assets_history
+    )
     WHERE ams_id IS NOT NULL
 ),
 reached(ams_id, other) AS (
@@ -163,7 +165,8 @@ upward AS (
     FROM paths GROUP BY ALL
 ),
 downward AS (
-    SELECT ancestor AS cmh_id, count(*) AS tree_sites, sum(own_asset_days)::BIGINT AS tree_asset_days
+    SELECT ancestor AS cmh_id, count(*) AS tree_sites,
+        sum(own_asset_days)::BIGINT AS tree_asset_days
     FROM paths JOIN own USING (cmh_id) GROUP BY ancestor
 )
 SELECT * FROM upward JOIN own USING (cmh_id) JOIN downward USING (cmh_id)

@@ -34,7 +34,9 @@ def case_ledger_by_rank(spark: SparkSession, data_dir: str, *, today: dt.date =
     return publish_view(ledger.case_ledger_by_rank(feed, accounts, today), "case_ledger_by_rank")
 
 
-def ledger_balance_check(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def ledger_balance_check(
+    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+) -> DataFrame:
     """Show where a day's net cases differ from the next day's starting balance."""
     return ledger.ledger_balance_check(read_table(spark, data_dir, "issue_daily"), today)
 
@@ -66,17 +68,18 @@ def ledger_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_flags(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
     """Mark each feed row as opening and as closing a case, or not."""
-    return flags.case_flags(read_table(spark, data_dir, "issue_daily"), today)
+    return flags.case_flags(read_table(spark, data_dir, "issue_daily", keep_extra=True), today)
 
 
 def flag_new_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the feed rows that open a case."""
-    return flags.flag_new_case(read_table(spark, data_dir, "issue_daily"))
+    return flags.flag_new_case(read_table(spark, data_dir, "issue_daily", keep_extra=True))
 
 
 def flag_closed_case(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
     """Mark the feed rows that close a case."""
-    return flags.flag_closed_case(read_table(spark, data_dir, "issue_daily"), today)
+    feed = read_table(spark, data_dir, "issue_daily", keep_extra=True)
+    return flags.flag_closed_case(feed, today)
 
 
 def hourly_gap_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,16 @@ def publish_reports(
     output_dir: str | None = None,
     now: dt.datetime = NOW,
     since: dt.date = REPORTED_SINCE,
+    archive: bool = False,
 ) -> DataFrame:
-    """Check all inputs, publish the ten reports and count their rows."""
+    """Check all inputs, publish the ten reports and count their rows.
+
+    With `archive`, the views and audits are also stored as tables.
+    """
     tables = dict(zip(publishing.INPUTS, read_tables(spark, data_dir, *publishing.INPUTS)))
     path = output_path(spark, output_dir, "reports")
-    return publishing.row_counts(publishing.publish_reports(tables, path, now, since))
+    reports = publishing.publish_reports(tables, path, now, since)
+    return publishing.row_counts(publishing.archive(reports, path, now) if archive else reports)
 
 
 def load_issue_feed(
@@ -52,7 +57,8 @@ def load_ticket_exports(
 ) -> DataFrame:
     """Turn the help desk's CSV lines into a typed table and a quarantine."""
     lines = read_table(spark, data_dir, "export_lines")
-    return ticket_exports.load_ticket_exports(lines, output_path(spark, output_dir, "ticket_exports"))
+    path = output_path(spark, output_dir, "ticket_exports")
+    return ticket_exports.load_ticket_exports(lines, path)
 
 
 def merge_ticket_exports(

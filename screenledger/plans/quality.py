@@ -30,7 +30,9 @@ def check_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_join_keys(dict(zip(INPUTS, read_tables(spark, data_dir, *INPUTS))))
 
 
-def feed_calendar_health(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def feed_calendar_health(
+    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+) -> DataFrame:
     """Show day by day whether the feed and the inventory export came whole and on time."""
     tables = read_tables(spark, data_dir, "issue_daily", "assets_history", needs=["loaded_at"])
     return quality.feed_calendar_health(*tables, today)

@@ -13,7 +13,7 @@ from screenledger.sources.outputs import create_table
 def approx_fleet_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of the fleet, and estimate its size per day, week and month from them."""
+    """Store daily sketches of the fleet, and from them estimate its size per period."""
     history, accounts = read_tables(spark, data_dir, "assets_history", "accounts")
     daily = sketches.daily_fleet_sketches(history, accounts)
     stored = create_table(daily, output_path(spark, output_dir, "daily_fleet_sketches"))

@@ -27,10 +27,9 @@ compared AS (
     FULL JOIN (SELECT cmh_id, asset_id, date - 1 AS date, true AS on_next FROM present)
         USING (cmh_id, asset_id, date)
 ),
+every_day AS {calendar("(SELECT min(date) FROM present)", f"{TODAY} - 1")},
 site_days AS (
-    SELECT cmh_id,
-        unnest((SELECT list(date) FROM {calendar("(SELECT min(date) FROM present)", f"{TODAY} - 1")}))
-            AS date
+    SELECT cmh_id, unnest((SELECT list(date) FROM every_day)) AS date
     FROM (SELECT DISTINCT cmh_id FROM present)
 )
 SELECT cmh_id, date,
@@ -66,7 +65,8 @@ onset_rows AS (
     WHERE NOT EXISTS (FROM numbered p WHERE p.asset_id = n.asset_id AND p.feed_day = n.feed_day - 1)
 ),
 type_days AS (
-    SELECT device_type, unnest((SELECT list(DISTINCT date) FROM numbered WHERE feed_day > 1)) AS date
+    SELECT device_type,
+        unnest((SELECT list(DISTINCT date) FROM numbered WHERE feed_day > 1)) AS date
     FROM (SELECT DISTINCT device_type FROM usable)
 ),
 counted AS (
@@ -85,7 +85,8 @@ WINDOW recent AS (PARTITION BY device_type ORDER BY date ROWS BETWEEN 7 PRECEDIN
 WORST_SITES_BY_RANK = f"""
 WITH {USABLE}, {SITE_RANKING},
 sites AS (
-    SELECT cmh_id, count(DISTINCT (asset_id, date)) AS asset_days, count(DISTINCT asset_id) AS assets
+    SELECT cmh_id, count(DISTINCT (asset_id, date)) AS asset_days,
+        count(DISTINCT asset_id) AS assets
     FROM usable WHERE cmh_id IS NOT NULL AND date >= {TODAY} - 27 GROUP BY ALL
 )
 SELECT ranking,

@@ -94,9 +94,9 @@ def site_wide_outages(history: DataFrame, feed: DataFrame, min_screens: int = 2)
         .where("dark != 0")
     )
     dark_days = (
-        unpack_days(
-            lookup(screens, dark, site_block, "inner").selectExpr(*site_block, "down & dark AS days")
-        )
+        lookup(screens, dark, site_block, "inner")
+        .selectExpr(*site_block, "down & dark AS days")
+        .transform(unpack_days)
         .groupBy("cmh_id", "date")
         .count()
         .where(F.col("count") >= min_screens)
@@ -138,7 +138,8 @@ def install_cohort_failures(history: DataFrame, feed: DataFrame) -> DataFrame:
     """
     masks = pack_days(identified_screens(history), ["ams_id"])
     first_day = F.min(earliest_day())
-    newcomers = masks.withColumn("installed_on", first_day.over(Window.partitionBy("ams_id"))).where(
+    installed_on = first_day.over(Window.partitionBy("ams_id"))
+    newcomers = masks.withColumn("installed_on", installed_on).where(
         F.col("installed_on") > masks.agg(first_day).scalar()
     )
     return (

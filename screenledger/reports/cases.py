@@ -104,7 +104,9 @@ def open_case_worklist(
         .select("asset_id", "start_date", span_days().alias("age_days"), "cmh_id")
     )
     open_tickets = (
-        tickets.where(F.isnull("closed_at")).groupBy("cmh_id").agg(F.count("*").alias("open_tickets"))
+        tickets.where(F.isnull("closed_at"))
+        .groupBy("cmh_id")
+        .agg(F.count("*").alias("open_tickets"))
     )
     queue = lookup(with_ranking(open_cases, accounts), open_tickets, "cmh_id")
     order = [F.asc_nulls_last("ranking"), F.desc("age_days"), F.asc("asset_id")]
@@ -145,7 +147,7 @@ def case_closure_reasons(feed: DataFrame, history: DataFrame, today: dt.date) ->
 def sample_cases_for_audit(
     feed: DataFrame, accounts: DataFrame, today: dt.date, size: int = AUDIT_SAMPLE_SIZE
 ) -> DataFrame:
-    """Draw `size` closed cases from each ranking by a digest, so that anyone can repeat the draw."""
+    """Draw `size` closed cases from each ranking by a digest, so that the draw is repeatable."""
     closed = case_spans(usable_rows(feed, today), "cmh_id").where(F.col("end_date") < today)
     lots = with_ranking(closed, accounts).withColumn(
         "lot", F.sha2(F.concat_ws("|", "asset_id", F.col("start_date").cast("string")), 256)

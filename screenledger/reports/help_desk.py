@@ -70,13 +70,14 @@ def case_ticket_coverage(feed: DataFrame, tickets: DataFrame, today: dt.date) ->
     )
     at_start = timeline.selectExpr("cmh_id", "date AS start_date", "closed_before", "next_ticket")
     at_end = timeline.selectExpr("cmh_id", "date AS end_date", "opened_by")
+    days_to_ticket = "if(next_ticket <= end_date, datediff(next_ticket, start_date), NULL)"
     return (
         cases.transform(lookup, at_start, ["cmh_id", "start_date"])
         .transform(lookup, at_end, ["cmh_id", "end_date"])
         .selectExpr(
             *cases.columns,
             "coalesce(opened_by - closed_before, 0) AS overlapping_tickets",
-            "if(next_ticket <= end_date, datediff(next_ticket, start_date), NULL) AS days_to_ticket",
+            f"{days_to_ticket} AS days_to_ticket",
         )
     )
 

@@ -23,15 +23,16 @@ def device_type_conflicts(
 ) -> DataFrame:
     """Tags that are called both a Linux and an Android player, with what each system says."""
 
-    def claims(rows: DataFrame, tag: str, kind: str, linux: str, android: str) -> DataFrame:
+    def claims(rows: DataFrame, tag: str, kind: str, naming: str) -> DataFrame:
+        linux, android = getattr(LINUX, naming), getattr(ANDROID, naming)
         typed = rows.where(F.col(kind).isin(linux, android))
         return typed.select(F.col(tag).alias("tag"), (F.col(kind) == linux).alias("is_linux"))
 
     registered = registered_types(registry, sku, sku_type)
     systems = {
-        "feed": claims(feed, "asset_id", "device_type", LINUX.feed_type, ANDROID.feed_type),
-        "registry": claims(registered, "tag", "type_name", LINUX.sku_type, ANDROID.sku_type),
-        "devices": claims(devices, "asset_id", "type", LINUX.enrolment_type, ANDROID.enrolment_type),
+        "feed": claims(feed, "asset_id", "device_type", "feed_type"),
+        "registry": claims(registered, "tag", "type_name", "sku_type"),
+        "devices": claims(devices, "asset_id", "type", "enrolment_type"),
     }
     verdicts = []
     for system in systems:

@@ -26,10 +26,10 @@ def state_periods(history: DataFrame, state: Sequence[str] = STATE_COLUMNS) -> D
     rows = with_described_date(history)
     # One row per calendar day. Keeping the export time only for a day's later exports lets all
     # ordinary days of one state share a mask.
-    first_exports = F.broadcast(rows.groupBy("date").agg(F.min("export_date").alias("first_export")))
+    first_exports = rows.groupBy("date").agg(F.min("export_date").alias("first_export"))
     rows = (
         rows.where(not_null("ams_id"))
-        .join(first_exports, "date")
+        .join(F.broadcast(first_exports), "date")
         .withColumn("rerun_at", F.nullif("export_date", "first_export"))
     )
     precedence = ["rerun_at", *state]

@@ -16,7 +16,9 @@ _OPENS = "new_rows > 0"
 _CLOSES = "closed_rows > 0"
 
 
-def daily_case_summary(feed: DataFrame, today: dt.date, first_day: Column | None = None) -> DataFrame:
+def daily_case_summary(
+    feed: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
     """Open, new, continuing and closed cases per device type and day, today included.
 
     Open and continuing cases count devices; new and closed cases count rows. Pass the whole

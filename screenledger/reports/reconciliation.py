@@ -22,7 +22,9 @@ def with_ticket_site(closures: DataFrame, tickets: DataFrame) -> DataFrame:
     return lookup(closures.select(*CLOSURE_COLUMNS).distinct(), sites, "case_number")
 
 
-def reconcile_closed_cases(closures: DataFrame, tickets: DataFrame, history: DataFrame) -> DataFrame:
+def reconcile_closed_cases(
+    closures: DataFrame, tickets: DataFrame, history: DataFrame
+) -> DataFrame:
     """Pair each closure with every device that ever bore exactly its name at the ticket's site."""
     bearers = history.select("cmh_id", "asset_tag", "ams_id").distinct()
     named = with_ticket_site(closures, tickets).withColumn("asset_tag", F.col("asset_name"))
@@ -77,6 +79,6 @@ def suggest_ticket_tags(closures: DataFrame, tickets: DataFrame, history: DataFr
 
 
 def _site_tags(history: DataFrame) -> DataFrame:
-    """Each distinct site and `asset_tag` with its cleaned `tag`, stored to scan the history once."""
+    """Each distinct site and `asset_tag` with its cleaned `tag`, stored to spare further scans."""
     pairs = history.select("cmh_id", "asset_tag").where(not_null("asset_tag")).distinct()
     return materialize(pairs.withColumn("tag", cleaned("asset_tag")))

@@ -70,7 +70,8 @@ def dense_site_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
             {"date": F.col("end_date"), "opened": 0, "closed": 1},
         ),
     )
-    return daily_balance(movements, ["cmh_id"], first_date(rows), F.lit(today - ONE_DAY)).selectExpr(
+    balances = daily_balance(movements, ["cmh_id"], first_date(rows), F.lit(today - ONE_DAY))
+    return balances.selectExpr(
         "cmh_id",
         "date",
         "balance - opened + closed AS starting_balance",

@@ -1,4 +1,8 @@
-"""Reading the input tables from a folder that holds one `<table>.parquet` for each."""
+"""Reading the input tables.
+
+`data_dir` is a folder that holds one `<table>.parquet` for each, or `catalog:<database>` for
+tables of those names in the session's catalog.
+"""
 
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
@@ -6,20 +10,32 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.sources.schemas import SCHEMAS, checked_schema, plain_name
+from screenledger.sources.schemas import SCHEMAS, checked_schema, conform, required_columns
+
+_CATALOG = "catalog:"
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: str, needs: Collection[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    needs: Collection[str] = (),
+    keep_extra: bool = False,
 ) -> DataFrame:
     """Read one table with its declared schema, after checking the stored one against it.
 
-    `needs` names the optional columns that the caller relies on. Extra columns pass through.
+    `needs` names the optional columns that the caller relies on. Any other columns may be there
+    too, and are returned if `keep_extra` is set.
     """
-    path = f"{data_dir}/{table}.parquet"
-    schema = checked_schema(spark.read.parquet(path).schema, table, needs)
-    rows = spark.read.schema(schema).parquet(path)
-    return rows.toDF(*(plain_name(name, table) for name in schema.names))
+    source = str(data_dir)
+    if source.startswith(_CATALOG):
+        stored = spark.table(f"{source.removeprefix(_CATALOG)}.{table}")
+    else:
+        path = f"{source}/{table}.parquet"
+        declared = checked_schema(spark.read.parquet(path).schema, table, needs)
+        stored = spark.read.schema(declared).parquet(path)
+    rows = conform(stored, table, needs)
+    return rows if keep_extra else rows.selectExpr(*required_columns(table, needs))
 
 
 def read_tables(

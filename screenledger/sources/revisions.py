@@ -79,9 +79,10 @@ class AppendTable:
     def read(
         self, partitions: Collection[Day] | None = None, before: int | None = None
     ) -> DataFrame:
-        """The table's rows, optionally of some partitions only or as they were before a revision."""
+        """The rows, optionally of some `partitions` only or as they were `before` a revision."""
         folders = self._visible(self.revisions(before))
-        return self._load([path for day, path in folders if partitions is None or day in partitions])
+        wanted = [path for day, path in folders if partitions is None or day in partitions]
+        return self._load(wanted)
 
     def read_revision(self, revision: int) -> DataFrame:
         """Only the rows that `revision` brought."""

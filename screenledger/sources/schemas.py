@@ -79,17 +79,21 @@ def plain_name(column: str, table: str) -> str:
     return name if name in SCHEMAS[table].names else column
 
 
-def checked_schema(stored: StructType, table: str, needs: Collection[str] = ()) -> StructType:
-    """`stored` with the declared type on each required column; other columns pass as they are.
-
-    `needs` names the optional columns that are required as well. Raises `InputSchemaError`
-    naming the table and every column at fault.
-    """
-    required = {
+def required_columns(table: str, needs: Collection[str] = ()) -> dict[str, DataType]:
+    """The columns that `table` must have, given that the caller `needs` some optional ones."""
+    return {
         field.name: field.dataType
         for field in SCHEMAS[table]
         if field.name not in OPTIONAL_COLUMNS or field.name in needs
     }
+
+
+def checked_schema(stored: StructType, table: str, needs: Collection[str] = ()) -> StructType:
+    """`stored` with the declared type on each required column; other columns pass as they are.
+
+    Raises `InputSchemaError` naming the table and every column at fault.
+    """
+    required = required_columns(table, needs)
     fields, faults = [], []
     for field in stored:
         name = plain_name(field.name, table)
@@ -105,6 +109,8 @@ def checked_schema(stored: StructType, table: str, needs: Collection[str] = ())
 
 
 def conform(rows: DataFrame, table: str, needs: Collection[str] = ()) -> DataFrame:
-    """Check rows from any source, such as a catalog, and give them the declared names and types."""
-    typed = rows.to(checked_schema(rows.schema, table, needs))
-    return typed.toDF(*(plain_name(name, table) for name in rows.columns))
+    """Check rows from any source, and give them the declared names and types."""
+    declared = checked_schema(rows.schema, table, needs)
+    typed = rows if declared.simpleString() == rows.schema.simpleString() else rows.to(declared)
+    names = [plain_name(name, table) for name in rows.columns]
+    return typed if names == rows.columns else typed.toDF(*names)

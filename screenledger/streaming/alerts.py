@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.operators.joins import lookup
+from screenledger.reports.reconciliation import CLOSURE_COLUMNS
 from screenledger.streaming.job import DayLog, StreamJob
 
 ALERT_DEVICES = 3
@@ -76,13 +77,11 @@ class TicketRecurrence(StreamJob):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Watches, which have a `case_number`, together with issues, which have none."""
         closures, feed = streams
-        watches = closures.where(not_null("case_number", "asset_name", "completed_date")).selectExpr(
-            "case_number",
-            "asset_name",
-            "completed_date",
-            f"explode(sequence(completed_date + 1, completed_date + {self.within_days})) AS date",
+        watched_days = f"sequence(completed_date + 1, completed_date + {self.within_days})"
+        watches = closures.where(not_null(*CLOSURE_COLUMNS)).selectExpr(
+            *CLOSURE_COLUMNS, f"explode({watched_days}) AS date"
         )
-        issues = feed.where(not_null("asset_id", "date")).selectExpr("asset_id AS asset_name", "date")
+        issues = feed.selectExpr("asset_id AS asset_name", "date").dropna()
         return watches.unionByName(issues, allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

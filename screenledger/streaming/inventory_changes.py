@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from screenledger.functions.columns import not_null
 from screenledger.operators.joins import lookup
 from screenledger.sources.revisions import AppendTable
-from screenledger.sources.workspace import materialize
 from screenledger.streaming.job import StreamJob
 
 _STATE = "struct<status: string, cmh_id: bigint>"
@@ -32,9 +31,10 @@ class InventoryChanges(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         exported = _exported_states(batch).withColumn("in_batch", F.lit(True))
         logged = self.log.read(before=batch_id).drop("old").withColumn("in_batch", F.lit(False))
+        timeline = Window.partitionBy("ams_id").orderBy("export_date")
         changes = (
             logged.unionByName(exported)
-            .withColumn("old", F.lag("new").over(Window.partitionBy("ams_id").orderBy("export_date")))
+            .withColumn("old", F.lag("new").over(timeline))
             .where("in_batch AND old IS DISTINCT FROM new")
         )
         self.log.write(batch_id, changes)
@@ -61,15 +61,12 @@ def _exported_states(exports: DataFrame) -> DataFrame:
     others are followed export by export.
     """
     rows = exports.where(not_null("ams_id")).select("ams_id", "status", "cmh_id", "export_date")
-    states = rows.groupBy("ams_id", "status", "cmh_id").agg(F.min("export_date").alias("since"))
-    first = F.min(F.struct("since", "status", "cmh_id")).alias("first")
-    devices = materialize(states.groupBy("ams_id").agg(F.count("*").alias("states"), first))
-    steady = devices.where("states = 1").selectExpr(
-        "ams_id", "first.since AS export_date", "struct(first.status, first.cmh_id) AS new"
+    firsts = rows.groupBy("ams_id", "status", "cmh_id").agg(
+        F.min("export_date").alias("export_date")
     )
-    changing = (
-        lookup(rows, devices.where("states > 1").select("ams_id"), "ams_id", "semi")
+    changing = firsts.groupBy("ams_id").agg(F.count("export_date").alias("states"))
+    return (
+        firsts.unionByName(lookup(rows, changing.where("states > 1"), "ams_id", "semi"))
         .groupBy("ams_id", "export_date")
         .agg(F.max(F.struct("status", "cmh_id")).alias("new"))
     )
-    return steady.unionByName(changing)

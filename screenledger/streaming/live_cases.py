@@ -43,8 +43,8 @@ class LiveOutageCases(StreamJob):
             self.cases.read(weeks, before=batch_id).drop("end_week").unionByName(days),
             ["asset_id"],
             F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-        self.cases.write(batch_id, merged.withColumn("end_week", week_start("end_date")), covers=weeks)
+        ).withColumn("end_week", week_start("end_date"))
+        self.cases.write(batch_id, merged, covers=weeks)
 
     def result(self) -> DataFrame:
         return self.cases.read().select(

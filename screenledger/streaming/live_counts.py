@@ -64,7 +64,9 @@ class LiveCaseLedger(StreamJob):
 class LiveDisconnects(StreamJob):
     """Exact `disconnects_by_rank` against static inventory and accounts."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, assets: DataFrame, accounts: DataFrame):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, assets: DataFrame, accounts: DataFrame
+    ):
         super().__init__(spark, output_dir)
         self.assets = assets
         self.accounts = accounts

@@ -7,7 +7,6 @@ from screenledger.functions.columns import indicator
 from screenledger.sources.inputs import read_stream, read_table
 from screenledger.sources.locations import Location
 from screenledger.sources.outputs import staged
-from screenledger.sources.schemas import SCHEMAS
 from screenledger.streaming.job import StreamJob
 
 BATCHES = 3
@@ -26,7 +25,8 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     A delivery is moved into the landing folder whole, and the job is resumed from its checkpoint
     for each one. A replay that was stopped goes on with the deliveries that are left.
     """
-    folders = {table: Location(job.spark, job.output_dir) / "replay" / table for table in job.inputs}
+    root = Location(job.spark, job.output_dir) / "replay"
+    folders = {table: root / table for table in job.inputs}
     for table, folder in folders.items():
         if not (folder / "pending").exists():
             _split_by_arrival(data_dir, table, batches, folder / "pending")
@@ -46,7 +46,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
 def _split_by_arrival(data_dir: str, table: str, batches: int, target: Location) -> None:
     """Write one folder per delivery, each with about as many whole arrival days."""
     arrival = ARRIVAL_COLUMNS[table]
-    rows = read_table(target.spark, data_dir, table, needs=[arrival]).select(SCHEMAS[table].names)
+    rows = read_table(target.spark, data_dir, table, needs=[arrival])
     day = F.unix_date(F.to_date(arrival))
     fractions = [number / batches for number in range(1, batches + 1)]
     last_days = rows.select(day.alias("day")).distinct().approxQuantile("day", fractions, 0.0)

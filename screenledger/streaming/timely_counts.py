@@ -41,7 +41,9 @@ class TimelyCounts(StreamJob):
         (feed,) = streams
         delay = F.datediff("loaded_at", "date")
         timing = (
-            F.when(delay < 0, "early").when(delay > self.freeze_after_days, "late").otherwise("timely")
+            F.when(delay < 0, "early")
+            .when(delay > self.freeze_after_days, "late")
+            .otherwise("timely")
         )
         rows = feed.where(not_null("asset_id", "date")).withColumn("timing", timing)
         # An aggregate, unlike `dropDuplicates`, combines a flood of copies before the shuffle. A

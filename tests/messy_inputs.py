@@ -17,9 +17,9 @@ SITES = [-1, 0, 10, 11, 12, 13, 2**35]
 FEED_TYPES = ["LMP", "LMP", "AMP", "AMP", "OTHER", "lmp", ""]
 STATUSES = ["Installed"] * 6 + ["Removed", "In Stock", "installed", ""]
 PRODUCTS = ["Waiting Room Screen"] * 8 + ["Guest Router", "waiting room screen"]
-DEVICE_TYPES = ["LinuxMediaPlayer", "AndroidMediaPlayer", "MediaPlayer", "MediaPlayerDock", "Tablet"]
-DATE_TEXTS = ["12/3/2020", "11/05/2020", "2/29/2020", "2/29/2021", "0/1/2020", "1/1/20", " 1/1/2020"]
-NUMBER_TEXTS = ["1", "002", "3", "4", "", "7.0E+07", "-1", "9" * 18, "9" * 19, "٣"]
+KINDS = ["LinuxMediaPlayer", "AndroidMediaPlayer", "MediaPlayer", "MediaPlayerDock", "Tablet"]
+CSV_DATES = ["12/3/2020", "11/05/2020", "2/29/2020", "2/29/2021", "0/1/2020", "1/1/20", " 1/1/2020"]
+CSV_NUMBERS = ["1", "002", "3", "4", "", "7.0E+07", "-1", "9" * 18, "9" * 19, "٣"]
 
 
 def messy_tables(seed, days=75):
@@ -72,8 +72,8 @@ def messy_tables(seed, days=75):
             ]
 
     def csv_line():
-        fields = [draw.choice(TAGS[:4] + MISTYPED[-2:] + [""]), draw.choice(DATE_TEXTS)]
-        fields += draw.choices(NUMBER_TEXTS, k=draw.choice([1] * 8 + [0, 2]))
+        fields = [draw.choice(TAGS[:4] + MISTYPED[-2:] + [""]), draw.choice(CSV_DATES)]
+        fields += draw.choices(CSV_NUMBERS, k=draw.choice([1] * 8 + [0, 2]))
         quoted = ('"' + field.replace('"', '""') + '"' for field in fields)
         return draw.choice([",".join(fields), ",".join(quoted)] * 10 + ["", '"'])
 
@@ -108,7 +108,7 @@ def messy_tables(seed, days=75):
         ],
         "clinics": [(number, pick(SITES)) for number in range(9)],
         "devices": [
-            (number, pick("abcdefghij"), pick(TAGS + MISTYPED), pick(DEVICE_TYPES), pick(range(11)))
+            (number, pick("abcdefghij"), pick(TAGS + MISTYPED), pick(KINDS), pick(range(11)))
             for number in range(25)
         ],
     }

@@ -43,6 +43,13 @@ def test_a_stopped_job_resumes_and_can_be_repeated(
         assert_matches_sql(result, messy_dir, SQL[name])
 
 
+def test_archived_reports_can_be_read_without_the_library(spark, messy_dir, tmp_path):
+    counts = maintenance.publish_reports(spark, messy_dir, output_dir=str(tmp_path), archive=True)
+    assert_matches_sql(counts, messy_dir, SQL["publish_reports"])
+    for report, _, row_count in counts.collect():
+        assert pq.read_table(tmp_path / "reports" / report).num_rows == row_count
+
+
 def test_nothing_is_published_if_any_input_is_faulty(spark, tmp_path):
     folder = write_inputs(tmp_path / "inputs")
     devices = Path(folder) / "devices.parquet"

@@ -62,10 +62,10 @@ def test_closure_chances_ignore_later_rows(spark, small):
     feed, accounts = read_tables(spark, small, "issue_daily", "accounts")
     known = F.col("date") <= CLOSURES_SCORED_FROM + dt.timedelta(days=2)
     whole, partial = (
-        case_closure.predict_case_closure(rows, accounts, CLOSURES_SCORED_FROM, TODAY).drop("closed")
+        case_closure.predict_case_closure(rows, accounts, CLOSURES_SCORED_FROM, TODAY)
         for rows in (feed, feed.where(known))
     )
-    assert_rows(partial, rows_of(whole.where(known)))
+    assert_rows(partial.drop("closed"), rows_of(whole.where(known).drop("closed")))
 
 
 def test_outage_risks_rank_the_screens(spark, large):
@@ -212,14 +212,8 @@ def test_linkage_recovers_links_whose_tags_were_spoiled(spark, large):
     """
     truth = dict(sql_rows(large, certain))
     # For the test, one tag in forty is hidden and another mistyped, and no hardware id helps.
-    spoiled = devices.withColumns(
-        {
-            "asset_id": F.expr(
-                "CASE id % 40 WHEN 0 THEN NULL WHEN 1 THEN overlay(asset_id, '#', 5) ELSE asset_id END"
-            ),
-            "client_id": F.lit(None).cast("string"),
-        }
-    )
+    tag = "CASE id % 40 WHEN 0 THEN NULL WHEN 1 THEN overlay(asset_id, '#', 5) ELSE asset_id END"
+    spoiled = devices.withColumns({"asset_id": F.expr(tag), "client_id": F.expr("string(NULL)")})
     links = {row.id: row.ams_id for row in link_device_records(spoiled, *others).collect()}
     assert len(links) == devices.count()
     for remainder, least_recall in [(0, 0.5), (1, 0.95), (2, 0.99)]:

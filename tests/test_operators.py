@@ -54,7 +54,8 @@ def test_each_day_stays_with_its_greatest_value(spark, daily_rows):
 def test_runs_continue_across_whole_blocks(spark):
     days = [*range(-100, 100), 101, *range(103, 113), 113, 113]
     runs = consecutive_days(frame(spark, DAILY, [(1, october(day)) for day in days]), ["key"])
-    assert_rows(runs, [(1, october(a), october(b)) for a, b in [(-100, 99), (101, 101), (103, 113)]])
+    expected = [(-100, 99), (101, 101), (103, 113)]
+    assert_rows(runs, [(1, october(first), october(last)) for first, last in expected])
 
 
 def test_spans_merge_when_nested_or_touching(spark):
@@ -73,7 +74,8 @@ def test_tallies_know_their_surroundings(spark, daily_rows):
             follows_on = bool(before) and (day - before[1]).days == 1
             goes_on = bool(after) and (after[1] - day).days <= 1
             on_eve = (key, day - dates.ONE_DAY, value) in tallies
-            expected.append((key, value, day, dated.count(own), follows_on, goes_on, on_eve, not after))
+            surroundings = (follows_on, goes_on, on_eve, after is None)
+            expected.append((key, value, day, dated.count(own), *surroundings))
     result = unpack_tallies(count_fortnights(frame(spark, DAILY, daily_rows), "key", "value"))
     assert_rows(result.where("date IS NOT NULL"), expected)
 
@@ -145,7 +147,9 @@ def test_one_edit_pairs_are_complete(spark):
         short, long = sorted((a, b), key=len)
         return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
-    texts = ["".join(word) for size in range(1, 5) for word in itertools.product("aé😀", repeat=size)]
+    texts = [
+        "".join(word) for size in range(1, 5) for word in itertools.product("aé😀", repeat=size)
+    ]
     texts += ["n" * 900 + "x", "n" * 900 + "y", "n" * 900, "x" + "n" * 899 + "y"]
     names = frame(spark, "site int, name string", [(1, text) for text in texts] + [(2, "a")])
     tags = frame(spark, "site int, tag string", [(1, text) for text in texts] + [(3, "b")])
@@ -159,7 +163,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     edges += [(1, 2), (2, 3), (3, 1), (1, 2), (7, 7)]
     expected = [(node, 100) for node in range(101, 250)] + [(2, 1), (3, 1)]
     expected += [(node, 300) for node in (*range(301, 400), 999)]
-    assert_rows(graphs.connected_components(frame(spark, "source int, target int", edges)), expected)
+    assert_rows(
+        graphs.connected_components(frame(spark, "source int, target int", edges)), expected
+    )
 
 
 def test_subtree_sums_with_deep_chains_and_cycles(spark):

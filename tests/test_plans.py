@@ -7,7 +7,15 @@ import pytest
 
 from screenledger.plans.registry import PLANS
 from tests.messy_inputs import messy_tables
-from tests.support import SQL, assert_same_rows, physical_plan, rows_of, run_sql, sample_dir, write_inputs
+from tests.support import (
+    SQL,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+    sample_dir,
+    write_inputs,
+)
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -35,7 +43,9 @@ def outcomes(request, spark, folders):
         result = PLANS[name](spark.newSession(), folders[inputs])
         return Outcome(result.dtypes, rows_of(result), physical_plan(result))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         return {(case["name"], case["inputs"]): pool.submit(run, **case) for case in selected}
 

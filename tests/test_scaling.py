@@ -52,7 +52,9 @@ def test_the_pairs_of_one_large_site_are_spread(spark):
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark):
-    facts = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS cmh_id", "id")
+    facts = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS cmh_id", "id"
+    )
     accounts = spark.range(1000).selectExpr("id div 2 AS cmh_id", "int(id) AS ranking")
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -36,7 +36,9 @@ def deliver(spark, tmp_path):
             (tmp_path / table).mkdir(exist_ok=True)
             file = tmp_path / table / f"{next(numbers)}.parquet"
             pq.write_table(arrow_table(SCHEMAS[table], rows), file)
-        query = job.start(*(read_stream(spark, str(tmp_path / table), table) for table in job.inputs))
+        query = job.start(
+            *(read_stream(spark, str(tmp_path / table), table) for table in job.inputs)
+        )
         query.awaitTermination()
         return query
 

@@ -197,7 +197,9 @@ def test_the_rate_exceeds_100_when_a_disconnected_device_is_no_screen(given):
 
 
 def test_the_rate_is_null_for_a_fleet_without_ids(spark, given):
-    given.history = frame(spark, "assets_history", [(at(october(10)), None, 10, "A", "Installed", SCREEN)])
+    given.history = frame(
+        spark, "assets_history", [(at(october(10)), None, 10, "A", "Installed", SCREEN)]
+    )
     rates = coverage.rank_band_rate(coverage_of(given))
     assert_rows(rates, [(october(9), "OCT-20-09", "1-5", 2, 0, None)])
 
@@ -211,7 +213,8 @@ def test_current_snapshot_in_order(given):
 
 def test_a_repeated_inventory_row_makes_a_new_case_in_the_snapshot(spark, given):
     assets = frame(spark, "assets", [*ASSETS, (1, "Installed")])
-    assert snapshot.current_snapshot(given.feed, assets, given.accounts, TODAY).first().new_cases == 1
+    result = snapshot.current_snapshot(given.feed, assets, given.accounts, TODAY)
+    assert result.first().new_cases == 1
 
 
 def test_the_snapshot_has_only_closures_before_the_feed_lands(given):
