@@ -4,7 +4,9 @@ Spark's CSV reader repairs stray quotes and drops blank lines, whereas every lin
 accounted for. So a record is matched strictly by a pattern, then cast to the declared schema.
 """
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit
@@ -20,6 +22,27 @@ _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 _CASE_NUMBER = r"\A[0-9]{1,18}\z"
 
 
+def read_export_files(spark: SparkSession, path: str, exported_on: dt.date) -> DataFrame:
+    """Read one day's CSV files as rows of `export_lines`.
+
+    Lines are numbered within each split of a file and then shifted by the splits before it, so a
+    large file is never left to one task.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line_text",
+    )
+    split = ["file_name", "split"]
+    through_split = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = lines.groupBy(split).count().withColumn("shift", through_split - F.col("count"))
+    line_no = F.col("shift") + F.row_number().over(Window.partitionBy(split).orderBy("serial"))
+    return lines.join(shifts, split).select(
+        "file_name", line_no.alias("line_no"), F.lit(exported_on).alias("exported_on"), "line_text"
+    )
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add an `outcome` and the typed fields to every line below a file's headings.
 

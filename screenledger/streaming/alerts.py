@@ -1,5 +1,7 @@
 """Findings that are raised once, in the batch whose rows complete them."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,8 +80,10 @@ class TicketRecurrence(StreamJob):
         """Watches, which have a `case_number`, together with issues, which have none."""
         closures, feed = streams
         watched_days = f"sequence(completed_date + 1, completed_date + {self.within_days})"
-        watches = closures.where(not_null(*CLOSURE_COLUMNS)).selectExpr(
-            *CLOSURE_COLUMNS, f"explode({watched_days}) AS date"
+        watches = (
+            closures.where(not_null(*CLOSURE_COLUMNS))
+            .selectExpr(*CLOSURE_COLUMNS, f"explode({watched_days}) AS date")
+            .where(F.col("date") <= dt.date.max)
         )
         issues = feed.selectExpr("asset_id AS asset_name", "date").dropna()
         return watches.unionByName(issues, allowMissingColumns=True)

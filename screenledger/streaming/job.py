@@ -6,9 +6,9 @@ the days that it touches. Each write is the table revision with the batch's numb
 batch that Spark repeats after a failure harmless.
 """
 
+import datetime as dt
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -75,7 +75,7 @@ class DayLog:
         """All rows or those of `days`, optionally only from the batches `before` one."""
         if days is None:
             return self.table.read(before=before).drop("week")
-        weeks = {day and day - timedelta(days=day.weekday()) for day in days}
+        weeks = {day and day - dt.timedelta(days=day.weekday()) for day in days}
         return self.table.read(weeks, before).where(is_among("date", days)).drop("week")
 
 

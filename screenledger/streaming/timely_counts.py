@@ -46,11 +46,13 @@ class TimelyCounts(StreamJob):
             .otherwise("timely")
         )
         rows = feed.where(not_null("asset_id", "date")).withColumn("timing", timing)
+        # The watermark starts at the epoch, so no event time may be that early.
+        event_time = F.expr("timestamp_seconds(greatest(unix_date(date), 1) * 86400L)")
         # An aggregate, unlike `dropDuplicates`, combines a flood of copies before the shuffle. A
         # device is new when all its sightings carry the time of one and the same batch.
         first_sightings = (
             rows.where("timing = 'timely'")
-            .withColumn("day", F.expr("timestamp_seconds(unix_date(date) * 86400L)"))
+            .withColumn("day", event_time)
             .withColumn("batch_time", F.current_timestamp())
             .withWatermark("day", f"{self.freeze_after_days + 1} days")
             .groupBy("day", "date", "device_type", "asset_id", "timing")

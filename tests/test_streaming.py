@@ -1,5 +1,6 @@
 """Streaming jobs, batch by batch and across failures."""
 
+import datetime as dt
 import itertools
 
 import pyarrow.parquet as pq
@@ -134,3 +135,15 @@ def test_a_recurrence_is_found_whichever_side_comes_first(spark, deliver, output
     deliver(job, [second], [issue("A", 2, 91)])
     expected = [(900, "A", october(1), october(2), 1), (901, "B", october(1), october(8), 7)]
     assert_rows(job.result(), expected)
+
+
+def test_a_row_dated_at_the_epoch_is_counted(spark, deliver, output_dir):
+    job, epoch = TimelyCounts(spark, output_dir), dt.date(1970, 1, 1)
+    deliver(job, [(epoch, "A", 1, 10, "LMP", at(epoch))])
+    assert_rows(job.result(), [(epoch, "LMP", 1, 0, 0)])
+
+
+def test_a_closure_at_the_end_of_the_calendar_matches_nothing(spark, deliver, output_dir):
+    job = TicketRecurrence(spark, output_dir)
+    deliver(job, [("A", dt.date.max, 900)], [issue("A", 1)])
+    assert_rows(job.result(), [])
