@@ -1,39 +1,40 @@
 """Which enrolment in device management is which inventory device.
 
-The model is that of Fellegi and Sunter (1969), with one true device per enrolment. A field that
-agrees counts for more the rarer its value is. How reliably each field agrees on a true pair is
-learned by expectation maximisation, so no labelled pairs are needed.
-
-Candidates come from blocking keys. The devices under one key are not listed but stood for by the
-most recently seen, with their number as `rivals`. A placeholder tag or a huge site thus gives one
-uncertain candidate instead of all pairs.
+The model is that of Fellegi and Sunter (1969), with at most one true device per enrolment. A field
+that agrees counts for more the rarer its value is. How reliably each field agrees on a true pair
+is learned by expectation maximisation, so no labelled pairs are needed.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.functions.text import cleaned
-from screenledger.operators.joins import lookup
-from screenledger.operators.near_matches import one_edit_pairs
+from screenledger.models.link_candidates import (
+    compare_fields,
+    enrolment_records,
+    find_candidates,
+    inventory_records,
+)
 from screenledger.reports.dimensions import registered_types
 from screenledger.sources.workspace import materialize
 
 LINK_THRESHOLD = 0.8
 
+# Per field, the chance of each way in which it can compare on a true pair.
 Reliability = Mapping[str, Mapping[str, float]]
 
-# Where learning starts: per field, the chance of each way to compare on a true pair.
 _FIRST_GUESS: Reliability = {
     "tag_match": {"same": 0.8, "near": 0.1, "other": 0.1},
     "site_match": {"same": 0.8, "other": 0.2},
     "kind_match": {"same": 0.8, "other": 0.2},
+    "client_id_match": {"same": 0.99, "other": 0.01},
 }
+# The assumed share of enrolments whose device is not among their candidates.
+_UNFOUND_SHARE = 0.001
 _MAX_STEPS = 20
-_SETTLED = 0.002
+_SETTLED = 0.001
 
 
 def link_device_records(
@@ -45,45 +46,60 @@ def link_device_records(
     sku_type: DataFrame,
     threshold: float = LINK_THRESHOLD,
 ) -> DataFrame:
-    """Each enrolment with its `ams_id`, the `probability` of that, and the `evidence` for it.
+    """Each enrolment with its `ams_id`, the `probability` of that, and the chief `evidence`.
 
-    Evidence is `tag`, `near_tag` (one typo), `client_id` (the hardware's other enrolments agree)
+    Evidence is `tag`, `near_tag` (one typo), `client_id` (another enrolment of the same hardware)
     or `site` (the one fitting device there that no tag claims). Below `threshold` an enrolment
     stays unlinked, with the probability of its best candidate.
     """
-    enrolments = materialize(_enrolments(devices, clinics))
+    enrolments = materialize(enrolment_records(devices, clinics))
     tag_types = registered_types(registry, sku, sku_type)
-    holdings = materialize(_holdings(history, tag_types, enrolments))
-    candidates = materialize(_compared(_candidates(enrolments, holdings), enrolments, holdings))
+    inventory = materialize(inventory_records(history, clinics, tag_types, enrolments))
+    fleet_size = inventory.select("ams_id").distinct().count()
+    candidates = find_candidates(enrolments, inventory)
+    pairs = compare_fields(candidates, enrolments, inventory, fleet_size)
+    none_of_them = enrolments.select(
+        "id", F.lit(_UNFOUND_SHARE * fleet_size + 1).alias("rivals"), F.lit(1.0).alias("by_luck")
+    )
+    options = materialize(pairs.unionByName(none_of_them, allowMissingColumns=True))
+
+    evidence = (
+        F.when(F.col("tag_match") == "same", "tag")
+        .when(F.col("tag_match") == "near", "near_tag")
+        .when(F.col("client_id_match") == "same", "client_id")
+        .otherwise("site")
+    )
+    link = F.struct(F.expr("share / rivals AS probability"), "ams_id", evidence.alias("evidence"))
     best = (
-        _weighed(candidates, learn_reliability(candidates))
+        _weighed(options, learn_reliability(options))
         .where(not_null("ams_id"))
         .groupBy("id")
-        .agg(F.expr("max(struct(share / rivals AS probability, ams_id, tag_match)) AS best"))
-        .select("id", "best.*")
+        .agg(F.max(link).alias("best"))
+    )
+    accepted = F.when(F.col("best.probability") >= threshold, F.col("best"))
+    return devices.join(best, "id", "left").select(
+        "id",
+        "client_id",
+        "asset_id",
+        accepted["ams_id"].alias("ams_id"),
+        F.zeroifnull("best.probability").alias("probability"),
+        accepted["evidence"].alias("evidence"),
     )
-    return _decide(enrolments.join(best, "id", "left").fillna({"probability": 0}), threshold)
 
 
-def learn_reliability(candidates: DataFrame) -> Reliability:
-    """Re-estimate the field reliabilities from the weighed candidates until they settle."""
+def learn_reliability(options: DataFrame) -> Reliability:
+    """Weigh each enrolment's options and re-estimate the reliabilities until they settle."""
     reliability = _FIRST_GUESS
     for _ in range(_MAX_STEPS):
-        # One row per way in which the three fields can compare.
+        # One row per way in which the four fields can compare, 108 at most.
         patterns = (
-            _weighed(candidates, reliability)
+            _weighed(options, reliability)
             .groupBy(*_FIRST_GUESS)
-            .agg(F.round(F.sum("share"), 6).alias("pairs"))
+            .agg(F.sum("share").alias("pairs"))
             .collect()
         )
-        previous, reliability = reliability, {}
-        for field, guess in _FIRST_GUESS.items():
-            # The first guess counts as one more pair, which keeps every chance above zero.
-            pairs = {
-                way: prior + sum(row.pairs for row in patterns if row[field] == way)
-                for way, prior in guess.items()
-            }
-            reliability[field] = {way: count / sum(pairs.values()) for way, count in pairs.items()}
+        previous = reliability
+        reliability = {field: _chances(field, patterns) for field in _FIRST_GUESS}
         moves = (
             abs(chance - previous[field][way])
             for field, ways in reliability.items()
@@ -94,152 +110,19 @@ def learn_reliability(candidates: DataFrame) -> Reliability:
     return reliability
 
 
-def _kind(type_name: str) -> Column:
-    """A hardware kind in letters only, so that `LinuxMediaPlayer` equals `LINUX_MEDIA_PLAYER`."""
-    return F.regexp_replace(F.upper(type_name), "[^A-Z]", "").alias("kind")
-
-
-def _enrolments(devices: DataFrame, clinics: DataFrame) -> DataFrame:
-    sites = clinics.selectExpr("id AS clinic_table_id", "cmh_id")
-    return lookup(devices, sites, "clinic_table_id").select(
-        "id", "client_id", "asset_id", cleaned("asset_id").alias("tag"), "cmh_id", _kind("type")
-    )
-
-
-def _holdings(history: DataFrame, tag_types: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """Each tag and site that a device has had, with its `kind` and whether a tag `claimed` it."""
-    held = materialize(
-        history.where(not_null("ams_id"))
-        .groupBy("ams_id", "asset_tag", "cmh_id")
-        .agg(F.max("export_date").alias("last_seen"))
-        .select("ams_id", cleaned("asset_tag").alias("tag"), "cmh_id", "last_seen")
-    )
-    about = (
-        F.expr("if(min(kind) = max(kind), min(kind), NULL) AS kind"),
-        F.expr("coalesce(max(claimed), false) AS claimed"),
-    )
-    tags = (
-        tag_types.select(cleaned("tag").alias("tag"), _kind("type_name"))
-        .unionByName(enrolments.selectExpr("tag", "true AS claimed"), allowMissingColumns=True)
-        .groupBy("tag")
-        .agg(*about)
-    )
-    return lookup(held, lookup(held, tags, "tag").groupBy("ams_id").agg(*about), "ams_id")
-
-
-def _blocks(holdings: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per value of `key`, the most recently seen `ams_id` and how many `rivals` it stands for."""
-    return (
-        holdings.groupBy(*key, "ams_id")
-        .agg(F.max("last_seen").alias("last_seen"))
-        .groupBy(*key)
-        .agg(
-            F.expr("max(struct(last_seen, ams_id)).ams_id AS ams_id"), F.count("*").alias("rivals")
-        )
-    )
-
-
-def _candidates(enrolments: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Pairs of enrolment `id` and `ams_id`, with `rivals` and the `edits` between their tags."""
-    tags = holdings.select("tag").where(not_null("tag")).distinct()
-    strays = lookup(enrolments, tags, "tag", "anti")
-    misspelt = strays.selectExpr("id", "cmh_id", "tag AS name")
-    corrections = one_edit_pairs(misspelt.select("name").distinct(), tags)
-    readings = materialize(
-        enrolments.selectExpr("id", "cmh_id", "tag", "0 AS edits").union(
-            lookup(misspelt, corrections, "name", "inner").selectExpr("id", "cmh_id", "tag", "1")
-        )
-    )
-    unread = strays.withColumn("edits", F.lit(None).cast("int"))
-    unclaimed = holdings.where("NOT claimed")
-    passes = [
-        (readings, holdings, ["tag", "cmh_id"]),
-        (readings, holdings, ["tag"]),
-        (unread, unclaimed, ["cmh_id", "kind"]),
-        (unread, unclaimed, ["cmh_id"]),
-    ]
-    found = (
-        lookup(seekers, _blocks(pool, key), key, "inner").select("id", "ams_id", "rivals", "edits")
-        for seekers, pool, key in passes
-    )
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy("id", "ams_id")
-        .agg(F.min("rivals").alias("rivals"), F.min("edits").alias("edits"))
-    )
-
-
-def _compared(candidates: DataFrame, enrolments: DataFrame, holdings: DataFrame) -> DataFrame:
-    """How each pair's fields compare, and the chance `by_luck` of agreeing that much.
-
-    Every enrolment also gets a row without `ams_id`, for all unclaimed devices that were not found.
-    """
-    fleet = holdings.select("ams_id", "kind", "claimed").distinct()
-    stays = holdings.select("ams_id", "cmh_id").distinct()
-    fleet_size, unclaimed = fleet.agg(F.count("*"), F.count_if(~F.col("claimed"))).first()
-
-    def share_of_fleet(rows: DataFrame, field: str) -> DataFrame:
-        return rows.groupBy(field).agg((F.count("*") / fleet_size).alias(f"{field}_share"))
-
-    not_found = enrolments.select("id", F.lit(unclaimed + 1).alias("rivals"))
-    return (
-        candidates.unionByName(not_found, allowMissingColumns=True)
-        .join(enrolments, "id")
-        .transform(lookup, stays.withColumn("was_there", F.lit(True)), ["ams_id", "cmh_id"])
-        .transform(lookup, fleet.selectExpr("ams_id", "kind AS device_kind"), "ams_id")
-        .transform(lookup, share_of_fleet(stays, "cmh_id"), "cmh_id")
-        .transform(lookup, share_of_fleet(fleet, "kind"), "kind")
-        .selectExpr(
-            "id",
-            "ams_id",
-            "rivals",
-            "CASE WHEN edits = 0 THEN 'same' WHEN edits = 1 THEN 'near'"
-            " WHEN tag IS NOT NULL THEN 'other' END AS tag_match",
-            "CASE WHEN was_there THEN 'same'"
-            " WHEN cmh_id IS NOT NULL THEN 'other' END AS site_match",
-            "CASE WHEN kind = device_kind THEN 'same'"
-            " WHEN kind != device_kind THEN 'other' END AS kind_match",
-            f"if(edits IS NULL, 1, rivals / {fleet_size}) * if(was_there, cmh_id_share, 1)"
-            " * if(kind = device_kind, kind_share, 1) AS by_luck",
-        )
-    )
+def _chances(field: str, patterns: list[Row]) -> dict[str, float]:
+    """How true pairs compare on `field`. The first guess adds one pair, so no chance is zero."""
+    pairs = {
+        way: guess + sum(row.pairs for row in patterns if row[field] == way)
+        for way, guess in _FIRST_GUESS[field].items()
+    }
+    return {way: count / sum(pairs.values()) for way, count in pairs.items()}
 
 
-def _weighed(candidates: DataFrame, reliability: Reliability) -> DataFrame:
-    """Add the `share` of its enrolment's probability that each row takes, rivals included."""
+def _weighed(options: DataFrame, reliability: Reliability) -> DataFrame:
+    """Add the `share` of its enrolment's probability that each option takes, rivals included."""
     weight = F.expr("rivals / by_luck")
     for field, ways in reliability.items():
         chances = (F.when(F.col(field) == way, chance) for way, chance in ways.items())
         weight *= F.coalesce(*chances, F.lit(1.0))
-    return candidates.withColumn("share", weight / F.sum(weight).over(Window.partitionBy("id")))
-
-
-def _decide(scored: DataFrame, threshold: float) -> DataFrame:
-    """Prefer an enrolment's own tag, then its hardware's other enrolments, then its site."""
-    is_sure = F.col("probability") >= threshold
-    by_tag = is_sure & F.col("tag_match").isin("same", "near")
-    hardware = (
-        scored.where(by_tag)
-        .groupBy("client_id")
-        .agg(
-            F.expr("if(min(ams_id) = max(ams_id), min(ams_id), NULL) AS shared_id"),
-            F.max("probability").alias("shared_probability"),
-        )
-    )
-    evidence = (
-        F.when(by_tag, F.expr("if(tag_match = 'same', 'tag', 'near_tag')"))
-        .when(not_null("shared_id"), "client_id")
-        .when(is_sure, "site")
-    )
-    return (
-        lookup(scored, hardware, "client_id")
-        .withColumn("evidence", evidence)
-        .selectExpr(
-            "id",
-            "client_id",
-            "asset_id",
-            "if(evidence = 'client_id', shared_id, if(evidence IS NULL, NULL, ams_id)) AS ams_id",
-            "if(evidence = 'client_id', shared_probability, probability) AS probability",
-            "evidence",
-        )
-    )
+    return options.withColumn("share", weight / F.sum(weight).over(Window.partitionBy("id")))

@@ -94,7 +94,7 @@ GROUP BY device_type, ranking
 
 CASE_REOPEN_RATES = f"""
 WITH {OUTAGES},
-judged AS (
+classified AS (
     SELECT *, EXISTS (
         FROM runs later
         WHERE later.asset_id = o.asset_id AND later.start_date - o.end_date BETWEEN 1 AND 7
@@ -103,7 +103,7 @@ judged AS (
 )
 SELECT device_type, date_trunc('week', end_date)::DATE AS week_start, count(*) AS closed_cases,
     count(*) FILTER (reopened) AS reopened_cases, avg(reopened::INT) AS reopen_rate
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL
 """
 
 CASE_SURVIVAL_CURVE = f"""

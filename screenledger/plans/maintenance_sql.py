@@ -45,7 +45,7 @@ _PARSED_LINES = f"""split AS (
     ] AS fields
     FROM export_lines WHERE line_no > 1
 ),
-judged AS (
+classified AS (
     SELECT *, try_strptime(fields[2], '%m/%d/%Y')::DATE AS parsed_date,
         CASE
             WHEN line_text = '' THEN 'blank'
@@ -62,7 +62,7 @@ parsed AS (
         if(outcome = 'ok', nullif(fields[1], ''), NULL) AS asset_name,
         if(outcome = 'ok', parsed_date, NULL) AS completed_date,
         if(outcome = 'ok', try_cast(fields[3] AS BIGINT), NULL) AS case_number
-    FROM judged
+    FROM classified
 )"""
 
 LOAD_TICKET_EXPORTS = f"WITH {_PARSED_LINES} SELECT * EXCLUDE (exported_on) FROM parsed"

@@ -23,12 +23,15 @@ def state_periods(history: DataFrame, state: Sequence[str] = STATE_COLUMNS) -> D
     A day's state is that of the device's latest export, and the greatest if that has several.
     Days without a row do not end a period. `valid_to` is exclusive, and null while current.
     """
-    rows = with_described_date(history)
-    # One row per calendar day. Keeping the export time only for a day's later exports lets all
-    # ordinary days of one state share a mask.
-    first_exports = rows.groupBy("date").agg(F.min("export_date").alias("first_export"))
+    # One row per calendar day, which bounds the broadcast.
+    first_exports = (
+        with_described_date(history.select("export_date").distinct())
+        .groupBy("date")
+        .agg(F.min("export_date").alias("first_export"))
+    )
+    # Only a day's later exports keep their time, so all ordinary days of a state share a mask.
     rows = (
-        rows.where(not_null("ams_id"))
+        with_described_date(history.where(not_null("ams_id")))
         .join(F.broadcast(first_exports), "date")
         .withColumn("rerun_at", F.nullif("export_date", "first_export"))
     )
