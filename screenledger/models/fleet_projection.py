@@ -12,7 +12,7 @@ from screenledger.operators.day_masks import (
     total_days,
 )
 from screenledger.reports.dimensions import is_installed
-from screenledger.reports.screen_days import with_described_date, with_down_days
+from screenledger.reports.screen_days import exports, with_described_date, with_down_days
 
 PROJECTED_DAYS = 30
 
@@ -61,7 +61,7 @@ def _observed_moves(history: DataFrame, feed: DataFrame) -> DataFrame:
         .transform(with_down_days, feed)
         .selectExpr("ams_id", "block", *(f"{mask} AS {state}" for state, mask in _STATES.items()))
         .withColumns({f"was_{state}": on_day_before(state, "ams_id") for state in _STATES})
-        .withColumn("date", rows.agg(F.max("date")).scalar())
+        .withColumn("date", exports(history).agg(F.max("date")).scalar())
         .agg(
             *(F.count_if(on_last_day & has_date(state)).alias(state) for state in _STATES),
             *(

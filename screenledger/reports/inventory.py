@@ -10,7 +10,7 @@ from screenledger.operators.calendars import observed_days
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days, unpack_runs
 from screenledger.operators.spans import group_spans, span_days
 from screenledger.reports.dimensions import is_installed
-from screenledger.reports.screen_days import screens_by_site, with_described_date
+from screenledger.reports.screen_days import exports, screens_by_site, with_described_date
 from screenledger.vocabulary import INSTALLED
 
 # What an export says about a device, in the order that settles a tie between two of its rows.
@@ -24,11 +24,7 @@ def state_periods(history: DataFrame, state: Sequence[str] = STATE_COLUMNS) -> D
     Days without a row do not end a period. `valid_to` is exclusive, and null while current.
     """
     # One row per calendar day, which bounds the broadcast.
-    first_exports = (
-        with_described_date(history.select("export_date").distinct())
-        .groupBy("date")
-        .agg(F.min("export_date").alias("first_export"))
-    )
+    first_exports = exports(history).groupBy("date").agg(F.min("export_date").alias("first_export"))
     # Only a day's later exports keep their time, so all ordinary days of a state share a mask.
     rows = (
         with_described_date(history.where(not_null("ams_id")))
@@ -58,7 +54,7 @@ def state_periods(history: DataFrame, state: Sequence[str] = STATE_COLUMNS) -> D
 
 def installed_fleet_ledger(history: DataFrame) -> DataFrame:
     """Screens added, removed and moved between each exported day and the one before it."""
-    export_days = observed_days(with_described_date(history))
+    export_days = observed_days(exports(history))
     numbers = F.broadcast(export_days)
     timeline = Window.partitionBy("ams_id").orderBy("first_no")
     stayed = F.lag("last_no").over(timeline) == F.col("first_no") - 1

@@ -22,6 +22,11 @@ def with_described_date(history: DataFrame) -> DataFrame:
     return history.withColumn("date", F.expr("date_sub(to_date(export_date), 1)"))
 
 
+def exports(history: DataFrame) -> DataFrame:
+    """Each distinct `export_date` with the `date` that it describes."""
+    return with_described_date(history.select("export_date").distinct())
+
+
 def installed_screens(history: DataFrame, since: dt.date | None = None) -> DataFrame:
     """The dated history rows of installed screens, optionally from `since` on."""
     rows = history.where(is_installed() & (F.col("product") == SCREEN_PRODUCT))

@@ -35,7 +35,9 @@ def read_table(
         declared = checked_schema(spark.read.parquet(path).schema, table, needs)
         stored = spark.read.schema(declared).parquet(path)
     rows = conform(stored, table, needs)
-    return rows if keep_extra else rows.selectExpr(*required_columns(table, needs))
+    required = required_columns(table, needs)
+    extra = [f"* EXCEPT ({', '.join(required)})"] if keep_extra else []
+    return rows.selectExpr(*required, *extra)
 
 
 def read_tables(
