@@ -31,7 +31,7 @@ class FeedStore:
         rows = conform(delivery, "issue_daily", needs=["loaded_at"]).withColumn("outcome", outcome)
         # Rebalancing splits a large date over several tasks and packs a trickle into one file.
         self.feed.write(delivery_no, rows.where(rows.outcome == STORED).hint("rebalance", "date"))
-        self.quarantine.write(delivery_no, rows.where(rows.outcome != STORED))
+        self.quarantine.write(delivery_no, rows.where(rows.outcome != STORED).hint("rebalance"))
 
     def summary(self) -> DataFrame:
         """The rows held per date and outcome, and when the last of them arrived."""

@@ -43,15 +43,14 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    # One row per shuffle partition, which bounds both this window and the broadcast.
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_serial AS _shift")
-    )
-    return ranged.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, F.expr("_serial + _shift").alias(name)
-    )
+    # One row per shuffle partition is collected.
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    shifts, numbered = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for number, size, last_serial in ranges:
+        numbered += size
+        shifts[number] = numbered - last_serial
+    position = F.expr(f"_serial + array({', '.join(map(str, shifts))})[_range]")
+    return ranged.select(*rows.columns, position.alias(name))
 
 
 def describe_durations(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenledger.functions.columns import emit, indicator, not_null
+from screenledger.functions.columns import not_null
 from screenledger.operators.calendars import observed_days
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days, unpack_runs
 from screenledger.operators.spans import group_spans, span_days
@@ -57,39 +57,34 @@ def installed_fleet_ledger(history: DataFrame) -> DataFrame:
     export_days = observed_days(exports(history))
     numbers = F.broadcast(export_days)
     timeline = Window.partitionBy("ams_id").orderBy("first_no")
-    stayed = F.lag("last_no").over(timeline) == F.col("first_no") - 1
+    stayed = F.lag("last_no").over(timeline).eqNullSafe(F.col("first_no") - 1)
     moved = stayed & ~F.col("cmh_id").eqNullSafe(F.lag("cmh_id").over(timeline))
-    stays_on = F.lead("first_no").over(timeline) == F.col("last_no") + 1
+    stays_on = F.lead("first_no").over(timeline).eqNullSafe(F.col("last_no") + 1)
     stays = (
         unpack_runs(screens_by_site(history))
         .join(numbers.selectExpr("date AS start_date", "day_no AS first_no"), "start_date")
         .join(numbers.selectExpr("date AS end_date", "day_no AS last_no"), "end_date")
-        .withColumns(
-            {
-                "added": 1 - indicator(stayed),
-                "moved": indicator(moved),
-                "removed": 1 - indicator(stays_on),
-            }
-        )
+        .withColumns({"stayed": stayed, "moved": moved, "stays_on": stays_on})
+        .groupBy("first_no", "last_no", "stayed", "moved", "stays_on")
+        .count()
     )
-    arrival_and_departure = emit(
-        {"day_no": stays.first_no, "added": stays.added, "removed": 0, "moved": stays.moved},
-        {"day_no": stays.last_no + 1, "added": 0, "removed": stays.removed, "moved": 0},
-    )
-    changes = ("added", "removed", "moved")
+    measures = {
+        "added": "day_no = first_no AND NOT stayed",
+        "removed": "day_no > last_no AND NOT stays_on",
+        "moved": "day_no = first_no AND moved",
+        "ending_screens": "day_no <= last_no",
+    }
     per_day = (
-        stays.select(arrival_and_departure)
+        stays.withColumn("day_no", F.expr("explode(sequence(first_no, last_no + 1))"))
         .groupBy("day_no")
-        .agg(*(F.sum(name).alias(name) for name in changes))
+        .agg(*(F.expr(f"sum(if({test}, count, 0)) AS {name}") for name, test in measures.items()))
     )
-    # The running total is over one row per calendar day.
     return (
-        export_days.join(per_day, "day_no", "left")
+        export_days.where(not_null("previous_date"))
+        .join(per_day, "day_no", "left")
         .fillna(0)
-        .withColumn("ending_screens", F.expr("sum(added - removed) OVER (ORDER BY day_no)"))
         .withColumn("starting_screens", F.expr("ending_screens - added + removed"))
-        .where(not_null("previous_date"))
-        .select("date", "previous_date", "starting_screens", *changes, "ending_screens")
+        .select("date", "previous_date", "starting_screens", *measures)
     )
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     # Lookups count on adaptive execution to broadcast small tables and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The history compresses to a few bytes per row, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Writing a few partitions at once spares the sort before a partitioned write.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The reports share much generated code, more than the default of 100 classes.

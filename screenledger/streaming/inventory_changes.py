@@ -55,18 +55,19 @@ class InventoryChanges(StreamJob):
 
 
 def _exported_states(exports: DataFrame) -> DataFrame:
-    """Each device's state, as `new`, in every export in which it can have changed.
-
-    Most devices show one state throughout a batch, and only their first export matters. Just the
-    others are followed export by export.
-    """
+    """Each device's state, as `new`, in every export in which it can have changed."""
     rows = exports.where(not_null("ams_id")).select("ams_id", "status", "cmh_id", "export_date")
+    first, last = exports.agg(F.min("export_date"), F.max("export_date")).first()
+    if first != last:
+        rows = _without_steady_repeats(rows)
+    greatest_state = F.max(F.struct("status", "cmh_id"))
+    return rows.groupBy("ams_id", "export_date").agg(greatest_state.alias("new"))
+
+
+def _without_steady_repeats(rows: DataFrame) -> DataFrame:
+    """Keep only the first export of the many devices that show one state throughout."""
     firsts = rows.groupBy("ams_id", "status", "cmh_id").agg(
         F.min("export_date").alias("export_date")
     )
-    changing = firsts.groupBy("ams_id").agg(F.count("export_date").alias("states"))
-    return (
-        firsts.unionByName(lookup(rows, changing.where("states > 1"), "ams_id", "semi"))
-        .groupBy("ams_id", "export_date")
-        .agg(F.max(F.struct("status", "cmh_id")).alias("new"))
-    )
+    devices = firsts.groupBy("ams_id").agg(F.count("export_date").alias("states"))
+    return firsts.unionByName(lookup(rows, devices.where("states > 1"), "ams_id", "semi"))

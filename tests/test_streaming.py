@@ -12,6 +12,7 @@ from screenledger.sources.inputs import read_stream
 from screenledger.sources.schemas import SCHEMAS
 from screenledger.streaming.alerts import SiteAlerts, TicketRecurrence
 from screenledger.streaming.clean_feed import CleanFeed
+from screenledger.streaming.inventory_changes import InventoryChanges
 from screenledger.streaming.live_cases import LiveOutageCases
 from screenledger.streaming.live_counts import LiveCaseLedger
 from screenledger.streaming.timely_counts import TimelyCounts
@@ -147,3 +148,12 @@ def test_a_closure_at_the_end_of_the_calendar_matches_nothing(spark, deliver, ou
     job = TicketRecurrence(spark, output_dir)
     deliver(job, [("A", dt.date.max, 900)], [issue("A", 1)])
     assert_rows(job.result(), [])
+
+
+def test_a_change_is_logged_across_exports_that_skip_the_device(spark, deliver, output_dir):
+    job = InventoryChanges(spark, output_dir)
+    first, second, third = (at(october(day), 2) for day in (1, 2, 3))
+    deliver(job, [(first, 1, None, "A", None), (first, 2, 10, "B", "Installed")])
+    deliver(job, [(second, 2, 10, "B2", "Installed"), (second, 2, 11, "B2", "In Stock")])
+    deliver(job, [(third, 1, 10, "A", "Installed"), (third, 3, 10, "C", "Installed")])
+    assert_rows(job.result(), [(1, third, None, "Installed", None, 10)])
