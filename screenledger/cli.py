@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from screenledger.plans.registry import PLANS
 from screenledger.session import build_session
 from screenledger.sources.outputs import create_table
+from screenledger.sources.schemas import InputSchemaError
 
 SHOWN_ROWS = 20
 
@@ -48,11 +49,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one plan, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     plan, save_path = PLANS[options.pop("plan")], options.pop("save")
-    result = plan(build_session(), **options)
-    if save_path:
-        create_table(result, save_path)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    try:
+        result = plan(build_session(), **options)
+        if save_path:
+            create_table(result, save_path)
+        else:
+            result.show(SHOWN_ROWS, truncate=False)
+    except (InputSchemaError, FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(f"screenledger: {problem}") from problem
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

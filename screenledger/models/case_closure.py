@@ -35,10 +35,8 @@ def predict_case_closure(
     """
     rows = usable_rows(feed, today)
     days = materialize(with_ranking(_device_days(rows, today), accounts))
-    labelled_days = (
-        observed_days(rows.where(F.col("date") < scored_from))
-        .select(F.date_sub("date", 1).alias("date"))
-    )
+    earlier_feed_days = observed_days(rows.where(F.col("date") < scored_from))
+    labelled_days = earlier_feed_days.select(F.date_sub("date", 1).alias("date"))
     scorecard = Scorecard.fit(days.join(F.broadcast(labelled_days), "date"), "closed", _FACTORS)
     return days.where(F.col("date") >= scored_from).select(
         "asset_id", "date", "closed", scorecard.probability().alias("p_close")

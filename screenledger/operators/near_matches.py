@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit
@@ -15,8 +15,8 @@ def one_edit_pairs(names: DataFrame, tags: DataFrame, within: Sequence[str] = ()
     Both inputs must be distinct over `within` and their text. Returns `within`, `name`, `tag`.
 
     Two such texts agree in what comes before and after the edit. Each text is cut at every
-    position and joined on a hash of the two remainders, so a cut meets at most one tag per
-    letter of the alphabet. Texts without a partner of fitting length are never cut.
+    position and joined on a hash of what remains, so a cut meets at most one tag per letter of
+    the alphabet. Texts without a partner of fitting length are never cut.
     """
     edits = emit(
         {"name_skips": 1, "tag_skips": 1},
@@ -33,20 +33,19 @@ def one_edit_pairs(names: DataFrame, tags: DataFrame, within: Sequence[str] = ()
     name_cuts = _cuts(lookup(wanted, offered.select(shape).distinct(), shape, "inner"), "name")
     tag_cuts = _cuts(lookup(offered, wanted.select(shape).distinct(), shape, "inner"), "tag")
     return (
-        name_cuts.join(tag_cuts, [*shape, "remainder"])
-        .where(F.levenshtein("name", "tag", 1) == 1)
+        name_cuts.join(tag_cuts, [*shape, "cut", "digest"])
+        .where(_remainder("name") == _remainder("tag"))
         .select(*within, "name", "tag")
         .distinct()
     )
 
 
 def _cuts(texts: DataFrame, text: str) -> DataFrame:
-    """One row per position in `text`, with a hash of what is left around the skipped letters."""
-    skips = f"{text}_skips"
-    return (
-        texts.withColumn("cut", F.expr(f"explode(sequence(0, length({text}) - {skips}))"))
-        .withColumn(
-            "remainder", F.expr(f"xxhash64(left({text}, cut), substr({text}, cut + {skips} + 1))")
-        )
-        .drop("cut")
-    )
+    """One row per position `cut` in `text`, with a `digest` of the remainder."""
+    positions = F.expr(f"explode(sequence(0, length({text}) - {text}_skips))")
+    return texts.withColumn("cut", positions).withColumn("digest", F.xxhash64(_remainder(text)))
+
+
+def _remainder(text: str) -> Column:
+    """The text without the letter, if any, that it skips at the cut."""
+    return F.expr(f"left({text}, cut) || substr({text}, cut + {text}_skips + 1)")

@@ -35,10 +35,11 @@ def case_spans(rows: DataFrame, *attributes: str, taken_on: str = "start_date")
     """
     if not attributes:
         return consecutive_days(rows, ["asset_id"])
-    other_end, pick = {
-        "start_date": (F.max("end_date").alias("end_date"), F.min_by),
-        "end_date": (F.min("start_date").alias("start_date"), F.max_by),
-    }[taken_on]
+    if taken_on == "start_date":
+        other_end, pick = F.max("end_date").alias("end_date"), F.min_by
+    else:
+        other_end, pick = F.min("start_date").alias("start_date"), F.max_by
+    # Every row of a case's first day starts a piece, and every row of its last day ends one.
     pieces = (
         unpack_runs(pack_days(rows, ["asset_id", *attributes]))
         .groupBy("asset_id", taken_on)

@@ -23,24 +23,24 @@ def device_type_conflicts(
 ) -> DataFrame:
     """Tags that are called both a Linux and an Android player, with what each system says."""
 
-    def claims(rows: DataFrame, tag: str, kind: str, naming: str) -> DataFrame:
-        linux, android = getattr(LINUX, naming), getattr(ANDROID, naming)
-        typed = rows.where(F.col(kind).isin(linux, android))
-        return typed.select(F.col(tag).alias("tag"), (F.col(kind) == linux).alias("is_linux"))
+    def claims(rows: DataFrame, kind: str, linux: str, android: str) -> DataFrame:
+        typed = rows.where(F.col(kind).isin(linux, android)).withColumnRenamed("asset_id", "tag")
+        return typed.select("tag", (F.col(kind) == linux).alias("is_linux"))
 
     registered = registered_types(registry, sku, sku_type)
     systems = {
-        "feed": claims(feed, "asset_id", "device_type", "feed_type"),
-        "registry": claims(registered, "tag", "type_name", "sku_type"),
-        "devices": claims(devices, "asset_id", "type", "enrolment_type"),
+        "feed": claims(feed, "device_type", LINUX.feed_type, ANDROID.feed_type),
+        "registry": claims(registered, "type_name", LINUX.sku_type, ANDROID.sku_type),
+        "devices": claims(devices, "type", LINUX.enrolment_type, ANDROID.enrolment_type),
     }
     verdicts = []
     for system in systems:
-        claim = F.when(F.col("system") == system, F.col("is_linux"))
+        says_linux = F.expr(f"any(system = '{system}' AND is_linux)")
+        says_android = F.expr(f"any(system = '{system}' AND NOT is_linux)")
         verdict = (
-            F.when(F.min(claim), LINUX.feed_type)
-            .when(F.max(claim), "BOTH")
-            .when(~F.max(claim), ANDROID.feed_type)
+            F.when(says_linux & says_android, "BOTH")
+            .when(says_linux, LINUX.feed_type)
+            .when(says_android, ANDROID.feed_type)
         )
         verdicts.append(verdict.alias(f"{system}_says"))
     return (

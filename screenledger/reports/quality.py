@@ -110,14 +110,11 @@ def feed_calendar_health(feed: DataFrame, history: DataFrame, today: dt.date) ->
     calendar = feed.agg(F.min("date").alias("first_day")).select(
         F.explode(days_from_to(F.col("first_day"), F.lit(today))).alias("date")
     )
-    feed_days = (
-        feed.groupBy("date")
-        .agg(
-            F.count("*").alias("feed_rows"),
-            F.count_distinct("asset_id").alias("feed_assets"),
-            F.expr("count(asset_id) - count(DISTINCT asset_id) AS repeated_rows"),
-            F.expr("count_if(to_date(loaded_at) > date) AS late_rows"),
-        )
+    feed_days = feed.groupBy("date").agg(
+        F.count("*").alias("feed_rows"),
+        F.count_distinct("asset_id").alias("feed_assets"),
+        F.expr("count(asset_id) - count(DISTINCT asset_id) AS repeated_rows"),
+        F.expr("count_if(to_date(loaded_at) > date) AS late_rows"),
     )
     inventory_days = (
         with_described_date(history.groupBy("export_date").count())

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from screenledger.sources.locations import Location
 from screenledger.sources.schemas import SCHEMAS, checked_schema, conform, required_columns
 
 _CATALOG = "catalog:"
@@ -32,6 +33,8 @@ def read_table(
         stored = spark.table(f"{source.removeprefix(_CATALOG)}.{table}")
     else:
         path = f"{source}/{table}.parquet"
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"input table {table} is missing: {path}")
         declared = checked_schema(spark.read.parquet(path).schema, table, needs)
         stored = spark.read.schema(declared).parquet(path)
     rows = conform(stored, table, needs)

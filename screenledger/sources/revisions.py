@@ -7,6 +7,7 @@ nor doubles rows, and readers keep seeing the earlier state meanwhile. A table h
 
 import datetime as dt
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE_FILE = "_note.json"
 
 
-class AppendTable:
-    """A table that holds the rows of all its revisions.
+class RevisionedTable(ABC):
+    """A folder of revisions. Subclasses say which of them make up the table.
 
     `schema` is in DDL form. `partition_by` optionally names one of its date columns.
     """
@@ -88,8 +89,11 @@ class AppendTable:
         """Only the rows that `revision` brought."""
         return self._load(list(self._partitions(revision).values()))
 
+    @abstractmethod
     def _visible(self, revisions: list[int]) -> list[tuple[Day, str]]:
         """The partitions and folders that make up the table after `revisions`."""
+
+    def _written(self, revisions: list[int]) -> list[tuple[Day, str]]:
         return [entry for number in revisions for entry in self._partitions(number).items()]
 
     def _folder(self, revision: int) -> Location:
@@ -115,17 +119,24 @@ class AppendTable:
         return reader.parquet(*folders).select(self.schema.names)
 
 
-class ReplaceTable(AppendTable):
+class AppendTable(RevisionedTable):
+    """A table that holds the rows of all its revisions."""
+
+    def _visible(self, revisions: list[int]) -> list[tuple[Day, str]]:
+        return self._written(revisions)
+
+
+class ReplaceTable(RevisionedTable):
     """A table in which a revision replaces the partitions it covers, or all if unpartitioned."""
 
     def superseded_folders(self) -> list[str]:
         """The data folders that current readers no longer need, for a retention policy to clear."""
         revisions = self.revisions()
-        stale = set(super()._visible(revisions)) - set(self._visible(revisions))
+        stale = set(self._written(revisions)) - set(self._visible(revisions))
         return sorted(path for _, path in stale)
 
     def _visible(self, revisions: list[int]) -> list[tuple[Day, str]]:
-        newest_of_each = dict(super()._visible(revisions))
+        newest_of_each = dict(self._written(revisions))
         return list(newest_of_each.items())
 
 

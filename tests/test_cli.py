@@ -26,3 +26,8 @@ def test_a_result_is_saved_or_shown(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(saved), [("LMP", october(1), 1, 0, 1, 0)])
     main(["ledger_dates", folder])
     assert "2020-09-30" in capsys.readouterr().out
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="input table issue_daily is missing"):
+        main(["case_ledger", str(tmp_path)])
