@@ -34,7 +34,7 @@ def one_edit_pairs(names: DataFrame, tags: DataFrame, within: Sequence[str] = ()
     tag_cuts = _cuts(lookup(offered, wanted.select(shape).distinct(), shape, "inner"), "tag")
     return (
         name_cuts.join(tag_cuts, [*shape, "cut", "digest"])
-        .where(_remainder("name") == _remainder("tag"))
+        .where(F.expr("name != tag") & (_remainder("name") == _remainder("tag")))
         .select(*within, "name", "tag")
         .distinct()
     )
