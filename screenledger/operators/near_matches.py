@@ -2,50 +2,67 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit
 from screenledger.operators.joins import lookup
 
+_CHUNK = 256
+
 
 def one_edit_pairs(names: DataFrame, tags: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Pair each `name` with every `tag` that one insertion, deletion or replacement reaches.
 
     Both inputs must be distinct over `within` and their text. Returns `within`, `name`, `tag`.
 
-    Two such texts agree in what comes before and after the edit. Each text is cut at every
-    position and joined on a hash of what remains, so a cut meets at most one tag per letter of
+    Two such texts are equal once one or both skip the edited letter. Each text is cut at every
+    position and joined on a digest of what remains, so a cut meets at most one tag per letter of
     the alphabet. Texts without a partner of fitting length are never cut.
     """
+    names = names.select(*within, "name", F.xxhash64("name").alias("name_id"))
+    tags = tags.select(*within, "tag", F.xxhash64("tag").alias("tag_id"))
     edits = emit(
         {"name_skips": 1, "tag_skips": 1},
         {"name_skips": 0, "tag_skips": 1},
         {"name_skips": 1, "tag_skips": 0},
     )
-    wanted = names.select(*within, "name", edits).withColumn(
-        "tag_length", F.expr("length(name) - name_skips + tag_skips")
-    )
-    offered = tags.selectExpr(
-        *within, "tag", "length(tag) AS tag_length", "explode(array(0, 1)) AS tag_skips"
+    wanted = names.select("*", edits).withColumn("kept", F.expr("length(name) - name_skips"))
+    offered = tags.selectExpr("*", "explode(array(0, 1)) AS tag_skips").withColumn(
+        "kept", F.expr("length(tag) - tag_skips")
     )
-    shape = [*within, "tag_length", "tag_skips"]
+    shape = [*within, "kept", "tag_skips"]
     name_cuts = _cuts(lookup(wanted, offered.select(shape).distinct(), shape, "inner"), "name")
     tag_cuts = _cuts(lookup(offered, wanted.select(shape).distinct(), shape, "inner"), "tag")
+    # Only ids travel with the cuts. The texts are fetched for the few hits, to rule out collisions.
     return (
-        name_cuts.join(tag_cuts, [*shape, "cut", "digest"])
-        .where(F.expr("name != tag") & (_remainder("name") == _remainder("tag")))
-        .select(*within, "name", "tag")
+        name_cuts.join(tag_cuts, [*shape, "digest"])
+        .select(*within, "name_id", "tag_id")
         .distinct()
+        .join(names, [*within, "name_id"])
+        .join(tags, [*within, "tag_id"])
+        .where(F.levenshtein("name", "tag", 1) == 1)
+        .select(*within, "name", "tag")
     )
 
 
 def _cuts(texts: DataFrame, text: str) -> DataFrame:
-    """One row per position `cut` in `text`, with a `digest` of the remainder."""
-    positions = F.expr(f"explode(sequence(0, length({text}) - {text}_skips))")
-    return texts.withColumn("cut", positions).withColumn("digest", F.xxhash64(_remainder(text)))
+    """One row per position in `text`, with a `digest` of the `kept` letters before and after it.
 
-
-def _remainder(text: str) -> Column:
-    """The text without the letter, if any, that it skips at the cut."""
-    return F.expr(f"left({text}, cut) || substr({text}, cut + {text}_skips + 1)")
+    What lies outside a chunk is hashed once for all its cuts, which keeps long texts cheap.
+    """
+    skips = f"{text}_skips"
+    outside = f"left({text}, start), substr({text}, start + {_CHUNK} + {skips} + 1)"
+    return (
+        texts.selectExpr("*", f"explode(sequence(0, kept, {_CHUNK})) AS start")
+        .selectExpr(
+            *texts.columns,
+            f"xxhash64({outside}) AS outside",
+            f"substr({text}, start + 1, {_CHUNK} + {skips}) AS chunk",
+        )
+        .selectExpr("*", f"explode(sequence(0, length(chunk) - {skips})) AS cut")
+        .selectExpr(
+            *texts.columns,
+            f"xxhash64(outside, left(chunk, cut), substr(chunk, cut + {skips} + 1)) AS digest",
+        )
+    )

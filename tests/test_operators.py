@@ -157,6 +157,18 @@ def test_one_edit_pairs_are_complete(spark):
     assert_rows(one_edit_pairs(names, tags, ["site"]), expected)
 
 
+def test_one_edit_is_found_anywhere_in_a_long_text(spark):
+    tag = "".join(random.Random(3).choices("abcé", k=1024))
+    near = {
+        tag[:cut] + letter + tag[cut + skipped :]
+        for cut in (0, 255, 256, 257, 512, 1023, 1024)
+        for letter, skipped in [("#", 0), ("#", 1), ("", 1)]
+    } - {tag}
+    names = frame(spark, "name string", [(name,) for name in (*near, tag, f"#{tag}#")])
+    pairs = one_edit_pairs(names, frame(spark, "tag string", [(tag,)]))
+    assert_rows(pairs, [(name, tag) for name in near])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(1).sample(range(100, 250), 150)
     edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(300, 400))]
