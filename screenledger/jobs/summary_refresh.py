@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,31 +15,49 @@ from screenledger.sources.revisions import ReplaceTable, one_file_per_day
 
 _MEASURES = ("open_cases", "new_cases", "previously_opened_cases", "closed_cases")
 _SCHEMA = "device_type string, date date, " + ", ".join(f"{name} bigint" for name in _MEASURES)
+_UNDATED = "undated"
 
 
-class Progress(NamedTuple):
-    """What the stored summary reflects: the last arrival, its today, and the feed's first day."""
+@dataclass(frozen=True)
+class Progress:
+    """What a summary reflects: its today, the feed's rows per date, and their last arrival."""
 
-    loaded_through: dt.datetime | None = None
     today: Day = None
-    first_day: Day = None
+    rows: Mapping[Day, int] = field(default_factory=dict)
+    loaded_through: str | None = None
 
-    def to_note(self) -> dict[str, str | None]:
-        """The progress as ISO text."""
-        return {name: value and value.isoformat() for name, value in self._asdict().items()}
+    @classmethod
+    def of(cls, feed: DataFrame, today: dt.date) -> Progress:
+        """The progress once all of `feed` is applied. One row per calendar day is collected."""
+        days = feed.groupBy("date").agg(F.count("*"), F.max("loaded_at")).collect()
+        last_arrival = max((arrival.isoformat() for *_, arrival in days), default=None)
+        return cls(today, {day: count for day, count, _ in days}, last_arrival)
 
     @classmethod
-    def from_note(cls, note: dict[str, str | None]) -> Progress:
+    def from_note(cls, note: Mapping) -> Progress:
         """The inverse of `to_note`."""
-        kinds = zip(cls._fields, (dt.datetime, dt.date, dt.date))
-        return cls(*(note[name] and kind.fromisoformat(note[name]) for name, kind in kinds))
+        rows = {
+            None if day == _UNDATED else dt.date.fromisoformat(day): count
+            for day, count in note["rows"].items()
+        }
+        return cls(dt.date.fromisoformat(note["today"]), rows, note["loaded_through"])
+
+    def to_note(self) -> dict:
+        """The progress in the types of JSON."""
+        rows = {str(day or _UNDATED): count for day, count in self.rows.items()}
+        return {"today": str(self.today), "loaded_through": self.loaded_through, "rows": rows}
+
+    @property
+    def first_day(self) -> Day:
+        """The feed's earliest date."""
+        return min(filter(None, self.rows), default=None)
 
 
 class StoredCaseSummary:
     """`daily_case_summary` as a table partitioned by date.
 
-    The replaced dates and the progress are stored in one atomic step. Rows must reach the feed in
-    `loaded_at` order, as one that is not later than the recorded progress counts as applied.
+    New rows are found by comparing the feed's row count per date with the recorded one, so they
+    may arrive in any order. The replaced dates and the progress are stored in one atomic step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,22 +70,17 @@ class StoredCaseSummary:
 
     def refresh(self, feed: DataFrame, today: dt.date) -> set[Day]:
         """Bring the summary up to the whole `feed` and `today`; return the replaced dates."""
-        before = self.progress()
-        arrivals = _last_arrival_per_day(feed, before.loaded_through)
-        after = Progress(
-            max(filter(None, [before.loaded_through, *arrivals.values()]), default=None),
-            today,
-            min(filter(None, [before.first_day, *arrivals]), default=None),
-        )
-        if after == before:
-            return set()
-        dates = _affected_dates(set(arrivals), before, after)
+        before, after = self.progress(), Progress.of(feed, today)
+        dates = _affected_dates(before, after)
+        if not dates:
+            return dates
         # Flags look one day each way, except that any later row at all closes a case of today.
         context = feed.where(is_among("date", shifted(dates, -1, 0, 1)) | (F.col("date") > today))
         summary = daily_case_summary(context, today, F.lit(after.first_day).cast("date"))
         self.table.write(
             self.table.next_revision(),
             one_file_per_day(summary.where(is_among("date", dates)), "date"),
+            covers=before.rows.keys() - after.rows.keys(),
             note=after.to_note(),
         )
         return dates
@@ -92,19 +106,12 @@ class StoredCaseSummary:
         )
 
 
-def _last_arrival_per_day(feed: DataFrame, after: dt.datetime | None) -> dict[Day, dt.datetime]:
-    """The dates that rows loaded `after` belong to. One entry per calendar day is collected."""
-    if after is not None:
-        feed = feed.where(F.col("loaded_at") > F.lit(after.isoformat()).cast("timestamp_ntz"))
-    return dict(feed.groupBy("date").agg(F.max("loaded_at")).collect())
-
-
-def _affected_dates(arrived: set[Day], before: Progress, after: Progress) -> set[Day]:
-    dates = shifted(arrived, -1, 0, 1)
-    if before.today != after.today:
-        dates |= {day for day in (before.today, after.today) if day}
-    if any(day and day > after.today for day in arrived):
+def _affected_dates(before: Progress, after: Progress) -> set[Day]:
+    changed = {day for day, _ in before.rows.items() ^ after.rows.items()}
+    dates = shifted(changed, -1, 0, 1)
+    for old, new in [(before.today, after.today), (before.first_day, after.first_day)]:
+        if old != new:
+            dates.update(filter(None, [old, new]))
+    if any(day and day > after.today for day in changed):
         dates.add(after.today)
-    if before.first_day and before.first_day != after.first_day:
-        dates.add(before.first_day)
     return dates

@@ -85,11 +85,14 @@ def current_snapshot(
 ) -> DataFrame:
     """Per ranking, today's open and new cases beside yesterday's closures.
 
-    Those measures depend on no other day, so only two days of the feed are joined and flagged.
+    Those measures depend on no other day, so only two days of the feed are read.
     """
     yesterday = today - ONE_DAY
     two_days = feed.where(F.col("date").between(yesterday, today))
-    summary = _summarise(installed_case_flags(two_days, assets, accounts, today, first_date(feed)))
+    # The feed's first day only matters if it is today, which any one earlier row rules out.
+    earlier_day = feed.where(F.col("date") < today).select("date").limit(1).scalar()
+    first_day = F.coalesce(earlier_day, F.lit(today))
+    summary = _summarise(installed_case_flags(two_days, assets, accounts, today, first_day))
     measures = [
         F.expr(f"sum({name}) FILTER (WHERE date = DATE '{day}') AS {name}")
         for day, names in ((today, _FROM_TODAY), (yesterday, _FROM_YESTERDAY))

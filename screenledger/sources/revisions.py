@@ -55,7 +55,7 @@ class RevisionedTable(ABC):
         revision: int,
         rows: DataFrame,
         covers: Collection[Day] = (),
-        note: Mapping[str, str | None] | None = None,
+        note: Mapping[str, object] | None = None,
     ) -> None:
         """Add `rows` as `revision`, unless it exists.
 
@@ -73,7 +73,7 @@ class RevisionedTable(ABC):
             if note is not None:
                 (staging / _NOTE_FILE).write_text(json.dumps(note))
 
-    def note(self, revision: int) -> dict[str, str | None]:
+    def note(self, revision: int) -> dict:
         """The note that `revision` was written with."""
         return json.loads((self._folder(revision) / _NOTE_FILE).read_text())
 

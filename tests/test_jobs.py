@@ -92,6 +92,7 @@ def test_a_refresh_replaces_only_the_dates_that_can_change(spark, tmp_path):
         ("late and undated", [issue("B", 10, 22), issue("B", None, 22)], 21, [9, 10, 11, None]),
         ("far ahead, closing today's case", [issue("A", 30, 23)], 21, [21, 29, 30, 31]),
         ("before the first day", [issue("C", 2, 24)], 21, [1, 2, 3, 5]),
+        ("stamped before the last refresh", [issue("D", 15, 15)], 21, [14, 15, 16]),
         ("only the clock", [], 30, [21, 30]),
     ]
     rows = []
@@ -104,6 +105,16 @@ def test_a_refresh_replaces_only_the_dates_that_can_change(spark, tmp_path):
         assert_rows(summary.read(), daily_case_summary(feed, october(today)).collect())
 
 
+def test_a_refresh_follows_the_expiry_of_old_feed_days(spark, tmp_path):
+    feed = frame(spark, "issue_daily", [issue("A", day, day) for day in (1, 5, 9)])
+    recent = feed.where("day(date) > 1")
+    summary = StoredCaseSummary(spark, str(tmp_path / "summary"))
+    summary.refresh(feed, october(9))
+    assert october(9) not in summary.refresh(recent, october(9))
+    assert_rows(summary.read(), daily_case_summary(recent, october(9)).collect())
+    assert summary.progress().loaded_through == "2020-10-09T06:00:00"
+
+
 def test_rerunning_a_snapshot_date_replaces_only_that_date(spark, tmp_path):
     feed = frame(spark, "issue_daily", [issue("A", day, day) for day in (1, 2, 3)])
     assets = frame(spark, "assets", [(1, "Installed")])

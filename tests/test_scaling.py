@@ -9,8 +9,11 @@ from screenledger.operators.joins import spread_join
 from screenledger.plans.registry import PLANS
 from screenledger.reports.dimensions import with_ranking
 from screenledger.reports.flags import case_flags
+from screenledger.reports.screen_days import installed_screens
+from screenledger.sources.inputs import read_table
 from screenledger.streaming.alerts import earliest_reports
-from tests.support import frame, october, physical_plan, sample_dir, settings
+from screenledger.vocabulary import INSTALLED, SCREEN_PRODUCT
+from tests.support import at, frame, october, physical_plan, sample_dir, settings
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,13 +73,22 @@ def test_site_alerts_limit_each_site_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(earliest_reports(reports, 3)))
 
 
-def test_coverage_skips_old_exports_and_other_products_in_the_scan(spark):
+def test_coverage_hands_its_filters_to_the_history_scan(spark):
     (scan,) = scans(spark, "fleet_coverage", "assets_history")
     assert "GreaterThanOrEqual(export_date,2020-10-09T00:00)" in scan
     assert "(product,Waiting Room Screen)" in scan
     assert "(status,Installed)" in scan
 
 
+def test_a_history_partitioned_by_export_is_pruned(spark, tmp_path):
+    rows = [(at(october(day), 2), 1, 10, "A", INSTALLED, SCREEN_PRODUCT) for day in (1, 2, 3)]
+    path = str(tmp_path / "assets_history.parquet")
+    frame(spark, "assets_history", rows).write.parquet(path, partitionBy="export_date")
+    recent = installed_screens(read_table(spark, str(tmp_path), "assets_history"), october(2))
+    assert [row.date for row in recent.collect()] == [october(2)]
+    assert re.search(r"PartitionFilters: .*export_date#\d+ >= 2020-10-03", physical_plan(recent))
+
+
 def test_the_band_rate_does_not_read_the_registry(spark):
     assert not scans(spark, "rank_band_rate", "asset_registry")
 

@@ -217,6 +217,11 @@ def test_a_repeated_inventory_row_makes_a_new_case_in_the_snapshot(spark, given)
     assert result.first().new_cases == 1
 
 
+def test_nothing_is_new_in_a_snapshot_of_the_first_day(given):
+    result = snapshot.current_snapshot(given.feed, given.assets, given.accounts, october(8))
+    assert [row[:4] for row in rows_of(result)] == [(3, 1, 1, 0), (5, 1, 1, 0)]
+
+
 def test_the_snapshot_has_only_closures_before_the_feed_lands(given):
     result = snapshot.current_snapshot(given.feed, given.assets, given.accounts, october(13))
     assert rows_of(result) == [(3, *[None] * 9, 1, 1, None), (5, *[None] * 9, 1, None, 1)]
