@@ -35,10 +35,11 @@ def outage_risk_factors(
     tag_types = registered_types(registry, sku, sku_type)
     cells = materialize(outcome_counts(history, feed, accounts, tag_types))
     # At most 80 rows: ten rankings by two kinds of day, two platforms and two outcomes.
-    counts = np.array(sorted(cells.select(F.lit(1), *TERMS[1:], "down", "count").collect()), float)
-    if len({down for *_, down, _ in counts}) < 2:
+    counted = sorted(cells.select(F.lit(1), *TERMS[1:], "down", "count").collect())
+    if len({cell.down for cell in counted}) < 2:
         return cells.sparkSession.createDataFrame([], _SCHEMA)
-    odds_ratios = np.exp(_fit_logistic(counts[:, :-2], counts[:, -2], counts[:, -1], penalty))
+    *terms, outcomes, counts = np.array(counted, float).T
+    odds_ratios = np.exp(_fit_logistic(np.column_stack(terms), outcomes, counts, penalty))
     rows = ({"term": term, "odds_ratio": float(odds)} for term, odds in zip(TERMS, odds_ratios))
     return cells.agg(F.sum("count").alias("screen_days")).select(emit(*rows), "screen_days")
 
@@ -55,7 +56,7 @@ def outcome_counts(
         .agg(F.bit_or("days").alias("android"))
     )
     screens = (
-        keep_greatest_per_day(masks.drop("asset_tag"), "ams_id", ["cmh_id"])
+        keep_greatest_per_day(masks, "ams_id", ["cmh_id"])
         .join(android_days, ["ams_id", "block"], "left")
         .fillna({"android": 0})
         .transform(with_down_days, feed)

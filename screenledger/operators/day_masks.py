@@ -104,7 +104,7 @@ def keep_greatest_per_day(masks: DataFrame, key: str, order: Sequence[str]) -> D
     A first pass within stripes leaves at most one row per day and stripe, which bounds the
     second pass even for a placeholder key that occurs with countless values.
     """
-    for spread in ([stripe(*order)], []):
+    for spread in ([stripe(*masks.columns)], []):
         greater = (
             Window.partitionBy(key, "block", *spread)
             .orderBy(*map(F.desc_nulls_last, order))

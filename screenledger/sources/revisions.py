@@ -38,9 +38,8 @@ class RevisionedTable(ABC):
 
     def revisions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete revisions, oldest first."""
-        names = (name.partition("=") for name in self.location.children())
-        numbers = (int(number) for label, _, number in names if label == "revision")
-        return sorted(number for number in numbers if before is None or number < before)
+        numbers = revision_numbers(self.location)
+        return [number for number in numbers if before is None or number < before]
 
     def partitions(self, before: int | None = None) -> set[Day]:
         """The partitions that the table has, found without reading any rows."""
@@ -140,6 +139,12 @@ class ReplaceTable(RevisionedTable):
         return list(newest_of_each.items())
 
 
+def revision_numbers(table: Location) -> list[int]:
+    """The numbers of the revisions in a table's folder, oldest first."""
+    names = (name.partition("=") for name in table.children())
+    return sorted(int(number) for label, _, number in names if label == "revision")
+
+
 def one_file_per_day(summary: DataFrame, day: str) -> DataFrame:
     """Arrange a summary that has few rows per `day` so that its days are written side by side."""
     return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, day)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from screenledger.functions.dates import Day, is_among, week_start
-from screenledger.sources.revisions import AppendTable
+from screenledger.sources.locations import Location
+from screenledger.sources.revisions import AppendTable, revision_numbers
 
 
 class StreamJob(ABC):
@@ -29,11 +30,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. Without a `trigger`, it stops once it has caught up."""
+        folder = Location(self.spark, self.output_dir)
+        checkpoint = folder / "checkpoint"
+        if not checkpoint.exists() and _holds_tables(folder):
+            # Batch numbers would start again, and their rows be skipped as already written.
+            raise FileExistsError(f"{folder.path} holds tables without their checkpoint")
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
@@ -82,3 +88,7 @@ class DayLog:
 def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     """Collect the values of a date column, of which there is one per calendar day at most."""
     return {day for (day,) in rows.select(column).distinct().collect()}
+
+
+def _holds_tables(folder: Location) -> bool:
+    return any(revision_numbers(folder / name) for name in folder.children())

@@ -51,6 +51,14 @@ def test_each_day_stays_with_its_greatest_value(spark, daily_rows):
     assert_rows(kept.select("key", "date", "value"), expected)
 
 
+def test_the_day_before_carries_over_only_between_adjacent_blocks(spark):
+    epoch, size = dt.date(1970, 1, 1), day_masks.BLOCK_DAYS
+    days = [epoch + dt.timedelta(days=n) for n in (size - 1, size, 2 * size - 1, 3 * size)]
+    masks = day_masks.pack_days(frame(spark, DAILY, [(1, day) for day in days]), ["key"])
+    marked = masks.withColumn("follows", day_masks.on_day_before("days", "key"))
+    assert_rows(day_masks.unpack_days(marked, "follows"), [(1, d, d == days[1]) for d in days])
+
+
 def test_runs_continue_across_whole_blocks(spark):
     days = [*range(-100, 100), 101, *range(103, 113), 113, 113]
     runs = consecutive_days(frame(spark, DAILY, [(1, october(day)) for day in days]), ["key"])

@@ -78,6 +78,13 @@ def test_a_batch_that_is_repeated_after_its_writes_counts_once(spark, output_dir
     assert_rows(job.quarantine.read(), [issue(None, 20)])
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, deliver, output_dir):
+    job = CleanFeed(spark, output_dir)
+    job.apply_batch(frame(spark, "issue_daily", [issue("A", 1)]), 0)
+    with pytest.raises(FileExistsError, match="without their checkpoint"):
+        deliver(job, [issue("B", 2)])
+
+
 def test_the_ledger_follows_a_new_first_day_and_a_new_today(spark, deliver, output_dir):
     deliveries = [
         (11, [issue("A", 10), issue("A", 11), issue("B", 10)]),
