@@ -8,7 +8,7 @@ before the shuffle, and every join and window after it handles up to 56 times fe
 Rows without a date pack into a null block and unpack to a null date again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +98,41 @@ def unpack_ordinals(masks: DataFrame, key: str, subset: str) -> DataFrame:
     )
 
 
+def split_by_month(masks: DataFrame) -> DataFrame:
+    """One row per calendar month in `days`, with its `month_start` and only its days left."""
+
+    def days_before(day: str) -> str:
+        return f"((1L << greatest(least(datediff({day}, block), {BLOCK_DAYS}), 0)) - 1)"
+
+    in_month = f"{days_before('add_months(month_start, 1)')} & ~{days_before('month_start')}"
+    # A block reaches into three months at most.
+    return (
+        masks.withColumn("_month", F.expr("explode(array(0, 1, 2))"))
+        .withColumn("month_start", F.add_months(F.trunc("block", "month"), "_month"))
+        .withColumn("days", F.expr(f"days & {in_month}"))
+        .where("days != 0")
+        .drop("_month")
+    )
+
+
+def aggregate_per_day(
+    masks: DataFrame, keys: Sequence[str], value: str, aggregate: Callable[[Column], Column]
+) -> DataFrame:
+    """Per `keys` and `date`, the `aggregate` of `value` over the rows that include the date.
+
+    Each day of a block has an aggregate of its own, so nothing is unpacked beforehand. That pays
+    for sketches, for which Spark would sort all the unpacked rows.
+    """
+    on_each_day = (F.expr(f"if(bit_get(days, {n}) = 1, {value}, NULL)") for n in range(BLOCK_DAYS))
+    return (
+        masks.groupBy(*keys, "block")
+        .agg(F.bit_or("days").alias("days"), F.array(*map(aggregate, on_each_day)).alias("daily"))
+        .selectExpr(*keys, "block", "days", "posexplode(daily) AS (_offset, aggregate)")
+        .where("bit_get(days, _offset) = 1")
+        .selectExpr("date_add(block, _offset) AS date", *keys, "aggregate")
+    )
+
+
 def keep_greatest_per_day(masks: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Leave each day of a `key` only in its greatest row by `order`, with nulls lowest.
 

@@ -11,6 +11,7 @@ from screenledger.operators.day_masks import (
     earliest_day,
     keep_greatest_per_day,
     pack_days,
+    split_by_month,
     total_days,
     unpack_days,
     unpack_ordinals,
@@ -72,12 +73,12 @@ def site_monthly_availability(history: DataFrame, feed: DataFrame) -> DataFrame:
     months = Window.partitionBy("cmh_id").orderBy("month_start")
     follows_on = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")
     return (
-        unpack_days(_sited_screens(history, feed), "down")
-        .groupBy("cmh_id", F.trunc("date", "month").alias("month_start"))
+        split_by_month(_sited_screens(history, feed))
+        .groupBy("cmh_id", "month_start")
         .agg(
             F.count_distinct("ams_id").alias("screens"),
-            F.count("*").alias("screen_days"),
-            F.count_if("down").alias("down_days"),
+            total_days("days").alias("screen_days"),
+            total_days("days & down").alias("down_days"),
         )
         .withColumn("availability", F.expr(_AVAILABILITY))
         .withColumn("previous_availability", F.when(follows_on, F.lag("availability").over(months)))

@@ -3,13 +3,14 @@
 import datetime as dt
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit, not_null
 from screenledger.functions.dates import week_start
-from screenledger.operators.day_masks import pack_days, unpack_days
+from screenledger.operators.day_masks import aggregate_per_day, pack_days
 from screenledger.operators.spans import span_days
 from screenledger.reports.cases import case_spans, usable_rows
 from screenledger.reports.dimensions import under_each_known_ranking
@@ -24,11 +25,10 @@ _RANK_ACCURACY = 2000
 def daily_fleet_sketches(history: DataFrame, accounts: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of the installed screens per day and known ranking."""
     masks = pack_days(identified_screens(history), ["ams_id", "cmh_id"])
-    return (
-        unpack_days(under_each_known_ranking(masks, accounts))
-        .groupBy("date", "ranking")
-        .agg(F.hll_sketch_agg("ams_id", _SKETCH_BITS).alias("sketch"))
-    )
+    ranked = under_each_known_ranking(masks, accounts)
+    sketch = partial(F.hll_sketch_agg, lgConfigK=_SKETCH_BITS)
+    daily = aggregate_per_day(ranked, ["ranking"], "ams_id", sketch)
+    return daily.withColumnRenamed("aggregate", "sketch")
 
 
 def approx_fleet_counts(daily_sketches: DataFrame) -> DataFrame:

@@ -43,6 +43,19 @@ def test_packing_and_unpacking_gives_the_distinct_rows(spark, daily_rows):
     assert_rows(day_masks.unpack_days(masks).select("key", "date", "value"), set(daily_rows))
 
 
+def test_splitting_by_month_keeps_every_day_of_many_years(spark):
+    days = spark.range(-400, 3000).selectExpr("date_from_unix_date(int(id)) AS date")
+    months = day_masks.unpack_days(day_masks.split_by_month(day_masks.pack_days(days, [])))
+    assert_rows(months, [(day.replace(day=1), day) for (day,) in rows_of(days)])
+
+
+def test_aggregating_masks_per_day_equals_aggregating_the_rows(spark, daily_rows):
+    rows = frame(spark, DAILY, daily_rows)
+    masks = day_masks.pack_days(rows, ["key", "value"])
+    expected = rows_of(rows.distinct().groupBy("date", "key").sum("value"))
+    assert_rows(day_masks.aggregate_per_day(masks, ["key"], "value", F.sum), expected)
+
+
 def test_each_day_stays_with_its_greatest_value(spark, daily_rows):
     rows = frame(spark, DAILY, daily_rows)
     masks = day_masks.pack_days(rows, ["key", "value"])
