@@ -21,7 +21,8 @@ def lookup(
     when its size allows. Otherwise both sides are shuffled and adaptive execution splits the
     partitions of hot keys, which it can only do when both come straight from a shuffle of the
     join's own. A table that was just grouped by the key would be joined in place and rule that
-    out, so the keys are compared null-safely, which Spark always shuffles for afresh.
+    out, so the keys are compared null-safely, which Spark shuffles for afresh. Two lookups in a
+    row on the same key would share that shuffle, so combine their tables into one instead.
 
     `where` is a further join condition, such as a validity range.
     """

@@ -15,7 +15,7 @@ from screenledger.operators.day_masks import block_of_date, has_date, pack_days,
 from screenledger.operators.joins import lookup
 from screenledger.operators.ranking import top_per_group, with_position
 from screenledger.operators.spans import consecutive_days, group_spans, merge_spans, span_days
-from screenledger.reports.dimensions import is_installed, with_ranking
+from screenledger.reports.dimensions import is_installed, site_rankings, with_ranking
 from screenledger.reports.inventory import state_periods
 from screenledger.reports.screen_days import reported_days
 
@@ -109,7 +109,8 @@ def open_case_worklist(
         .groupBy("cmh_id")
         .agg(F.count("*").alias("open_tickets"))
     )
-    queue = lookup(with_ranking(open_cases, accounts), open_tickets, "cmh_id")
+    sites = site_rankings(accounts).join(open_tickets, "cmh_id", "full")
+    queue = lookup(open_cases, sites, "cmh_id")
     order = [F.asc_nulls_last("ranking"), F.desc("age_days"), F.asc("asset_id")]
     return with_position(queue.fillna({"open_tickets": 0}), order, "queue_position")
 

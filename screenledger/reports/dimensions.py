@@ -19,10 +19,14 @@ def installed_ids(assets: DataFrame) -> DataFrame:
     return assets.where(is_installed()).select("ams_id").distinct()
 
 
+def site_rankings(accounts: DataFrame) -> DataFrame:
+    """The greatest `ranking` of each `cmh_id`."""
+    return accounts.groupBy("cmh_id").agg(F.max("ranking").alias("ranking"))
+
+
 def with_ranking(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the greatest `ranking` of each row's site, null if it has none."""
-    rankings = accounts.groupBy("cmh_id").agg(F.max("ranking").alias("ranking"))
-    return lookup(rows, rankings, "cmh_id")
+    return lookup(rows, site_rankings(accounts), "cmh_id")
 
 
 def under_each_ranking(rows: DataFrame, accounts: DataFrame) -> DataFrame:
