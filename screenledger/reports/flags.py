@@ -24,6 +24,8 @@ from screenledger.operators.tallies import count_fortnights, unpack_tallies
 FEED_COLUMNS = ("date", "asset_id", "ams_id", "cmh_id", "device_type")
 SAME_DAY_ORDER = ("device_type", "ams_id", "cmh_id")
 
+_WORKING_COLUMNS = ("prev_date", "next_date", "follows_on", "goes_on", "is_last")
+
 
 def with_surroundings(rows: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Describe each row's neighbours as `unpack_tallies` describes those of a tally."""
@@ -54,7 +56,14 @@ def case_flags(feed: DataFrame, today: dt.date | None) -> DataFrame:
     """Every feed row with all its columns, plus `new_case` and `closed_case` as 1 or 0."""
     ties = [name for name in (*SAME_DAY_ORDER, "loaded_at") if name in feed.columns]
     flags = {"new_case": new_rows(first_date(feed), F.lit(1)), "closed_case": closed_rows(today)}
-    return with_surroundings(feed, ties).withColumns(flags).drop("follows_on", "goes_on", "is_last")
+    # An extra column may happen to have the name of a working one.
+    return (
+        feed.withColumnsRenamed({name: f"_extra_{name}" for name in _WORKING_COLUMNS})
+        .transform(with_surroundings, ties)
+        .withColumns(flags)
+        .drop(*_WORKING_COLUMNS)
+        .withColumnsRenamed({f"_extra_{name}": name for name in _WORKING_COLUMNS})
+    )
 
 
 def flag_new_case(feed: DataFrame) -> DataFrame:

@@ -97,6 +97,13 @@ def test_flags_let_extra_columns_of_any_type_pass(given):
     assert sorted(row["some notes"]["tag"] for row in rows) == sorted(row[1] for row in FEED)
 
 
+def test_flags_let_extra_columns_of_any_name_pass(given):
+    feed = given.feed.selectExpr("*", "7 AS is_last", "'soon' AS next_date")
+    flagged = flags.case_flags(feed, TODAY)
+    assert_rows(flagged.drop("new_case", "closed_case"), rows_of(feed))
+    assert flagged_days(feed, "closed_case") == flagged_days(given.feed, "closed_case")
+
+
 def test_daily_case_summary(given):
     expected = dated(
         ("AMP", 8, 1, 0, 1, 1),
