@@ -1,6 +1,7 @@
 """Graph algorithms whose number of passes is logarithmic in the longest chain.
 
-Every pass is stored in the shared work folder, so a lost executor costs one pass at most.
+Every pass is stored in the shared work folder, so a lost executor costs one pass at most, and is
+removed when the next one is complete.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit, not_null
 from screenledger.operators.joins import lookup
-from screenledger.sources.workspace import materialize
+from screenledger.sources.workspace import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with
     aggregates and lookups in place of neighbour lists so that a hub is never one task's load.
     """
-    links = materialize(
+    passes = Scratch()
+    links = passes.advance(
         edges.where("source != target")
         .selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
         .distinct()
     )
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links.selectExpr("high AS node", "low AS component")
 
 
@@ -64,9 +66,10 @@ def break_cycles(nodes: DataFrame) -> DataFrame:
     walkers = nodes.where(not_null("parent")).selectExpr(
         "node", "parent AS ahead", "parent AS least"
     )
+    passes = Scratch()
     while True:
         onward = walkers.selectExpr("node AS ahead", "ahead AS beyond", "least AS least_beyond")
-        walkers = materialize(
+        walkers = passes.advance(
             lookup(walkers, onward, "ahead", "inner").selectExpr(
                 "node",
                 "beyond AS ahead",
@@ -91,7 +94,8 @@ def roll_up(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
     `reach` steps below it. It hands them to its ancestor exactly `reach` steps up, which doubles
     the reach without ever listing pairs of node and ancestor.
     """
-    state = materialize(
+    passes = Scratch()
+    state = passes.advance(
         forest.selectExpr(
             "node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", *measures
         )
@@ -102,7 +106,7 @@ def roll_up(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
             *(F.sum(name).alias(f"_below_{name}") for name in measures)
         )
         above = state.selectExpr("node AS root", "root AS next_root", "depth AS further")
-        state = materialize(
+        state = passes.advance(
             lookup(state, above, "root")
             .join(handed_up, "node", "left")
             .selectExpr(

@@ -32,6 +32,11 @@ class Location:
         absolute = self._file_system.makeQualified(self._hadoop_path)
         return Location(self.spark, absolute.getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The absolute URI, which means the same on every machine of the cluster."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -54,6 +59,10 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this folder with its content. It is meant for folders that the caller made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def write_text(self, text: str) -> None:
         """Create a small file, which must not exist."""
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenledger.sources.locations import Location
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path below `spark.checkpoint.dir`, which every executor can reach."""
@@ -17,9 +22,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike `checkpoint()`, a Parquet table gives the planner true sizes again, which keeps join
     choices sound from one pass of a loop to the next.
     """
-    path = work_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch().store(rows)
+
+
+class Scratch:
+    """Intermediate tables that are removed once the work has moved past them.
+
+    Only tables that this object stored are ever removed. As a context manager, it removes all of
+    them at the end of the block, so the block's result must be stored elsewhere.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[Location] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._keep_newest(0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` as `materialize` does, and free the shuffle files that produced them."""
+        spark = rows.sparkSession
+        table = Location(spark, work_folder(spark, "intermediate"))
+        self._tables.append(table)
+        earlier = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(table.path)
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        return spark.read.schema(rows.schema).parquet(table.path)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the next pass of a loop, and remove the earlier passes."""
+        stored = self.store(rows)
+        self._keep_newest(1)
+        return stored
+
+    def _keep_newest(self, count: int) -> None:
+        while len(self._tables) > count:
+            self._tables.pop(0).remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
