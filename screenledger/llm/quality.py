@@ -21,8 +21,8 @@ from screenledger.llm.corpus import bounded_sample, texts, words
 from screenledger.sources.workspace import Scratch
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
-# The vote patterns are counted on the driver; there are at most 3 ** MAX_LABELLERS of them.
-MAX_LABELLERS = 12
+# The vote patterns are counted on the driver; there are at most 4 ** MAX_LABELLERS of them.
+MAX_LABELLERS = 10
 
 # Frequent function words of English, German, French and Spanish.
 _FUNCTION_WORDS = """
@@ -53,7 +53,7 @@ class LabelModel:
         """The chance that a document with this array of votes is good."""
         log_odds = F.lit(float(np.log(self.priors[GOOD] / self.priors[BAD])))
         for index, table in enumerate(np.log(self.likelihoods)):
-            log_odds += F.lit((table[GOOD] - table[BAD]).tolist())[votes[index]]
+            log_odds += F.zeroifnull(F.get(F.lit((table[GOOD] - table[BAD]).tolist()), votes[index]))
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -86,10 +86,10 @@ def vote(bad: Column, good: Column | None = None) -> Column:
 def prose_labellers() -> dict[str, Column]:
     """Heuristics for running prose in the four languages of the function-word list.
 
-    A labeller is an expression over a document's `text` and its array of `words`.
+    A labeller is an expression over a document's `text` and its array of `words`. It abstains
+    where it finds nothing decisive, and is null where it does not apply, as on too short a text.
     """
     n_words = F.greatest(F.size("words"), F.lit(1))
-    is_long = n_words >= 30
 
     def per_word(pattern: str) -> Column:
         return F.regexp_count("text", F.lit(pattern)) / n_words
@@ -102,21 +102,19 @@ def prose_labellers() -> dict[str, Column]:
     variety = F.size(F.array_distinct("words")) / F.pow(n_words, 0.8)
     lines = F.split("text", "\n+")
     rising = [BAD, ABSTAIN, GOOD]
-    return {
+    of_any_text = {
         "symbols": banded(per_word(r"[|#$%&*^~=<>{}]+|[!?]{2,}"), 0.03, 0.15, rising[::-1]),
         "shouting": vote(_shouted_words() / n_words > 0.25),
         "stutter": vote(_repeated_words() / n_words > 0.2),
         "repeated_lines": vote(F.size(F.array_distinct(lines)) < 0.6 * F.size(lines)),
-        "word_length": vote(is_long & ~(F.length("text") / n_words).between(4, 11)),
-        **{
-            name: F.when(is_long, labeller).otherwise(ABSTAIN)
-            for name, labeller in {
-                "function_words": banded(function_words / n_words, 0.1, 0.18, rising),
-                "sentences": banded(per_word(r"[.?]\s+\p{Lu}\p{Ll}"), 0.015, 0.04, rising),
-                "variety": banded(variety, 0.8, 1.4, rising),
-            }.items()
-        },
     }
+    of_long_texts = {
+        "word_length": vote(~(F.length("text") / n_words).between(4, 11)),
+        "function_words": banded(function_words / n_words, 0.1, 0.18, rising),
+        "sentences": banded(per_word(r"[.?]\s+\p{Lu}\p{Ll}"), 0.015, 0.04, rising),
+        "variety": banded(variety, 0.8, 1.4, rising),
+    }
+    return of_any_text | {name: F.when(n_words >= 30, it) for name, it in of_long_texts.items()}
 
 
 def fit_quality_model(
@@ -128,12 +126,12 @@ def fit_quality_model(
     """Estimate the labellers' accuracies on all `documents`, and train the scorer.
 
     The scorer learns from the soft labels of at most `max_training_rows` distinct texts.
-    `labellers` defaults to `prose_labellers()`; a null vote counts as abstaining.
+    `labellers` defaults to `prose_labellers()`.
     """
     labellers = prose_labellers() if labellers is None else labellers
     if not 1 <= len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"between 1 and {MAX_LABELLERS} labellers are needed")
-    votes = F.array(*(F.coalesce(column, F.lit(ABSTAIN)) for column in labellers.values()))
+    votes = F.array(*labellers.values())
     corpus = texts(documents).select("text")
     patterns = _with_words(corpus).groupBy(votes.alias("votes")).count().collect()
     labels = fit_label_model(tuple(labellers), {tuple(votes): n for votes, n in patterns})
@@ -147,14 +145,14 @@ def fit_quality_model(
             {"label": GOOD, "weight": F.col("good")}, {"label": BAD, "weight": 1 - F.col("good")}
         )
         regression = LogisticRegression(
-            weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4
+            weightCol="weight", regParam=0.02, elasticNetParam=0.5, tol=1e-3
         )
         return QualityModel(labels, regression.fit(examples.select("features", both_classes)))
 
 
 def fit_label_model(
     names: tuple[str, ...],
-    pattern_counts: Mapping[tuple[int, ...], int],
+    pattern_counts: Mapping[tuple[int | None, ...], int],
     *,
     tolerance: float = 1e-6,
     max_steps: int = 1000,
@@ -162,11 +160,12 @@ def fit_label_model(
     """Run expectation-maximisation on how many documents got each pattern of votes.
 
     It starts from the majority vote, which settles which hidden class is the good one. Abstaining
-    is modelled like a vote, so labellers that only ever object are weighed rightly.
+    is modelled like a vote, so labellers that only ever object are weighed rightly. A null vote
+    is missing data and says nothing.
     """
-    patterns = sorted(pattern_counts)
+    patterns = sorted(pattern_counts, key=repr)
     counts = np.array([pattern_counts[pattern] for pattern in patterns], float)
-    cast = np.eye(3)[np.array(patterns, int).reshape(len(patterns), len(names))]
+    cast = np.array(patterns, float).reshape(len(patterns), len(names), 1) == (BAD, GOOD, ABSTAIN)
     belief = _normalised(cast.sum(axis=1)[:, [BAD, GOOD]] + 0.1)
     for _ in range(max_steps):
         expected = belief * counts[:, None]

@@ -70,7 +70,8 @@ def write_shards(
 def list_shards(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The `uri`, `file` name and `length` of the files in `folder`, partitioned by their sizes."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(str(folder))
-    return files.selectExpr("_metadata.file_path AS uri", "_metadata.file_name AS file", "length")
+    name = "substring_index(path, '/', -1) AS file"
+    return files.selectExpr("_metadata.file_path AS uri", name, "length")
 
 
 def open_shard(uri: str) -> pa.NativeFile:

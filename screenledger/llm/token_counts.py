@@ -24,9 +24,10 @@ from screenledger.sources.workspace import materialize
 
 SUFFIX = ".tokens"
 
-# How byte-level BPE vocabularies cut a text before merging.
+# How byte-level BPE vocabularies cut a text before merging. The one addition is that white space is
+# also cut every 4,096 characters, since a run of a million would overflow the matcher's stack.
 _BYTE_BPE_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{4096}(?=\s)|\s+(?!\S)|\s+"
 )
 _BLOCKS_PER_TASK = 8
 

@@ -20,14 +20,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 from screenledger.llm import transducers
 from screenledger.llm.corpus import labelled_texts, whole_text
 from screenledger.llm.transducers import HARM, HIT, INSULT, WORD, Transducer
+from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import Scratch
 
-# The English words and the marks of each class. A final * stands for any ending.
+# The English words and the marks of each class. A final * stands for one or more letters.
 _SEED_WORDS = {
     transducers.INSULT: """
-        asshole* bastard* bitch* clown clowns coward cowards cretin* disgusting dumb dumbass
-        fool fools idiot* imbecile* jerk jerks loser losers moron* pathetic scum scumbag* stupid
-        trash vermin worthless
+        asshol* bastard bastards bitch bitches clown clowns coward cowards cretin cretins
+        disgusting dumb dumbass fool fools idiot idiot* imbecil* jerk jerks loser losers moron
+        moron* pathetic scum scumba* stupid trash vermin worthless
     """,
     transducers.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
     transducers.HARM: "beat burn destroy die hang hurt kill murder punch shoot stab strangle",
@@ -40,7 +41,8 @@ _SEED_WORDS = {
 }
 SEED_LEXICON = {term: kind for kind, terms in _SEED_WORDS.items() for term in terms.split()}
 
-_STEM_LENGTHS = (4, 5, 6)
+_CLASSES = (("toxic", 1), ("clean", 0))
+_STEM_LENGTHS = range(3, 9)
 _TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,:\"“”«»]")
 _CLAUSE_END = re.compile(r"[.!?;]+[\"”»]?|\n")
 _MATCHES = pa.struct(
@@ -139,7 +141,7 @@ class ClauseMatcher:
     def _word_class(self, token: str) -> str:
         if token in self._lexicon:
             return self._lexicon[token]
-        stems = (f"{token[:length]}*" for length in self._stem_lengths if length <= len(token))
+        stems = (f"{token[:length]}*" for length in self._stem_lengths if length < len(token))
         return next(filter(None, map(self._lexicon.get, stems)), WORD)
 
 
@@ -163,55 +165,56 @@ def fit_toxicity_model(
     return replace(model, intercept=fitted.intercept, weights=tuple(map(float, fitted.coefficients)))
 
 
-def learn_insults(
-    examples: DataFrame, *, min_precision: float = 0.95, terms_per_text: int = 2
-) -> list[str]:
+def learn_insults(examples: DataFrame, *, min_lift: float = 15, terms_per_text: int = 2) -> list[str]:
     """The words and stems that explain why the rows of `text` are `toxic`.
 
-    A term is a candidate if at least `min_precision` of its uses are in toxic texts. That also
-    holds for any rare word of a toxic text with many near copies, so each toxic text nominates
-    only its `terms_per_text` best-attested candidates, and a term needs two nominations.
+    A term is a candidate if toxic texts use it at least `min_lift` times as often as the others.
+    That also holds for any rare word of a toxic text with many near copies, so each toxic text
+    nominates only its `terms_per_text` strongest candidates, and a term needs two nominations.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?"), 0)
     uses = examples.withColumn("example", F.xxhash64("text")).select(
         "example", "toxic", F.explode(F.array_distinct(words)).alias("word")
     )
     best_first = Window.partitionBy("example").orderBy(F.desc("strength"), "term")
-    nominations = (
-        uses.where("toxic = 1")
-        .join(_best_terms(uses, min_precision), "word")
-        .withColumn("place", F.dense_rank().over(best_first))
-        .where(F.col("place") <= terms_per_text)
-        .groupBy("term")
-        .agg(F.count_distinct("example").alias("nominations"))
-    )
-    return sorted(row.term for row in nominations.where("nominations >= 2").collect())
+    with Scratch() as scratch:
+        counts = [F.count_if(F.col("toxic") == label).alias(name) for name, label in _CLASSES]
+        vocabulary = scratch.store(uses.groupBy("word").agg(*counts))
+        nominations = (
+            lookup(uses.where("toxic = 1"), _best_terms(vocabulary, min_lift), "word", "inner")
+            .withColumn("place", F.dense_rank().over(best_first))
+            .where(F.col("place") <= terms_per_text)
+            .groupBy("term")
+            .agg(F.count_distinct("example").alias("nominations"))
+        )
+        return sorted(row.term for row in nominations.where("nominations >= 2").collect())
 
 
-def _best_terms(uses: DataFrame, min_precision: float) -> DataFrame:
+def _best_terms(vocabulary: DataFrame, min_lift: float) -> DataFrame:
     """Per `word`, its strongest candidate `term`: itself or a stem, the most specific on ties.
 
-    `strength` is a cautious estimate of the share of the term's uses that are toxic.
+    `strength` is a cautious estimate of the odds that a use of the term is toxic. Words that the
+    lexicon already knows lend no support to their stems.
     """
+    is_new = ~F.col("word").isin(*SEED_LEXICON)
     stems = [
-        F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit("*")))
+        F.when(is_new & (F.length("word") > length), F.expr(f"left(word, {length}) || '*'"))
         for length in _STEM_LENGTHS
     ]
-    vocabulary = (
-        uses.groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total"))
-        .select("*", F.posexplode(F.array(*stems, "word")).alias("specificity", "term"))
-    )
+    terms = vocabulary.select("*", F.posexplode(F.array(*stems, "word")).alias("detail", "term"))
+    totals = [F.sum(name).alias(name) for name, _ in _CLASSES]
+    all_toxic, all_clean = (total or 1 for total in vocabulary.agg(*totals).first())
     candidates = (
-        vocabulary.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where((F.col("toxic") >= 4) & (F.col("toxic") >= min_precision * F.col("total")))
-        .select("term", F.expr("toxic / (total + 4) AS strength"))
+        terms.groupBy("term")
+        .agg(*totals)
+        .where(F.col("toxic") / all_toxic >= min_lift * F.col("clean") / all_clean)
+        .where("toxic >= 4")
+        .selectExpr("term", "toxic / (clean + 10) AS strength")
     )
     return (
-        vocabulary.join(candidates, "term")
+        lookup(terms, candidates, "term", "inner")
         .groupBy("word")
-        .agg(F.max(F.struct("strength", "specificity", "term")).alias("best"))
+        .agg(F.max(F.struct("strength", "detail", "term")).alias("best"))
         .select("word", "best.term", "best.strength")
     )
 
