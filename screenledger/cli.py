@@ -5,8 +5,11 @@ import datetime as dt
 import inspect
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
+
+from screenledger import clock
 from screenledger.plans.registry import PLANS
 from screenledger.session import build_session
 from screenledger.sources.outputs import create_table
@@ -14,26 +17,14 @@ from screenledger.sources.schemas import InputSchemaError
 
 SHOWN_ROWS = 20
 
-
-def timestamp(text: str) -> dt.datetime:
-    """An ISO date and time, or `now` for the UTC wall clock."""
-    if text == "now":
-        return dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    return dt.datetime.fromisoformat(text)
-
-
-def date(text: str) -> dt.date:
-    """An ISO date, or `now` for the current UTC day."""
-    return timestamp(text).date()
+Plans = Mapping[str, Callable[..., DataFrame]]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all plans."""
-    parser = argparse.ArgumentParser(
-        prog="screenledger", description="Outage case analytics for a fleet of screens."
-    )
+def build_parser(plans: Plans = PLANS, program: str = "screenledger") -> argparse.ArgumentParser:
+    """The parser for all `plans`."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a plan on a folder of tables.")
     commands = parser.add_subparsers(dest="plan", metavar="PLAN", required=True)
-    for name, plan in PLANS.items():
+    for name, plan in plans.items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -45,10 +36,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, plans: Plans = PLANS, program: str = "screenledger"
+) -> None:
     """Run one plan, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    plan, save_path = PLANS[options.pop("plan")], options.pop("save")
+    options = vars(build_parser(plans, program).parse_args(arguments))
+    plan, save_path = plans[options.pop("plan")], options.pop("save")
     try:
         result = plan(build_session(), **options)
         if save_path:
@@ -56,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else:
             result.show(SHOWN_ROWS, truncate=False)
     except (InputSchemaError, FileNotFoundError, FileExistsError) as problem:
-        raise SystemExit(f"screenledger: {problem}") from problem
+        raise SystemExit(f"{program}: {problem}") from problem
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -69,6 +62,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:
-        settings["type"] = {dt.date: date, dt.datetime: timestamp}.get(kind, kind)
+        parsers = {dt.date: dt.date.fromisoformat, dt.datetime: clock.parse}
+        settings["type"] = parsers.get(kind, kind)
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+    if parameter.default is not None:
+        settings["help"] = "default: %(default)s"
+    command.add_argument(flag, default=parameter.default, **settings)

@@ -1,8 +1,9 @@
 """Ready-to-run queries. Each takes a session and the input folder, and returns a DataFrame.
 
 A plan reads and checks its inputs, calls a report, job or model, and publishes the result where
-that is part of the task. Further parameters are keywords, with the values in `defaults`. A plan
-that stores something writes below `output_dir`, or to a new folder in `spark.checkpoint.dir`.
+that is part of the task. Further parameters are keywords; dates that are left out follow from the
+UTC clock and `defaults`. A plan that stores something writes below `output_dir`, or to a new folder
+in `spark.checkpoint.dir`.
 
 Beside each module, `<module>_sql` states the same results in plain DuckDB SQL for the tests.
 """

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import NOW, output_path
+from screenledger import clock
+from screenledger.plans.defaults import output_path
 from screenledger.reports import audits, reconciliation
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
@@ -25,12 +26,13 @@ def recent_closed_cases(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: dt.datetime = NOW,
+    now: dt.datetime | None = None,
     device_type: str = LINUX.feed_type,
     lookback_days: int = audits.LOOKBACK_DAYS,
     closed_only: bool = True,
 ) -> DataFrame:
     """List the devices of one type whose case has just closed."""
+    now = now or clock.now()
     feed = read_table(spark, data_dir, "issue_daily")
     return audits.recent_closed_cases(feed, now, device_type, lookback_days, closed_only)
 

@@ -1,7 +1,6 @@
 """Plain SQL for the results of `audits`."""
 
-from screenledger.plans.defaults import NOW
-from screenledger.plans.shared_sql import flagged
+from screenledger.plans.shared_sql import EXTRACTED_AT, flagged
 
 CASE_DEVICE_AUDIT = """
 SELECT DISTINCT asset_name, completed_date, cmh_id AS case_cmh_id, cmh_id AS clinic_cmh_id,
@@ -17,7 +16,7 @@ RECENT_CLOSED_CASES = f"""
 SELECT DISTINCT ams_id, asset_id, cmh_id, date
 FROM {flagged()}
 WHERE closed_case = 1 AND device_type = 'LMP'
-    AND TIMESTAMP '{NOW}' - date::TIMESTAMP BETWEEN INTERVAL 0 DAY AND INTERVAL 6 DAY
+    AND TIMESTAMP '{EXTRACTED_AT}' - date::TIMESTAMP BETWEEN INTERVAL 0 DAY AND INTERVAL 6 DAY
 """
 
 PLAYERS_WITH_ISSUES = """

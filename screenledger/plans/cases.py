@@ -4,37 +4,48 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY, output_path
+from screenledger import clock
+from screenledger.plans.defaults import output_path
 from screenledger.reports import cases, recovery
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
 
 
 def outage_cases(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: dt.date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store one row per outage case as a new table."""
+    today = today or clock.today()
     rows = cases.outage_cases(read_table(spark, data_dir, "issue_daily"), today)
     return create_table(rows, output_path(spark, output_dir, "outage_cases"))
 
 
 def bridged_outage_cases(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, tolerance: int = 1
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None, tolerance: int = 1
 ) -> DataFrame:
     """Unite the cases that only a lost feed day or a brief recovery separates."""
+    today = today or clock.today()
     return cases.bridged_outage_cases(read_table(spark, data_dir, "issue_daily"), today, tolerance)
 
 
-def open_case_worklist(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def open_case_worklist(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Queue today's open cases for field service."""
+    today = today or clock.today()
     tables = read_tables(spark, data_dir, "issue_daily", "accounts", "cases", needs=["closed_at"])
     return cases.open_case_worklist(*tables, today)
 
 
 def case_closure_reasons(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Say whether each closed case was a real recovery."""
+    today = today or clock.today()
     feed, history = read_tables(spark, data_dir, "issue_daily", "assets_history")
     return cases.case_closure_reasons(feed, history, today)
 
@@ -43,28 +54,36 @@ def sample_cases_for_audit(
     spark: SparkSession,
     data_dir: str,
     *,
-    today: dt.date = TODAY,
+    today: dt.date | None = None,
     size: int = cases.AUDIT_SAMPLE_SIZE,
 ) -> DataFrame:
     """Draw a repeatable sample of closed cases from each ranking."""
+    today = today or clock.today()
     feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
     return cases.sample_cases_for_audit(feed, accounts, today, size)
 
 
-def case_duration_stats(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_duration_stats(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Summarise the days to recovery per device type and ranking."""
+    today = today or clock.today()
     feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
     return recovery.case_duration_stats(feed, accounts, today)
 
 
 def case_reopen_rates(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, within_days: int = 7
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None, within_days: int = 7
 ) -> DataFrame:
     """Measure how many closed cases soon come back."""
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily")
     return recovery.case_reopen_rates(feed, today, within_days)
 
 
-def case_survival_curve(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_survival_curve(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Estimate the chance that a case outlasts each number of days."""
+    today = today or clock.today()
     return recovery.case_survival_curve(read_table(spark, data_dir, "issue_daily"), today)

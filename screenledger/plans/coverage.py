@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenledger import clock
 from screenledger.jobs.publishing import COVERAGE_INPUTS
-from screenledger.plans.defaults import REPORTED_SINCE, TODAY
+from screenledger.plans.defaults import REPORTED_SINCE
 from screenledger.reports import coverage, snapshot
 from screenledger.sources.inputs import read_tables
 from screenledger.sources.outputs import publish_view
@@ -52,19 +53,26 @@ def disconnects_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.disconnects_by_rank(*read_tables(spark, data_dir, *_RANKED_FEED))
 
 
-def current_snapshot(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def current_snapshot(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Publish the view of today's cases and yesterday's closures per ranking."""
+    today = today or clock.today()
     tables = read_tables(spark, data_dir, *_RANKED_FEED)
     return publish_view(snapshot.current_snapshot(*tables, today), "current_snapshot")
 
 
-def daily_rank_summary(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def daily_rank_summary(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Give the snapshot's measures for every day."""
+    today = today or clock.today()
     return snapshot.daily_rank_summary(*read_tables(spark, data_dir, *_RANKED_FEED), today)
 
 
 def installed_case_flags(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """List the flagged rows of installed devices that the snapshot counts."""
+    today = today or clock.today()
     return snapshot.installed_case_flags(*read_tables(spark, data_dir, *_RANKED_FEED), today)

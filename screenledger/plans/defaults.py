@@ -1,27 +1,27 @@
-"""The dates that plans assume unless told otherwise. They fit the autumn 2020 extract."""
+"""What plans assume unless told otherwise. Today and now come from `screenledger.clock`."""
 
 import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from screenledger import clock
+from screenledger.functions.dates import ONE_DAY
 from screenledger.sources.workspace import work_folder
 
-# The moment at which the extract was taken. No report reads the wall clock.
-NOW = dt.datetime(2020, 12, 6, 9)
-TODAY = NOW.date()
-
 # The first date for which outage rates are reported.
 REPORTED_SINCE = dt.date(2020, 10, 8)
 
-# The day that separates the initial load from the next delivery.
-SECOND_DELIVERY = dt.date(2020, 11, 1)
+# How far before today the closure model and the cause model score instead of learning.
+CLOSURES_SCORED_FOR = dt.timedelta(days=13)
+TICKETS_SCORED_FOR = dt.timedelta(days=20)
+
+# The week-ahead models start this long ago, so that their results stand beside the outcomes.
+FORECAST_LAG = dt.timedelta(days=7)
 
-# The first days that the closure model and the cause model score instead of learning from.
-CLOSURES_SCORED_FROM = dt.date(2020, 11, 23)
-TICKETS_SCORED_FROM = dt.date(2020, 11, 16)
 
-# The last day that the week-ahead models may know of.
-FORECAST_CUTOFF = dt.date(2020, 11, 29)
+def start_of_last_month() -> dt.date:
+    """The day that separates an initial load from the recent delivery after it."""
+    return (clock.today().replace(day=1) - ONE_DAY).replace(day=1)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -4,37 +4,45 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY
+from screenledger import clock
 from screenledger.reports import help_desk
 from screenledger.sources.inputs import read_tables
 
 _TIMES = ("opened_at", "closed_at")
 
 
-def ticket_case_match(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def ticket_case_match(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Find the outage behind each closed ticket, and whether it was over by then."""
+    today = today or clock.today()
     closures, feed = read_tables(spark, data_dir, "closed_case_export", "issue_daily")
     return help_desk.ticket_case_match(closures, feed, today)
 
 
 def case_ticket_coverage(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Show for each outage whether and how soon its site had a ticket."""
+    today = today or clock.today()
     feed, tickets = read_tables(spark, data_dir, "issue_daily", "cases", needs=_TIMES)
     return help_desk.case_ticket_coverage(feed, tickets, today)
 
 
 def closure_count_comparison(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Compare the feed's closures with the help desk's, day by day."""
+    today = today or clock.today()
     feed, closures = read_tables(spark, data_dir, "issue_daily", "closed_case_export")
     return help_desk.closure_count_comparison(feed, closures, today)
 
 
-def ticket_backlog(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def ticket_backlog(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Roll open tickets forward per ranking and day."""
+    today = today or clock.today()
     tickets, accounts = read_tables(spark, data_dir, "cases", "accounts", needs=_TIMES)
     return help_desk.ticket_backlog(tickets, accounts, today)
 

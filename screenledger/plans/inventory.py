@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY, output_path
+from screenledger import clock
+from screenledger.plans.defaults import output_path
 from screenledger.reports import identity, inventory
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
@@ -48,8 +49,9 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_group_outages(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Add lost device-days up through the ownership of accounts."""
+    today = today or clock.today()
     tables = read_tables(spark, data_dir, "accounts", "issue_daily", needs=["parent_cmh_id"])
     return identity.account_group_outages(*tables, today)

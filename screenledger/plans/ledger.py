@@ -4,45 +4,59 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY
+from screenledger import clock
 from screenledger.reports import flags, ledger
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import publish_view
 
 
-def daily_case_summary(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def daily_case_summary(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Publish the view of open, new and closed cases per device type and day."""
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily")
     return publish_view(ledger.daily_case_summary(feed, today), "daily_case_summary")
 
 
-def lead_case_ledger(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def lead_case_ledger(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Publish the older ledger view, whose balances come from the next reported day."""
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily")
     return publish_view(ledger.lead_case_ledger(feed, today), "lead_case_ledger")
 
 
-def case_ledger(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_ledger(spark: SparkSession, data_dir: str, *, today: dt.date | None = None) -> DataFrame:
     """Publish the view that rolls cases forward per device type and day."""
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily")
     return publish_view(ledger.case_ledger(feed, today), "case_ledger")
 
 
-def case_ledger_by_rank(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_ledger_by_rank(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Publish the view of the case ledger split by site ranking."""
+    today = today or clock.today()
     feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
     return publish_view(ledger.case_ledger_by_rank(feed, accounts, today), "case_ledger_by_rank")
 
 
 def ledger_balance_check(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Show where a day's net cases differ from the next day's starting balance."""
+    today = today or clock.today()
     return ledger.ledger_balance_check(read_table(spark, data_dir, "issue_daily"), today)
 
 
-def ledger_entries(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def ledger_entries(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """List the bookings per device that the ledger counts."""
+    today = today or clock.today()
     return ledger.ledger_entries(read_table(spark, data_dir, "issue_daily"), today)
 
 
@@ -51,8 +65,11 @@ def asset_site_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.asset_site_map(read_table(spark, data_dir, "issue_daily"))
 
 
-def closing_counts(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def closing_counts(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Count continuing and closing devices per type and day."""
+    today = today or clock.today()
     return ledger.closing_counts(read_table(spark, data_dir, "issue_daily"), today)
 
 
@@ -66,8 +83,9 @@ def ledger_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_dates(read_table(spark, data_dir, "issue_daily"))
 
 
-def case_flags(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def case_flags(spark: SparkSession, data_dir: str, *, today: dt.date | None = None) -> DataFrame:
     """Mark each feed row as opening and as closing a case, or not."""
+    today = today or clock.today()
     return flags.case_flags(read_table(spark, data_dir, "issue_daily", keep_extra=True), today)
 
 
@@ -76,8 +94,11 @@ def flag_new_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.flag_new_case(read_table(spark, data_dir, "issue_daily", keep_extra=True))
 
 
-def flag_closed_case(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def flag_closed_case(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Mark the feed rows that close a case."""
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily", keep_extra=True)
     return flags.flag_closed_case(feed, today)
 

@@ -8,13 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenledger import clock
 from screenledger.functions.dates import ONE_DAY, midnight
 from screenledger.jobs import publishing, ticket_exports
 from screenledger.jobs.feed_loading import FeedStore
 from screenledger.jobs.latest_inventory import LatestInventory
 from screenledger.jobs.snapshot_history import SnapshotHistory
 from screenledger.jobs.summary_refresh import StoredCaseSummary
-from screenledger.plans.defaults import NOW, REPORTED_SINCE, SECOND_DELIVERY, TODAY, output_path
+from screenledger.plans.defaults import REPORTED_SINCE, output_path, start_of_last_month
 from screenledger.sources.inputs import read_table, read_tables
 
 
@@ -23,7 +24,7 @@ def publish_reports(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    now: dt.datetime = NOW,
+    now: dt.datetime | None = None,
     since: dt.date = REPORTED_SINCE,
     archive: bool = False,
 ) -> DataFrame:
@@ -31,6 +32,7 @@ def publish_reports(
 
     With `archive`, the views and audits are also stored as tables.
     """
+    now = now or clock.now()
     tables = dict(zip(publishing.INPUTS, read_tables(spark, data_dir, *publishing.INPUTS)))
     path = output_path(spark, output_dir, "reports")
     reports = publishing.publish_reports(tables, path, now, since)
@@ -42,9 +44,10 @@ def load_issue_feed(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    second_delivery: dt.date = SECOND_DELIVERY,
+    second_delivery: dt.date | None = None,
 ) -> DataFrame:
     """Load the feed's two deliveries, and count what was stored and what was set aside."""
+    second_delivery = second_delivery or start_of_last_month()
     feed = read_table(spark, data_dir, "issue_daily", needs=["loaded_at"])
     store = FeedStore(spark, output_path(spark, output_dir, "issue_feed"))
     for number, delivery in enumerate(_split(feed, "loaded_at", second_delivery)):
@@ -77,9 +80,10 @@ def upsert_latest_inventory(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    second_delivery: dt.date = SECOND_DELIVERY,
+    second_delivery: dt.date | None = None,
 ) -> DataFrame:
     """Build the current-state inventory from the earlier exports, then merge in the later ones."""
+    second_delivery = second_delivery or start_of_last_month()
     history = read_table(spark, data_dir, "assets_history")
     inventory = LatestInventory(spark, output_path(spark, output_dir, "latest_inventory"))
     for exports in _split(history, "export_date", second_delivery):
@@ -88,12 +92,17 @@ def upsert_latest_inventory(
 
 
 def refresh_case_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, today: dt.date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    today: dt.date | None = None,
 ) -> DataFrame:
     """Refresh the stored case summary, and mark the rows that the last refresh changed.
 
     If there is no summary yet, yesterday's is stored first.
     """
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily", needs=["loaded_at"])
     summary = StoredCaseSummary(spark, output_path(spark, output_dir, "case_summary"))
     if not summary.table.revisions():

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenledger import clock
 from screenledger.models import (
     case_closure,
     device_outage,
@@ -14,12 +15,7 @@ from screenledger.models import (
     site_segments,
     ticket_cause,
 )
-from screenledger.plans.defaults import (
-    CLOSURES_SCORED_FROM,
-    FORECAST_CUTOFF,
-    TICKETS_SCORED_FROM,
-    TODAY,
-)
+from screenledger.plans.defaults import CLOSURES_SCORED_FOR, FORECAST_LAG, TICKETS_SCORED_FOR
 from screenledger.sources.inputs import read_table, read_tables
 
 _SCREEN_DAYS = ("assets_history", "issue_daily")
@@ -30,26 +26,30 @@ def predict_case_closure(
     spark: SparkSession,
     data_dir: str,
     *,
-    scored_from: dt.date = CLOSURES_SCORED_FROM,
-    today: dt.date = TODAY,
+    scored_from: dt.date | None = None,
+    today: dt.date | None = None,
 ) -> DataFrame:
     """Give each recent open case its chance of being gone the next day."""
+    today = today or clock.today()
+    scored_from = scored_from or today - CLOSURES_SCORED_FOR
     feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
     return case_closure.predict_case_closure(feed, accounts, scored_from, today)
 
 
 def predict_device_outage(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = FORECAST_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date | None = None
 ) -> DataFrame:
     """Give each working screen its risk of going down within a week."""
+    cutoff = cutoff or clock.today() - FORECAST_LAG
     tables = read_tables(spark, data_dir, *_SCREEN_DAYS, "accounts", "asset_registry")
     return device_outage.predict_device_outage(*tables, cutoff)
 
 
 def forecast_open_cases(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = FORECAST_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: dt.date | None = None
 ) -> DataFrame:
     """Forecast each site's open cases for the next seven days."""
+    cutoff = cutoff or clock.today() - FORECAST_LAG
     return site_forecast.forecast_open_cases(read_table(spark, data_dir, "issue_daily"), cutoff)
 
 
@@ -75,9 +75,10 @@ def segment_sites(
 
 
 def classify_ticket_cause(
-    spark: SparkSession, data_dir: str, *, scored_from: dt.date = TICKETS_SCORED_FROM
+    spark: SparkSession, data_dir: str, *, scored_from: dt.date | None = None
 ) -> DataFrame:
     """Predict the cause of recent and unlabelled tickets from their notes."""
+    scored_from = scored_from or clock.today() - TICKETS_SCORED_FOR
     tickets = read_table(spark, data_dir, "cases", needs=["opened_at", "description", "cause"])
     return ticket_cause.classify_ticket_cause(tickets, scored_from)
 

@@ -3,6 +3,7 @@
 from screenledger.plans import defaults
 from screenledger.plans.shared_sql import (
     DESCRIBED,
+    EXTRACTED_ON,
     SCREEN_DAYS,
     SCREEN_ROWS,
     SITE_RANKING,
@@ -11,7 +12,7 @@ from screenledger.plans.shared_sql import (
     USABLE,
 )
 
-_CUTOFF = f"DATE '{defaults.FORECAST_CUTOFF}'"
+_CUTOFF = f"DATE '{EXTRACTED_ON - defaults.FORECAST_LAG}'"
 
 CLOSURE_LABELS = f"""
 WITH {USABLE}
@@ -19,7 +20,7 @@ SELECT DISTINCT asset_id, date,
     CASE WHEN date < {TODAY} THEN
         (NOT EXISTS (FROM usable n WHERE n.asset_id = u.asset_id AND n.date = u.date + 1))::INT
     END AS closed
-FROM usable u WHERE date >= DATE '{defaults.CLOSURES_SCORED_FROM}'
+FROM usable u WHERE date >= DATE '{EXTRACTED_ON - defaults.CLOSURES_SCORED_FOR}'
 """
 
 OUTAGE_LABELS = f"""
@@ -67,7 +68,7 @@ WHERE ranking BETWEEN 1 AND 10
 
 TICKETS_TO_CLASSIFY = f"""
 SELECT case_number, cause FROM cases
-WHERE cause IS NULL OR opened_at >= DATE '{defaults.TICKETS_SCORED_FROM}'
+WHERE cause IS NULL OR opened_at >= DATE '{EXTRACTED_ON - defaults.TICKETS_SCORED_FOR}'
 """
 
 FLEET_STATE_PROJECTION = f"""

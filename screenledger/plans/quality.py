@@ -4,14 +4,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenledger import clock
 from screenledger.jobs.publishing import INPUTS
-from screenledger.plans.defaults import TODAY
 from screenledger.reports import quality
 from screenledger.sources.inputs import read_table, read_tables
 
 
-def validate_inputs(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def validate_inputs(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Count the rows that break each data rule."""
+    today = today or clock.today()
     tables = read_tables(
         spark,
         data_dir,
@@ -31,14 +34,18 @@ def check_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_calendar_health(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Show day by day whether the feed and the inventory export came whole and on time."""
+    today = today or clock.today()
     tables = read_tables(spark, data_dir, "issue_daily", "assets_history", needs=["loaded_at"])
     return quality.feed_calendar_health(*tables, today)
 
 
-def feed_arrival_delays(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def feed_arrival_delays(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Show how each day's device count grew as late rows came in."""
+    today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily", needs=["loaded_at"])
     return quality.feed_arrival_delays(feed, today)

@@ -4,9 +4,15 @@ The SQL follows the definitions row by row and makes no attempt to scale, so tha
 shortcut with the Spark code that it checks.
 """
 
+import datetime as dt
+
 from screenledger.plans import defaults
 
-TODAY = f"DATE '{defaults.TODAY}'"
+# The statements hold for this moment, at which the autumn 2020 extract was taken.
+EXTRACTED_AT = dt.datetime(2020, 12, 6, 9)
+EXTRACTED_ON = EXTRACTED_AT.date()
+
+TODAY = f"DATE '{EXTRACTED_ON}'"
 SINCE = f"DATE '{defaults.REPORTED_SINCE}'"
 
 

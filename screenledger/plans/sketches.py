@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY, output_path
+from screenledger import clock
+from screenledger.plans.defaults import output_path
 from screenledger.reports import sketches
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
@@ -21,9 +22,10 @@ def approx_fleet_counts(
 
 
 def approx_duration_quantiles(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Estimate percentiles of case length per device type."""
+    today = today or clock.today()
     return sketches.approx_duration_quantiles(read_table(spark, data_dir, "issue_daily"), today)
 
 
@@ -33,9 +35,14 @@ def approx_heavy_sites(spark: SparkSession, data_dir: str, *, share: float = 0.0
 
 
 def approx_weekly_overlap(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: dt.date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store weekly sketches of the failing devices, and estimate the overlap between weeks."""
+    today = today or clock.today()
     weekly = sketches.weekly_device_sketches(read_table(spark, data_dir, "issue_daily"), today)
     stored = create_table(weekly, output_path(spark, output_dir, "weekly_device_sketches"))
     return sketches.approx_weekly_overlap(stored)

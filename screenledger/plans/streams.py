@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY, output_path
+from screenledger import clock
+from screenledger.plans.defaults import output_path
 from screenledger.sources.inputs import read_tables
 from screenledger.streaming.alerts import SiteAlerts, TicketRecurrence
 from screenledger.streaming.clean_feed import CleanFeed
@@ -38,9 +39,10 @@ def stream_case_ledger(
     *,
     output_dir: str | None = None,
     batches: int = BATCHES,
-    today: dt.date = TODAY,
+    today: dt.date | None = None,
 ) -> DataFrame:
     """Keep the case ledger current, restating the days that late rows change."""
+    today = today or clock.today()
     job = LiveCaseLedger(spark, output_path(spark, output_dir, "live_case_ledger"), today)
     return replay(job, data_dir, batches)
 
@@ -51,9 +53,10 @@ def stream_outage_cases(
     *,
     output_dir: str | None = None,
     batches: int = BATCHES,
-    today: dt.date = TODAY,
+    today: dt.date | None = None,
 ) -> DataFrame:
     """Keep the table of outage cases current, uniting cases when a gap is filled."""
+    today = today or clock.today()
     job = LiveOutageCases(spark, output_path(spark, output_dir, "live_outage_cases"), today)
     return replay(job, data_dir, batches)
 

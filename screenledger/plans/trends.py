@@ -4,39 +4,53 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.plans.defaults import TODAY
+from screenledger import clock
 from screenledger.reports import trends
 from screenledger.sources.inputs import read_table, read_tables
 
 
-def weekly_issue_rollup(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def weekly_issue_rollup(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Count affected devices and sites per week, type and ranking, with subtotals."""
+    today = today or clock.today()
     feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
     return trends.weekly_issue_rollup(feed, accounts, today)
 
 
-def dense_site_ledger(spark: SparkSession, data_dir: str, *, today: dt.date = TODAY) -> DataFrame:
+def dense_site_ledger(
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
+) -> DataFrame:
     """Roll each site's cases forward over every calendar day."""
+    today = today or clock.today()
     return trends.dense_site_ledger(read_table(spark, data_dir, "issue_daily"), today)
 
 
 def rolling_affected_devices(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
     """Count the devices affected in the trailing 1, 7 and 28 days."""
+    today = today or clock.today()
     return trends.rolling_affected_devices(read_table(spark, data_dir, "issue_daily"), today)
 
 
 def outage_spike_days(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, factor: float = 2.0
+    spark: SparkSession, data_dir: str, *, today: dt.date | None = None, factor: float = 2.0
 ) -> DataFrame:
     """Flag the days on which unusually many devices of a type went down."""
+    today = today or clock.today()
     return trends.outage_spike_days(read_table(spark, data_dir, "issue_daily"), today, factor)
 
 
 def worst_sites_by_rank(
-    spark: SparkSession, data_dir: str, *, today: dt.date = TODAY, days: int = 28, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: dt.date | None = None,
+    days: int = 28,
+    limit: int = 10,
 ) -> DataFrame:
     """List each ranking's sites with the most device-days lost of late."""
+    today = today or clock.today()
     feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
     return trends.worst_sites_by_rank(feed, accounts, today, days, limit)

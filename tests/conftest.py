@@ -1,11 +1,20 @@
 import pytest
 
+from screenledger import clock
+from screenledger.plans.shared_sql import EXTRACTED_AT
 from screenledger.session import build_session
 from screenledger.sources.locations import Location
 from tests.messy_inputs import messy_tables
 from tests.support import write_inputs
 
 
+@pytest.fixture(scope="session", autouse=True)
+def clock_of_the_samples():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(clock.PINNED_NOW, EXTRACTED_AT.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

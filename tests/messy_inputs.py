@@ -7,7 +7,7 @@ ranges so that repeats, ties and conflicts are common.
 import datetime as dt
 import random
 
-from screenledger.plans.defaults import TODAY
+from screenledger.plans.shared_sql import EXTRACTED_ON
 
 # The last two sort differently by code point than by UTF-16 unit.
 TAGS = ["T-1", "t-1", " T-1", "T-2", "T-12", "T-21", "T–2", "T-é", "T-É", "", "  ", "T-ｚ", "T-😀"]
@@ -25,7 +25,7 @@ CSV_NUMBERS = ["1", "002", "3", "4", "", "7.0E+07", "-1", "9" * 18, "9" * 19, "
 def messy_tables(seed, days=75):
     """Rows for every input table, over `days` days up to today and a few beyond."""
     draw = random.Random(seed)
-    calendar = [TODAY - dt.timedelta(days=back) for back in range(days, -4, -1)]
+    calendar = [EXTRACTED_ON - dt.timedelta(days=back) for back in range(days, -4, -1)]
 
     def pick(values, missing=0.1):
         return None if draw.random() < missing else draw.choice(values)

@@ -4,8 +4,9 @@ import datetime as dt
 
 import pytest
 
+from screenledger import clock
 from screenledger.cli import build_parser, main
-from tests.support import assert_rows, october, write_inputs
+from tests.support import assert_rows, at, october, write_inputs
 
 
 def test_options_follow_the_keywords_of_the_plan():
@@ -14,9 +15,9 @@ def test_options_follow_the_keywords_of_the_plan():
     assert (recent.now, recent.closed_only) == (dt.datetime(2020, 10, 12, 9, 30), False)
     assert parse("case_device_audit in --sites 1 2".split()).sites == [1, 2]
     assert parse("backfill_snapshots in --run-dates 2020-10-03".split()).run_dates == [october(3)]
-    assert parse("case_ledger in --today now".split()).today > october(100)
+    assert parse("publish_reports in --now 2020-10-12T01:00+02:00".split()).now == at(october(11), 23)
     with pytest.raises(SystemExit):
-        parse("ledger_dates in --today now".split())
+        parse("ledger_dates in --today 2020-10-01".split())
 
 
 def test_a_result_is_saved_or_shown(spark, tmp_path, capsys):
@@ -28,6 +29,15 @@ def test_a_result_is_saved_or_shown(spark, tmp_path, capsys):
     assert "2020-09-30" in capsys.readouterr().out
 
 
+def test_today_is_the_utc_day_unless_given(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(clock.PINNED_NOW)
+    days = [dt.datetime.now(dt.UTC).date() + dt.timedelta(days=offset) for offset in (-3, -2, 5)]
+    folder = write_inputs(tmp_path / "in", issue_daily=[(day, "A") for day in days])
+    main(["outage_cases", folder, "--output-dir", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "outage_cases"))
+    assert_rows(stored.select("start_date", "end_date"), [(days[0], days[1])])
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="input table issue_daily is missing"):
         main(["case_ledger", str(tmp_path)])

@@ -11,8 +11,8 @@ from screenledger.models import case_closure, device_outage, site_forecast, tick
 from screenledger.models.fleet_projection import fleet_state_projection
 from screenledger.models.record_linkage import link_device_records
 from screenledger.models.risk_factors import PENALTY, TERMS
-from screenledger.plans import models, models_sql
-from screenledger.plans.defaults import CLOSURES_SCORED_FROM, FORECAST_CUTOFF, TODAY
+from screenledger.plans import defaults, models, models_sql
+from screenledger.plans.shared_sql import EXTRACTED_ON
 from screenledger.sources.inputs import read_table, read_tables
 from tests.support import (
     assert_matches_sql,
@@ -27,6 +27,9 @@ from tests.support import (
     write_inputs,
 )
 
+CLOSURES_SCORED_FROM = EXTRACTED_ON - defaults.CLOSURES_SCORED_FOR
+FORECAST_CUTOFF = EXTRACTED_ON - defaults.FORECAST_LAG
+
 
 @pytest.fixture
 def large():
@@ -62,7 +65,7 @@ def test_closure_chances_ignore_later_rows(spark, small):
     feed, accounts = read_tables(spark, small, "issue_daily", "accounts")
     known = F.col("date") <= CLOSURES_SCORED_FROM + dt.timedelta(days=2)
     whole, partial = (
-        case_closure.predict_case_closure(rows, accounts, CLOSURES_SCORED_FROM, TODAY)
+        case_closure.predict_case_closure(rows, accounts, CLOSURES_SCORED_FROM, EXTRACTED_ON)
         for rows in (feed, feed.where(known))
     )
     assert_rows(partial.drop("closed"), rows_of(whole.where(known).drop("closed")))
