@@ -18,6 +18,11 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def undisputed(name: str) -> Column:
+    """An aggregate: the group's value if it has exactly one besides null, else null."""
+    return F.when(F.min(name) == F.max(name), F.min(name))
+
+
 def stripe(*columns: Column | str) -> Column:
     """A salt below `STRIPES` that splits a hot group and is the same when a task is retried."""
     return F.pmod(F.xxhash64(*columns), F.lit(STRIPES))

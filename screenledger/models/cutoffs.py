@@ -1,21 +1,38 @@
 """Cases as they looked on a cutoff day, for models that look a week ahead.
 
-Such a model learns from earlier cutoffs on the same weekday, whose week ahead has ended by the
+Such a model learns from all earlier cutoffs on the same weekday, whose week ahead has ended by the
 real cutoff, and is then applied to the real one.
 """
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenledger.operators.calendars import distinct_days
+
 HORIZON_DAYS = 7
-TRAINING_WEEKS = 6
 
 
-def weekly_cutoffs(cutoff: dt.date) -> list[dt.date]:
-    """The real cutoff and the training cutoffs before it."""
-    return [cutoff - dt.timedelta(weeks=weeks) for weeks in range(TRAINING_WEEKS + 1)]
+def weekly_cutoffs(feed: DataFrame, cutoff: dt.date) -> list[dt.date]:
+    """The real cutoff, and every earlier one since the feed began that has rows in its week ahead."""
+    days = distinct_days(feed.where(F.col("date") <= cutoff), "date")
+    reach = max(((cutoff - day).days for day in days), default=0)
+    weeks_back = {0} | {(cutoff - day).days // 7 + 1 for day in days}
+    return sorted(cutoff - dt.timedelta(weeks=weeks) for weeks in weeks_back if 7 * weeks <= reach)
+
+
+def at_each_cutoff(spans: DataFrame, cutoffs: list[dt.date], lookback_days: int) -> DataFrame:
+    """Each span once per `cutoff` whose week ahead or last `lookback_days` it reaches into."""
+    last = F.lit(max(cutoffs))
+    fewest_weeks = F.greatest(F.ceil((F.datediff(last, "end_date") - lookback_days) / 7), F.lit(0))
+    most_weeks = F.floor((F.datediff(last, "start_date") + HORIZON_DAYS) / 7)
+    return (
+        spans.where(fewest_weeks <= most_weeks)
+        .withColumn("cutoff", F.explode(F.sequence(fewest_weeks, most_weeks)))
+        .withColumn("cutoff", F.date_sub(last, 7 * F.col("cutoff").cast("int")))
+        .where(F.col("cutoff").isin(cutoffs))
+    )
 
 
 def days_covered(first: int, last: int) -> Column:

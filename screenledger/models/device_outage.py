@@ -1,15 +1,12 @@
 """The risk that a working screen goes down in the coming week."""
 
 import datetime as dt
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.functions.dates import ONE_DAY, midnight
-from screenledger.models.cutoffs import HORIZON_DAYS, days_covered, weekly_cutoffs
+from screenledger.models.cutoffs import HORIZON_DAYS, at_each_cutoff, days_covered, weekly_cutoffs
 from screenledger.models.scorecard import Factor, Scorecard
 from screenledger.operators.joins import lookup
 from screenledger.operators.spans import consecutive_days
@@ -34,9 +31,10 @@ def predict_device_outage(
 ) -> DataFrame:
     """The `risk` of each screen working on `cutoff`, beside whether it `failed` in the next week.
 
-    The risk follows from the recent outages of the screen, of its site and of its model.
+    The risk follows from the recent outages of the screen, of its site and of its model. It is
+    learnt from every week of the feed that has ended by the cutoff.
     """
-    cutoffs = weekly_cutoffs(cutoff)
+    cutoffs = weekly_cutoffs(feed, cutoff)
     screens = materialize(
         _installed_on(history, cutoffs)
         .join(_outage_record(feed, cutoffs), ["ams_id", "cutoff"], "left")
@@ -58,29 +56,22 @@ def predict_device_outage(
 
 
 def _installed_on(history: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
-    """The screens in the exports of the cutoff days; other exports are not read."""
-    exported = F.col("export_date")
-    on_cutoffs = (
-        (exported >= midnight(day)) & (exported < midnight(day + ONE_DAY)) for day in cutoffs
-    )
+    """The screens in the exports of the cutoff days."""
+    exported_on = F.to_date("export_date")
     return (
-        identified_screens(history.where(reduce(or_, on_cutoffs)))
-        .groupBy("ams_id", F.to_date(exported).alias("cutoff"))
+        identified_screens(history.where(exported_on.isin(cutoffs)))
+        .groupBy("ams_id", exported_on.alias("cutoff"))
         .agg(F.max("cmh_id").alias("cmh_id"), F.max("asset_tag").alias("asset_tag"))
     )
 
 
 def _outage_record(feed: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     """Per device and cutoff, its outages up to then and whether it `failed` in the week after."""
-    needed = F.col("date").between(
-        min(cutoffs) - dt.timedelta(days=_RECORD_DAYS),
-        max(cutoffs) + dt.timedelta(days=HORIZON_DAYS),
-    )
     past_days = days_covered(1 - _RECORD_DAYS, 0)
     days_since = F.when(past_days > 0, F.expr("greatest(datediff(cutoff, end_date), 0)"))
     return (
-        consecutive_days(feed.where(not_null("ams_id") & needed), ["ams_id"])
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        consecutive_days(feed.where(not_null("ams_id", "date")), ["ams_id"])
+        .transform(at_each_cutoff, cutoffs, _RECORD_DAYS)
         .groupBy("ams_id", "cutoff")
         .agg(
             F.count_if(past_days > 0).alias("outages"),

@@ -1,8 +1,11 @@
 """The inventory devices that each enrolment could be, and how their fields compare.
 
-Candidates come from blocking keys. The devices under one key are not listed but stood for by the
-most recently seen, with their number as `rivals`. A placeholder tag or a huge site thus gives one
-uncertain candidate instead of all pairs.
+Candidates come from blocking on each combination of the fields that can agree: tag, site and
+client id. Within a block, devices are pooled only if they are of one kind and lack the same fields,
+and a pool is stood for by its most recently seen device, with their number as `rivals`. A device
+that agrees with an enrolment in more fields than the rest of its pool is found on its own by the
+finer block. So the best fit is always compared, while a placeholder tag or a huge site gives a few
+uncertain candidates instead of all pairs.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenledger.functions.columns import not_null
+from screenledger.functions.columns import not_null, undisputed
 from screenledger.functions.text import cleaned
 from screenledger.operators.joins import lookup
 from screenledger.operators.near_matches import one_edit_pairs
@@ -19,6 +22,8 @@ from screenledger.sources.workspace import materialize
 
 # A clinic without a site and a site without a clinic may well be the same place.
 _UNLISTED_SITE = "unlisted"
+# What must be equal, besides the blocking key, for devices to be pooled. All have few values.
+_POOL = ("kind", "tagged", "has_client_id")
 
 
 def enrolment_records(devices: DataFrame, clinics: DataFrame) -> DataFrame:
@@ -55,8 +60,8 @@ def inventory_records(
         .unionByName(enrolled, allowMissingColumns=True)
         .groupBy("tag")
         .agg(
-            _undisputed("kind").alias("kind"),
-            F.when(_undisputed("ams_id").isNotNull(), _undisputed("client_id")).alias("client_id"),
+            undisputed("kind").alias("kind"),
+            F.when(undisputed("ams_id").isNotNull(), undisputed("client_id")).alias("client_id"),
             F.max("claimed").alias("claimed"),
         )
     )
@@ -64,8 +69,8 @@ def inventory_records(
         lookup(held, tags, "tag")
         .groupBy("ams_id")
         .agg(
-            _undisputed("kind").alias("kind"),
-            _undisputed("client_id").alias("client_id"),
+            undisputed("kind").alias("kind"),
+            undisputed("client_id").alias("client_id"),
             (F.count("claimed") > 0).alias("claimed"),
             (F.count("tag") > 0).alias("tagged"),
         )
@@ -81,20 +86,21 @@ def find_candidates(enrolments: DataFrame, inventory: DataFrame) -> DataFrame:
     """
     tags = inventory.select("tag").where(not_null("tag")).distinct()
     strays = materialize(lookup(enrolments, tags, "tag", "anti"))
-    misspelt = strays.selectExpr("id", "site", "tag AS name")
+    misspelt = strays.selectExpr("id", "site", "client_id", "tag AS name")
     corrections = one_edit_pairs(misspelt.select("name").distinct(), tags)
     corrected = materialize(lookup(misspelt, corrections, "name", "inner"))
-    readings = enrolments.selectExpr("id", "site", "tag", "0 AS edits").unionByName(
-        corrected.selectExpr("id", "site", "tag", "1 AS edits")
+    readings = enrolments.selectExpr("id", "site", "client_id", "tag", "0 AS edits").unionByName(
+        corrected.selectExpr("id", "site", "client_id", "tag", "1 AS edits")
     )
     no_reading = {"edits": F.lit(None).cast("int")}
-    unclaimed = inventory.where("NOT claimed")
     passes = [
+        (readings, inventory, ["tag", "site", "client_id"]),
+        (readings, inventory, ["tag", "client_id"]),
         (readings, inventory, ["tag", "site"]),
         (readings, inventory, ["tag"]),
+        (enrolments.withColumns(no_reading), inventory, ["client_id", "site"]),
         (enrolments.withColumns(no_reading), inventory, ["client_id"]),
-        (strays.withColumns(no_reading), unclaimed, ["site", "kind"]),
-        (strays.withColumns(no_reading), unclaimed, ["site"]),
+        (strays.withColumns(no_reading), inventory.where("NOT claimed"), ["site"]),
     ]
     found = (
         lookup(seekers, _blocks(pool, key), key, "inner").select("id", "ams_id", "rivals", "edits")
@@ -146,17 +152,14 @@ def _kind(type_name: str) -> Column:
     return F.regexp_replace(F.upper(type_name), "[^A-Z]", "").alias("kind")
 
 
-def _undisputed(name: str) -> Column:
-    """An aggregate: the group's value if it has exactly one, else null."""
-    return F.when(F.min(name) == F.max(name), F.min(name))
-
-
 def _blocks(inventory: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per value of `key`, the most recently seen `ams_id` and how many `rivals` it stands for."""
+    """Per value of `key` and pool, the newest `ams_id` and how many `rivals` it stands for."""
     newest = F.max(F.struct("last_seen", "ams_id"))["ams_id"]
     return (
-        inventory.groupBy(*key, "ams_id")
+        inventory.withColumn("has_client_id", not_null("client_id"))
+        .groupBy(*key, *_POOL, "ams_id")
         .agg(F.max("last_seen").alias("last_seen"))
-        .groupBy(*key)
+        .groupBy(*key, *_POOL)
         .agg(newest.alias("ams_id"), F.count("*").alias("rivals"))
+        .drop(*_POOL)
     )

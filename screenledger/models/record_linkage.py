@@ -5,9 +5,10 @@ that agrees counts for more the rarer its value is. How reliably each field agre
 is learned by expectation maximisation, so no labelled pairs are needed.
 """
 
+import warnings
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
@@ -33,7 +34,6 @@ _FIRST_GUESS: Reliability = {
 }
 # The assumed share of enrolments whose device is not among their candidates.
 _UNFOUND_SHARE = 0.001
-_MAX_STEPS = 20
 _SETTLED = 0.001
 
 
@@ -87,15 +87,28 @@ def link_device_records(
     )
 
 
-def learn_reliability(options: DataFrame) -> Reliability:
-    """Weigh each enrolment's options and re-estimate the reliabilities until they settle."""
+def learn_reliability(options: DataFrame, max_steps: int = 100) -> Reliability:
+    """Weigh each enrolment's options and re-estimate the reliabilities until they settle.
+
+    Enrolments whose options compare alike are counted together once, so a step shuffles only its
+    totals. It warns if the estimates are still moving after `max_steps`.
+    """
+    situations = materialize(
+        options.groupBy("id")
+        .agg(F.sort_array(F.collect_list(_comparison())).alias("options"))
+        .groupBy("options")
+        .count()
+    )
     reliability = _FIRST_GUESS
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
+        total = F.aggregate("options", F.lit(0.0), lambda sum_, it: sum_ + _weight(it, reliability))
+        share = _weight(F.col("option"), reliability) / F.col("total")
         # One row per way in which the four fields can compare, 108 at most.
         patterns = (
-            _weighed(options, reliability)
-            .groupBy(*_FIRST_GUESS)
-            .agg(F.sum("share").alias("pairs"))
+            situations.withColumn("total", total)
+            .withColumn("option", F.explode("options"))
+            .groupBy(*(f"option.{field}" for field in _FIRST_GUESS))
+            .agg(F.sum(share * F.col("count")).alias("pairs"))
             .collect()
         )
         previous = reliability
@@ -107,6 +120,8 @@ def learn_reliability(options: DataFrame) -> Reliability:
         )
         if max(moves) < _SETTLED:
             break
+    else:
+        warnings.warn(f"the linkage has not settled after {max_steps} steps", stacklevel=2)
     return reliability
 
 
@@ -121,8 +136,18 @@ def _chances(field: str, patterns: list[Row]) -> dict[str, float]:
 
 def _weighed(options: DataFrame, reliability: Reliability) -> DataFrame:
     """Add the `share` of its enrolment's probability that each option takes, rivals included."""
-    weight = F.expr("rivals / by_luck")
+    weight = _weight(_comparison(), reliability)
+    return options.withColumn("share", weight / F.sum(weight).over(Window.partitionBy("id")))
+
+
+def _comparison() -> Column:
+    """All that an option's weight depends on."""
+    return F.struct(*_FIRST_GUESS, F.expr("rivals / by_luck AS odds"))
+
+
+def _weight(comparison: Column, reliability: Reliability) -> Column:
+    weight = comparison["odds"]
     for field, ways in reliability.items():
-        chances = (F.when(F.col(field) == way, chance) for way, chance in ways.items())
+        chances = (F.when(comparison[field] == way, chance) for way, chance in ways.items())
         weight *= F.coalesce(*chances, F.lit(1.0))
-    return options.withColumn("share", weight / F.sum(weight).over(Window.partitionBy("id")))
+    return weight

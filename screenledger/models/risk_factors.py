@@ -1,5 +1,7 @@
 """How site ranking, platform and weekends each change the odds that a screen is down."""
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,4 +95,6 @@ def _fit_logistic(
         coefficients -= step
         if np.abs(step).max() < 1e-12:
             break
+    else:
+        warnings.warn(f"the risk factors have not settled after {_MAX_STEPS} steps", stacklevel=2)
     return coefficients

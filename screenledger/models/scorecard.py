@@ -52,8 +52,8 @@ class Scorecard:
         """Learn a 0 or 1 `label`. Unless both occur, only the smoothed base rate is learned."""
         bins = [factor.bin().alias(f"bin{place}") for place, factor in enumerate(factors)]
         counted = examples.groupBy(*bins, label).count()
-        # The bins bound the number of cells. One sorted file of them makes the fit repeatable.
-        cells = materialize(counted.repartition(1).sortWithinPartitions(counted.columns))
+        # The bins bound the number of cells. Storing them sorted makes the fit repeatable.
+        cells = materialize(counted.orderBy(counted.columns))
         positives, total = cells.agg(F.sum(F.col(label) * F.col("count")), F.sum("count")).first()
         if not positives or positives == total:
             positives, total = positives or 0, total or 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.models.cutoffs import HORIZON_DAYS, days_covered, weekly_cutoffs
+from screenledger.models.cutoffs import HORIZON_DAYS, at_each_cutoff, days_covered, weekly_cutoffs
 from screenledger.operators.calendars import observed_days
 from screenledger.operators.spans import consecutive_days
 from screenledger.reports.cases import usable_rows
@@ -31,10 +31,11 @@ def forecast_open_cases(feed: DataFrame, cutoff: dt.date) -> DataFrame:
     """A `forecast` for each site seen by `cutoff` and each of the next days, beside the `actual`.
 
     All sites share one linear model per day ahead, on their open cases by age and their recent
-    level. A site's weight falls with its level, so that a large chain does not decide the fit.
+    level. A site's weight falls with its level, so that a large chain does not decide the fit. Where
+    all past outcomes are alike there is nothing to fit, and the cutoff day's count is repeated.
     """
     rows = usable_rows(feed, cutoff + dt.timedelta(days=HORIZON_DAYS)).where(not_null("cmh_id"))
-    site_days = _site_days(rows, weekly_cutoffs(cutoff))
+    site_days = _site_days(rows, weekly_cutoffs(rows, cutoff))
     # A day that the whole feed lacks says nothing about its cases.
     feed_days = observed_days(rows.where(F.col("date") <= cutoff)).select("date")
     # Most sites look alike, and pooling equal examples leaves a least-squares fit unchanged.
@@ -44,7 +45,7 @@ def forecast_open_cases(feed: DataFrame, cutoff: dt.date) -> DataFrame:
         .agg(F.avg("actual").alias("actual"), F.expr("count(*) / (1 + level) AS weight"))
     )
     coming = site_days.where(F.col("cutoff") == cutoff)
-    if examples.where("actual > 0").isEmpty():
+    if examples.select("actual").distinct().count() < 2:
         predicted = coming.withColumn("prediction", F.expr(" + ".join(_AGE_GROUPS)))
     else:
         regression = LinearRegression(
@@ -76,12 +77,20 @@ def _site_days(rows: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
         )
 
     age = "datediff(cutoff, start_date) + 1"
-    sites = materialize(
-        consecutive_days(rows, ["cmh_id", "asset_id"])
+    spans = materialize(consecutive_days(rows, ["cmh_id", "asset_id"]).drop("asset_id"))
+    # A span that ended before the look-back adds nothing, and gives a quiet site its row.
+    quiet = (
+        spans.groupBy("cmh_id")
+        .agg(F.min("start_date").alias("first_seen"))
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .withColumns(dict.fromkeys(["start_date", "end_date"], F.col("cutoff") - level_days))
+    )
+    sites = materialize(
+        at_each_cutoff(spans, cutoffs, level_days)
+        .unionByName(quiet, allowMissingColumns=True)
         .groupBy("cmh_id", "cutoff")
         .agg(
-            F.min("start_date").alias("first_seen"),
+            F.min("first_seen").alias("first_seen"),
             (F.sum(days_covered(1 - level_days, 0)) / level_days).alias("level"),
             F.expr(f"count_if({age} BETWEEN 1 AND {level_days}) AS onsets"),
             *(

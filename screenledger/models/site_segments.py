@@ -55,8 +55,7 @@ def _centres(sites: DataFrame, scaled: list[Column], count: int) -> list[np.ndar
     points = materialize(
         sites.groupBy(F.array(*(F.floor(axis * _GRID_STEPS) for axis in scaled)).alias("cell"))
         .agg(F.array(*map(F.avg, scaled)).alias("point"), F.count("*").alias("sites"))
-        .repartition(1)
-        .sortWithinPartitions("cell")
+        .orderBy("cell")
     )
     if points.isEmpty():
         return [np.zeros(len(scaled))]

@@ -1,41 +1,59 @@
 """The cause of a support ticket, learned from the agent's note."""
 
 import datetime as dt
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.functions.dates import midnight
+from screenledger.operators.joins import lookup
+from screenledger.sources.workspace import materialize
 
-_VOCABULARY_SIZE = 1 << 16
+# Log-likelihoods are added as whole multiples of this, so that their order cannot break a tie.
+_PRECISION = 1e-9
 
 
 def classify_ticket_cause(tickets: DataFrame, scored_from: dt.date) -> DataFrame:
     """A `predicted_cause` for each ticket that has no cause or was opened from `scored_from` on.
 
     Naive Bayes learns from the other tickets. It counts a word once per note, so a pasted log
-    cannot drown what the agent wrote. The prediction is null only if there is nothing to learn.
+    cannot drown what the agent wrote. The word counts stay a table that the notes are joined to,
+    so the vocabulary may be of any size. The prediction is null only if there is nothing to learn.
     """
     is_example = (F.col("opened_at") < midnight(scored_from)) & not_null("cause")
-    notes = tickets.withColumn("words", _words("description"))
-    examples, others = notes.where(is_example), notes.where(~is_example)
-    causes = StringIndexer(inputCol="cause", outputCol="label").fit(examples)
-    if not causes.labels:
+    examples, others = tickets.where(is_example), tickets.where(~is_example)
+    # One row per cause is collected.
+    sizes = dict(sorted(examples.groupBy("cause").count().collect()))
+    if not sizes:
         return others.selectExpr("case_number", "cause", "string(NULL) AS predicted_cause")
-    words = CountVectorizer(
-        inputCol="words", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE
+    evidence = lookup(_words(others), _word_likelihoods(examples, list(sizes)), "word")
+    scores = (
+        F.zeroifnull(F.sum(F.col("likelihoods")[place])) + round(math.log(size) / _PRECISION)
+        for place, size in enumerate(sizes.values())
     )
-    model = Pipeline(stages=[words, NaiveBayes()]).fit(causes.transform(examples))
-    predicted = F.get(F.lit(causes.labels), F.col("prediction").cast("int"))
-    scored = model.transform(others)
-    return scored.select("case_number", "cause", predicted.alias("predicted_cause"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return (
+        evidence.groupBy("case_number", "cause")
+        .agg(F.array(*scores).alias("scores"))
+        .withColumn("predicted_cause", F.element_at(F.lit(list(sizes)), best))
+        .drop("scores")
+    )
+
+
+def _word_likelihoods(examples: DataFrame, causes: list[str]) -> DataFrame:
+    """Per `word`, its add-one smoothed log-`likelihoods` under each of the causes."""
+    per_cause = (F.count_if(F.col("cause") == cause) + 1 for cause in causes)
+    counts = materialize(_words(examples).groupBy("word").agg(F.array(*per_cause).alias("counts")))
+    columns = [F.col("counts")[place] for place in range(len(causes))]
+    totals = counts.agg(*map(F.sum, columns)).first()
+    likelihoods = (F.log(count / total) / _PRECISION for count, total in zip(columns, totals))
+    return counts.select("word", F.array(*likelihoods).cast("array<bigint>").alias("likelihoods"))
 
 
-def _words(text: str) -> Column:
-    """The distinct lower-cased words of the text, plus an empty one so that no note has none."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
-    return F.array_append(F.array_distinct(words), "")
+def _words(tickets: DataFrame) -> DataFrame:
+    """A row per distinct lower-cased `word` of a note, and an empty one so that none has none."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    word = F.explode(F.array_append(F.array_distinct(words), "")).alias("word")
+    return tickets.select("case_number", "cause", word)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.functions.dates import days_from_to
+from screenledger.functions.dates import Day, days_from_to
 
 
 def first_date(rows: DataFrame) -> Column:
@@ -14,6 +14,11 @@ def first_date(rows: DataFrame) -> Column:
     return rows.agg(F.min("date")).scalar()
 
 
+def distinct_days(rows: DataFrame, column: str) -> set[Day]:
+    """Collect the values of a date column, of which there is one per calendar day at most."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def observed_days(rows: DataFrame) -> DataFrame:
     """Each distinct `date` with its `day_no`, from 0, and the observed `previous_date`.
 

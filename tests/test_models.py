@@ -1,6 +1,7 @@
 """Models: exact populations and labels, accuracy on held-out days, and no look into the future."""
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -8,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenledger.models import case_closure, device_outage, site_forecast, ticket_cause
+from screenledger.models.cutoffs import weekly_cutoffs
 from screenledger.models.fleet_projection import fleet_state_projection
-from screenledger.models.record_linkage import link_device_records
+from screenledger.models.link_candidates import find_candidates
+from screenledger.models.record_linkage import learn_reliability, link_device_records
 from screenledger.models.risk_factors import PENALTY, TERMS
 from screenledger.plans import defaults, models, models_sql
 from screenledger.plans.shared_sql import EXTRACTED_ON
 from screenledger.sources.inputs import read_table, read_tables
+from tests.rows import down
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -117,6 +121,27 @@ def test_the_forecast_ignores_rows_after_the_cutoff(spark, small):
     assert_rows(partial, rows_of(whole))
 
 
+def test_every_complete_week_with_rows_is_a_training_week(spark):
+    feed = frame(spark, "issue_daily", down("A", 1, 8, 9, 99, 100))
+    assert weekly_cutoffs(feed, october(99)) == [october(day) for day in (1, 8, 92, 99)]
+
+
+def test_the_week_ahead_models_learn_from_weeks_long_past(spark):
+    # Twenty weeks back, beyond what any feature of the cutoff sees, outages either last or end.
+    history = frame(spark, "assets_history", [screen(day, n) for day in (0, 140) for n in (1, 2)])
+    lookups = frame(spark, "accounts", []), frame(spark, "asset_registry", [])
+    elsewhere = down("Z", *range(1, 9), ams=9, site=11)
+    cutoff, forecasts, risks = october(141), [], []
+    for old_rows in (down("A", 2), down("A", *range(2, 9)) + down("B", 5, ams=2)):
+        feed = frame(spark, "issue_daily", down("A", 1, 141) + elsewhere + old_rows)
+        forecast = site_forecast.forecast_open_cases(feed, cutoff).where("cmh_id = 10")
+        forecasts.append(sum(row.forecast for row in forecast.collect()))
+        (scored,) = device_outage.predict_device_outage(history, feed, *lookups, cutoff).collect()
+        risks.append(scored.risk)
+    assert forecasts[0] < forecasts[1]
+    assert risks[0] < risks[1]
+
+
 @pytest.mark.parametrize(
     ("plan", "fitted", "statement"),
     [
@@ -205,6 +230,17 @@ def test_a_cause_is_read_from_the_whole_note_in_any_case(spark):
     assert [row.predicted_cause for row in untrained.collect()] == [None] * 5
 
 
+def test_a_rare_word_still_counts_beside_a_huge_vocabulary(spark):
+    # The notes and their pasted log are made up for the test.
+    log = " ".join(map("".join, itertools.product("abcdefghijklmnopq", repeat=4)))
+    notes = [(f"wifi {log}", "network"), (log, "network"), (f"unplugged {log}", "power")]
+    notes += [(log, "power"), ("unplugged", None), ("wifi", None)]
+    rows = [(number, 10, at(october(1)), None, *note) for number, note in enumerate(notes)]
+    predicted = ticket_cause.classify_ticket_cause(frame(spark, "cases", rows), october(2))
+    assert len(set(log.split())) > 1 << 16
+    assert_rows(predicted, [(4, None, "power"), (5, None, "network")])
+
+
 def test_linkage_recovers_links_whose_tags_were_spoiled(spark, large):
     devices, *others = read_tables(
         spark, large, "devices", "clinics", "assets_history", "asset_registry", "sku", "sku_type"
@@ -244,3 +280,41 @@ def test_linkage_settles_a_reused_tag_by_site_and_leaves_a_placeholder_open(spar
     expected = [(100, 0, "tag"), (101, 1, "tag"), (106, 6, "tag"), (200, 9, "client_id")]
     expected += [(number, None, None) for number in range(102, 106)]
     assert_rows(links.select("id", "ams_id", "evidence"), expected)
+
+
+def test_linkage_tells_apart_two_kinds_that_shared_a_tag_at_one_site(spark, tmp_path):
+    kinds = ["Linux", "Android"]
+    history = [(at(october(1)), n, n // 2, f"T{n}-{n}-{n}") for n in range(60)]
+    devices = [(n, None, f"T{n}-{n}-{n}", f"{kinds[n % 2]}MediaPlayer", n // 2) for n in range(60)]
+    folder = write_inputs(
+        tmp_path,
+        assets_history=history + [(at(october(2 + n)), n, 0, "SHARED") for n in (0, 1)],
+        devices=[(*row[:2], "SHARED", *row[3:]) for row in devices[:2]] + devices[2:],
+        asset_registry=[(tag, n % 2) for _, n, _, tag in history],
+        sku=[(0, 0), (1, 1)],
+        sku_type=[(n, f"{kind.upper()}_MEDIA_PLAYER") for n, kind in enumerate(kinds)],
+        clinics=[(n, n) for n in range(30)],
+    )
+    links = models.link_device_records(spark, folder)
+    assert_rows(links.select("id", "ams_id"), [(n, n) for n in range(60)])
+
+
+def test_a_placeholder_tag_on_thousands_of_devices_gives_few_candidates_each(spark):
+    records = spark.range(3000).selectExpr(
+        "id", "'TBD' AS tag", "'1' AS site", "string(id % 2) AS kind", "string(id) AS client_id"
+    )
+    inventory = records.selectExpr(
+        "* EXCEPT (id)", "id AS ams_id", "id AS last_seen", "true AS claimed", "true AS tagged"
+    )
+    candidates = find_candidates(records, inventory).collect()
+    assert len(candidates) <= 3 * 3000
+    assert sum(row.id == row.ams_id and row.rivals == 1 for row in candidates) == 3000
+
+
+def test_a_linkage_that_has_not_settled_is_reported(spark):
+    fields = ("tag", "site", "kind", "client_id")
+    options = spark.range(9).selectExpr(
+        "id", "1D AS rivals", "1D AS by_luck", *(f"'same' AS {name}_match" for name in fields)
+    )
+    with pytest.warns(UserWarning, match="not settled"):
+        learn_reliability(options, max_steps=1)
