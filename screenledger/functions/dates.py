@@ -27,7 +27,7 @@ def is_among(column: str, days: Collection[Day]) -> Column:
 
 
 def midnight(day: dt.date) -> Column:
-    """The start of `day` as a zone-less constant, which a Parquet scan can filter on."""
+    """The start of `day` as a zone-less constant, to compare stored times with as they are."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 

@@ -31,6 +31,8 @@ def lookup(
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     if where is not None:
         condition &= where
+    if how in ("inner", "semi"):
+        facts = facts.where(not_null(*keys))
     keyed = table.where(not_null(*keys)).withColumnsRenamed(aliases)
     return facts.join(keyed, condition, how).drop(*aliases.values())
 

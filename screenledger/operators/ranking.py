@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenledger.functions.columns import stripe
 from screenledger.sources.workspace import materialize
 
 
@@ -14,22 +13,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, with their `place` and the `group_total`.
 
-    `group_total` sums `weight` over all rows of the group, kept or not. A group is striped by
-    input partition; each stripe nominates its first rows and subtotal, and only nominees meet.
+    `group_total` sums `weight` over all rows of the group, kept or not. Spark applies a `limit` of
+    up to `spark.sql.optimizer.windowGroupLimitThreshold` before the shuffle too, so each task
+    sends only its first rows and one subtotal per group.
     """
-    in_stripe = Window.partitionBy(*keys, "_stripe")
-    in_group = Window.partitionBy(*keys)
-    nominees = (
-        rows.withColumn("_stripe", stripe(F.spark_partition_id()))
-        .withColumn("_subtotal", F.sum(weight).over(in_stripe))
-        .withColumn("_place", F.row_number().over(in_stripe.orderBy(*order)))
-        .where(F.col("_place") <= limit)
-    )
-    return nominees.select(
-        *rows.columns,
-        F.row_number().over(in_group.orderBy(*order)).alias("place"),
-        F.sum(F.expr("if(_place = 1, _subtotal, 0)")).over(in_group).alias("group_total"),
-    ).where(F.col("place") <= limit)
+    stored = materialize(rows.withColumn("_group", F.struct(*keys)))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    totals = stored.groupBy("_group").agg(F.sum(weight).alias("group_total"))
+    first_rows = stored.withColumn("place", place).where(F.col("place") <= limit)
+    return first_rows.join(totals, "_group").drop("_group")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

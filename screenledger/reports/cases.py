@@ -5,19 +5,26 @@ date or a date after today.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.operators.calendars import first_date, observed_days
-from screenledger.operators.day_masks import block_of_date, has_date, pack_days, unpack_runs
+from screenledger.operators.day_masks import (
+    block_of_date,
+    has_date,
+    pack_days,
+    unpack_days,
+    unpack_runs,
+)
 from screenledger.operators.joins import lookup
 from screenledger.operators.ranking import top_per_group, with_position
 from screenledger.operators.spans import consecutive_days, group_spans, merge_spans, span_days
 from screenledger.reports.dimensions import is_installed, site_rankings, with_ranking
 from screenledger.reports.inventory import state_periods
-from screenledger.reports.screen_days import reported_days
+from screenledger.sources.workspace import materialize
 
 AUDIT_SAMPLE_SIZE = 20
 
@@ -35,13 +42,17 @@ def case_spans(rows: DataFrame, *attributes: str, taken_on: str = "start_date")
     """
     if not attributes:
         return consecutive_days(rows, ["asset_id"])
+    return _spans_of_masks(pack_days(rows, ["asset_id", *attributes]), attributes, taken_on)
+
+
+def _spans_of_masks(masks: DataFrame, attributes: Sequence[str], taken_on: str) -> DataFrame:
     if taken_on == "start_date":
         other_end, pick = F.max("end_date").alias("end_date"), F.min_by
     else:
         other_end, pick = F.min("start_date").alias("start_date"), F.max_by
     # Every row of a case's first day starts a piece, and every row of its last day ends one.
     pieces = (
-        unpack_runs(pack_days(rows, ["asset_id", *attributes]))
+        unpack_runs(masks)
         .groupBy("asset_id", taken_on)
         .agg(other_end, *(F.max(name).alias(name) for name in attributes))
     )
@@ -122,9 +133,11 @@ def case_closure_reasons(feed: DataFrame, history: DataFrame, today: dt.date) ->
     on under another tag, and otherwise `recovered`, `uninstalled` or `unknown` by the newest
     inventory state up to that day.
     """
-    rows = usable_rows(feed, today)
+    masks = materialize(pack_days(usable_rows(feed, today), ["asset_id", "ams_id"]))
+    feed_days = unpack_days(masks.groupBy("block").agg(F.bit_or("days").alias("days")))
+    reported = masks.groupBy("ams_id", "block").agg(F.bit_or("days").alias("reported"))
     day_after = (
-        case_spans(rows, "ams_id", taken_on="end_date")
+        _spans_of_masks(masks, ["ams_id"], "end_date")
         .where(F.col("end_date") < today)
         .withColumn("date", F.date_add("end_date", 1))
         .withColumn("block", block_of_date())
@@ -139,8 +152,8 @@ def case_closure_reasons(feed: DataFrame, history: DataFrame, today: dt.date) ->
         .otherwise("uninstalled")
     )
     return (
-        day_after.join(F.broadcast(observed_days(rows)), "date", "left")
-        .transform(lookup, reported_days(rows), ["ams_id", "block"])
+        day_after.join(F.broadcast(observed_days(feed_days)), "date", "left")
+        .transform(lookup, reported, ["ams_id", "block"])
         .transform(lookup, periods, "ams_id", where=in_force)
         .select("asset_id", "end_date", "ams_id", reason.alias("reason"))
     )

@@ -31,7 +31,7 @@ def installed_screens(history: DataFrame, since: dt.date | None = None) -> DataF
     """The dated history rows of installed screens, optionally from `since` on."""
     rows = history.where(is_installed() & (F.col("product") == SCREEN_PRODUCT))
     if since is not None:
-        # Stated on the stored column, so that the scan can skip older exports.
+        # Stated on the stored column, so that a history partitioned by export can be pruned.
         rows = rows.where(F.col("export_date") >= midnight(since + ONE_DAY))
     return with_described_date(rows)
 

@@ -73,6 +73,17 @@ def test_site_alerts_limit_each_site_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(earliest_reports(reports, 3)))
 
 
+@pytest.mark.parametrize("name", ["worst_sites_by_rank", "sample_cases_for_audit"])
+def test_top_rows_are_limited_before_the_shuffle(spark, name):
+    plan = physical_plan(PLANS[name](spark, sample_dir("sf0.001")))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+def test_an_inner_lookup_hands_its_null_filter_to_the_scan(spark):
+    (scan,) = scans(spark, "disconnects_by_rank", "issue_daily")
+    assert "PushedFilters: [IsNotNull(ams_id)]" in scan
+
+
 def test_coverage_hands_its_filters_to_the_history_scan(spark):
     (scan,) = scans(spark, "fleet_coverage", "assets_history")
     assert "GreaterThanOrEqual(export_date,2020-10-09T00:00)" in scan
