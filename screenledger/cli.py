@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from screenledger import clock
 from screenledger.plans.registry import PLANS
 from screenledger.session import build_session
+from screenledger.sources.digests import ChangedInputError
 from screenledger.sources.outputs import create_table
 from screenledger.sources.schemas import InputSchemaError
 
@@ -48,7 +49,7 @@ def main(
             create_table(result, save_path)
         else:
             result.show(SHOWN_ROWS, truncate=False)
-    except (InputSchemaError, FileNotFoundError, FileExistsError) as problem:
+    except (InputSchemaError, ChangedInputError, FileNotFoundError, FileExistsError) as problem:
         raise SystemExit(f"{program}: {problem}") from problem
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger.functions.text import is_blank
+from screenledger.sources.digests import ChangedInputError, content_digest
 from screenledger.sources.revisions import AppendTable
 from screenledger.sources.schemas import SCHEMAS, conform
 
@@ -21,16 +22,24 @@ class FeedStore:
         )
 
     def load(self, delivery_no: int, delivery: DataFrame) -> None:
-        """Add a delivery. Loading its number again only completes what a stop left undone."""
+        """Add a delivery. Loading its number again only completes what a stop left undone.
+
+        Raises `ChangedInputError` if the number was used for other rows.
+        """
+        rows = conform(delivery, "issue_daily", needs=["loaded_at"]).select(self.feed.schema.names)
+        note = {"content": content_digest(rows)}
+        if delivery_no in self.feed.revisions() and self.feed.note(delivery_no) != note:
+            raise ChangedInputError(f"delivery {delivery_no} was already loaded with other rows")
         outcome = (
             F.when(F.isnull("date"), "no_date")
             .when(is_blank("asset_id"), "no_asset")
             .when(F.col("date") > F.to_date("loaded_at"), "future")
             .otherwise(STORED)
         )
-        rows = conform(delivery, "issue_daily", needs=["loaded_at"]).withColumn("outcome", outcome)
+        rows = rows.withColumn("outcome", outcome)
         # Rebalancing splits a large date over several tasks and packs a trickle into one file.
-        self.feed.write(delivery_no, rows.where(rows.outcome == STORED).hint("rebalance", "date"))
+        stored = rows.where(rows.outcome == STORED).hint("rebalance", "date")
+        self.feed.write(delivery_no, stored, note=note)
         self.quarantine.write(delivery_no, rows.where(rows.outcome != STORED).hint("rebalance"))
 
     def summary(self) -> DataFrame:

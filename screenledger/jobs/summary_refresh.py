@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.dates import Day, is_among, shifted
 from screenledger.reports.ledger import daily_case_summary
+from screenledger.sources.digests import Digest, day_digests
 from screenledger.sources.revisions import ReplaceTable, one_file_per_day
 
 _MEASURES = ("open_cases", "new_cases", "previously_opened_cases", "closed_cases")
@@ -20,44 +21,42 @@ _UNDATED = "undated"
 
 @dataclass(frozen=True)
 class Progress:
-    """What a summary reflects: its today, the feed's rows per date, and their last arrival."""
+    """What a summary reflects: its today, and the digest of each of the feed's dates."""
 
     today: Day = None
-    rows: Mapping[Day, int] = field(default_factory=dict)
-    loaded_through: str | None = None
-
-    @classmethod
-    def of(cls, feed: DataFrame, today: dt.date) -> Progress:
-        """The progress once all of `feed` is applied. One row per calendar day is collected."""
-        days = feed.groupBy("date").agg(F.count("*"), F.max("loaded_at")).collect()
-        last_arrival = max((arrival.isoformat() for *_, arrival in days), default=None)
-        return cls(today, {day: count for day, count, _ in days}, last_arrival)
+    digests: Mapping[Day, Digest] = field(default_factory=dict)
 
     @classmethod
     def from_note(cls, note: Mapping) -> Progress:
         """The inverse of `to_note`."""
-        rows = {
-            None if day == _UNDATED else dt.date.fromisoformat(day): count
-            for day, count in note["rows"].items()
+        digests = {
+            None if day == _UNDATED else dt.date.fromisoformat(day): Digest(*digest)
+            for day, digest in note["digests"].items()
         }
-        return cls(dt.date.fromisoformat(note["today"]), rows, note["loaded_through"])
+        return cls(dt.date.fromisoformat(note["today"]), digests)
 
     def to_note(self) -> dict:
         """The progress in the types of JSON."""
-        rows = {str(day or _UNDATED): count for day, count in self.rows.items()}
-        return {"today": str(self.today), "loaded_through": self.loaded_through, "rows": rows}
+        digests = {str(day or _UNDATED): digest for day, digest in self.digests.items()}
+        return {"today": str(self.today), "digests": digests}
 
     @property
     def first_day(self) -> Day:
         """The feed's earliest date."""
-        return min(filter(None, self.rows), default=None)
+        return min(filter(None, self.digests), default=None)
+
+    @property
+    def loaded_through(self) -> str | None:
+        """When the last of the applied rows arrived."""
+        return max((digest.last_arrival for digest in self.digests.values()), default=None)
 
 
 class StoredCaseSummary:
     """`daily_case_summary` as a table partitioned by date.
 
-    New rows are found by comparing the feed's row count per date with the recorded one, so they
-    may arrive in any order. The replaced dates and the progress are stored in one atomic step.
+    Changes are found by comparing each feed date's digest with the recorded one, so rows may arrive
+    in any order, be corrected or expire. The replaced dates and the progress are stored in one
+    atomic step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,12 +64,18 @@ class StoredCaseSummary:
 
     def progress(self) -> Progress:
         """How far the feed has been applied."""
-        revisions = self.table.revisions()
-        return Progress.from_note(self.table.note(revisions[-1])) if revisions else Progress()
-
-    def refresh(self, feed: DataFrame, today: dt.date) -> set[Day]:
-        """Bring the summary up to the whole `feed` and `today`; return the replaced dates."""
-        before, after = self.progress(), Progress.of(feed, today)
+        note = self.table.last_note()
+        return Progress.from_note(note) if note else Progress()
+
+    def refresh(
+        self, feed: DataFrame, today: dt.date, digests: Mapping[Day, Digest] | None = None
+    ) -> set[Day]:
+        """Bring the summary up to the whole `feed` and `today`; return the replaced dates.
+
+        Pass the feed's `digests` from a `FileCensus`, or else the whole feed is read to find them.
+        """
+        before = self.progress()
+        after = Progress(today, day_digests(feed) if digests is None else digests)
         dates = _affected_dates(before, after)
         if not dates:
             return dates
@@ -80,7 +85,7 @@ class StoredCaseSummary:
         self.table.write(
             self.table.next_revision(),
             one_file_per_day(summary.where(is_among("date", dates)), "date"),
-            covers=before.rows.keys() - after.rows.keys(),
+            covers=before.digests.keys() - after.digests.keys(),
             note=after.to_note(),
         )
         return dates
@@ -107,7 +112,7 @@ class StoredCaseSummary:
 
 
 def _affected_dates(before: Progress, after: Progress) -> set[Day]:
-    changed = {day for day, _ in before.rows.items() ^ after.rows.items()}
+    changed = {day for day, _ in before.digests.items() ^ after.digests.items()}
     dates = shifted(changed, -1, 0, 1)
     for old, new in [(before.today, after.today), (before.first_day, after.first_day)]:
         if old != new:

@@ -3,50 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenledger.sources.outputs import ensure_table
-from screenledger.sources.revisions import ReplaceTable
-from screenledger.sources.schemas import EXPORT_HEADINGS
+from screenledger.operators.calendars import distinct_days
+from screenledger.sources.digests import ChangedInputError
+from screenledger.sources.revisions import AppendTable, FoldedTable
+from screenledger.sources.schemas import SCHEMAS
 from screenledger.sources.ticket_csv import ACCEPTED, parse_export_lines
+from screenledger.sources.workspace import Scratch
 
 _KEY = ["case_number", "asset_name"]
+_LINE = ["exported_on", "file_name", "line_no"]
+# Ticket numbers rise with time, so an export touches few ranges. Ranges wrap around to bound the
+# folders that mistyped numbers can add.
+_NUMBER_RANGE = "pmod(case_number div 1000000, 1024) AS number_range"
 
 
 def load_ticket_exports(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Store accepted records and quarantined lines, and return what became of every line."""
-    parsed = parse_export_lines(lines)
-    origin = ("file_name", "line_no", "exported_on", "outcome")
-    fields = list(EXPORT_HEADINGS.values())
-    is_accepted = F.col("outcome") == ACCEPTED
-    records = ensure_table(
-        parsed.where(is_accepted).select(*origin, *fields), f"{output_dir}/records"
-    )
-    rejects = ensure_table(
-        parsed.where(~is_accepted).select(*origin, "line_text"), f"{output_dir}/quarantine"
+    """Append new lines to the typed records or the quarantine, and return all that are stored.
+
+    Lines that were loaded before are skipped, which takes only the stored lines of the same export
+    days. Raises `ChangedInputError` if one of them has come again with other content.
+    """
+    spark = lines.sparkSession
+    origin = "file_name string, line_no bigint, exported_on date, outcome string"
+    fields = SCHEMAS["closed_case_export"].toDDL()
+    records = AppendTable(spark, f"{output_dir}/records", f"{origin}, {fields}", "exported_on")
+    rejects = AppendTable(
+        spark, f"{output_dir}/quarantine", f"{origin}, line_text string", "exported_on"
     )
-    return records.unionByName(rejects, allowMissingColumns=True).drop("exported_on", "line_text")
+
+    def stored(days: set | None = None) -> DataFrame:
+        return records.read(days).unionByName(rejects.read(days), allowMissingColumns=True)
+
+    is_accepted = F.col("outcome") == ACCEPTED
+    loaded = stored(distinct_days(lines, "exported_on"))
+    content = F.struct(*loaded.columns)
+    with Scratch() as scratch:
+        fresh = scratch.store(
+            parse_export_lines(lines)
+            .withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
+            .join(loaded.select(*_LINE, content.alias("loaded")), _LINE, "left")
+            .where(~content.eqNullSafe(F.col("loaded")))
+        )
+        if clash := fresh.where("loaded IS NOT NULL").first():
+            raise ChangedInputError(f"line {clash.line_no} of {clash.file_name} has changed")
+        for table, rows in [(records, fresh.where(is_accepted)), (rejects, fresh.where(~is_accepted))]:
+            if not rows.isEmpty():
+                table.write(table.next_revision(), rows)
+    return stored().drop("exported_on", "line_text")
 
 
 class ClosedTickets:
     """One completion date per ticket and asset name, taken from the latest export that has it.
 
-    Each row remembers its export's day, so exports may be merged repeatedly and in any order.
+    Each row remembers its export's day, so exports may be merged repeatedly and in any order, and
+    a merge writes only the export's own records.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "case_number bigint, asset_name string, exported_on date, completed_date date"
-        self.table = ReplaceTable(spark, path, schema)
+        schema = (
+            "case_number bigint, asset_name string, exported_on date, completed_date date, "
+            "number_range bigint"
+        )
+        self.table = FoldedTable(spark, path, schema, _latest_per_key, "number_range")
 
     def create(self, closures: DataFrame) -> None:
         """Start the table from the loaded report, unless it exists. Any export overrides these."""
         undated = closures.withColumn("exported_on", F.lit(None).cast("date"))
-        self.table.write(0, _latest_per_key(undated))
+        self.table.upsert(0, _keyed(undated))
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the accepted records among raw export lines. Nothing is ever deleted."""
-        stored = self.table.read()
         records = parse_export_lines(lines).where(F.col("outcome") == ACCEPTED)
-        merged = _latest_per_key(stored.union(records.select(stored.columns)))
-        self.table.write(self.table.next_revision(), merged)
+        self.table.upsert(self.table.next_revision(), _keyed(records))
 
     def changes_since(self, revision: int) -> DataFrame:
         """All current rows, each `inserted`, `updated` or `unchanged` since `revision`."""
@@ -62,10 +90,10 @@ class ClosedTickets:
         return current.select(*_KEY, "completed_date", action.alias("action"))
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.where("case_number IS NOT NULL AND asset_name != ''").selectExpr("*", _NUMBER_RANGE)
+
+
 def _latest_per_key(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where("case_number IS NOT NULL AND asset_name != ''")
-        .groupBy(_KEY)
-        .agg(F.max(F.struct("exported_on", "completed_date")).alias("latest"))
-        .select(*_KEY, "latest.*")
-    )
+    latest = F.max(F.struct("exported_on", "completed_date")).alias("latest")
+    return rows.groupBy(*_KEY, "number_range").agg(latest).select("*", "latest.*")

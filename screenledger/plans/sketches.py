@@ -5,20 +5,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from screenledger import clock
+from screenledger.jobs.stored_sketches import FleetSketches, WeeklyDeviceSketches
 from screenledger.plans.defaults import output_path
 from screenledger.reports import sketches
 from screenledger.sources.inputs import read_table, read_tables
-from screenledger.sources.outputs import create_table
 
 
 def approx_fleet_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, restate: bool = True
 ) -> DataFrame:
-    """Store daily sketches of the fleet, and from them estimate its size per period."""
-    history, accounts = read_tables(spark, data_dir, "assets_history", "accounts")
-    daily = sketches.daily_fleet_sketches(history, accounts)
-    stored = create_table(daily, output_path(spark, output_dir, "daily_fleet_sketches"))
-    return sketches.approx_fleet_counts(stored)
+    """Update the stored daily sketches of the fleet, and from them estimate its size per period.
+
+    Without `restate`, days that are already stored keep the site rankings they were built with.
+    """
+    stored = FleetSketches(spark, output_path(spark, output_dir, "daily_fleet_sketches"))
+    stored.refresh(*read_tables(spark, data_dir, "assets_history", "accounts"), restate)
+    return sketches.approx_fleet_counts(stored.read())
 
 
 def approx_duration_quantiles(
@@ -41,8 +43,8 @@ def approx_weekly_overlap(
     today: dt.date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store weekly sketches of the failing devices, and estimate the overlap between weeks."""
+    """Update the stored weekly sketches of failing devices, and estimate the weeks' overlap."""
     today = today or clock.today()
-    weekly = sketches.weekly_device_sketches(read_table(spark, data_dir, "issue_daily"), today)
-    stored = create_table(weekly, output_path(spark, output_dir, "weekly_device_sketches"))
-    return sketches.approx_weekly_overlap(stored)
+    stored = WeeklyDeviceSketches(spark, output_path(spark, output_dir, "weekly_device_sketches"))
+    stored.refresh(read_table(spark, data_dir, "issue_daily"), today)
+    return sketches.approx_weekly_overlap(stored.read())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger.sources.locations import Location
 from screenledger.sources.schemas import SCHEMAS, checked_schema, conform, required_columns
 
-_CATALOG = "catalog:"
+CATALOG = "catalog:"
 
 
 def read_table(
@@ -29,8 +29,8 @@ def read_table(
     too, and are returned if `keep_extra` is set.
     """
     source = str(data_dir)
-    if source.startswith(_CATALOG):
-        stored = spark.table(f"{source.removeprefix(_CATALOG)}.{table}")
+    if source.startswith(CATALOG):
+        stored = spark.table(f"{source.removeprefix(CATALOG)}.{table}")
     else:
         path = f"{source}/{table}.parquet"
         if not Location(spark, path).exists():

@@ -32,6 +32,11 @@ class Location:
         absolute = self._file_system.makeQualified(self._hadoop_path)
         return Location(self.spark, absolute.getParent().toString())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its file system and from its root."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
         """The absolute URI, which means the same on every machine of the cluster."""

@@ -8,15 +8,19 @@ nor doubles rows, and readers keep seeing the earlier state meanwhile. A table h
 import datetime as dt
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from screenledger.functions.dates import Day
 from screenledger.sources.locations import Location
 from screenledger.sources.outputs import staged
 
+# A value of the partition column. An unpartitioned table has the one partition None.
+Partition = Day | int
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE_FILE = "_note.json"
 
@@ -24,7 +28,7 @@ _NOTE_FILE = "_note.json"
 class RevisionedTable(ABC):
     """A folder of revisions. Subclasses say which of them make up the table.
 
-    `schema` is in DDL form. `partition_by` optionally names one of its date columns.
+    `schema` is in DDL form. `partition_by` optionally names one of its date or integer columns.
     """
 
     def __init__(
@@ -34,14 +38,16 @@ class RevisionedTable(ABC):
         self.location = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._listings: dict[int, dict[Day, str]] = {}
+        self._listings: dict[int, dict[Partition, str]] = {}
+        self._notes: dict[int, dict] = {}
+        self._own_revisions: list[int] = []
 
     def revisions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete revisions, oldest first."""
         numbers = revision_numbers(self.location)
         return [number for number in numbers if before is None or number < before]
 
-    def partitions(self, before: int | None = None) -> set[Day]:
+    def partitions(self, before: int | None = None) -> set[Partition]:
         """The partitions that the table has, found without reading any rows."""
         return {day for day, _ in self._visible(self.revisions(before))}
 
@@ -53,7 +59,7 @@ class RevisionedTable(ABC):
         self,
         revision: int,
         rows: DataFrame,
-        covers: Collection[Day] = (),
+        covers: Collection[Partition] = (),
         note: Mapping[str, object] | None = None,
     ) -> None:
         """Add `rows` as `revision`, unless it exists.
@@ -67,17 +73,26 @@ class RevisionedTable(ABC):
         writer = rows.select(self.schema.names).write
         with staged(target) as staging:
             writer.parquet(staging.path, partitionBy=self.partition_by)
-            for day in covers:
-                (staging / f"{self.partition_by}={day or _NULL_PARTITION}").make_folder()
+            for partition in covers:
+                value = _NULL_PARTITION if partition is None else partition
+                (staging / f"{self.partition_by}={value}").make_folder()
             if note is not None:
                 (staging / _NOTE_FILE).write_text(json.dumps(note))
+        self._own_revisions.append(revision)
 
     def note(self, revision: int) -> dict:
         """The note that `revision` was written with."""
-        return json.loads((self._folder(revision) / _NOTE_FILE).read_text())
+        if revision not in self._notes:
+            self._notes[revision] = json.loads((self._folder(revision) / _NOTE_FILE).read_text())
+        return self._notes[revision]
+
+    def last_note(self, before: int | None = None) -> dict | None:
+        """The note of the newest revision; None if there is no revision."""
+        revisions = self.revisions(before)
+        return self.note(revisions[-1]) if revisions else None
 
     def read(
-        self, partitions: Collection[Day] | None = None, before: int | None = None
+        self, partitions: Collection[Partition] | None = None, before: int | None = None
     ) -> DataFrame:
         """The rows, optionally of some `partitions` only or as they were `before` a revision."""
         folders = self._visible(self.revisions(before))
@@ -88,28 +103,53 @@ class RevisionedTable(ABC):
         """Only the rows that `revision` brought."""
         return self._load(list(self._partitions(revision).values()))
 
+    def superseded_folders(self, before: int | None = None) -> list[str]:
+        """The data folders that current readers no longer need, for a retention policy to clear."""
+        revisions = self.revisions(before)
+        stale = set(self._written(revisions)) - set(self._visible(revisions))
+        return sorted(path for _, path in stale)
+
+    def clear_superseded(self) -> None:
+        """Remove the superseded folders that this very object wrote.
+
+        The state before the newest revision stays, since a repeated batch starts from it. Folders
+        of earlier runs are left to the retention policy.
+        """
+        stale = self.superseded_folders(before=self.next_revision() - 1)
+        for _, path in self._written(self._own_revisions):
+            if path in stale:
+                Location(self.spark, path).remove()
+        self._listings.clear()
+
     @abstractmethod
-    def _visible(self, revisions: list[int]) -> list[tuple[Day, str]]:
+    def _visible(self, revisions: list[int]) -> list[tuple[Partition, str]]:
         """The partitions and folders that make up the table after `revisions`."""
 
-    def _written(self, revisions: list[int]) -> list[tuple[Day, str]]:
+    def _written(self, revisions: list[int]) -> list[tuple[Partition, str]]:
         return [entry for number in revisions for entry in self._partitions(number).items()]
 
     def _folder(self, revision: int) -> Location:
         return self.location / f"revision={revision}"
 
-    def _partitions(self, revision: int) -> dict[Day, str]:
+    def _partitions(self, revision: int) -> dict[Partition, str]:
         folder = self._folder(revision)
         if self.partition_by is None:
             return {None: folder.path}
         if revision not in self._listings:
             self._listings[revision] = {
-                _partition_day(name): (folder / name).path
+                self._partition_of(name): (folder / name).path
                 for name in folder.children()
                 if name.startswith(f"{self.partition_by}=")
             }
         return self._listings[revision]
 
+    def _partition_of(self, folder_name: str) -> Partition:
+        value = folder_name.partition("=")[2]
+        if value == _NULL_PARTITION:
+            return None
+        is_date = self.schema[self.partition_by].dataType == DateType()
+        return dt.date.fromisoformat(value) if is_date else int(value)
+
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             # The limit tells the planner that there is nothing to run.
@@ -121,24 +161,68 @@ class RevisionedTable(ABC):
 class AppendTable(RevisionedTable):
     """A table that holds the rows of all its revisions."""
 
-    def _visible(self, revisions: list[int]) -> list[tuple[Day, str]]:
+    def _visible(self, revisions: list[int]) -> list[tuple[Partition, str]]:
         return self._written(revisions)
 
 
 class ReplaceTable(RevisionedTable):
     """A table in which a revision replaces the partitions it covers, or all if unpartitioned."""
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that current readers no longer need, for a retention policy to clear."""
-        revisions = self.revisions()
-        stale = set(self._written(revisions)) - set(self._visible(revisions))
-        return sorted(path for _, path in stale)
-
-    def _visible(self, revisions: list[int]) -> list[tuple[Day, str]]:
+    def _visible(self, revisions: list[int]) -> list[tuple[Partition, str]]:
         newest_of_each = dict(self._written(revisions))
         return list(newest_of_each.items())
 
 
+class FoldedTable(RevisionedTable):
+    """A table to upsert into at the cost of the new rows alone.
+
+    Revisions hold partial results, which `fold` combines per key on reading. It must accept its
+    own output, and keep each key within one partition. A partition that has come to `max_pieces`
+    folders is folded into one by the next upsert.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+        max_pieces: int = 16,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.fold = fold
+        self.max_pieces = max_pieces
+
+    def upsert(self, revision: int, rows: DataFrame) -> None:
+        """Add the folded `rows` as `revision`, unless it exists."""
+        counts = Counter(partition for partition, _ in self._visible(self.revisions(revision)))
+        crowded = [partition for partition, count in counts.items() if count >= self.max_pieces]
+        self.write(
+            revision,
+            self.fold(self.pieces(crowded, revision).union(rows.select(self.schema.names))),
+            note={"replaces": list(map(str, crowded))},
+        )
+
+    def pieces(
+        self, partitions: Collection[Partition] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The stored rows that `read` folds, for callers that first narrow them to some keys."""
+        return super().read(partitions, before)
+
+    def read(
+        self, partitions: Collection[Partition] | None = None, before: int | None = None
+    ) -> DataFrame:
+        return self.fold(self.pieces(partitions, before)).select(self.schema.names)
+
+    def _visible(self, revisions: list[int]) -> list[tuple[Partition, str]]:
+        visible, replaced = [], set()
+        for revision in reversed(revisions):
+            visible += [entry for entry in self._written([revision]) if str(entry[0]) not in replaced]
+            replaced.update(self.note(revision)["replaces"])
+        return visible
+
+
 def revision_numbers(table: Location) -> list[int]:
     """The numbers of the revisions in a table's folder, oldest first."""
     names = (name.partition("=") for name in table.children())
@@ -148,8 +232,3 @@ def revision_numbers(table: Location) -> list[int]:
 def one_file_per_day(summary: DataFrame, day: str) -> DataFrame:
     """Arrange a summary that has few rows per `day` so that its days are written side by side."""
     return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, day)
-
-
-def _partition_day(folder_name: str) -> Day:
-    value = folder_name.partition("=")[2]
-    return None if value == _NULL_PARTITION else dt.date.fromisoformat(value)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.functions.dates import week_start
-from screenledger.sources.revisions import AppendTable, ReplaceTable
+from screenledger.sources.revisions import AppendTable, FoldedTable
 from screenledger.sources.schemas import SCHEMAS
-from screenledger.streaming.job import StreamJob, distinct_days
+from screenledger.streaming.job import StreamJob
 
 _KEY = ("asset_id", "date")
 _DETAILS = ("ams_id", "cmh_id", "device_type")
@@ -22,7 +22,7 @@ class CleanFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.table = ReplaceTable(spark, f"{output_dir}/feed", _SCHEMA, partition_by="week")
+        self.table = FoldedTable(spark, f"{output_dir}/feed", _SCHEMA, _fold, partition_by="week")
         self.quarantine = AppendTable(
             spark, f"{output_dir}/quarantine", SCHEMAS["issue_daily"].toDDL()
         )
@@ -37,17 +37,19 @@ class CleanFeed(StreamJob):
             F.lit(1).alias("deliveries"),
             week_start("date").alias("week"),
         )
-        stored = self.table.read(distinct_days(arrivals, "week"), before=batch_id)
-        merged = (
-            stored.unionByName(arrivals)
-            .groupBy(*_KEY, "week")
-            .agg(
-                F.min("first_loaded_at").alias("first_loaded_at"),
-                F.sum("deliveries").alias("deliveries"),
-                F.max(F.struct("last_loaded_at", *_DETAILS)).alias("latest"),
-            )
-        )
-        self.table.write(batch_id, merged.select("*", "latest.*"))
+        self.table.upsert(batch_id, arrivals)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("week")
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*_KEY, "week")
+        .agg(
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.sum("deliveries").alias("deliveries"),
+            F.max(F.struct("last_loaded_at", *_DETAILS)).alias("latest"),
+        )
+        .select("*", "latest.*")
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.operators.joins import lookup
-from screenledger.sources.revisions import AppendTable
+from screenledger.sources.revisions import AppendTable, FoldedTable
+from screenledger.sources.workspace import Scratch
 from screenledger.streaming.job import StreamJob
 
 _STATE = "struct<status: string, cmh_id: bigint>"
@@ -14,8 +15,8 @@ _STATE = "struct<status: string, cmh_id: bigint>"
 class InventoryChanges(StreamJob):
     """Appends a row whenever an export shows a device in another state than the one before.
 
-    Exports must arrive whole and in order. First appearances are logged too, with no old state,
-    so the log alone tells a later batch where each device stood. The result leaves them out.
+    Exports must arrive whole and in order. A batch is compared with `states`, one row per device,
+    and never reads the log. First appearances are logged too, but left out of the result.
     """
 
     inputs = ("assets_history",)
@@ -27,17 +28,25 @@ class InventoryChanges(StreamJob):
             f"{output_dir}/changes",
             f"ams_id bigint, export_date timestamp_ntz, old {_STATE}, new {_STATE}",
         )
+        self.states = FoldedTable(
+            spark,
+            f"{output_dir}/states",
+            f"ams_id bigint, export_date timestamp_ntz, new {_STATE}",
+            _newest_states,
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        exported = _exported_states(batch).withColumn("in_batch", F.lit(True))
-        logged = self.log.read(before=batch_id).drop("old").withColumn("in_batch", F.lit(False))
+        known = self.states.read(before=batch_id).withColumn("in_batch", F.lit(False))
         timeline = Window.partitionBy("ams_id").orderBy("export_date")
-        changes = (
-            logged.unionByName(exported)
-            .withColumn("old", F.lag("new").over(timeline))
-            .where("in_batch AND old IS DISTINCT FROM new")
-        )
-        self.log.write(batch_id, changes)
+        with Scratch() as scratch:
+            exported = _exported_states(batch, scratch).withColumn("in_batch", F.lit(True))
+            changes = (
+                known.unionByName(exported)
+                .withColumn("old", F.lag("new").over(timeline))
+                .where("in_batch AND old IS DISTINCT FROM new")
+            )
+            self.log.write(batch_id, changes)
+        self.states.upsert(batch_id, self.log.read_revision(batch_id))
 
     def result(self) -> DataFrame:
         return (
@@ -54,20 +63,33 @@ class InventoryChanges(StreamJob):
         )
 
 
-def _exported_states(exports: DataFrame) -> DataFrame:
-    """Each device's state, as `new`, in every export in which it can have changed."""
-    rows = exports.where(not_null("ams_id")).select("ams_id", "status", "cmh_id", "export_date")
-    first, last = exports.agg(F.min("export_date"), F.max("export_date")).first()
-    if first != last:
-        rows = _without_steady_repeats(rows)
-    greatest_state = F.max(F.struct("status", "cmh_id"))
-    return rows.groupBy("ams_id", "export_date").agg(greatest_state.alias("new"))
+def _newest_states(states: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("export_date", "new")).alias("newest")
+    return states.groupBy("ams_id").agg(newest).select("ams_id", "newest.*")
+
 
+def _exported_states(exports: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each device's state, as `new`, in every export in which it can have changed.
 
-def _without_steady_repeats(rows: DataFrame) -> DataFrame:
-    """Keep only the first export of the many devices that show one state throughout."""
-    firsts = rows.groupBy("ams_id", "status", "cmh_id").agg(
-        F.min("export_date").alias("export_date")
+    For most devices those are the first exports of their states. Only where the spans of a
+    device's states overlap are the exports read a second time, for all of that device's rows.
+    """
+    rows = exports.where(not_null("ams_id")).select("ams_id", "status", "cmh_id", "export_date")
+    spans = scratch.store(
+        rows.groupBy("ams_id", "status", "cmh_id").agg(
+            F.min("export_date").alias("export_date"), F.max("export_date").alias("last_export")
+        )
     )
-    devices = firsts.groupBy("ams_id").agg(F.count("export_date").alias("states"))
-    return firsts.unionByName(lookup(rows, devices.where("states > 1"), "ams_id", "semi"))
+    starts = spans.groupBy("ams_id", "export_date").agg(
+        F.count("*").alias("states"), F.max("last_export").alias("last_export")
+    )
+    next_start = F.lead("export_date").over(Window.partitionBy("ams_id").orderBy("export_date"))
+    overlaps = (F.col("states") > 1) | (next_start <= F.col("last_export"))
+    tangled = scratch.store(
+        starts.withColumn("tangled", overlaps).where("tangled").select("ams_id").distinct()
+    )
+    candidates = spans.drop("last_export")
+    if not tangled.isEmpty():
+        candidates = candidates.unionByName(lookup(rows, tangled, "ams_id", "semi"))
+    greatest_state = F.max(F.struct("status", "cmh_id"))
+    return candidates.groupBy("ams_id", "export_date").agg(greatest_state.alias("new"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from screenledger.functions.dates import Day, is_among, week_start
+from screenledger.operators.calendars import distinct_days
 from screenledger.sources.locations import Location
-from screenledger.sources.revisions import AppendTable, revision_numbers
+from screenledger.sources.revisions import AppendTable, RevisionedTable, revision_numbers
 
 
 class StreamJob(ABC):
@@ -44,6 +45,12 @@ class StreamJob(ABC):
             .start()
         )
 
+    def clear_superseded(self) -> None:
+        """Remove the outdated revisions that this object has written. Call it between runs."""
+        for table in vars(self).values():
+            if isinstance(table, RevisionedTable):
+                table.clear_superseded()
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose micro-batches `apply_batch` receives."""
         (stream,) = streams
@@ -85,10 +92,5 @@ class DayLog:
         return self.table.read(weeks, before).where(is_among("date", days)).drop("week")
 
 
-def distinct_days(rows: DataFrame, column: str) -> set[Day]:
-    """Collect the values of a date column, of which there is one per calendar day at most."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
-
-
 def _holds_tables(folder: Location) -> bool:
     return any(revision_numbers(folder / name) for name in folder.children())

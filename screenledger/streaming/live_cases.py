@@ -6,31 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger.functions.dates import week_start
+from screenledger.operators.joins import lookup
 from screenledger.operators.spans import merge_spans, span_days
 from screenledger.reports.cases import usable_rows
-from screenledger.sources.revisions import ReplaceTable
+from screenledger.sources.revisions import FoldedTable
 from screenledger.streaming.job import StreamJob
 
+_CASE = ("asset_id", "start_date", "end_date", "last_loaded_at")
 _SCHEMA = (
-    "asset_id string, start_date date, end_date date, last_loaded_at timestamp_ntz, end_week date"
+    "asset_id string, start_date date, end_date date, last_loaded_at timestamp_ntz, "
+    "end_week date, sign bigint"
 )
 
 
 class LiveOutageCases(StreamJob):
     """Merges each batch's days into the stored cases. Rows dated after `today` are ignored.
 
-    The cases are their own state. They are partitioned by the week in which they end, since a
-    case that ended before the eve of a batch's earliest day cannot change.
+    The cases are their own state. A batch looks at the cases of its own devices that reach its
+    days, and writes only those that change: the old with `sign` -1, which removes them, and the
+    new with +1. They are partitioned by the week in which they end, since a case that ended before
+    the eve of a batch's earliest day cannot change.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, today: dt.date):
         super().__init__(spark, output_dir)
         self.today = today
-        self.cases = ReplaceTable(spark, f"{output_dir}/cases", _SCHEMA, partition_by="end_week")
+        self.cases = FoldedTable(spark, f"{output_dir}/cases", _SCHEMA, _cancel, "end_week")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = usable_rows(batch, self.today)
-        (earliest,) = rows.agg(F.min("date")).first()
+        earliest, latest = rows.agg(F.min("date"), F.max("date")).first()
         if earliest is None:
             return
         weeks = {week for week in self.cases.partitions(batch_id) if (earliest - week).days <= 7}
@@ -39,12 +44,16 @@ class LiveOutageCases(StreamJob):
             .agg(F.max("loaded_at").alias("last_loaded_at"))
             .withColumn("end_date", F.col("start_date"))
         )
-        merged = merge_spans(
-            self.cases.read(weeks, before=batch_id).drop("end_week").unionByName(days),
-            ["asset_id"],
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        ).withColumn("end_week", week_start("end_date"))
-        self.cases.write(batch_id, merged, covers=weeks)
+        reachable = self.cases.pieces(weeks, before=batch_id).where(
+            (F.col("end_date") >= F.lit(earliest) - 1) & (F.col("start_date") <= F.lit(latest) + 1)
+        )
+        assets = days.select("asset_id").distinct()
+        old = _cancel(lookup(reachable, assets, "asset_id", "semi")).select(*_CASE)
+        new = merge_spans(
+            old.unionByName(days), ["asset_id"], F.max("last_loaded_at").alias("last_loaded_at")
+        )
+        changes = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        self.cases.upsert(batch_id, changes.withColumn("end_week", week_start("end_date")))
 
     def result(self) -> DataFrame:
         return self.cases.read().select(
@@ -55,3 +64,7 @@ class LiveOutageCases(StreamJob):
             (F.col("end_date") == self.today).alias("is_open"),
             "last_loaded_at",
         )
+
+
+def _cancel(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_CASE, "end_week").agg(F.sum("sign").alias("sign")).where("sign != 0")

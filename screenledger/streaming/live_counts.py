@@ -55,10 +55,8 @@ class LiveCaseLedger(StreamJob):
         return as_published(self.ledger.read(), self.today)
 
     def _first_day(self, before: int) -> Day:
-        revisions = self.ledger.revisions(before)
-        if not revisions:
-            return None
-        return dt.date.fromisoformat(self.ledger.note(revisions[-1])["first_day"])
+        note = self.ledger.last_note(before)
+        return note and dt.date.fromisoformat(note["first_day"])
 
 
 class LiveDisconnects(StreamJob):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import indicator
+from screenledger.sources.digests import ChangedInputError, content_digest
 from screenledger.sources.inputs import read_stream, read_table
 from screenledger.sources.locations import Location
 from screenledger.sources.outputs import staged
@@ -11,6 +12,8 @@ from screenledger.streaming.job import StreamJob
 
 BATCHES = 3
 
+_SOURCE_FILE = "_source.txt"
+
 # The column that says when a row of each table arrived.
 ARRIVAL_COLUMNS = {
     "issue_daily": "loaded_at",
@@ -23,13 +26,13 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Deliver the job's inputs in `batches` spans of arrival days, and return its result.
 
     A delivery is moved into the landing folder whole, and the job is resumed from its checkpoint
-    for each one. A replay that was stopped goes on with the deliveries that are left.
+    for each one. A replay that was stopped goes on with the deliveries that are left. Going on
+    with other input or another number of batches raises `ChangedInputError`.
     """
     root = Location(job.spark, job.output_dir) / "replay"
     folders = {table: root / table for table in job.inputs}
     for table, folder in folders.items():
-        if not (folder / "pending").exists():
-            _split_by_arrival(data_dir, table, batches, folder / "pending")
+        _split_by_arrival(data_dir, table, batches, folder / "pending")
         (folder / "landed").make_folder()
     streams = [
         read_stream(job.spark, (folder / "landed").path, table) for table, folder in folders.items()
@@ -44,12 +47,18 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
 
 
 def _split_by_arrival(data_dir: str, table: str, batches: int, target: Location) -> None:
-    """Write one folder per delivery, each with about as many whole arrival days."""
+    """Write one folder per delivery, each with about as many whole arrival days, unless done."""
     arrival = ARRIVAL_COLUMNS[table]
     rows = read_table(target.spark, data_dir, table, needs=[arrival])
+    source = f"{content_digest(rows)} in {batches} batches"
+    if target.exists():
+        if (target / _SOURCE_FILE).read_text() != source:
+            raise ChangedInputError(f"{target.path} replays other rows or batches of {table}")
+        return
     day = F.unix_date(F.to_date(arrival))
     fractions = [number / batches for number in range(1, batches + 1)]
     last_days = rows.select(day.alias("day")).distinct().approxQuantile("day", fractions, 0.0)
     delivery = sum((indicator(day > int(last_day)) for last_day in last_days), F.lit(0))
     with staged(target) as staging:
         rows.withColumn("delivery", delivery).write.parquet(staging.path, partitionBy="delivery")
+        (staging / _SOURCE_FILE).write_text(source)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
+from screenledger.functions.dates import is_among
+from screenledger.operators.calendars import distinct_days
 from screenledger.sources.revisions import AppendTable, ReplaceTable
 from screenledger.sources.schemas import SCHEMAS
 from screenledger.streaming.job import StreamJob
@@ -19,7 +21,8 @@ class TimelyCounts(StreamJob):
 
     The devices of a day are remembered in Spark's state store until the watermark passes it. Only
     timely rows move the watermark, so a date far ahead cannot freeze other days, and no timely
-    row falls behind it as long as the stream is in `loaded_at` order.
+    row falls behind it as long as the stream is in `loaded_at` order. If its file does land after
+    the day has frozen, the row is set aside as late.
     """
 
     def __init__(
@@ -37,7 +40,7 @@ class TimelyCounts(StreamJob):
         )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """All early and late rows, and one timely row for each device's first sighting on a day."""
+        """All rows with their `timing`, and per timely device and open day whether it `is_new`."""
         (feed,) = streams
         delay = F.datediff("loaded_at", "date")
         timing = (
@@ -50,25 +53,31 @@ class TimelyCounts(StreamJob):
         event_time = F.expr("timestamp_seconds(greatest(unix_date(date), 1) * 86400L)")
         # An aggregate, unlike `dropDuplicates`, combines a flood of copies before the shuffle. A
         # device is new when all its sightings carry the time of one and the same batch.
-        first_sightings = (
+        sightings = (
             rows.where("timing = 'timely'")
             .withColumn("day", event_time)
             .withColumn("batch_time", F.current_timestamp())
             .withWatermark("day", f"{self.freeze_after_days + 1} days")
             .groupBy("day", "date", "device_type", "asset_id", "timing")
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .drop("day", "is_new")
+            .drop("day")
         )
-        untimely = rows.where("timing != 'timely'")
-        return untimely.unionByName(first_sightings, allowMissingColumns=True)
+        return rows.unionByName(sightings, allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.count():
-                self.set_aside.write(batch_id, batch.where("timing != 'timely'"))
-                self.counts.write(batch_id, _add_up(self.counts.read(before=batch_id), batch))
+                sightings = batch.where(not_null("is_new"))
+                frozen = ~is_among("date", distinct_days(sightings, "date"))
+                untimely = (
+                    batch.where("is_new IS NULL")
+                    .where((F.col("timing") != "timely") | frozen)
+                    .replace("timely", "late", "timing")
+                )
+                counted = untimely.union(sightings.where("is_new"))
+                self.set_aside.write(batch_id, untimely)
+                self.counts.write(batch_id, _add_up(self.counts.read(before=batch_id), counted))
         finally:
             batch.unpersist()
 

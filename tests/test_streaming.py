@@ -57,7 +57,7 @@ def deliver(spark, tmp_path):
         ("stream_timely_counts", "/counts/revision=2"),
         ("stream_site_alerts", "/alerts/revision=1"),
         ("stream_ticket_recurrence", "/matches/revision=1"),
-        ("stream_inventory_changes", "/changes/revision=1"),
+        ("stream_inventory_changes", "/states/revision=1"),
     ],
 )
 def test_a_failure_inside_a_batch_changes_nothing(
@@ -111,7 +111,7 @@ def test_a_late_row_unites_two_cases(spark, deliver, output_dir):
         ("A", october(11), october(13), 3, True, at(october(14))),
     ]
     assert_rows(job.result(), expected)
-    assert job.cases.read_revision(1).count() == 1
+    assert job.cases.read_revision(1).where("sign > 0").count() == 1
 
 
 def test_frozen_days_keep_their_counts_but_no_devices(spark, deliver, output_dir):
@@ -126,6 +126,14 @@ def test_frozen_days_keep_their_counts_but_no_devices(spark, deliver, output_dir
     assert_rows(job.set_aside.read(), set_aside)
 
 
+def test_a_timely_row_that_lands_after_its_day_froze_is_set_aside(spark, deliver, output_dir):
+    job = TimelyCounts(spark, output_dir)
+    deliver(job, [issue("A", 1), issue("A", 20)])
+    deliver(job, [issue("B", 1), issue("A", 20)])
+    assert_rows(job.result(), [(october(1), "LMP", 1, 1, 0), (october(20), "LMP", 1, 0, 0)])
+    assert_rows(job.set_aside.read(), [(*issue("B", 1), "late")])
+
+
 def test_an_alert_is_raised_once_by_the_third_device(spark, deliver, output_dir):
     job = SiteAlerts(spark, output_dir)
     deliver(job, [issue("A", 1), issue("A", 1), issue("B", 1), issue("C", 1, site=11)])
