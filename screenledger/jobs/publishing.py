@@ -1,7 +1,7 @@
 """The reporting run: seven views, the reconciliation table and two audits, on one clock."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -32,9 +32,13 @@ class Report(NamedTuple):
 
 
 def publish_reports(
-    tables: Mapping[str, DataFrame], output_dir: str, now: dt.datetime, since: dt.date
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    now: dt.datetime,
+    since: dt.date,
+    sites: Collection[int] | None = None,
 ) -> list[Report]:
-    """Publish all ten reports from the checked `INPUTS`.
+    """Publish all ten reports from the checked `INPUTS`, with the device audit for `sites` or all.
 
     The reconciliation is stored per value of `now`. A restarted run takes over the table if it
     was completed, and a later run writes its own beside it.
@@ -52,7 +56,7 @@ def publish_reports(
         reconciliation.reconcile_closed_cases(closures, tickets, tables["assets_history"]),
         _table_path(output_dir, "reconcile_closed_cases", now),
     )
-    audit = audits.case_device_audit(closures, tickets, tables["clinics"], tables["devices"])
+    audit = audits.case_device_audit(closures, tickets, tables["clinics"], tables["devices"], sites)
     return [
         view("daily_case_summary", ledger.daily_case_summary(feed, today)),
         view("lead_case_ledger", ledger.lead_case_ledger(feed, today)),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger import clock
 from screenledger.jobs.publishing import COVERAGE_INPUTS
 from screenledger.plans.defaults import REPORTED_SINCE
-from screenledger.reports import coverage, snapshot
+from screenledger.reports import coverage, rate_audit, snapshot
 from screenledger.sources.inputs import read_tables
 from screenledger.sources.outputs import publish_view
 
@@ -34,6 +34,14 @@ def rank_band_rate(
     return publish_view(rates, "rank_band_rate")
 
 
+def audit_outage_rate(
+    spark: SparkSession, data_dir: str, *, since: dt.date = REPORTED_SINCE
+) -> DataFrame:
+    """List the devices that inflate or deflate the published outage rate, each with the reason."""
+    tables = read_tables(spark, data_dir, "issue_daily", "assets", "assets_history", "accounts")
+    return rate_audit.audit_outage_rate(*tables, since)
+
+
 def daily_total_joinback(
     spark: SparkSession, data_dir: str, *, since: dt.date = REPORTED_SINCE
 ) -> DataFrame:

@@ -88,3 +88,30 @@ SELECT coalesce(t.ranking, y.ranking) AS ranking,
 FROM (FROM summary WHERE date = {TODAY}) t
 FULL JOIN (FROM summary WHERE date = {TODAY} - 1) y ON t.ranking IS NOT DISTINCT FROM y.ranking
 """
+
+AUDIT_OUTAGE_RATE = f"""
+WITH {SCREEN_ROWS},
+fleet AS (
+    SELECT DISTINCT date, ranking, ams_id FROM screen_rows JOIN accounts USING (cmh_id)
+    WHERE ranking IS NOT NULL AND date >= {SINCE}
+),
+current AS (SELECT ams_id FROM assets WHERE status = 'Installed'),
+reported AS (
+    SELECT date, ranking, ams_id FROM issue_daily JOIN accounts USING (cmh_id)
+    SEMI JOIN current USING (ams_id) SEMI JOIN fleet USING (date, ranking)
+),
+expected AS (FROM fleet SEMI JOIN issue_daily USING (date, ams_id))
+SELECT date, ranking, ams_id, 1 AS effect,
+    CASE
+        WHEN count(export_date) = 0 THEN 'not_exported'
+        WHEN count(*) FILTER (product = 'Waiting Room Screen') = 0 THEN 'other_product'
+        WHEN count(*) FILTER (product = 'Waiting Room Screen' AND status = 'Installed') = 0
+            THEN 'not_installed'
+        ELSE 'other_ranking'
+    END AS reason
+FROM (FROM reported EXCEPT FROM expected) LEFT JOIN described USING (date, ams_id)
+GROUP BY date, ranking, ams_id
+UNION ALL
+SELECT *, -1, if(ams_id IN (FROM current), 'other_ranking', 'not_current')
+FROM (FROM expected EXCEPT FROM reported)
+"""

@@ -1,6 +1,7 @@
 """The reporting run, and the jobs that load and update stored tables.
 
-Each can be run again with the same `output_dir` after a stop.
+Each can be run again with the same `output_dir` after a stop. Input that was loaded before
+and has changed since is refused.
 """
 
 import datetime as dt
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 
 from screenledger import clock
 from screenledger.functions.dates import ONE_DAY, midnight
-from screenledger.jobs import publishing, ticket_exports
+from screenledger.jobs import catalog_deployment, publishing, ticket_exports
 from screenledger.jobs.feed_loading import FeedStore
+from screenledger.jobs.inventory_loading import REQUIRED_SHARE, InventoryHistory
 from screenledger.jobs.latest_inventory import LatestInventory
 from screenledger.jobs.snapshot_history import SnapshotHistory
 from screenledger.jobs.summary_refresh import StoredCaseSummary
 from screenledger.plans.defaults import REPORTED_SINCE, output_path, start_of_last_month
+from screenledger.reports import feed_repair
+from screenledger.sources.digests import FileCensus
 from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.outputs import create_table
 
 
 def publish_reports(
@@ -26,19 +31,38 @@ def publish_reports(
     output_dir: str | None = None,
     now: dt.datetime | None = None,
     since: dt.date = REPORTED_SINCE,
+    sites: list[int] | None = None,
     archive: bool = False,
 ) -> DataFrame:
     """Check all inputs, publish the ten reports and count their rows.
 
-    With `archive`, the views and audits are also stored as tables.
+    `sites` limits the device audit. With `archive`, the views and audits are also stored as tables.
     """
     now = now or clock.now()
     tables = dict(zip(publishing.INPUTS, read_tables(spark, data_dir, *publishing.INPUTS)))
     path = output_path(spark, output_dir, "reports")
-    reports = publishing.publish_reports(tables, path, now, since)
+    reports = publishing.publish_reports(tables, path, now, since, sites)
     return publishing.row_counts(publishing.archive(reports, path, now) if archive else reports)
 
 
+def deploy_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str = "screenledger",
+    now: dt.datetime | None = None,
+    since: dt.date = REPORTED_SINCE,
+    sites: list[int] | None = None,
+) -> DataFrame:
+    """Publish the reports to a catalog database as live views, and count their rows.
+
+    Without `now`, each read of a view uses the UTC clock. With `sites`, their audit is run too.
+    """
+    catalog_deployment.register_inputs(spark, data_dir, database)
+    reports = catalog_deployment.deploy_reports(spark, database, now, since, sites)
+    return publishing.row_counts(reports)
+
+
 def load_issue_feed(
     spark: SparkSession,
     data_dir: str,
@@ -55,6 +79,32 @@ def load_issue_feed(
     return store.summary()
 
 
+def load_inventory_exports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    second_delivery: dt.date | None = None,
+    required_share: float = REQUIRED_SHARE,
+) -> DataFrame:
+    """Load the inventory exports into a history by day, holding back those that look incomplete."""
+    second_delivery = second_delivery or start_of_last_month()
+    history = read_table(spark, data_dir, "assets_history")
+    store = InventoryHistory(spark, output_path(spark, output_dir, "inventory"), required_share)
+    for delivery in _split(history, "export_date", second_delivery):
+        store.load(delivery)
+    return store.summary()
+
+
+def repair_issue_feed(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the feed with its missing ids, tags and sites filled, as a new `issue_daily` table."""
+    tables = read_tables(spark, data_dir, "issue_daily", "assets_history", needs=["loaded_at"])
+    path = output_path(spark, output_dir, "issue_daily.parquet")
+    return create_table(feed_repair.repair_issue_feed(*tables), path)
+
+
 def load_ticket_exports(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -97,17 +147,20 @@ def refresh_case_summary(
     *,
     output_dir: str | None = None,
     today: dt.date | None = None,
+    recount: bool = False,
 ) -> DataFrame:
     """Refresh the stored case summary, and mark the rows that the last refresh changed.
 
-    If there is no summary yet, yesterday's is stored first.
+    If there is no summary yet, yesterday's is stored first. Changes are looked for in the feed's new
+    files; `recount` reads all of them, to repair the summary after files were altered unnoticed.
     """
     today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily", needs=["loaded_at"])
     summary = StoredCaseSummary(spark, output_path(spark, output_dir, "case_summary"))
     if not summary.table.revisions():
         summary.refresh(feed.where(F.col("loaded_at") < midnight(today)), today - ONE_DAY)
-    summary.refresh(feed, today)
+    census = FileCensus(spark, output_path(spark, output_dir, "feed_census"))
+    summary.refresh(feed, today, None if recount else census.day_digests(feed))
     return summary.changes_since(summary.table.revisions()[-1] - 1)
 
 

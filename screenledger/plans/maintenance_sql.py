@@ -135,3 +135,59 @@ SELECT run_date, ranking,
     count(DISTINCT asset_id) FILTER (NOT is_of_day AND NOT on_both_days) AS closed_cases
 FROM known GROUP BY run_date, ranking
 """
+
+DEPLOY_REPORTS = f"FROM ({PUBLISH_REPORTS}) WHERE kind != 'query'"
+
+LOAD_INVENTORY_EXPORTS = """
+WITH exports AS (
+    SELECT export_date, count(DISTINCT ams_id) AS devices, count(*) AS row_count
+    FROM assets_history GROUP BY ALL
+),
+judged AS (
+    SELECT *, quantile_disc(devices, 0.5) OVER earlier AS baseline
+    FROM exports WINDOW earlier AS (ORDER BY export_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT export_date, export_date::DATE - 1 AS date, devices, baseline,
+    if(devices * 10 < baseline * 9, 'held', 'published') AS outcome,
+    if(outcome = 'held', 0, row_count) AS stored_rows, row_count - stored_rows AS held_rows
+FROM judged
+"""
+
+
+def _undisputed(column: str) -> str:
+    return f"if(count(DISTINCT {column}) = 1, min({column}), NULL) AS found_{column}"
+
+
+REPAIR_ISSUE_FEED = f"""
+WITH feed AS MATERIALIZED (SELECT *, row_number() OVER () AS feed_row FROM issue_daily),
+evidence AS (
+    SELECT export_date, ams_id, cmh_id, nullif(upper(trim(asset_tag, ' ')), '') AS tag
+    FROM assets_history WHERE ams_id IS NOT NULL
+),
+by_tag AS (
+    SELECT feed_row, {_undisputed("ams_id")} FROM (
+        SELECT feed_row, evidence.* FROM feed JOIN evidence ON tag = upper(trim(asset_id, ' '))
+        WHERE feed.ams_id IS NULL AND export_date::DATE - 1 <= date
+        QUALIFY export_date = max(export_date) OVER (PARTITION BY feed_row)
+    ) GROUP BY ALL
+),
+identified AS (
+    SELECT *, coalesce(ams_id, found_ams_id) AS id FROM feed LEFT JOIN by_tag USING (feed_row)
+),
+by_id AS (
+    SELECT feed_row, {_undisputed("tag")}, {_undisputed("cmh_id")} FROM (
+        SELECT feed_row, evidence.* FROM identified JOIN evidence ON evidence.ams_id = id
+        WHERE export_date::DATE - 1 <= date
+        QUALIFY export_date = max(export_date) OVER (PARTITION BY feed_row)
+    ) GROUP BY ALL
+)
+SELECT date, coalesce(asset_id, found_tag) AS asset_id, id AS ams_id,
+    coalesce(cmh_id, found_cmh_id) AS cmh_id, device_type, loaded_at,
+    CASE
+        WHEN asset_id || ams_id || cmh_id IS NOT NULL THEN 'complete'
+        WHEN coalesce(asset_id, found_tag) || id || coalesce(cmh_id, found_cmh_id) IS NOT NULL
+            THEN 'repaired'
+        ELSE 'incomplete'
+    END AS outcome
+FROM identified LEFT JOIN by_id USING (feed_row)
+"""

@@ -4,7 +4,7 @@
 is the ticket table, which knows the site.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
@@ -16,20 +16,30 @@ from screenledger.sources.workspace import materialize
 CLOSURE_COLUMNS = ("asset_name", "completed_date", "case_number")
 
 
-def with_ticket_site(closures: DataFrame, tickets: DataFrame) -> DataFrame:
+def with_ticket_site(closures: DataFrame, tickets: DataFrame, *extra: Column) -> DataFrame:
     """The distinct closures with their ticket's `cmh_id`; `has_ticket` is null without one."""
     sites = tickets.selectExpr("case_number", "cmh_id", "true AS has_ticket")
-    return lookup(closures.select(*CLOSURE_COLUMNS).distinct(), sites, "case_number")
+    return lookup(closures.select(*CLOSURE_COLUMNS, *extra).distinct(), sites, "case_number")
 
 
 def reconcile_closed_cases(
     closures: DataFrame, tickets: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """Pair each closure with every device that ever bore exactly its name at the ticket's site."""
-    bearers = history.select("cmh_id", "asset_tag", "ams_id").distinct()
-    named = with_ticket_site(closures, tickets).withColumn("asset_tag", F.col("asset_name"))
-    return lookup(named, bearers, ["cmh_id", "asset_tag"], "inner").select(
-        *CLOSURE_COLUMNS, "cmh_id", "ams_id", "asset_tag"
+    """Pair each closure with every device that ever bore exactly its name at the ticket's site.
+
+    Further columns of `closures` are kept, prefixed with `export_` where their name is taken.
+    """
+    added = ("cmh_id", "ams_id", "asset_tag")
+    extra = [
+        F.col(f"`{name}`").alias(f"export_{name}" if name.lower() in added else name)
+        for name in closures.columns
+        if name not in CLOSURE_COLUMNS
+    ]
+    named = with_ticket_site(closures, tickets, F.struct(*extra).alias("extra"))
+    return (
+        named.withColumn("asset_tag", F.col("asset_name"))
+        .transform(lookup, history.select(*added).distinct(), ["cmh_id", "asset_tag"], "inner")
+        .select(*CLOSURE_COLUMNS, "extra.*", *added)
     )
 
 

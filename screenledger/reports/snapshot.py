@@ -19,14 +19,14 @@ from screenledger.reports.flags import (
 from screenledger.vocabulary import ANDROID, LINUX
 
 # The prefix of each group of measures, and the rows that it covers.
-_SCOPES = {
+SCOPES = {
     "": "true",
     "lmp_": f"device_type = '{LINUX.feed_type}'",
     "amp_": f"device_type = '{ANDROID.feed_type}'",
 }
 
 # The snapshot's columns in published order, by the day that they are taken from.
-_FROM_TODAY = (
+FROM_TODAY = (
     "total_disconnects",
     "previously_opened_cases",
     "new_cases",
@@ -37,7 +37,7 @@ _FROM_TODAY = (
     "amp_previously_opened_cases",
     "amp_new_cases",
 )
-_FROM_YESTERDAY = ("closed_cases", "lmp_closed_cases", "amp_closed_cases")
+FROM_YESTERDAY = ("closed_cases", "lmp_closed_cases", "amp_closed_cases")
 
 
 def installed_case_flags(
@@ -95,7 +95,7 @@ def current_snapshot(
     summary = _summarise(installed_case_flags(two_days, assets, accounts, today, first_day))
     measures = [
         F.expr(f"sum({name}) FILTER (WHERE date = DATE '{day}') AS {name}")
-        for day, names in ((today, _FROM_TODAY), (yesterday, _FROM_YESTERDAY))
+        for day, names in ((today, FROM_TODAY), (yesterday, FROM_YESTERDAY))
         for name in names
     ]
     return summary.groupBy("ranking").agg(*measures).orderBy(F.asc_nulls_last("ranking"))
@@ -104,7 +104,7 @@ def current_snapshot(
 def _summarise(flagged: DataFrame) -> DataFrame:
     """Reduce to devices first, where six distinct counts would copy every row seven times."""
     per_device, per_day = [], []
-    for prefix, scope in _SCOPES.items():
+    for prefix, scope in SCOPES.items():
         per_device += [
             f"max(new_case < copies) FILTER (WHERE {scope}) AS {prefix}continues",
             f"sum(new_case) FILTER (WHERE {scope}) AS {prefix}new",

@@ -26,7 +26,8 @@ def issue(tag, day, loaded_day):
     [
         ("publish_reports", "reconcile_closed_cases/as_of="),
         ("load_issue_feed", "quarantine/revision=1"),
-        ("load_ticket_exports", "ticket_exports/quarantine"),
+        ("load_inventory_exports", "history/revision=1"),
+        ("load_ticket_exports", "quarantine/revision=0"),
         ("merge_ticket_exports", "closed_tickets/revision=1"),
         ("upsert_latest_inventory", "latest_inventory/revision=1"),
         ("refresh_case_summary", "case_summary/revision=1"),

@@ -1,11 +1,14 @@
 """Every plan runs on sample, messy and empty inputs, and equals its plain SQL where it has one."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from screenledger.plans.registry import PLANS
+from screenledger.plans.shared_sql import EXTRACTED_AT
 from tests.messy_inputs import messy_tables
 from tests.support import (
     SQL,
@@ -37,16 +40,29 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """Run the selected plans side by side, since on inputs this small each uses about one core."""
+    """Run the selected plans side by side, since on inputs this small each uses about one core.
+
+    The physical plan of an outcome includes those of all tables written on the way, which are told
+    apart by a setting that the sessions of streaming batches inherit.
+    """
+    written, write_parquet = defaultdict(str), DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        written[writer._df.sparkSession.conf.get("test.case")] += physical_plan(writer._df)
+        write_parquet(writer, *arguments, **options)
 
     def run(name, inputs):
-        result = PLANS[name](spark.newSession(), folders[inputs])
-        return Outcome(result.dtypes, rows_of(result), physical_plan(result))
+        session, case = spark.newSession(), f"{name}_{inputs}"
+        session.conf.set("test.case", case)
+        options = {"database": case, "now": EXTRACTED_AT} if name == "deploy_reports" else {}
+        result = PLANS[name](session, folders[inputs], **options)
+        return Outcome(result.dtypes, rows_of(result), written[case] + physical_plan(result))
 
     selected = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
         return {(case["name"], case["inputs"]): pool.submit(run, **case) for case in selected}
 
 
