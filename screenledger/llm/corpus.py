@@ -13,6 +13,8 @@ from screenledger.sources.workspace import materialize
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# Up to this many decisions are broadcast, which spares shuffling the texts. Each is under 100 bytes.
+BROADCAST_DECISIONS = 500_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,21 +68,31 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: i
     return bounded_sample(found.select("text", label), limit)
 
 
-def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of `documents` for each document that `listed` names."""
-    once = _keyed(documents).dropDuplicates(["key"])
-    return once.join(_decisions(listed), "key", "left_semi").select("row.*")
+def keep_once(documents: DataFrame, verdicts: DataFrame, kept: str) -> DataFrame:
+    """One row of each document that is `kept` in any of the `verdicts`, which are one per row."""
+    exceptions = materialize(
+        verdicts.groupBy(*DOCUMENT_KEY)
+        .agg(F.max(kept).alias("kept"), F.count("*").alias("rows"))
+        .where("NOT kept OR rows > 1")
+    )
+    single, repeated = drop_listed(documents, exceptions), exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    repeats = _keyed(documents).join(_decisions(repeated), "key", "left_semi")
+    return single.union(repeats.dropDuplicates(["key"]).select("row.*"))
 
 
 def drop_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of `documents` that `listed` does not name."""
+    """The rows of `documents` that the stored table `listed` does not name."""
     return _keyed(documents).join(_decisions(listed), "key", "left_anti").select("row.*")
 
 
 def repeat_listed(documents: DataFrame, listed: DataFrame, times: str) -> DataFrame:
-    """Each row of `documents` as many `times` as its one row in `listed` says."""
-    matched = _keyed(documents).join(_decisions(listed.where(F.col(times) > 0), times), "key")
-    return matched.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+    """Each row of `documents` as many `times` as its one row in the stored table `listed` says."""
+    unusual = _decisions(listed.where(F.col(times) != 1), times)
+    repeats = F.array_repeat(F.lit(0), F.coalesce(times, F.lit(1)).cast("int"))
+    matched = _keyed(documents).join(unusual, "key", "left")
+    return matched.select("row", F.explode(repeats)).select("row.*")
 
 
 def _key_columns() -> list[Column]:
@@ -96,4 +108,5 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _decisions(listed: DataFrame, *columns: str) -> DataFrame:
-    return listed.select(F.struct(*DOCUMENT_KEY).alias("key"), *columns)
+    keyed = listed.select(F.struct(*DOCUMENT_KEY).alias("key"), *columns)
+    return F.broadcast(keyed) if listed.count() <= BROADCAST_DECISIONS else keyed

@@ -78,9 +78,8 @@ def benchmark_matches(
     widths, index_bytes = index.agg(F.collect_set("width"), F.sum(size + _ROW_OVERHEAD)).first()
     fits = (index_bytes or 0) <= broadcast_bytes
     readings = _readings(texts(documents)).withColumn("width", F.explode(F.lit(widths or [window])))
-    hits = _windows(readings, DOCUMENT_KEY).join(
-        F.broadcast(index) if fits else index, ["window_hash"]
-    )
+    windows = _windows(readings, DOCUMENT_KEY)
+    hits = windows.join(F.broadcast(index) if fits else index, "window_hash")
     return (
         _alignments(hits.where("shape = item_shape"))
         .where(_consistency(F.col("slots")) >= min_consistency)
@@ -157,7 +156,7 @@ def _readings(rows: DataFrame) -> DataFrame:
 
 
 def _windows(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every `width` consecutive tokens: their `shape` in the reading, and the words that fill it."""
+    """Every `width` consecutive tokens: their `shape` in the reading, and its `fill` of words."""
     last = F.size("words") - F.col("width") + 1
     return (
         readings.where(last >= 1)
@@ -208,10 +207,11 @@ def _consistency(slots: Column) -> Column:
 
     Two different numbers may well be replaced by the same one, so that is no conflict.
     """
-    old_values = F.transform(slots, lambda slot: slot.item_fill)
-    new_values = F.transform(
-        slots, lambda slot: F.concat_ws(" ", slot.fill, F.when(slot.shape == NUMBER, slot.item_fill))
-    )
+
+    def new_value(slot: Column) -> Column:
+        return F.concat_ws(" ", slot.fill, F.when(slot.shape == NUMBER, slot.item_fill))
+
+    old_values, new_values = slots["item_fill"], F.transform(slots, new_value)
     explained = F.least(F.size(F.array_distinct(old_values)), F.size(F.array_distinct(new_values)))
     return F.coalesce(F.try_divide(explained, F.size(slots)), F.lit(1.0))
 

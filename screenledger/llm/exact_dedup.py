@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.llm.batches import Batches
-from screenledger.llm.corpus import DOCUMENT_KEY, keep_listed, texts
+from screenledger.llm.corpus import DOCUMENT_KEY, keep_once, texts
 from screenledger.sources.workspace import materialize
 
 # A lone space is already normal, and not matching it spares most of the replacing.
@@ -63,8 +63,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    kept = exact_duplicates(documents).where("kept").select(*DOCUMENT_KEY)
-    return keep_listed(documents, materialize(kept))
+    return keep_once(documents, exact_duplicates(documents), "kept")
 
 
 def _combine_locally(batches: Batches) -> Batches:

@@ -132,8 +132,8 @@ def fit_rates(
             for index, size in enumerate(supply)
             if size
         )
-        descended = F.col("rate") - gradient
-        state = state.withColumn("rate", F.least(F.greatest(descended, F.lit(0.0)), F.lit(max_rate)))
+        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
+        state = state.withColumn("rate", projected)
         if step % _STEPS_PER_STORE == 0:
             state = passes.advance(state)
         earlier, expected = expected, _expected_tokens(state, len(weights))

@@ -53,7 +53,8 @@ class LabelModel:
         """The chance that a document with this array of votes is good."""
         log_odds = F.lit(float(np.log(self.priors[GOOD] / self.priors[BAD])))
         for index, table in enumerate(np.log(self.likelihoods)):
-            log_odds += F.zeroifnull(F.get(F.lit((table[GOOD] - table[BAD]).tolist()), votes[index]))
+            by_vote = F.lit((table[GOOD] - table[BAD]).tolist())
+            log_odds += F.zeroifnull(F.get(by_vote, votes[index]))
         return 1 / (1 + F.exp(-log_odds))
 
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenledger.llm.corpus import DOCUMENT_KEY, keep_listed, least_id_first, texts
+from screenledger.llm.corpus import DOCUMENT_KEY, keep_once, least_id_first, texts
 from screenledger.llm.pigeonring import hamming_components
 from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import materialize
@@ -66,7 +66,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group that `near_duplicates` finds, with all its columns."""
     groups = near_duplicates(documents, shingle_words=shingle_words, max_distance=max_distance)
-    return keep_listed(documents, groups.where("represents"))
+    return keep_once(documents, groups, "represents")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

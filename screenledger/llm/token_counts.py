@@ -116,7 +116,8 @@ def count_tokens(
             "file string, offset long, file_tokens long, ends array<long>",
         )
     )
-    earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("file").orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     summaries = scanned.selectExpr("file", "offset", "size(ends) AS n", "array_max(ends) AS last")
     carried = summaries.select(
         "file",

@@ -7,7 +7,7 @@ their own languages, and calibrate how the matched clauses add up to a probabili
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import ahocorasick
 import pyarrow as pa
@@ -162,10 +162,12 @@ def fit_toxicity_model(
         features = array_to_vector(F.array(*_features())).alias("features")
         regression = LogisticRegression(labelCol="toxic", regParam=1e-3, tol=1e-4)
         fitted = regression.fit(matched.select("toxic", features))
-    return replace(model, intercept=fitted.intercept, weights=tuple(map(float, fitted.coefficients)))
+    return ToxicityModel(model.lexicon, fitted.intercept, tuple(map(float, fitted.coefficients)))
 
 
-def learn_insults(examples: DataFrame, *, min_lift: float = 15, terms_per_text: int = 2) -> list[str]:
+def learn_insults(
+    examples: DataFrame, *, min_lift: float = 15, terms_per_text: int = 2
+) -> list[str]:
     """The words and stems that explain why the rows of `text` are `toxic`.
 
     A term is a candidate if toxic texts use it at least `min_lift` times as often as the others.

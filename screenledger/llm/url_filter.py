@@ -131,7 +131,8 @@ def _deal(bounds: list[tuple[bytes, int]], batches: Batches) -> Batches:
         for row, (key, spread) in enumerate(zip(keys, spreads)):
             head = key[:_BOUND_BYTES]
             if spread is None:
-                first, last = bisect_left(bounds, (head,)), bisect_left(bounds, (head + _AFTER_ALL,))
+                first = bisect_left(bounds, (head,))
+                last = bisect_left(bounds, (head + _AFTER_ALL,))
             else:
                 first = last = bisect_left(bounds, (head, spread))
             rows += [row] * (last - first + 1)

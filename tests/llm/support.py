@@ -44,7 +44,7 @@ def prose(seed, words=60, syllables=("ka", "lo", "mi", "ren", "tu", "sa", "vor",
 
 
 def odd_rows():
-    """Null, empty, blank, non-ASCII and very long texts, null and shared ids, and a repeated row."""
+    """Null, empty, blank, non-ASCII and very long texts; null and shared ids; a repeated row."""
     return [
         (900, None),
         (901, ""),

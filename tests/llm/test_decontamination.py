@@ -53,8 +53,9 @@ def test_copies_variants_and_odd_rows(spark, broadcast_bytes):
 
 
 def test_null_and_repeated_ids(spark):
-    corpus = documents(spark, [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")])
-    report = contamination_report(corpus, benchmark_matches(corpus, benchmark(spark, [(None, SHORT)])))
+    rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
+    corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
+    report = contamination_report(corpus, benchmark_matches(corpus, items))
     dirty, clean = (True, [], 6, 1.0, 0), (False, [], 0, 0.0, 0)
     assert_rows(report, [(None, *dirty), (None, *clean), (1, *dirty), (1, *dirty), (1, *clean)])
 

@@ -42,7 +42,8 @@ def test_the_sample_is_mixed_to_its_weights_by_true_language(spark):
         assert (share * plan.rate).sum() == pytest.approx(weight, abs=0.001)
         assert (share * plan.copies).sum() == pytest.approx(weight, abs=0.04)
     assert ((plan.copies - plan.rate).abs() < 1).all() and (plan.rate >= 0).all()
-    unseen = plan.drop([row["doc_id"] for row in sample_rows("labels")]).query("p_low_quality < 0.5")
+    labelled = [row["doc_id"] for row in sample_rows("labels")]
+    unseen = plan.drop(labelled).query("p_low_quality < 0.5")
     language = {row["doc_id"]: f"p_{row['lang']}" for row in sample_rows("documents")}
     assert (unseen.filter(like="p_").idxmax(axis=1) == unseen.index.map(language)).mean() > 0.97
 

@@ -4,10 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from screenledger.llm.corpus import bounded_sample
+from screenledger.llm import corpus
 from screenledger.sources.workspace import materialize
 from tests.llm.support import documents, odd_rows, prose, side_by_side, write_tables
-from tests.support import assert_rows, assert_same_rows, frame, rows_of, sample_dir
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    sample_dir,
+    settings,
+)
 
 
 def inputs(spark, folder, rows):
@@ -63,9 +71,20 @@ def test_the_whole_run_returns_distinct_texts_in_mixed_numbers(spark):
     assert len({row.text for row in mixed}) == len(set(mixed)) < len(mixed)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(0, "SortMergeJoin"), (10, "BroadcastHashJoin")])
+def test_decisions_are_broadcast_only_when_few(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(corpus, "BROADCAST_DECISIONS", limit)
+    docs = documents(spark, [(1, "kept"), (1, "dropped"), (None, "twice"), (None, "twice")])
+    verdicts = corpus.texts(docs).withColumn("stays", F.col("text") != "dropped")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus.keep_once(docs, verdicts, "stays").select("doc_id", "text")
+        assert_rows(kept, [(1, "kept"), (None, "twice")])
+    assert join in physical_plan(kept)
+
+
 def test_a_sample_is_bounded_even_and_independent_of_partitioning(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS value")
-    first, second = (rows_of(bounded_sample(rows.repartition(n), 300)) for n in (1, 7))
+    first, second = (rows_of(corpus.bounded_sample(rows.repartition(n), 300)) for n in (1, 7))
     assert_same_rows(first, second)
     assert 150 < len(set(first)) == len(first) <= 300
     assert 0.4 < sum(value < 15_000 for (value,) in first) / len(first) < 0.6

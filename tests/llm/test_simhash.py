@@ -82,7 +82,8 @@ def test_no_link_is_lost_in_dense_clusters_and_chains(spark, distance, limits):
         distance,
         **limits,
     )
-    least = {signed(v): min(map(signed, group)) for v, group in components(values, distance).items()}
+    reached = components(values, distance)
+    least = {signed(value): min(map(signed, group)) for value, group in reached.items()}
     assert_rows(found, [pair for pair in least.items() if pair[0] != pair[1]])
 
 

@@ -100,4 +100,5 @@ def test_runs_cover_each_window_once_and_equal_windows_share_their_anchor(texts,
     bounds = itertools.pairwise([0, *np.cumsum(lengths)])
     assert starts == [start for first, end in bounds for start in range(first, end - width + 1)]
     windows = [data[start : start + width] for start in starts]
-    assert len(set(zip(windows, runs["anchor"][run], runs["lead"][run] - step))) == len(set(windows))
+    anchored = zip(windows, runs["anchor"][run], runs["lead"][run] - step)
+    assert len(set(anchored)) == len(set(windows))
