@@ -32,7 +32,9 @@ class _Verdict(NamedTuple):
 class InventoryHistory:
     """The history table, its quarantine, and the verdict on each export."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, required_share: float = REQUIRED_SHARE):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, required_share: float = REQUIRED_SHARE
+    ):
         columns = f"{SCHEMAS['assets_history'].toDDL()}, date date"
         self.required_share = required_share
         self.history = AppendTable(spark, f"{output_dir}/history", columns, partition_by="date")
@@ -54,7 +56,7 @@ class InventoryHistory:
         rows = conform(delivery, "assets_history").select(SCHEMAS["assets_history"].names)
         verdicts = self._judge(rows)
         for table, outcome in [(self.history, PUBLISHED), (self.quarantine, HELD)]:
-            due = {verdict.export_date.isoformat() for verdict in verdicts if verdict.outcome == outcome}
+            due = {each.export_date.isoformat() for each in verdicts if each.outcome == outcome}
             stored = (table.note(revision)["exports"] for revision in table.revisions())
             if missing := sorted(due.difference(*stored)):
                 times = (F.lit(export).cast("timestamp_ntz") for export in missing)
@@ -72,7 +74,7 @@ class InventoryHistory:
         return summary
 
     def _judge(self, rows: DataFrame) -> list[_Verdict]:
-        """The verdicts on the exports in `rows`, new ones stored. One row per export is collected."""
+        """The verdicts on the exports in `rows`, now stored. One row per export is collected."""
         known = {row.export_date: _Verdict(*row) for row in self.verdicts.read().collect()}
         delivered = sorted(_Verdict(*row) for row in _measure_exports(rows).collect())
         new = [export for export in delivered if export.export_date not in known]

@@ -27,7 +27,7 @@ class _StoredSketches:
     ) -> set[dt.date]:
         """Build the periods whose `sources` have other digests than when they were last built."""
         stored = self._stored_sources()
-        stale = {day for day in stored.keys() | sources.keys() if stored.get(day) != sources.get(day)}
+        stale = {day for day in {*stored, *sources} if stored.get(day) != sources.get(day)}
         if stale:
             self.table.write(
                 self.table.next_revision(),

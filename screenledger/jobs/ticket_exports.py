@@ -46,8 +46,8 @@ def load_ticket_exports(lines: DataFrame, output_dir: str) -> DataFrame:
         )
         if clash := fresh.where("loaded IS NOT NULL").first():
             raise ChangedInputError(f"line {clash.line_no} of {clash.file_name} has changed")
-        for table, rows in [(records, fresh.where(is_accepted)), (rejects, fresh.where(~is_accepted))]:
-            if not rows.isEmpty():
+        for table, belongs in [(records, is_accepted), (rejects, ~is_accepted)]:
+            if not (rows := fresh.where(belongs)).isEmpty():
                 table.write(table.next_revision(), rows)
     return stored().drop("exported_on", "line_text")
 

@@ -15,7 +15,7 @@ HORIZON_DAYS = 7
 
 
 def weekly_cutoffs(feed: DataFrame, cutoff: dt.date) -> list[dt.date]:
-    """The real cutoff, and every earlier one since the feed began that has rows in its week ahead."""
+    """The real cutoff, and each earlier one since the feed began with rows in its week ahead."""
     days = distinct_days(feed.where(F.col("date") <= cutoff), "date")
     reach = max(((cutoff - day).days for day in days), default=0)
     weeks_back = {0} | {(cutoff - day).days // 7 + 1 for day in days}

@@ -151,8 +151,8 @@ def refresh_case_summary(
 ) -> DataFrame:
     """Refresh the stored case summary, and mark the rows that the last refresh changed.
 
-    If there is no summary yet, yesterday's is stored first. Changes are looked for in the feed's new
-    files; `recount` reads all of them, to repair the summary after files were altered unnoticed.
+    If there is no summary yet, yesterday's is stored first. Changes are looked for in the feed's
+    new files; `recount` reads all of them, in case one was altered without a trace.
     """
     today = today or clock.today()
     feed = read_table(spark, data_dir, "issue_daily", needs=["loaded_at"])

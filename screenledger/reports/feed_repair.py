@@ -21,7 +21,7 @@ _KEYS = ("ams_id", "asset_id", "cmh_id")
 
 
 def repair_issue_feed(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """Every feed row with its gaps filled, and an `outcome`: `complete`, `repaired` or `incomplete`.
+    """Every feed row, gaps filled, with an `outcome`: `complete`, `repaired` or `incomplete`.
 
     The inventory id is found first, by the cleaned tag. The tag and the site then follow from the
     id. Complete rows pass through without a shuffle.
@@ -33,9 +33,8 @@ def repair_issue_feed(feed: DataFrame, history: DataFrame) -> DataFrame:
     )
     # Each export takes the place of a day in the masks, so that two of one day stay apart.
     numbered = lookup(history.where(not_null("ams_id")), calendar, "export_date", "inner")
-    masks = materialize(
-        pack_days(numbered, ["ams_id", "cmh_id", "asset_tag"]).withColumn("tag", cleaned("asset_tag"))
-    )
+    packed = pack_days(numbered, ["ams_id", "cmh_id", "asset_tag"])
+    masks = materialize(packed.withColumn("tag", cleaned("asset_tag")))
     gaps = feed.where(~not_null(*_KEYS)).withColumn(
         "tag", F.when(F.isnull("ams_id"), cleaned("asset_id"))
     )
@@ -66,7 +65,8 @@ def _with_evidence(
         .withColumn("before", F.lag("evidence").over(timeline))
         .where("evidence IS DISTINCT FROM before")
         .transform(lookup, calendar, "date", "inner")
-        .select(key, "evidence", "valid_from", F.lead("valid_from").over(timeline).alias("valid_to"))
+        .withColumn("valid_to", F.lead("valid_from").over(timeline))
+        .select(key, "evidence", "valid_from", "valid_to")
     )
     in_force = F.expr("valid_from <= date AND (valid_to IS NULL OR date < valid_to)")
     return lookup(rows, periods, key, where=in_force)

@@ -110,7 +110,9 @@ def _packed(rows: str, keys: str) -> str:
 def _devices_per_day(masks: str, **conditions: str) -> str:
     """Per date and ranking, the distinct inventory ids in `masks` that meet each condition."""
     days = (f"bit_or(if({test}, days, 0)) AS {name}" for name, test in conditions.items())
-    counts = (f"count(if(bit_get({name}, day_no) = 1, ams_id, NULL)) AS {name}" for name in conditions)
+    counts = (
+        f"count(if(bit_get({name}, day_no) = 1, ams_id, NULL)) AS {name}" for name in conditions
+    )
     return f"""(
     SELECT block + day_no AS date, ranking, {", ".join(counts)}
     FROM (
@@ -165,7 +167,7 @@ FROM (
 
 
 def _current_snapshot(today: str) -> str:
-    """Only a device's first row of today can continue a case, and its last of yesterday close one."""
+    """Only a device's first row today can continue a case, and its last of yesterday close one."""
     measures = (
         f"""
         count(DISTINCT if({scope}, ams_id, NULL)) AS {prefix}total_disconnects,

@@ -218,7 +218,8 @@ class FoldedTable(RevisionedTable):
     def _visible(self, revisions: list[int]) -> list[tuple[Partition, str]]:
         visible, replaced = [], set()
         for revision in reversed(revisions):
-            visible += [entry for entry in self._written([revision]) if str(entry[0]) not in replaced]
+            written = self._partitions(revision).items()
+            visible += [(value, path) for value, path in written if str(value) not in replaced]
             replaced.update(self.note(revision)["replaces"])
         return visible
 

@@ -22,7 +22,11 @@ def test_outage_cases(run):
 
 def test_bridged_outage_cases(run):
     feed = down("A", 1, 1, 3, 6, 12) + down("B", 2, 4, 5, 9) + down(None, 10)
-    expected = [("A", day(1), day(3), 2, 2), ("A", day(6), day(12), 2, 2), ("B", day(2), day(9), 4, 3)]
+    expected = [
+        ("A", day(1), day(3), 2, 2),
+        ("A", day(6), day(12), 2, 2),
+        ("B", day(2), day(9), 4, 3),
+    ]
     assert_rows(run("bridged_outage_cases", issue_daily=feed, today=day(20)), expected)
 
 
@@ -64,14 +68,18 @@ def test_sample_cases_for_audit(run):
     feed = down("A", 1, 1) + down("B", 1) + down("C", 1) + down("D", 1, site=None) + down("E", 10)
     drawn = sorted("ABC", key=lambda tag: hashlib.sha256(f"{tag}|2020-10-01".encode()).digest())
     expected = [(tag, day(1), day(1), 10, 3, 3) for tag in drawn[:2]]
-    result = run("sample_cases_for_audit", issue_daily=feed, accounts=[(10, 3)], today=day(10), size=2)
+    result = run(
+        "sample_cases_for_audit", issue_daily=feed, accounts=[(10, 3)], today=day(10), size=2
+    )
     assert_rows(result, [*expected, ("D", day(1), day(1), None, None, 1)])
 
 
 def test_case_duration_stats(run):
     feed = down("A", 2, 2) + down("B", 2, 3) + down("C", 2, 3, 4) + down("D", *range(2, 12))
     feed += down("opening stock", 1) + down("open", 19, 20) + down("E", 5, site=None, kind=None)
-    result = run("case_duration_stats", issue_daily=feed, accounts=[(10, 1), (10, 3)], today=day(20))
+    result = run(
+        "case_duration_stats", issue_daily=feed, accounts=[(10, 1), (10, 3)], today=day(20)
+    )
     assert_rows(result, [("LMP", 3, 4, 4.0, 2, 10, 10), (None, None, 1, 1.0, 1, 1, 1)])
 
 

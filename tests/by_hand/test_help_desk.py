@@ -60,7 +60,9 @@ def test_ticket_backlog(run):
     tickets = [ticket(number, *span) for number, span in enumerate(spans)]
     expected = [(3, day(1), 2, 1, 1), (3, day(2), 0, 0, 1), (3, day(3), 0, 1, 0)]
     expected += [(None, day(1), 0, 0, 0), (None, day(2), 0, 0, 0), (None, day(3), 1, 0, 1)]
-    result = run("ticket_backlog", cases=tickets, accounts=[(10, 2), (10, 3), (11, 5)], today=day(3))
+    result = run(
+        "ticket_backlog", cases=tickets, accounts=[(10, 2), (10, 3), (11, 5)], today=day(3)
+    )
     assert_rows(result, expected)
 
 
@@ -75,7 +77,9 @@ def test_ticket_turnaround(run):
         (nine, None),
     ]
     tickets = [(number, 10, *pair, None, "power") for number, pair in enumerate(times)]
-    result = run("ticket_turnaround", cases=[*tickets, (9, None, nine, nine)], accounts=[(10, 3)] * 2)
+    result = run(
+        "ticket_turnaround", cases=[*tickets, (9, None, nine, nine)], accounts=[(10, 3)] * 2
+    )
     assert_rows(result, [("power", 3, 4, 13.0, 1, 1), (None, None, 1, 0.0, 0, 0)])
 
 

@@ -15,7 +15,8 @@ def test_options_follow_the_keywords_of_the_plan():
     assert (recent.now, recent.closed_only) == (dt.datetime(2020, 10, 12, 9, 30), False)
     assert parse("case_device_audit in --sites 1 2".split()).sites == [1, 2]
     assert parse("backfill_snapshots in --run-dates 2020-10-03".split()).run_dates == [october(3)]
-    assert parse("publish_reports in --now 2020-10-12T01:00+02:00".split()).now == at(october(11), 23)
+    zoned = parse("publish_reports in --now 2020-10-12T01:00+02:00".split())
+    assert zoned.now == at(october(11), 23)
     with pytest.raises(SystemExit):
         parse("ledger_dates in --today 2020-10-01".split())
 

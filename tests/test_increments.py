@@ -103,13 +103,15 @@ def test_an_export_is_compared_with_the_last_states_and_not_with_the_log(spark,
     assert (job.log.read().count(), job.states.pieces().count()) == (61, 2)
     spoil(tmp_path / "changes", "*.parquet")
     job.apply_batch(frame(spark, "assets_history", listed(1, 60) + listed(2, 60)), 1)
-    assert_rows(job.log.read_revision(1).select("ams_id", "old.cmh_id", "new.cmh_id"), [(1, 11, 10)])
+    logged = job.log.read_revision(1).select("ams_id", "old.cmh_id", "new.cmh_id")
+    assert_rows(logged, [(1, 11, 10)])
     assert job.states.read_revision(1).count() == 1
 
 
 def test_merging_an_export_writes_only_its_own_tickets(spark, tmp_path):
     tickets = ClosedTickets(spark, str(tmp_path))
-    tickets.create(frame(spark, "closed_case_export", [("A", day(1), n * 9000) for n in range(500)]))
+    closures = [("A", day(1), n * 9000) for n in range(500)]
+    tickets.create(frame(spark, "closed_case_export", closures))
     tickets.merge(frame(spark, "export_lines", [("a.csv", 2, day(9), "A,10/7/2020,9000")]))
     assert tickets.table.read_revision(1).count() == 1
     changed = tickets.changes_since(0).where("action != 'unchanged'")
