@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from screenledger.llm.batches import Batches
 from screenledger.llm.corpus import DOCUMENT_KEY, keep_once, texts
-from screenledger.sources.workspace import materialize
+from screenledger.sources.workspace import Scratch, materialize
 
 # A lone space is already normal, and not matching it spares most of the replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -45,20 +45,10 @@ def exact_duplicates(
         .withColumn("digest", digest(F.col("content")))
         .mapInArrow(_combine_locally, _LOCAL_GROUP)
     )
-    salted = materialize(_combine_within_salts(local_groups, salts))
-    members = F.posexplode(F.arrays_zip("doc_ids", "text_hashes")).alias("place", "member")
-    return (
-        salted.join(_combine_salt_winners(salted), ["digest", "salt", "variant"])
-        .select("*", members)
-        .selectExpr(
-            "member.doc_ids AS doc_id",
-            "member.text_hashes AS text_hash",
-            "keep_id",
-            "group_size",
-            "wins_group AND wins_salt AND place = 0 AS kept",
-            "digest",
-        )
-    )
+    with Scratch() as scratch:
+        salted = scratch.store(_combine_within_salts(local_groups, salts))
+        decided = salted.join(_combine_salt_winners(salted), ["digest", "salt", "variant"])
+        return materialize(_per_document(decided))
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -110,3 +100,15 @@ def _combine_salt_winners(salted: DataFrame) -> DataFrame:
         F.sum("salt_size").over(whole).alias("group_size"),
         (F.row_number().over(ranked) == 1).alias("wins_group"),
     )
+
+
+def _per_document(local_groups: DataFrame) -> DataFrame:
+    members = F.posexplode(F.arrays_zip("doc_ids", "text_hashes")).alias("place", "member")
+    return local_groups.select("*", members).selectExpr(
+        "member.doc_ids AS doc_id",
+        "member.text_hashes AS text_hash",
+        "keep_id",
+        "group_size",
+        "wins_group AND wins_salt AND place = 0 AS kept",
+        "digest",
+    )

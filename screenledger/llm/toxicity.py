@@ -150,10 +150,11 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn insults and the calibration from the documents that `labels` marks `toxic` (0 or 1).
 
-    At most `max_training_rows` labelled texts are used. Null labels are ignored, and a text with
-    both labels counts for both. Unless both classes occur, the untrained model is returned.
+    At most `max_training_rows` labelled texts are used. Any other label is ignored, and a text
+    with both counts for both. Unless both classes occur, the untrained model is returned.
     """
-    examples = labelled_texts(documents, labels, "toxic", max_training_rows)
+    binary = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
+    examples = labelled_texts(documents, binary, "toxic", max_training_rows)
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     model = ToxicityModel(dict.fromkeys(learn_insults(examples), INSULT) | SEED_LEXICON)
