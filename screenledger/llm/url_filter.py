@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from screenledger.llm.batches import Batches
 from screenledger.llm.corpus import bounded_sample
+from screenledger.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -40,16 +41,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> D
     repeated ids pass through. A rule without host or verdict is ignored, and a null path fits any
     path. Other columns are ignored; without rules every page gets the default.
     """
-    intervals = _intervals(rules)
+    intervals = materialize(_intervals(rules))
     depths = sorted({1, *(depth for (depth,) in intervals.select("depth").distinct().collect())})
-    events = _probes(pages, depths).unionByName(intervals.drop("depth"), allowMissingColumns=True)
+    probes = _probes(materialize(_numbered_urls(pages)), depths)
+    events = probes.unionByName(intervals, allowMissingColumns=True)
     ordered = _range_partitioned(events).sortWithinPartitions("key", F.col("rule").isNull())
-    hits = ordered.mapInArrow(_sweep, ordered.schema)
-    precedence = F.struct(F.length("rule"), "host_length", "verdict", "rule")
+    precedence = F.struct(F.length("rule"), "depth", "verdict", "rule")
     return (
-        hits.groupBy(_PAGE)
-        .agg(F.max(precedence).alias("best"), F.count_if("counts_row").alias("rows"))
-        .select("*", F.explode(F.sequence(F.lit(1), "rows")))
+        ordered.mapInArrow(_sweep, ordered.schema)
+        .groupBy("row", *_PAGE)
+        .agg(F.max(precedence).alias("best"))
         .select(*_PAGE, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
     )
 
@@ -79,69 +80,70 @@ def _intervals(rules: DataFrame) -> DataFrame:
         .select(
             _key(_reversed_labels()),
             F.concat("host", "path").alias("rule"),
-            F.length("host").alias("host_length"),
             "verdict",
             F.size(_reversed_labels()).alias("depth"),
         )
     )
 
 
-def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
-    """A key per page for each of its parent domains that has as many labels as some rule."""
+def _numbered_urls(pages: DataFrame) -> DataFrame:
+    """Each page's host and path. Its `row` number keeps even repeated rows apart."""
     url = F.coalesce("url", F.lit(""))
+    return pages.select(
+        F.monotonically_increasing_id().alias("row"),
+        "page_id",
+        _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+    )
+
+
+def _probes(urls: DataFrame, depths: list[int]) -> DataFrame:
+    """A key per URL for each of its parent domains that has as many labels as some rule."""
     return (
-        pages.select(
-            "page_id",
-            _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-            F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        )
-        .withColumn("labels", _reversed_labels())
+        urls.withColumn("labels", _reversed_labels())
         .withColumn("depth", F.explode(F.lit(depths)))
         .where(F.col("depth") <= F.size("labels"))
-        .select(
-            _key(F.slice("labels", 1, F.col("depth"))),
-            F.xxhash64("page_id", "host").alias("spread"),
-            *_PAGE,
-            (F.col("depth") == 1).alias("counts_row"),
-        )
+        .select(_key(F.slice("labels", 1, F.col("depth"))), "depth", *urls.columns)
     )
 
 
 def _range_partitioned(events: DataFrame) -> DataFrame:
     """Deal the events to key ranges of even load, copying a rule to every range that it overlaps.
 
-    The bounds include each probe's `spread`, so a single frequent URL can span several ranges.
+    The bounds include each probe's `row`, so a single frequent URL can span several ranges.
     """
     ranges = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     positions = events.select(
-        F.substring("key", 1, _BOUND_BYTES).alias("key"), F.expr("coalesce(spread, 0) AS spread")
+        F.substring("key", 1, _BOUND_BYTES).alias("key"), F.zeroifnull("row").alias("row")
     )
     sample = bounded_sample(positions, ranges * _SAMPLES_PER_RANGE).collect()
-    sample = sorted((bytes(key), spread) for key, spread in sample)
+    sample = sorted((bytes(key), row) for key, row in sample)
     bounds = [sample[len(sample) * index // ranges] for index in range(1, ranges) if sample]
     schema = events.withColumn("range", F.lit(0)).schema
     dealt = events.mapInArrow(partial(_deal, bounds), schema)
-    return dealt.repartitionById(ranges, "range").drop("range", "spread")
+    return dealt.repartitionById(ranges, "range").drop("range")
 
 
 def _deal(bounds: list[tuple[bytes, int]], batches: Batches) -> Batches:
     for batch in batches:
-        rows, ranges = [], []
-        keys, spreads = batch["key"].to_pylist(), batch["spread"].to_pylist()
-        for row, (key, spread) in enumerate(zip(keys, spreads)):
+        events, ranges = [], []
+        for event, (key, row) in enumerate(zip(batch["key"].to_pylist(), batch["row"].to_pylist())):
             head = key[:_BOUND_BYTES]
-            if spread is None:
+            if row is None:
                 first = bisect_left(bounds, (head,))
                 last = bisect_left(bounds, (head + _AFTER_ALL,))
             else:
-                first = last = bisect_left(bounds, (head, spread))
-            rows += [row] * (last - first + 1)
+                first = last = bisect_left(bounds, (head, row))
+            events += [event] * (last - first + 1)
             ranges += range(first, last + 1)
-        yield batch.take(rows).append_column("range", pa.array(ranges, pa.int32()))
+        yield batch.take(events).append_column("range", pa.array(ranges, pa.int32()))
 
 
 def _sweep(batches: Batches) -> Batches:
-    """Give each probe the innermost rule that is open at its key. Rules sort before equal keys."""
+    """Give each probe the innermost rule that is open at its key. Rules sort before equal keys.
+
+    Of the probes without a rule, only that of the top-level domain goes on, to stand for its page.
+    """
     open_rules = []
     for batch in batches:
         probes = []
@@ -151,8 +153,8 @@ def _sweep(batches: Batches) -> Batches:
             if event["rule"] is not None:
                 open_rules.append(event)
             elif open_rules:
-                rule = {name: open_rules[-1][name] for name in ("rule", "host_length", "verdict")}
+                rule = {name: open_rules[-1][name] for name in ("rule", "verdict")}
                 probes.append(event | rule)
-            elif event["counts_row"]:
+            elif event["depth"] == 1:
                 probes.append(event)
         yield pa.RecordBatch.from_pylist(probes, batch.schema)
