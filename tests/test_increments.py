@@ -39,12 +39,14 @@ def land(spark, tmp_path):
     return land_file
 
 
-def spoil(folder, name):
-    """Make a file unreadable while it looks unchanged, so that a job that opens it fails."""
-    (file,) = folder.rglob(name)
-    before = file.stat()
-    file.write_bytes(bytes(before.st_size))
-    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+def spoil(folder, pattern):
+    """Make files unreadable while they look unchanged, so that a job that opens one fails."""
+    files = list(folder.rglob(pattern))
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def test_a_second_day_of_ticket_exports_is_appended_and_a_changed_line_refused(spark, tmp_path):
@@ -77,7 +79,7 @@ def test_an_inventory_export_that_comes_again_with_other_rows_is_refused(spark,
     assert store.history.partitions() == {day(1)}
 
 
-def test_a_late_feed_row_writes_one_row(spark, tmp_path):
+def test_a_late_feed_row_writes_one_row_and_reads_none(spark, tmp_path):
     job = CleanFeed(spark, str(tmp_path))
     job.apply_batch(frame(spark, "issue_daily", LONG_FEED), 0)
     job.apply_batch(frame(spark, "issue_daily", down("T1", 3, site=11, loaded=95)), 1)
@@ -85,6 +87,8 @@ def test_a_late_feed_row_writes_one_row(spark, tmp_path):
     assert job.result().count() == len(LONG_FEED)
     changed = job.result().where("deliveries > 1")
     assert_rows(changed, [("T1", day(3), 1, 11, "LMP", at(day(3)), at(day(95)), 2)])
+    spoil(tmp_path, "*.parquet")
+    job.apply_batch(frame(spark, "issue_daily", down("T2", 3)), 2)
 
 
 def test_a_late_feed_row_rewrites_only_the_cases_it_unites(spark, tmp_path):
@@ -94,6 +98,9 @@ def test_a_late_feed_row_rewrites_only_the_cases_it_unites(spark, tmp_path):
     written = job.cases.read_revision(1).select("start_date", "end_date", "sign")
     assert_rows(written, [(day(3), day(3), -1), (day(5), day(5), -1), (day(3), day(5), 1)])
     assert job.result().count() == len(LONG_FEED) - 1
+    spoil(tmp_path, "end_week=2020-1[01]-*/*.parquet")
+    job.apply_batch(frame(spark, "issue_daily", down("T1", 80)), 2)
+    assert job.cases.read_revision(2).count() == 3
 
 
 def test_an_export_is_compared_with_the_last_states_and_not_with_the_log(spark, tmp_path):
