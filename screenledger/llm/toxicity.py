@@ -161,7 +161,7 @@ def fit_toxicity_model(
     with Scratch() as scratch:
         matched = scratch.store(examples.select("toxic", model.matches().alias("matches")))
         features = array_to_vector(F.array(*_features())).alias("features")
-        regression = LogisticRegression(labelCol="toxic", regParam=1e-3, tol=1e-4)
+        regression = LogisticRegression(labelCol="toxic", regParam=1e-4, tol=1e-4)
         fitted = regression.fit(matched.select("toxic", features))
     return ToxicityModel(model.lexicon, fitted.intercept, tuple(map(float, fitted.coefficients)))
 
