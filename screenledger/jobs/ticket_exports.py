@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger.operators.calendars import distinct_days
-from screenledger.sources.digests import ChangedInputError
+from screenledger.sources.digests import ChangedInputError, FileCensus
 from screenledger.sources.revisions import AppendTable, FoldedTable
 from screenledger.sources.schemas import SCHEMAS
 from screenledger.sources.ticket_csv import ACCEPTED, parse_export_lines
@@ -65,11 +65,19 @@ class ClosedTickets:
             "number_range bigint"
         )
         self.table = FoldedTable(spark, path, schema, _latest_per_key, "number_range")
+        self._report_census = FileCensus(spark, f"{path}/report_census")
 
     def create(self, closures: DataFrame) -> None:
-        """Start the table from the loaded report, unless it exists. Any export overrides these."""
+        """Start the table from the loaded report, unless it exists. Any export overrides these.
+
+        Raises `ChangedInputError` if the table was started from another report.
+        """
+        digests = self._report_census.day_digests(closures.withColumn("date", F.expr("date(NULL)")))
+        report = [digest.checksum for digest in digests.values()]
+        if self.table.revisions() and self.table.note(0)["report"] != report:
+            raise ChangedInputError(f"{self.table.location.path} was started from another report")
         undated = closures.withColumn("exported_on", F.lit(None).cast("date"))
-        self.table.upsert(0, _keyed(undated))
+        self.table.upsert(0, _keyed(undated), report=report)
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the accepted records among raw export lines. Nothing is ever deleted."""

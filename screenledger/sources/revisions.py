@@ -194,14 +194,14 @@ class FoldedTable(RevisionedTable):
         self.fold = fold
         self.max_pieces = max_pieces
 
-    def upsert(self, revision: int, rows: DataFrame) -> None:
-        """Add the folded `rows` as `revision`, unless it exists."""
+    def upsert(self, revision: int, rows: DataFrame, **note: object) -> None:
+        """Add the folded `rows` as `revision` with a `note`, unless it exists."""
         counts = Counter(partition for partition, _ in self._visible(self.revisions(revision)))
         crowded = [partition for partition, count in counts.items() if count >= self.max_pieces]
         self.write(
             revision,
             self.fold(self.pieces(crowded, revision).union(rows.select(self.schema.names))),
-            note={"replaces": list(map(str, crowded))},
+            note={**note, "replaces": list(map(str, crowded))},
         )
 
     def pieces(

@@ -15,8 +15,9 @@ _STATE = "struct<status: string, cmh_id: bigint>"
 class InventoryChanges(StreamJob):
     """Appends a row whenever an export shows a device in another state than the one before.
 
-    Exports must arrive whole and in order. A batch is compared with `states`, one row per device,
-    and never reads the log. First appearances are logged too, but left out of the result.
+    Exports must arrive whole and in order; one that is not newer than a logged change of one of its
+    devices stops the job. A batch is compared with `states`, one row per device, and never reads
+    the log. First appearances are logged too, but left out of the result.
     """
 
     inputs = ("assets_history",)
@@ -37,13 +38,16 @@ class InventoryChanges(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         known = self.states.read(before=batch_id).withColumn("in_batch", F.lit(False))
-        timeline = Window.partitionBy("ams_id").orderBy("export_date")
+        timeline = Window.partitionBy("ams_id").orderBy("export_date", F.desc("in_batch"))
+        is_change = F.expr("in_batch AND old IS DISTINCT FROM new")
+        refuse = F.raise_error("an export has arrived after a later state of one of its devices")
         with Scratch() as scratch:
             exported = _exported_states(batch, scratch).withColumn("in_batch", F.lit(True))
             changes = (
                 known.unionByName(exported)
                 .withColumn("old", F.lag("new").over(timeline))
-                .where("in_batch AND old IS DISTINCT FROM new")
+                .withColumn("overtaken", F.lead("in_batch").over(timeline).eqNullSafe(False))
+                .where(F.when(F.col("overtaken"), refuse).otherwise(is_change))
             )
             self.log.write(batch_id, changes)
         self.states.upsert(batch_id, self.log.read_revision(batch_id))

@@ -113,6 +113,8 @@ def test_an_export_is_compared_with_the_last_states_and_not_with_the_log(spark,
     logged = job.log.read_revision(1).select("ams_id", "old.cmh_id", "new.cmh_id")
     assert_rows(logged, [(1, 11, 10)])
     assert job.states.read_revision(1).count() == 1
+    with pytest.raises(Exception, match="arrived after a later state"):
+        job.apply_batch(frame(spark, "assets_history", listed(1, 30)), 2)
 
 
 def test_merging_an_export_writes_only_its_own_tickets(spark, tmp_path):
@@ -123,6 +125,8 @@ def test_merging_an_export_writes_only_its_own_tickets(spark, tmp_path):
     assert tickets.table.read_revision(1).count() == 1
     changed = tickets.changes_since(0).where("action != 'unchanged'")
     assert_rows(changed, [(9000, "A", day(7), "updated")])
+    with pytest.raises(ChangedInputError, match="another report"):
+        tickets.create(frame(spark, "closed_case_export", closures[1:]))
 
 
 def test_a_correction_with_the_same_row_count_reaches_the_summary(spark, tmp_path):
