@@ -13,7 +13,7 @@ from screenledger.sources.workspace import materialize
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Up to this many decisions are broadcast, which spares shuffling the texts. Each is under 100 bytes.
+# Up to this many decisions, of under 100 bytes each, are broadcast to spare shuffling the texts.
 BROADCAST_DECISIONS = 500_000
 
 

@@ -2,7 +2,7 @@
 
 A classifier gives every document a posterior over the domains. Each document then gets a
 nonnegative sampling rate, fitted so that the expected tokens of each domain meet its target.
-Everything runs in Spark's own functions; the driver sees one number per domain and pass.
+Everything runs in Spark's own functions; each pass collects one number per domain.
 """
 
 import math

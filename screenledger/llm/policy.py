@@ -43,8 +43,8 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 
 def domain_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `domain` of each reviewed `doc_id`: its language, unless it was found to be poor."""
-    reviews = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    """The `domain` of each labelled `doc_id`: its language, unless it was found to be poor."""
+    grades = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     domain = F.expr("CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END AS domain")
     languages = documents.select("doc_id", "lang").distinct()
-    return languages.join(reviews, "doc_id").select("doc_id", domain)
+    return languages.join(grades, "doc_id").select("doc_id", domain)

@@ -21,7 +21,7 @@ from screenledger.llm.corpus import bounded_sample, texts, words
 from screenledger.sources.workspace import Scratch
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
-# The vote patterns are counted on the driver; there are at most 4 ** MAX_LABELLERS of them.
+# The counts of the vote patterns are collected; there are at most 4 ** MAX_LABELLERS of them.
 MAX_LABELLERS = 10
 
 # Frequent function words of English, German, French and Spanish.

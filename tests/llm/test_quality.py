@@ -40,7 +40,7 @@ def test_a_fit_that_has_not_settled_is_reported(simulated):
         fit_label_model(tuple(accuracies), patterns, max_steps=2)
 
 
-def test_the_scorer_agrees_with_reviews_of_unseen_documents(spark):
+def test_the_scorer_agrees_with_the_labels_of_unseen_documents(spark):
     quality = {row["doc_id"]: row["quality"] for row in sample_rows("labels")}
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     model = fit_quality_model(documents(spark, [row for row in rows if row[0] not in quality]))
