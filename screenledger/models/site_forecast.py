@@ -32,7 +32,7 @@ def forecast_open_cases(feed: DataFrame, cutoff: dt.date) -> DataFrame:
 
     All sites share one linear model per day ahead, on their open cases by age and their recent
     level. A site's weight falls with its level, so that a large chain does not decide the fit.
-    Where all past outcomes are alike there is nothing to fit, and the cutoff day's count is repeated.
+    If all past outcomes are alike there is nothing to fit, and the cutoff day's count is repeated.
     """
     rows = usable_rows(feed, cutoff + dt.timedelta(days=HORIZON_DAYS)).where(not_null("cmh_id"))
     site_days = _site_days(rows, weekly_cutoffs(rows, cutoff))

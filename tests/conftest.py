@@ -17,8 +17,9 @@ def clock_of_the_samples():
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A failed task gets a second attempt, as on a cluster.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
