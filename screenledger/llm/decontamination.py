@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, texts, whole_text
+from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, least_id_first, texts, whole_text
+from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -42,50 +43,45 @@ _OPENERS = """
 """
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%\p{Sc}]"
 _ITEM = ["item_id", "item_hash", "item_tokens"]
-# What an indexed window takes in memory besides the bytes of its tokens: per row, and per token.
-_ROW_OVERHEAD, _TOKEN_OVERHEAD = 128, 32
+# The broadcast sieve has at most this many 64-bit cells, whatever the size of the benchmark.
+_SIEVE_CELLS = 1 << 21
 
 
 def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
-    window: int = 8,
-    min_matched_tokens: int = 13,
+    window: int = 13,
     min_item_tokens: int = 5,
     min_consistency: float = 0.9,
-    broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Pair each document with the items of `benchmark` (`item_id`, `text`) that it contains.
 
-    Matching windows of `window` tokens that keep the same offset form an alignment. It counts if
-    at least `min_consistency` of its slots agree: a value that the item repeats is repeated in
-    the document, and different names or units stay different. An item is contained if such
-    alignments cover `min_matched_tokens` of its tokens, or all of a shorter item. Returns
-    `doc_id`, `text_hash`, `item_id`, `matched_tokens`, `coverage` and `changed_slots`.
+    Matching windows of `window` tokens, or of all of a shorter item, form an alignment where they
+    keep the same offset. An item is contained if at least `min_consistency` of an alignment's
+    slots agree: a value that the item repeats is repeated in the document, and different names or
+    units stay different. Returns `doc_id`, `text_hash`, `item_id`, and the `matched_tokens`,
+    `coverage` and `changed_slots` of such alignments together.
 
-    The benchmark's windows are broadcast if they are measured to fit `broadcast_bytes`, and
-    shuffled otherwise.
+    A window that several items share is judged on its own and reported under the least of their
+    ids, so a stock phrase is never paired with every item that uses it. Only the windows that pass
+    a broadcast Bloom filter of bounded size are shuffled to the join.
 
     Case, punctuation and spacing are ignored, and long texts are read whole. Null and empty texts
     match nothing, nor do items below `min_item_tokens`, which ordinary prose would match by
-    chance. Items with equal texts are reported under their least id, and repeated documents once.
-    Null ids pass through, other columns are ignored, and either table may be empty.
+    chance. Items with equal texts count as the one with the least id, and repeated documents are
+    reported once. Null ids pass through, other columns are ignored, and either table may be empty.
     """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     index = materialize(_item_windows(items, window, min_item_tokens))
-    size = 2 * F.octet_length(F.concat_ws("", "item_fill")) + F.col("width") * _TOKEN_OVERHEAD
-    widths, index_bytes = index.agg(F.collect_set("width"), F.sum(size + _ROW_OVERHEAD)).first()
-    fits = (index_bytes or 0) <= broadcast_bytes
-    readings = _readings(texts(documents)).withColumn("width", F.explode(F.lit(widths or [window])))
-    windows = _windows(readings, DOCUMENT_KEY)
-    hits = windows.join(F.broadcast(index) if fits else index, "window_hash")
+    widths = index.agg(F.collect_set("width")).first()[0] or [window]
+    readings = _readings(texts(documents)).withColumn("width", F.explode(F.lit(widths)))
+    likely = _with_tokens(_sieved(_windows(readings), index), DOCUMENT_KEY)
     return (
-        _alignments(hits.where("shape = item_shape"))
+        _alignments(likely.join(index, "window_hash").where("shape = item_shape"))
         .where(_consistency(F.col("slots")) >= min_consistency)
         .groupBy(*DOCUMENT_KEY, *_ITEM)
         .agg(F.size(_union("covered")).alias("matched_tokens"), _union("slots").alias("slots"))
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched_tokens)))
         .selectExpr(
             *DOCUMENT_KEY,
             "item_id",
@@ -111,7 +107,7 @@ def contamination_report(documents: DataFrame, matches: DataFrame) -> DataFrame:
     return (
         texts(documents)
         .select("doc_id", key)
-        .join(found, "key", "left")
+        .transform(lookup, found, "key")
         .selectExpr(
             "doc_id",
             "item_ids IS NOT NULL AS contaminated",
@@ -155,25 +151,40 @@ def _readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def _windows(readings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every `width` consecutive tokens: their `shape` in the reading, and its `fill` of words."""
+def _windows(readings: DataFrame) -> DataFrame:
+    """The `position` and `window_hash` of every `width` consecutive tokens."""
     last = F.size("words") - F.col("width") + 1
     return (
         readings.where(last >= 1)
+        .withColumn("hashes", F.transform("reading", lambda token: F.xxhash64(token)))
         .withColumn("position", F.explode(F.sequence(F.lit(1), last)))
-        .select(
-            *keep,
-            "kind",
-            "position",
-            F.slice("reading", F.col("position"), F.col("width")).alias("shape"),
-            F.slice("words", F.col("position"), F.col("width")).alias("fill"),
-        )
-        .withColumn("window_hash", F.xxhash64("kind", "shape"))
+        .withColumn("window_hash", F.expr("xxhash64(kind, slice(hashes, position, width))"))
+    )
+
+
+def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All windows whose hash is in `index`, and few others. A hash sets three bits of one cell."""
+    cell = F.pmod("window_hash", F.lit(_SIEVE_CELLS))
+    bits = F.expr(" | ".join(f"1L << int(window_hash >> {shift} & 63)" for shift in (32, 40, 48)))
+    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return windows.join(F.broadcast(sieve), passes)
+
+
+def _with_tokens(windows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Cut out each window's `shape` in the reading, and the words that `fill` it."""
+    return windows.selectExpr(
+        *keep,
+        "kind",
+        "position",
+        "window_hash",
+        "slice(reading, position, width) AS shape",
+        "slice(words, position, width) AS fill",
     )
 
 
 def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """The windows to search for.
+    """The windows to search for: one for each shape and way in which its slots repeat.
 
     A template window with under a third of plain words would match any table of figures or list
     of names, so such a stretch is only searched for literally.
@@ -185,19 +196,25 @@ def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFr
         .withColumn("width", F.least("item_tokens", F.lit(window)))
     )
     plain_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
+    repeats = F.transform("fill", lambda word: F.array_position("fill", word))
+    origin = least_id_first(*_ITEM, "item_position", "item_fill")
     return (
-        _windows(readings, [*_ITEM, "width"])
+        _with_tokens(_windows(readings), [*_ITEM, "width"])
         .where(3 * plain_words >= F.col("width"))
+        .withColumn("repeats", repeats)
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "shape", "fill")})
-        .drop("kind")
+        .groupBy("window_hash", "width", "item_shape", "repeats")
+        .agg(F.min(origin).alias("origin"), (F.count("*") > 1).alias("is_shared"))
+        .select("window_hash", "width", "item_shape", "is_shared", "origin.*")
     )
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per alignment, the item's `covered` positions and the distinct fillings of its `slots`."""
+    alignment = F.expr("struct(kind, position - item_position, if(is_shared, position, 0))")
     positions = F.expr("sequence(item_position, item_position + width - 1)")
     slots = F.filter(F.arrays_zip("shape", "item_fill", "fill"), lambda slot: _is_slot(slot.shape))
-    return hits.groupBy(*DOCUMENT_KEY, *_ITEM, "kind", F.expr("position - item_position")).agg(
+    return hits.groupBy(*DOCUMENT_KEY, *_ITEM, alignment).agg(
         _union(positions).alias("covered"), _union(slots).alias("slots")
     )
 

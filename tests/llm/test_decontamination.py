@@ -41,10 +41,11 @@ def benchmark(spark, rows):
     return with_clashing_columns(frame(spark, "item_id long, text string", rows))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["shuffled", "broadcast"])
-def test_copies_variants_and_odd_rows(spark, broadcast_bytes):
+@pytest.mark.parametrize("cells", [1, 1 << 21], ids=["saturated sieve", "sparse sieve"])
+def test_copies_variants_and_odd_rows(spark, monkeypatch, cells):
+    monkeypatch.setattr("screenledger.llm.decontamination._SIEVE_CELLS", cells)
     corpus = documents(spark, [*enumerate(text for text, *_ in CASES), *odd_rows()])
-    matches = benchmark_matches(corpus, benchmark(spark, ITEMS), broadcast_bytes=broadcast_bytes)
+    matches = benchmark_matches(corpus, benchmark(spark, ITEMS))
     report = contamination_report(corpus, matches)
     expected = [(n, bool(ids), ids, changed) for n, (_, ids, changed) in enumerate(CASES)]
     expected += [(doc_id, False, [], 0) for doc_id, _ in odd_rows()]
@@ -52,6 +53,16 @@ def test_copies_variants_and_odd_rows(spark, broadcast_bytes):
     assert "Python" not in physical_plan(report) and "Arrow" not in physical_plan(report)
 
 
+def test_a_passage_that_many_items_share_is_not_paired_with_each(spark):
+    opening = "Read the note that Ana left for Bo and then pick the best answer below."
+    items = [(n, f"{opening} {n * 'z'} {prose(n, 20)}") for n in range(1, 300)]
+    items += [(300, ORIGINAL), (301, QUESTION.format("Ana", "Bo", "Cy", 3, 4, "km", "km"))]
+    texts = [opening, items[41][1], QUESTION.format("Di", "Ed", "Flo", 5, 6, "feet", "feet")]
+    matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, items))
+    expected = [(0, 1), (1, 1), (1, 42), (2, 300), (2, 301)]
+    assert_rows(matches.select("doc_id", "item_id"), expected)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
     corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
