@@ -13,7 +13,7 @@ from screenledger.operators.day_masks import pack_days, total_days, unpack_runs
 from screenledger.operators.ranking import top_per_group
 from screenledger.operators.spans import consecutive_days
 from screenledger.reports.cases import usable_rows
-from screenledger.reports.dimensions import with_ranking
+from screenledger.reports.dimensions import site_rankings, with_ranking
 
 _BASELINE_DAYS = 7
 
@@ -142,9 +142,8 @@ def worst_sites_by_rank(
         .agg(total_days("days").alias("asset_days"), F.count_distinct("asset_id").alias("assets"))
     )
     order = [F.desc("asset_days"), F.asc("cmh_id")]
-    return top_per_group(
-        with_ranking(sites, accounts), ["ranking"], order, limit, F.col("asset_days")
-    ).selectExpr(
+    ranked = sites.join(site_rankings(accounts), "cmh_id", "left")
+    return top_per_group(ranked, ["ranking"], order, limit, F.col("asset_days")).selectExpr(
         "ranking", "place", "cmh_id", "asset_days", "assets", "asset_days / group_total AS share"
     )
 
