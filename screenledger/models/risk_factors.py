@@ -1,12 +1,11 @@
 """How site ranking, platform and weekends each change the odds that a screen is down."""
 
-import warnings
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit
+from screenledger.models.logistic import fit_logistic
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days, unpack_days
 from screenledger.reports.dimensions import registered_types, with_platforms, with_ranking
 from screenledger.reports.screen_days import identified_screens, with_down_days
@@ -17,7 +16,6 @@ TERMS = ("intercept", "ranking", "weekend", "android")
 PENALTY = 0.0005
 
 _SCHEMA = "term string, odds_ratio double, screen_days bigint"
-_MAX_STEPS = 100
 
 
 def outage_risk_factors(
@@ -41,7 +39,7 @@ def outage_risk_factors(
     if len({cell.down for cell in counted}) < 2:
         return cells.sparkSession.createDataFrame([], _SCHEMA)
     *terms, outcomes, counts = np.array(counted, float).T
-    odds_ratios = np.exp(_fit_logistic(np.column_stack(terms), outcomes, counts, penalty))
+    odds_ratios = np.exp(fit_logistic(np.column_stack(terms), outcomes, counts, penalty))
     rows = ({"term": term, "odds_ratio": float(odds)} for term, odds in zip(TERMS, odds_ratios))
     return cells.agg(F.sum("count").alias("screen_days")).select(emit(*rows), "screen_days")
 
@@ -70,31 +68,3 @@ def outcome_counts(
         .groupBy("ranking", (F.weekday("date") >= 5).alias("weekend"), "android", "down")
         .count()
     )
-
-
-def _fit_logistic(
-    terms: np.ndarray, outcomes: np.ndarray, counts: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Newton's method with step halving, which reaches the optimum to machine precision."""
-    weights = counts / counts.sum()
-    ridge = np.diag([0.0] + [2 * penalty] * (terms.shape[1] - 1))
-
-    def loss(coefficients: np.ndarray) -> float:
-        log_odds = terms @ coefficients
-        misfit = weights @ (np.logaddexp(0, log_odds) - outcomes * log_odds)
-        return misfit + coefficients @ ridge @ coefficients / 2
-
-    coefficients = np.zeros(terms.shape[1])
-    for _ in range(_MAX_STEPS):
-        chances = 1 / (1 + np.exp(-terms @ coefficients))
-        gradient = terms.T @ (weights * (chances - outcomes)) + ridge @ coefficients
-        curvature = (terms.T * (weights * chances * (1 - chances))) @ terms + ridge
-        step = np.linalg.solve(curvature, gradient)
-        while loss(coefficients - step) > loss(coefficients) + 1e-14:
-            step /= 2
-        coefficients -= step
-        if np.abs(step).max() < 1e-12:
-            break
-    else:
-        warnings.warn(f"the risk factors have not settled after {_MAX_STEPS} steps", stacklevel=2)
-    return coefficients
