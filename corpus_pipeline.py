@@ -12,20 +12,25 @@ from screenledger.llm import decontamination, exact_dedup, mixing, policy, simha
 from screenledger.llm.corpus import read_corpus_table
 from screenledger.sources.workspace import Scratch
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach the toxicity threshold."""
+    _use_small_batches(spark)
     labels = policy.training_labels(read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.fit_toxicity_model(docs, labels).drop_toxic(docs, policy.TOXICITY_THRESHOLD)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of equal texts."""
+    _use_small_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of linked SimHash fingerprints."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(
         docs, shingle_words=policy.SHINGLE_WORDS, max_distance=policy.MAX_BIT_DISTANCE
     )
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session names a size of its own.
+
+    Python workers keep the memory of their largest batch through all later stages.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
