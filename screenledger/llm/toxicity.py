@@ -10,9 +10,8 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -20,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from screenledger.llm import transducers
 from screenledger.llm.corpus import labelled_texts, whole_text
 from screenledger.llm.transducers import HARM, HIT, INSULT, WORD, Transducer
+from screenledger.models.logistic import fit_logistic
 from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import Scratch
 
@@ -41,6 +41,8 @@ _SEED_WORDS = {
 }
 SEED_LEXICON = {term: kind for kind, terms in _SEED_WORDS.items() for term in terms.split()}
 
+# Just enough to keep the calibration finite when the labelled texts are separable.
+_PENALTY = 1e-5
 _CLASSES = (("toxic", 1), ("clean", 0))
 _STEM_LENGTHS = range(3, 9)
 _TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,:\"“”«»]")
@@ -158,12 +160,12 @@ def fit_toxicity_model(
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     model = ToxicityModel(dict.fromkeys(learn_insults(examples), INSULT) | SEED_LEXICON)
-    with Scratch() as scratch:
-        matched = scratch.store(examples.select("toxic", model.matches().alias("matches")))
-        features = array_to_vector(F.array(*_features())).alias("features")
-        regression = LogisticRegression(labelCol="toxic", regParam=1e-4, tol=1e-4)
-        fitted = regression.fit(matched.select("toxic", features))
-    return ToxicityModel(model.lexicon, fitted.intercept, tuple(map(float, fitted.coefficients)))
+    matched = examples.select("toxic", model.matches().alias("matches"))
+    # At most one cell of four numbers per training row is collected.
+    cells = np.array(sorted(matched.groupBy(*_features(), "toxic").count().collect()))
+    terms = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
+    intercept, *weights = fit_logistic(terms, cells[:, -2], cells[:, -1], _PENALTY).tolist()
+    return ToxicityModel(model.lexicon, intercept, tuple(weights))
 
 
 def learn_insults(
