@@ -47,6 +47,8 @@ _RESULT = pa.schema(
 )
 _EARLIEST_FIRST = [(name, "ascending") for name in ("doc_id", "block", "start")]
 _RUNS_AT_ONCE = 4096
+# Blocks are compressed once but stored and shuffled three times, which repays a slower level.
+_ZSTD_LEVEL = 6
 # What a row adds to a block besides its text: its id and its length.
 _ROW_BYTES = 16
 
@@ -128,7 +130,7 @@ def _pack(block_bytes: int, batches: Batches) -> Batches:
             {
                 "doc_ids": pa.array([[row["doc_id"] for row in rows]], pa.list_(pa.int64())),
                 "lengths": [[len(row["text"]) for row in rows]],
-                "data": [zstandard.compress(b"".join(row["text"] for row in rows), 1)],
+                "data": [zstandard.compress(b"".join(row["text"] for row in rows), _ZSTD_LEVEL)],
             }
         )
 

@@ -43,9 +43,9 @@ def sort_suffixes(
 def anchored_runs(data: bytes, lengths: np.ndarray, width: int) -> dict[str, np.ndarray]:
     """Cut the `width`-byte windows of the texts laid end to end in `data` into runs.
 
-    A window's anchor is the least hash among its substrings of a third of its width, the leftmost
-    on ties. Equal windows thus have the same anchor at the same offset. A run is a stretch of
-    `windows` from `start` on that share one anchor position, which lies `lead` bytes into the
+    A window's anchor is the least hash among its substrings of a quarter of its width, the
+    leftmost on ties. Equal windows thus have the same anchor at the same offset. A run is a stretch
+    of `windows` from `start` on that share one anchor position, which lies `lead` bytes into the
     first of them. No window crosses from one text into the next.
     """
     content = np.frombuffer(data, np.uint8)
@@ -81,7 +81,7 @@ def unfold(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slice_runs(content: np.ndarray, width: int, offset: int) -> np.ndarray:
-    anchor_bytes = max(width // 3, 1)
+    anchor_bytes = max(width // 4, 1)
     hashes = _scramble(_slide(content.astype(np.uint64), anchor_bytes, _hash_pair))
     ranked = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     least = _slide(ranked, width - anchor_bytes + 1, np.minimum)
