@@ -10,7 +10,9 @@ neighbouring suffixes travel together as one run; the passes over the bytes foll
    text of most of the corpus is never sorted.
 3. The other runs are sorted, first within their block and then across the corpus, and only the
    first occurrence of each window is passed on.
-4. Each block loses the windows that entered the sort and did not come out of it.
+4. A crowded anchor is salted for that sort. What is left of its salts is sorted once more, dealt
+   out window by window, so neither a frequent anchor nor a frequent window piles up in one task.
+5. Each block loses the windows that entered the sort and did not come out of it.
 
 Hashes only bring suffixes together. Whether they are equal is always decided by their bytes.
 """
@@ -36,7 +38,7 @@ from screenledger.sources.workspace import Scratch, materialize
 
 _BLOCK = "doc_ids array<long>, lengths array<long>, data binary"
 _RUN = "anchor long, start int, windows int, lead int, block long"
-_RUN_WITH_TEXT = f"{_RUN}, doc_id long, text binary"
+_RUN_WITH_TEXT = f"crowded boolean, {_RUN}, doc_id long, text binary"
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -70,15 +72,15 @@ def remove_repeated_passages(
     *,
     threshold: int = 100,
     block_bytes: int = 1 << 20,
-    crowd_limit: int = 1 << 14,
+    crowd_limit: int = 1 << 12,
 ) -> DataFrame:
     """Remove every UTF-8 byte covered by a `threshold`-byte string that also starts earlier.
 
     Earlier means in a document with a lesser id, or before it in the same one. Strings are judged
     on the input, may overlap, and never cross documents. Returns one row per input row: `doc_id`,
     `n_bytes`, the maximal removed `spans` (`start` and exclusive `end`) and the `kept` bytes,
-    which may hold parts of characters. An anchor with more than `crowd_limit` runs has its windows
-    dealt out one by one; neither that nor `block_bytes` affects the result.
+    which may hold parts of characters. An anchor with more than `crowd_limit` runs is split into
+    groups of about that size; neither that nor `block_bytes` affects the result.
 
     Null texts are empty, texts below the threshold stay whole, and long ones are read whole. Null
     ids come last. Rows with equal ids are separate documents in their stored order, so the second
@@ -93,15 +95,7 @@ def remove_repeated_passages(
         .withColumn("block", F.monotonically_increasing_id())
     )
     contested = _runs_with_shared_anchors(blocks, threshold, crowd_limit)
-    firsts = materialize(
-        blocks.join(contested, "block")
-        .mapInArrow(partial(_sort_within_blocks, threshold), _RUN_WITH_TEXT)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_first_occurrences, threshold), _RUN_WITH_TEXT)
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
-    )
+    firsts = _firsts_per_block(blocks.join(contested, "block"), threshold)
     return (
         blocks.join(contested, "block", "left")
         .join(firsts, "block", "left")
@@ -110,18 +104,48 @@ def remove_repeated_passages(
 
 
 def _runs_with_shared_anchors(blocks: DataFrame, threshold: int, crowd_limit: int) -> DataFrame:
-    """Per block, the list of its `contested` runs: those whose anchor occurs more than once."""
+    """Per block, the list of its `contested` runs: those whose anchor occurs more than once.
+
+    The anchor of a `crowded` run is salted by its block.
+    """
     with Scratch() as scratch:
         runs = scratch.store(blocks.mapInArrow(partial(_find_runs, threshold), _RUN))
         shared = scratch.store(
             runs.groupBy("anchor")
             .count()
             .where("count > 1")
-            .select("anchor", (F.col("count") > crowd_limit).alias("crowded"))
+            .select("anchor", F.ceil(F.col("count") / crowd_limit).alias("salts"))
+        )
+        run = F.struct("crowded", "anchor", "start", "windows", "lead")
+        return materialize(
+            lookup(runs, shared, "anchor", "inner")
+            .withColumn("crowded", F.col("salts") > 1)
+            .withColumn("anchor", F.expr("anchor ^ pmod(xxhash64(block), salts)"))
+            .groupBy("block")
+            .agg(F.collect_list(run).alias("contested"))
+        )
+
+
+def _firsts_per_block(contested_blocks: DataFrame, threshold: int) -> DataFrame:
+    """Per block, the runs of contested windows that occur nowhere earlier: its `firsts`."""
+    runs = contested_blocks.mapInArrow(partial(_sort_within_blocks, threshold), _RUN_WITH_TEXT)
+    needed_again = {name: F.when(F.col("crowded"), F.col(name)) for name in ("anchor", "text")}
+    with Scratch() as scratch:
+        survivors = scratch.store(_sort_across_blocks(runs, threshold).withColumns(needed_again))
+        singles = survivors.where("crowded").mapInArrow(
+            partial(_single_windows, threshold), _RUN_WITH_TEXT
+        )
+        return materialize(
+            survivors.where("NOT crowded")
+            .union(_sort_across_blocks(singles, threshold))
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
         )
-        run = F.struct("anchor", "start", "windows", "lead", "crowded")
-        contested = lookup(runs, shared, "anchor", "inner")
-        return materialize(contested.groupBy("block").agg(F.collect_list(run).alias("contested")))
+
+
+def _sort_across_blocks(runs: DataFrame, threshold: int) -> DataFrame:
+    by_anchor = runs.repartition("anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(partial(_first_occurrences, threshold), _RUN_WITH_TEXT)
 
 
 def _pack(block_bytes: int, batches: Batches) -> Batches:
@@ -158,19 +182,12 @@ def _find_runs(threshold: int, batches: Batches) -> Batches:
 def _sort_within_blocks(threshold: int, batches: Batches) -> Batches:
     """Send on each window once per block at most, however often the block repeats it."""
     for block, contested in _unpack(batches, "contested"):
-        crowded = contested["crowded"]
-        usual_runs = _with_text(block, contested.filter(pc.invert(crowded)), threshold)
-        yield from _first_occurrences(threshold, usual_runs)
-        crowded_runs = _with_text(block, contested.filter(crowded), threshold)
-        for runs in _first_occurrences(threshold, crowded_runs):
-            yield _single_windows(runs, threshold)
+        yield from _first_occurrences(threshold, _with_text(block, contested, threshold))
 
 
 def _with_text(block: _Block, runs: pa.RecordBatch, threshold: int) -> Batches:
     """The runs in the order of their anchors, with their document and the bytes they cover."""
-    ordered = runs.drop_columns("crowded").sort_by("anchor")
-    for first in range(0, ordered.num_rows, _RUNS_AT_ONCE):
-        part = ordered.slice(first, _RUNS_AT_ONCE)
+    for part in _portions([runs.sort_by("anchor")]):
         start, stop = _window_ranges(part)
         yield (
             part.append_column("block", pa.repeat(block.number, part.num_rows))
@@ -208,12 +225,19 @@ def _trim_to_firsts(runs: pa.RecordBatch, threshold: int) -> pa.RecordBatch:
     return _parts(runs, run[edges[kept]], step[edges[kept]], sizes[kept], threshold)
 
 
-def _single_windows(runs: pa.RecordBatch, threshold: int) -> pa.RecordBatch:
+def _single_windows(threshold: int, batches: Batches) -> Batches:
     """Make each window a run that is anchored by the hash of all its bytes."""
-    run, step = unfold(runs["windows"].to_numpy())
-    singles = _parts(runs, run, step, np.ones_like(run), threshold)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, singles["text"].to_pylist()), np.uint64)
-    return _replace(singles, anchor=hashes.view(np.int64), lead=np.zeros_like(run))
+    for runs in _portions(batches):
+        run, step = unfold(runs["windows"].to_numpy())
+        singles = _parts(runs, run, step, np.ones_like(run), threshold)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, singles["text"].to_pylist()), np.uint64)
+        yield _replace(singles, anchor=hashes.view(np.int64), lead=np.zeros_like(run))
+
+
+def _portions(batches: Batches) -> Batches:
+    for runs in batches:
+        for first in range(0, runs.num_rows, _RUNS_AT_ONCE):
+            yield runs.slice(first, _RUNS_AT_ONCE)
 
 
 def _parts(
@@ -275,8 +299,9 @@ def _window_ranges(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _joined_text(runs: pa.RecordBatch) -> tuple[bytes, np.ndarray]:
     """The runs' bytes laid end to end, and where each run starts in them."""
-    _, offsets, data = runs["text"].cast(pa.large_binary()).buffers()
-    return data.to_pybytes(), np.frombuffer(offsets, np.int64)[runs["text"].offset :]
+    text = runs["text"].cast(pa.large_binary())
+    _, offsets, data = text.buffers()
+    return data.to_pybytes(), np.frombuffer(offsets, np.int64)[text.offset :]
 
 
 def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

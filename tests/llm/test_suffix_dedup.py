@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from screenledger.llm import plans
+from screenledger.llm import plans, suffix_dedup
 from screenledger.llm.suffix_dedup import remove_repeated_passages
 from screenledger.llm.suffix_sort import anchored_runs, sort_suffixes, unfold
 from tests.llm.support import documents, odd_rows, prose, sample_rows
@@ -78,6 +79,28 @@ def test_blocks_batches_and_crowded_anchors_change_nothing(spark, threshold, cro
     assert_same_rows(result, list(brute_force(rows, threshold)))
 
 
+def test_a_passage_in_every_block_forms_no_large_group(spark, monkeypatch):
+    sort_across_blocks, largest_groups = suffix_dedup._sort_across_blocks, []
+
+    def measured(runs, threshold):
+        largest_groups.append(runs.groupBy("anchor").count().agg({"count": "max"}).first()[0])
+        return sort_across_blocks(runs, threshold)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_across_blocks", measured)
+    rows = [(n, f"{prose(n, 5)} {prose('shared', 25)} {prose(-n, 5)}") for n in range(900)]
+    result = found(spark, rows, block_bytes=1, crowd_limit=30)
+    assert_same_rows(result, list(brute_force(rows, 100)))
+    assert len(largest_groups) == 2 and max(largest_groups) <= 60
+
+
+def test_thousands_of_runs_are_cut_into_their_own_windows():
+    contents = [b"%05d" % n for n in range(10_000)]
+    run = {"anchor": 0, "start": 0, "windows": 2, "lead": 1}
+    runs = pa.RecordBatch.from_pylist([run | {"text": content} for content in contents])
+    singles = pa.concat_batches(suffix_dedup._single_windows(4, [runs]))
+    assert singles["text"].to_pylist() == [it[n : n + 4] for it in contents for n in (0, 1)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert found(spark, []) == []
 
