@@ -1,10 +1,10 @@
 """Finding benchmark items in a corpus, even after their numbers, names or units were changed.
 
 A text is read in two ways. Its template has typed placeholders in place of numbers, names and
-units, so "Ana walks 3 km" and "Bo walks 12 miles" read alike. Its literal reading only folds case,
-which finds copies whose capitals no longer tell which words are names. Windows of both readings
-are hash-joined with the benchmark's, and a template match counts only if its slots are filled
-consistently. Everything runs in Spark's own functions.
+units, so "Ana walks 3 km" and "Mary Jo walks twenty-one miles" read alike. Its literal reading only
+folds case, which finds copies whose capitals no longer tell which words are names. Windows of both
+readings are hash-joined with the benchmark's, and a template match counts only if its slots are
+filled consistently. Everything runs in Spark's own functions.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,9 @@ _OPENERS = """
     the their then there these they this those to was we were what when where which while who why
     will with you your
 """
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%\p{Sc}]"
+_LETTER = r"[\p{L}\p{M}]"
+_DIGITS = r"[0-9]+(?:[.,][0-9]+)*+"
+_TOKEN = rf"{_LETTER}+|{_DIGITS}|[%\p{{Sc}}]"
 _ITEM = ["item_id", "item_hash", "item_tokens"]
 # The broadcast sieve has at most this many 64-bit cells, whatever the size of the benchmark.
 _SIEVE_CELLS = 1 << 21
@@ -60,8 +62,9 @@ def benchmark_matches(
     Matching windows of `window` tokens, or of all of a shorter item, form an alignment where they
     keep the same offset. An item is contained if at least `min_consistency` of an alignment's
     slots agree: a value that the item repeats is repeated in the document, and different names or
-    units stay different. Returns `doc_id`, `text_hash`, `item_id`, and the `matched_tokens`,
-    `coverage` and `changed_slots` of such alignments together.
+    units stay different. A name or number of several words fills one slot. Returns `doc_id`,
+    `text_hash`, `item_id`, and the `matched_tokens`, `coverage` and `changed_slots` of such
+    alignments together; where the item's two readings differ in length, the greater of each.
 
     A window that several items share is judged on its own and reported under the least of their
     ids, so a stock phrase is never paired with every item that uses it. Only the windows that pass
@@ -82,13 +85,13 @@ def benchmark_matches(
         .where(_consistency(F.col("slots")) >= min_consistency)
         .groupBy(*DOCUMENT_KEY, *_ITEM)
         .agg(F.size(_union("covered")).alias("matched_tokens"), _union("slots").alias("slots"))
-        .selectExpr(
-            *DOCUMENT_KEY,
-            "item_id",
-            "matched_tokens",
-            "matched_tokens / item_tokens AS coverage",
-            "size(filter(slots, slot -> slot.fill != slot.item_fill)) AS changed_slots",
+        .groupBy(*DOCUMENT_KEY, "item_id", "item_hash")
+        .agg(
+            F.expr("max(matched_tokens) AS matched_tokens"),
+            F.expr("max(matched_tokens / item_tokens) AS coverage"),
+            F.expr("max(size(filter(slots, it -> it.fill != it.item_fill))) AS changed_slots"),
         )
+        .drop("item_hash")
     )
 
 
@@ -127,11 +130,22 @@ def _is_among(word: Column, vocabulary: str) -> Column:
     return word.isin(vocabulary.upper().split())
 
 
+def _one_of(vocabulary: str) -> str:
+    return f"(?i:{'|'.join(filter(str.isalpha, vocabulary.split()))})(?!{_LETTER})"
+
+
+def _template_token() -> str:
+    """The pattern of a token that takes "Mary Jo", "twenty-one" or "3/4" as a whole."""
+    name = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of(_OPENERS + _NUMBER_WORDS + _UNITS)}){_LETTER}++"
+    number = f"(?=[a-zA-Z]{{3}}){_one_of(_NUMBER_WORDS)}"
+    return f"{name}(?:[ -]{name})*+|(?:{_DIGITS}|{number})(?:[ -]{number}|/{_DIGITS})*+|{_TOKEN}"
+
+
 def _placeholder(token: Column, word: Column) -> Column:
     """The typed placeholder for a token, or else its case-folded `word`."""
-    initial = F.ascii(token)
+    initial, head = F.ascii(token), F.substring_index(F.substring_index(word, " ", 1), "-", 1)
     return (
-        F.when(initial.between(ord("0"), ord("9")) | _is_among(word, _NUMBER_WORDS), NUMBER)
+        F.when(initial.between(ord("0"), ord("9")) | _is_among(head, _NUMBER_WORDS), NUMBER)
         .when(_is_among(word, _UNITS), UNIT)
         .when((initial == F.ascii(word)) & (token != word) & ~_is_among(word, _OPENERS), NAME)
         .otherwise(word)
@@ -143,11 +157,15 @@ def _readings(rows: DataFrame) -> DataFrame:
 
     Folding to upper case also equates "ß" with "SS", which folding to lower case would not.
     """
+    literal = F.expr("struct(literal AS words, literal AS reading)")
+    template = F.expr("struct(folded AS words, template AS reading)")
     return (
-        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.upper(token)))
-        .withColumn("template", F.zip_with("tokens", "words", _placeholder))
-        .select("*", F.posexplode(F.array("words", "template")).alias("kind", "reading"))
+        rows.withColumn("literal", F.regexp_extract_all(F.upper("text"), F.lit(_TOKEN), 0))
+        .withColumn("tokens", F.regexp_extract_all("text", F.lit(_template_token()), 0))
+        .withColumn("folded", F.transform("tokens", lambda token: F.upper(token)))
+        .withColumn("template", F.zip_with("tokens", "folded", _placeholder))
+        .select(*rows.columns, F.posexplode(F.array(literal, template)).alias("kind", "read"))
+        .select(*rows.columns, "kind", "read.*")
     )
 
 
@@ -210,10 +228,18 @@ def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFr
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per alignment, the item's `covered` positions and the distinct fillings of its `slots`."""
+    """Per alignment, the item's `covered` positions and the distinct fillings of its `slots`.
+
+    Several words at either end of an item may have run into the text around it, and are no filling.
+    """
+
+    def is_filling(slot: Column, place: Column) -> Column:
+        at_end = (F.col("item_position") + place).isin(1, F.col("item_tokens"))
+        return _is_slot(slot.shape) & ~(at_end & slot.fill.rlike("[ -]"))
+
     alignment = F.expr("struct(kind, position - item_position, if(is_shared, position, 0))")
     positions = F.expr("sequence(item_position, item_position + width - 1)")
-    slots = F.filter(F.arrays_zip("shape", "item_fill", "fill"), lambda slot: _is_slot(slot.shape))
+    slots = F.filter(F.arrays_zip("shape", "item_fill", "fill"), is_filling)
     return hits.groupBy(*DOCUMENT_KEY, *_ITEM, alignment).agg(
         _union(positions).alias("covered"), _union(slots).alias("slots")
     )

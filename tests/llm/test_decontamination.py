@@ -27,6 +27,12 @@ CASES = [
     (ORIGINAL.title(), [1], 0),
     (QUESTION.format("Émile", "Kim", "Émile", "1,200.5", "seven", "miles", "miles"), [1], 5),
     (QUESTION.format("Bo", "Ana", "Bo", 9, 9, "km", "km"), [1], 4),
+    (QUESTION.format("Mary Jo", "Li Na", "Mary Jo", "twenty-one", "3/4", "km", "km"), [1], 4),
+    (QUESTION.format("Cy", "Jean-Luc", "Cy", "2 million", "Two dozen", "km", "km"), [1], 4),
+    ("Yesterday " + QUESTION.format("Cy", "Di", "Cy", 5, 6, "km", "km"), [1], 4),
+    (f"Yesterday {ORIGINAL}", [1], 0),
+    (QUESTION.format("Mary Jo", "Li Na", "Mary Lou", "twenty-one", "3/4", "km", "km"), [], 0),
+    ("Mary " * 50_000 + "one " * 50_000, [], 0),
     (" ".join(ORIGINAL.split()[:13]), [1], 0),
     (f"{prose('long', 50_000)} {SHORT.upper()} {FIGURES}", [2, 3], 0),
     (" ".join(ORIGINAL.split()[:12]), [], 0),
@@ -63,6 +69,13 @@ def test_a_passage_that_many_items_share_is_not_paired_with_each(spark):
     assert_rows(matches.select("doc_id", "item_id"), expected)
 
 
+def test_an_item_with_slots_of_several_words_is_covered_whole_and_reported_once(spark):
+    item = QUESTION.format("Mary Jo", "Li Na", "Mary Jo", "twenty-one", "3/4", "km", "km")
+    corpus = documents(spark, enumerate([item, item.lower(), ORIGINAL]))
+    matches = benchmark_matches(corpus, benchmark(spark, [(1, item)])).drop("text_hash")
+    assert_rows(matches, [(0, 1, 31, 1.0, 0), (1, 1, 31, 1.0, 0), (2, 1, 25, 1.0, 4)])
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
     corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
