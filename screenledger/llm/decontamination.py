@@ -43,7 +43,6 @@ _OPENERS = """
 """
 _LETTER = r"[\p{L}\p{M}]"
 _DIGITS = r"[0-9]+(?:[.,][0-9]+)*+"
-_TOKEN = rf"{_LETTER}+|{_DIGITS}|[%\p{{Sc}}]"
 _ITEM = ["item_id", "item_hash", "item_tokens"]
 # The broadcast sieve has at most this many 64-bit cells, whatever the size of the benchmark.
 _SIEVE_CELLS = 1 << 21
@@ -135,10 +134,11 @@ def _one_of(vocabulary: str) -> str:
 
 
 def _template_token() -> str:
-    """The pattern of a token that takes "Mary Jo", "twenty-one" or "3/4" as a whole."""
+    """The pattern of a word, number or unit sign. "Mary Jo", "twenty-one" and "3/4" stay whole."""
     name = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of(_OPENERS + _NUMBER_WORDS + _UNITS)}){_LETTER}++"
     number = f"(?=[a-zA-Z]{{3}}){_one_of(_NUMBER_WORDS)}"
-    return f"{name}(?:[ -]{name})*+|(?:{_DIGITS}|{number})(?:[ -]{number}|/{_DIGITS})*+|{_TOKEN}"
+    quantity = f"(?:{_DIGITS}|{number})(?:[ -]{number}|/{_DIGITS})*+"
+    return rf"(?! )(?:{name}(?:[ -]{name})*+|{quantity}|{_LETTER}+|[%\p{{Sc}}])"
 
 
 def _placeholder(token: Column, word: Column) -> Column:
@@ -157,12 +157,13 @@ def _readings(rows: DataFrame) -> DataFrame:
 
     Folding to upper case also equates "ß" with "SS", which folding to lower case would not.
     """
+    spaced = "replace(replace(array_join(folded, ' '), '-', ' '), '/', ' ')"
     literal = F.expr("struct(literal AS words, literal AS reading)")
     template = F.expr("struct(folded AS words, template AS reading)")
     return (
-        rows.withColumn("literal", F.regexp_extract_all(F.upper("text"), F.lit(_TOKEN), 0))
-        .withColumn("tokens", F.regexp_extract_all("text", F.lit(_template_token()), 0))
+        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_template_token()), 0))
         .withColumn("folded", F.transform("tokens", lambda token: F.upper(token)))
+        .withColumn("literal", F.expr(f"if(size(folded) = 0, folded, split({spaced}, ' '))"))
         .withColumn("template", F.zip_with("tokens", "folded", _placeholder))
         .select(*rows.columns, F.posexplode(F.array(literal, template)).alias("kind", "read"))
         .select(*rows.columns, "kind", "read.*")
