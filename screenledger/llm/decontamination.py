@@ -52,18 +52,20 @@ def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
-    window: int = 13,
+    window: int = 8,
+    min_matched_tokens: int = 13,
     min_item_tokens: int = 5,
     min_consistency: float = 0.9,
 ) -> DataFrame:
     """Pair each document with the items of `benchmark` (`item_id`, `text`) that it contains.
 
     Matching windows of `window` tokens, or of all of a shorter item, form an alignment where they
-    keep the same offset. An item is contained if at least `min_consistency` of an alignment's
-    slots agree: a value that the item repeats is repeated in the document, and different names or
-    units stay different. A name or number of several words fills one slot. Returns `doc_id`,
-    `text_hash`, `item_id`, and the `matched_tokens`, `coverage` and `changed_slots` of such
-    alignments together; where the item's two readings differ in length, the greater of each.
+    keep the same offset. It counts if at least `min_consistency` of its slots agree: a value that
+    the item repeats is repeated in the document, and different names or units stay different. A
+    name or number of several words fills one slot. An item is contained if such alignments together
+    cover `min_matched_tokens` of its tokens, or all of a shorter item, so a copy may be broken by
+    edits. Returns `doc_id`, `text_hash`, `item_id`, `matched_tokens`, `coverage` and
+    `changed_slots`; where the item's two readings differ in length, the greater of each.
 
     A window that several items share is judged on its own and reported under the least of their
     ids, so a stock phrase is never paired with every item that uses it. Only the windows that pass
@@ -84,6 +86,7 @@ def benchmark_matches(
         .where(_consistency(F.col("slots")) >= min_consistency)
         .groupBy(*DOCUMENT_KEY, *_ITEM)
         .agg(F.size(_union("covered")).alias("matched_tokens"), _union("slots").alias("slots"))
+        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched_tokens)))
         .groupBy(*DOCUMENT_KEY, "item_id", "item_hash")
         .agg(
             F.expr("max(matched_tokens) AS matched_tokens"),

@@ -76,6 +76,21 @@ def test_an_item_with_slots_of_several_words_is_covered_whole_and_reported_once(
     assert_rows(matches, [(0, 1, 31, 1.0, 0), (1, 1, 31, 1.0, 0), (2, 1, 25, 1.0, 4)])
 
 
+def test_the_runs_of_a_lightly_edited_copy_add_up(spark):
+    item = "Tom walks 3 km to the market and then he walks 4 km back home along the river. How far?"
+    texts = [
+        item.replace(" he ", " she "),
+        item.replace(" he ", " she ").replace("Tom", "Ana").replace("3", "7"),
+        item.replace(" he ", " "),
+        item.replace(" he ", " he slowly "),
+        " ".join(item.split()[:9] * 2),
+        item.replace(" he ", " she ").replace("4 km", "4 hours"),
+    ]
+    matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    expected = [(0, 19, 0.95, 0), (1, 19, 0.95, 2), (2, 19, 0.95, 0), (3, 20, 1.0, 0)]
+    assert_rows(matches.drop("text_hash", "item_id"), expected)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
     corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
