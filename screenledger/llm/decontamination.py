@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, least_id_first, texts, whole_text
+from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, texts, whole_text
 from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import materialize
 
@@ -67,9 +67,9 @@ def benchmark_matches(
     edits. Returns `doc_id`, `text_hash`, `item_id`, `matched_tokens`, `coverage` and
     `changed_slots`; where the item's two readings differ in length, the greater of each.
 
-    A window that several items share is judged on its own and reported under the least of their
-    ids, so a stock phrase is never paired with every item that uses it. Only the windows that pass
-    a broadcast Bloom filter of bounded size are shuffled to the join.
+    Every item is judged on all its windows, so a passage of `min_matched_tokens` that many items
+    share pairs a document with each of them. Only the windows that pass a broadcast Bloom filter of
+    bounded size are shuffled to the join, once each however many items are behind them.
 
     Case, punctuation and spacing are ignored, and long texts are read whole. Null and empty texts
     match nothing, nor do items below `min_item_tokens`, which ordinary prose would match by
@@ -206,7 +206,7 @@ def _with_tokens(windows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """The windows to search for: one for each shape and way in which its slots repeat.
+    """The windows to search for, each with the item and position that it comes from.
 
     A template window with under a third of plain words would match any table of figures or list
     of names, so such a stretch is only searched for literally.
@@ -218,16 +218,11 @@ def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFr
         .withColumn("width", F.least("item_tokens", F.lit(window)))
     )
     plain_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
-    repeats = F.transform("fill", lambda word: F.array_position("fill", word))
-    origin = least_id_first(*_ITEM, "item_position", "item_fill")
     return (
         _with_tokens(_windows(readings), [*_ITEM, "width"])
         .where(3 * plain_words >= F.col("width"))
-        .withColumn("repeats", repeats)
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "shape", "fill")})
-        .groupBy("window_hash", "width", "item_shape", "repeats")
-        .agg(F.min(origin).alias("origin"), (F.count("*") > 1).alias("is_shared"))
-        .select("window_hash", "width", "item_shape", "is_shared", "origin.*")
+        .drop("kind")
     )
 
 
@@ -241,7 +236,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         at_end = (F.col("item_position") + place).isin(1, F.col("item_tokens"))
         return _is_slot(slot.shape) & ~(at_end & slot.fill.rlike("[ -]"))
 
-    alignment = F.expr("struct(kind, position - item_position, if(is_shared, position, 0))")
+    alignment = F.expr("struct(kind, position - item_position)")
     positions = F.expr("sequence(item_position, item_position + width - 1)")
     slots = F.filter(F.arrays_zip("shape", "item_fill", "fill"), is_filling)
     return hits.groupBy(*DOCUMENT_KEY, *_ITEM, alignment).agg(

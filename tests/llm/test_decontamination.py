@@ -59,14 +59,26 @@ def test_copies_variants_and_odd_rows(spark, monkeypatch, cells):
     assert "Python" not in physical_plan(report) and "Arrow" not in physical_plan(report)
 
 
-def test_a_passage_that_many_items_share_is_not_paired_with_each(spark):
+def test_a_passage_that_many_items_share_counts_for_each(spark):
     opening = "Read the note that Ana left for Bo and then pick the best answer below."
     items = [(n, f"{opening} {n * 'z'} {prose(n, 20)}") for n in range(1, 300)]
     items += [(300, ORIGINAL), (301, QUESTION.format("Ana", "Bo", "Cy", 3, 4, "km", "km"))]
     texts = [opening, items[41][1], QUESTION.format("Di", "Ed", "Flo", 5, 6, "feet", "feet")]
+    texts.append(QUESTION.format("Di", "Ed", "Di", 5, 6, "feet", "feet"))
     matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, items))
-    expected = [(0, 1), (1, 1), (1, 42), (2, 300), (2, 301)]
+    expected = [(doc_id, n) for doc_id in (0, 1) for n in range(1, 300)] + [(2, 301), (3, 300)]
     assert_rows(matches.select("doc_id", "item_id"), expected)
+    whole = matches.where("coverage = 1").select("doc_id", "item_id")
+    assert_rows(whole, [(1, 42), (2, 301), (3, 300)])
+
+
+def test_items_with_the_same_windows_are_all_named_and_their_slots_checked_together(spark):
+    excerpt = " ".join(ORIGINAL.split()[:15])
+    items = [(1, ORIGINAL), (2, excerpt), (3, ORIGINAL.replace(",", ";"))]
+    mixed_up = QUESTION.format("Cy", "Di", "Ed", 5, 6, "yards", "yards")
+    corpus = documents(spark, enumerate([ORIGINAL, mixed_up]))
+    matches = benchmark_matches(corpus, benchmark(spark, items))
+    assert_rows(matches.select("doc_id", "item_id", "coverage"), [(0, n, 1.0) for n in (1, 2, 3)])
 
 
 def test_an_item_with_slots_of_several_words_is_covered_whole_and_reported_once(spark):
