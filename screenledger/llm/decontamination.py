@@ -9,7 +9,7 @@ filled consistently. Everything runs in Spark's own functions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, texts, whole_text
@@ -41,9 +41,13 @@ _OPENERS = """
     the their then there these they this those to was we were what when where which while who why
     will with you your
 """
-_LETTER = r"[\p{L}\p{M}]"
+# Chinese and Japanese put no spaces between words, so each of their characters is a token.
+_UNSPACED = r"\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
+_LETTER = rf"[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]"
 _DIGITS = r"[0-9]+(?:[.,][0-9]+)*+"
 _ITEM = ["item_id", "item_hash", "item_tokens"]
+# The `kind` of the template reading; the literal one is 0.
+_TEMPLATE = 1
 # The broadcast sieve has at most this many 64-bit cells, whatever the size of the benchmark.
 _SIEVE_CELLS = 1 << 21
 
@@ -55,6 +59,7 @@ def benchmark_matches(
     window: int = 8,
     min_matched_tokens: int = 13,
     min_item_tokens: int = 5,
+    min_item_chars: int = 12,
     min_consistency: float = 0.9,
 ) -> DataFrame:
     """Pair each document with the items of `benchmark` (`item_id`, `text`) that it contains.
@@ -71,18 +76,21 @@ def benchmark_matches(
     share pairs a document with each of them. Only the windows that pass a broadcast Bloom filter of
     bounded size are shuffled to the join, once each however many items are behind them.
 
+    A template window with under a third of plain words would match any table of figures or list of
+    names. It counts in an alignment that has a plainer window too, or that covers the whole item.
+    An item of nothing but slots is searched for literally.
+
     Case, punctuation and spacing are ignored, and long texts are read whole. Null and empty texts
-    match nothing, nor do items below `min_item_tokens`, which ordinary prose would match by
-    chance. Items with equal texts count as the one with the least id, and repeated documents are
-    reported once. Null ids pass through, other columns are ignored, and either table may be empty.
+    match nothing. Nor does a reading of an item that has both under `min_item_tokens` and under
+    `min_item_chars` characters outside its slots, as ordinary prose would match it by chance. Items
+    with equal texts count as the one with the least id, and repeated documents are reported once.
+    Null ids pass through, other columns are ignored, and either table may be empty.
     """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    index = materialize(_item_windows(items, window, min_item_tokens))
-    widths = index.agg(F.collect_set("width")).first()[0] or [window]
-    readings = _readings(texts(documents)).withColumn("width", F.explode(F.lit(widths)))
-    likely = _with_tokens(_sieved(_windows(readings), index), DOCUMENT_KEY)
+    index = materialize(_item_windows(items, window, min_item_tokens, min_item_chars))
     return (
-        _alignments(likely.join(index, "window_hash").where("shape = item_shape"))
+        _alignments(_hits(documents, index, window))
+        .where("has_plain_window OR size(covered) = item_tokens")
         .where(_consistency(F.col("slots")) >= min_consistency)
         .groupBy(*DOCUMENT_KEY, *_ITEM)
         .agg(F.size(_union("covered")).alias("matched_tokens"), _union("slots").alias("slots"))
@@ -141,7 +149,7 @@ def _template_token() -> str:
     name = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of(_OPENERS + _NUMBER_WORDS + _UNITS)}){_LETTER}++"
     number = f"(?=[a-zA-Z]{{3}}){_one_of(_NUMBER_WORDS)}"
     quantity = f"(?:{_DIGITS}|{number})(?:[ -]{number}|/{_DIGITS})*+"
-    return rf"(?! )(?:{name}(?:[ -]{name})*+|{quantity}|{_LETTER}+|[%\p{{Sc}}])"
+    return rf"(?! )(?:{name}(?:[ -]{name})*+|{quantity}|{_LETTER}+|[%\p{{Sc}}\p{{L}}])"
 
 
 def _placeholder(token: Column, word: Column) -> Column:
@@ -205,25 +213,67 @@ def _with_tokens(windows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
+def _item_windows(items: DataFrame, window: int, min_tokens: int, min_chars: int) -> DataFrame:
     """The windows to search for, each with the item and position that it comes from.
 
-    A template window with under a third of plain words would match any table of figures or list
-    of names, so such a stretch is only searched for literally.
+    A window `is_plain` if a third of it is plain words. Those can anchor an alignment, and in a
+    reading that has none, the windows with the most plain words can.
     """
+
+    def plain(tokens: str) -> Column:
+        return F.filter(tokens, lambda token: ~_is_slot(token))
+
+    chars = F.length(F.array_join(plain("reading"), ""))
     readings = (
         _readings(items.withColumn("item_hash", F.xxhash64("text")))
         .withColumn("item_tokens", F.size("words"))
-        .where(F.col("item_tokens") >= max(min_item_tokens, 1))
+        .where((chars > 0) & ((F.col("item_tokens") >= min_tokens) | (chars >= min_chars)))
         .withColumn("width", F.least("item_tokens", F.lit(window)))
     )
-    plain_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
+    most_plain = F.max("plain_words").over(Window.partitionBy(*_ITEM, "kind"))
     return (
         _with_tokens(_windows(readings), [*_ITEM, "width"])
-        .where(3 * plain_words >= F.col("width"))
+        .withColumn("plain_words", F.size(plain("shape")))
+        .withColumn("is_plain", F.expr("3 * plain_words >= width"))
+        .withColumn("is_anchor", F.col("is_plain") | (F.col("plain_words") == most_plain))
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "shape", "fill")})
-        .drop("kind")
+        .drop("kind", "plain_words")
+    )
+
+
+def _hits(documents: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """The windows of `documents`, each joined to the windows of `index` that have its shape.
+
+    Windows other than anchors are looked up only at the position that a matching anchor gives them,
+    so a table of figures is not paired with every item that holds a row of numbers.
+    """
+    widths = index.agg(F.collect_set("width")).first()[0] or [window]
+    readings = _readings(texts(documents)).withColumn("width", F.explode(F.lit(widths)))
+    likely = _with_tokens(_sieved(_windows(readings), index), DOCUMENT_KEY)
+    anchors, others = index.where("is_anchor"), index.where("NOT is_anchor")
+    if others.isEmpty():
+        return _alike(likely, anchors)
+    likely = materialize(likely)
+    anchored = _alike(likely, anchors)
+    wanted = (
+        anchored.where(F.col("kind") == _TEMPLATE)
+        .selectExpr(*DOCUMENT_KEY, "item_hash", "position - item_position AS shift")
+        .distinct()
+        .join(others, "item_hash")
+        .withColumn("place", _place(F.col("item_position") + F.col("shift")))
+        .select("place", *index.columns)
     )
+    extended = _alike(likely.withColumn("place", _place(F.col("position"))), wanted, "place")
+    return anchored.unionByName(extended.drop("place"))
+
+
+def _alike(windows: DataFrame, item_windows: DataFrame, *keys: str) -> DataFrame:
+    return windows.join(item_windows, ["window_hash", *keys]).where("shape = item_shape")
+
+
+def _place(position: Column) -> Column:
+    """A position in a document. Inside a struct, null ids compare as equal."""
+    return F.struct(*DOCUMENT_KEY, position.alias("position"))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -240,7 +290,9 @@ def _alignments(hits: DataFrame) -> DataFrame:
     positions = F.expr("sequence(item_position, item_position + width - 1)")
     slots = F.filter(F.arrays_zip("shape", "item_fill", "fill"), is_filling)
     return hits.groupBy(*DOCUMENT_KEY, *_ITEM, alignment).agg(
-        _union(positions).alias("covered"), _union(slots).alias("slots")
+        _union(positions).alias("covered"),
+        _union(slots).alias("slots"),
+        F.max("is_plain").alias("has_plain_window"),
     )
 
 

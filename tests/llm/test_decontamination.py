@@ -103,6 +103,37 @@ def test_the_runs_of_a_lightly_edited_copy_add_up(spark):
     assert_rows(matches.drop("text_hash", "item_id"), expected)
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_numbers(spark):
+    def figures(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [(1, "Find the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19"), (2, f"add {figures(1, 15)}")]
+    rows = [
+        (None, f"{prose(1)} Find the mean of {figures(40, 9)}."),
+        (1, f"Now sort {figures(40, 15)}."),
+        (2, f"Find the mean of {figures(40, 6)} and also of {figures(50, 9)}."),
+        (3, figures(100, 50)),
+        (4, f"Then add {figures(40, 15)}."),
+        (5, f"Then add {figures(40, 14)}."),
+    ]
+    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert_rows(matches.drop("text_hash"), [(None, 1, 13, 1.0, 9), (4, 2, 16, 1.0, 15)])
+
+
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    items = ["Define photosynthesis.", "Who wrote Hamlet?", "中国的首都是哪里？", "他有3个苹果", "the end"]
+    texts = [
+        "Please define photosynthesis in the end.",
+        "So who wrote Hamlet?",
+        "请问中国的首都是哪里呢",
+        "如果他有12个苹果的话",
+        "She met the man who wrote Ulysses. 中国的首都很大",
+    ]
+    corpus = documents(spark, enumerate(texts))
+    matches = benchmark_matches(corpus, benchmark(spark, enumerate(items)))
+    assert_rows(matches.select("doc_id", "item_id", "coverage"), [(n, n, 1.0) for n in range(4)])
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
     corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
