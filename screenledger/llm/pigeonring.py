@@ -39,15 +39,16 @@ def hamming_components(
     """Map distinct values of `fingerprint` to the least one they are linked to, their `component`.
 
     The least fingerprints themselves get no row. Neither limit loses a link: a bucket above
-    `bucket_limit` is split again, and `links_per_task` only sizes the tasks that shorten chains
-    of links before the distributed passes.
+    `bucket_limit` is split again, and `links_per_task` only bounds the tasks that shorten chains
+    of links before the distributed passes. There is at least one such task per core.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     with Scratch() as scratch:
         buckets = _bounded_buckets(fingerprints, max_distance, bucket_limit, scratch)
         links = scratch.store(buckets.mapInArrow(partial(_link_buckets, max_distance), _LINK))
-        tasks = max(math.ceil(links.count() / links_per_task), 1)
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(links.count() / links_per_task), cores)
         components = connected_components(links.repartition(tasks).mapInArrow(_shorten, _LINK))
     return components.withColumnRenamed("node", "fingerprint")
 

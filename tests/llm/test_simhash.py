@@ -10,6 +10,7 @@ import xxhash
 from screenledger.llm import plans
 from screenledger.llm.pigeonring import ALL_BITS, hamming_components, segment_masks, viable_chains
 from screenledger.llm.simhash import near_duplicates
+from screenledger.operators.graphs import connected_components
 from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support import assert_rows, frame, sample_dir
 
@@ -87,6 +88,20 @@ def test_no_link_is_lost_in_dense_clusters_and_chains(spark, distance, limits):
     assert_rows(found, [pair for pair in least.items() if pair[0] != pair[1]])
 
 
+def test_few_links_are_shortened_on_every_core_and_merged_across_tasks(spark, monkeypatch):
+    tasks = []
+
+    def counting_tasks(edges):
+        tasks.append(edges.rdd.getNumPartitions())
+        return connected_components(edges)
+
+    monkeypatch.setattr("screenledger.llm.pigeonring.connected_components", counting_tasks)
+    chain = [(1 << bits) - 1 for bits in range(20)]
+    found = hamming_components(frame(spark, "fingerprint long", [(value,) for value in chain]), 1)
+    assert_rows(found, [(value, 0) for value in chain[1:]])
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_chains_admit_every_close_pair_and_prune_what_one_equal_segment_admits():
     masks = segment_masks(ALL_BITS, 2)
     close = np.array([1 << a | 1 << b for a in range(64) for b in range(a + 1)], np.uint64)
