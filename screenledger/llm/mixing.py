@@ -103,7 +103,7 @@ def fit_rates(
     weights: Sequence[float],
     *,
     token_budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> DataFrame:
@@ -152,7 +152,7 @@ def mixture_plan(
     targets: Mapping[str, float],
     *,
     token_budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     max_training_rows: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
@@ -161,7 +161,8 @@ def mixture_plan(
     `labels` gives the `domain` of some `doc_id`s; the classifier learns from at most
     `max_training_rows` of them. Returns per distinct document `doc_id`, `text_hash`, `n_rows`,
     `n_tokens`, `posterior` (in the order of `targets`), `rate`, and `copies`: the rate rounded up
-    or down by a draw from `seed`, so that its expectation is the rate.
+    or down by a draw from `seed`, so that its expectation is the rate. A scarce domain is repeated
+    as often as its target takes, unless `max_rate` is given.
 
     A null or empty text has no tokens and the prior as its posterior; long texts count whole.
     Repeated rows are one document whose `n_rows` all count and each get `copies`. Null ids are

@@ -35,6 +35,17 @@ def test_rates_stay_within_bounds_and_a_missed_target_is_reported(spark):
     assert found == pytest.approx([0.9, 0.1])
 
 
+@pytest.mark.filterwarnings("error:the mixture misses")
+def test_a_scarce_domain_is_repeated_until_it_meets_its_target(spark):
+    rows = [(1, 20, [1.0, 0.0]), (1, 980, [0.0, 1.0])]
+    assert rates(spark, rows, [14, 86]) == pytest.approx([7, 860 / 980])
+    corpus = documents(spark, [(1, prose(1, 100, ["xa", "yo", "zu"])), (2, prose(2, 4900))])
+    labels = frame(spark, LABELS, [(1, "rare"), (2, "usual")])
+    plan = mixture_plan(corpus, labels, {"rare": 14, "usual": 86}).collect()
+    rare_tokens = sum(row.rate * row.n_tokens * row.posterior[0] for row in plan)
+    assert rare_tokens == pytest.approx(700, abs=1)
+
+
 def test_the_sample_is_mixed_to_its_weights_by_true_language(spark):
     plan = plans.domain_mixture(spark, sample_dir("sf0.01")).toPandas().set_index("doc_id")
     for domain, weight in policy.DOMAIN_WEIGHTS.items():
