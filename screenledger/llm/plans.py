@@ -1,7 +1,7 @@
 """Ready-to-run corpus queries. Each takes a session and a folder with one `<table>.parquet` each.
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html).
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
 """
 
 import os
@@ -17,6 +17,7 @@ from screenledger.llm import (
     policy,
     quality,
     simhash,
+    substring_dedup,
     suffix_dedup,
     token_counts,
     toxicity,
@@ -24,6 +25,8 @@ from screenledger.llm import (
     warc,
 )
 from screenledger.llm.corpus import read_corpus_table
+from screenledger.llm.hard_negatives import mine_hard_negatives
+from screenledger.llm.periodic_runs import find_periodic_runs
 from screenledger.plans.defaults import output_path
 
 
@@ -136,3 +139,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_clauses",
         )
     )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document loops, and its text with each loop said once."""
+    return find_periodic_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a window seen earlier, and a digest of the rest."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cut = substring_dedup.remove_repeated_windows(documents, window=policy.WINDOW_WORDS)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the other labels' rows that score just below its positives."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), policy.is_anchor())

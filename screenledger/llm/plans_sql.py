@@ -1,6 +1,6 @@
 """Plain DuckDB SQL for those results of `plans` that SQL can state."""
 
-from screenledger.llm.policy import URL_RULES
+from screenledger.llm.policy import URL_RULES, WINDOW_WORDS
 
 URL_VERDICTS = f"""
 WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(map(str, URL_RULES))}),
@@ -26,3 +26,31 @@ FROM (
 )
 WINDOW copies AS (PARTITION BY content)
 """
+
+REPEATED_WINDOWS = rf"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS width
+    FROM words
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {WINDOW_WORDS - 1} FOLLOWING
+    )
+),
+judged AS (
+    SELECT *, width = {WINDOW_WORDS}
+        AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+),
+covered AS (
+    SELECT *, bool_or(is_repeat)
+        OVER (PARTITION BY doc_id ORDER BY place ROWS {WINDOW_WORDS - 1} PRECEDING) AS is_removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""

@@ -9,6 +9,7 @@ from screenledger.llm.url_filter import ALLOW, BLOCK
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 PASSAGE_BYTES = 100
+WINDOW_WORDS = 20
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -37,6 +38,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def is_anchor() -> Column:
+    """Whether `vec_id` is among the embeddings for which negatives are mined."""
+    return F.col("vec_id") % 100 == 0
+
+
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that are not held out."""
     return labels.where(~is_held_out())
