@@ -1,12 +1,27 @@
 """Equi-joins that hold up under a hot key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null, stripe
 
+# The lookup rows of hot keys are broadcast if they are no larger than this, written as JSON.
+MAX_BROADCAST_BYTES = 8 << 20
+
+_SLICE_ROWS = 64
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
+
+class HotKey(NamedTuple):
+    """The `xxhash64` of a frequent key, its rows, and whether they all lie in one partition."""
+
+    key_hash: int
+    rows: int
+    is_piled_up: bool
+
 
 def lookup(
     facts: DataFrame,
@@ -24,17 +39,64 @@ def lookup(
     out, so the keys are compared null-safely, which Spark shuffles for afresh. Two lookups in a
     row on the same key would share that shuffle, so combine their tables into one instead.
 
-    `where` is a further join condition, such as a validity range.
+    Where Spark will neither broadcast nor split, this is a `split_lookup`, which takes a pass over
+    the facts to find their hot keys. `where` is a further join condition, such as a validity range.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    if where is not None:
-        condition &= where
-    if how in ("inner", "semi"):
-        facts = facts.where(not_null(*keys))
-    keyed = table.where(not_null(*keys)).withColumnsRenamed(aliases)
-    return facts.join(keyed, condition, how).drop(*aliases.values())
+    splits_skew = all(facts.sparkSession.conf.get(it).lower() == "true" for it in _SKEW_SETTINGS)
+    if splits_skew or facts.isStreaming or _will_be_broadcast(table):
+        return _join(facts, table, keys, how, where, "<=>")
+    return split_lookup(facts, table, keys, how, where)
+
+
+def split_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """A `lookup` that spreads the `hot_keys` of the facts itself, without adaptive execution.
+
+    Only the table's rows for those keys are broadcast, and their facts are joined where they lie.
+    If even those rows are too large, they are copied to every salt of their facts instead. The
+    other keys are shuffled as usual. Hot keys steer the plan alone, so the result stays right if
+    the tables change after they were counted.
+    """
+    hot = hot_keys(facts, keys)
+    if not hot:
+        return _join(facts, table, keys, how, where)
+    typed = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    is_hot = F.xxhash64(*typed).isin([key.key_hash for key in hot])
+    hot_facts, hot_rows = facts.where(is_hot), table.where(is_hot & not_null(*keys))
+    tasks, salt = _shuffle_partitions(facts), stripe(F.spark_partition_id(), F.struct("*"))
+    size = hot_rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > MAX_BROADCAST_BYTES:
+        salted = hot_facts.withColumn("_salt", salt % tasks)
+        copies = hot_rows.withColumn("_salt", F.expr(f"explode(sequence(0L, {tasks - 1}))"))
+        spread = _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+    else:
+        if any(key.is_piled_up for key in hot):
+            hot_facts = hot_facts.withColumn("_salt", salt).repartition("_salt").drop("_salt")
+        spread = _join(hot_facts, F.broadcast(hot_rows), keys, how, where)
+    return _join(facts.where(~is_hot), table, keys, how, where).unionByName(spread)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+    """The keys that alone would fill over half of an average shuffle partition, the largest first.
+
+    There are fewer than twice as many as partitions, and no more than that are collected.
+    """
+    most = 2 * _shuffle_partitions(rows)
+    located = rows.select(F.xxhash64(*keys).alias("key_hash"), F.spark_partition_id().alias("part"))
+    # The rollup adds a row for all keys together, which sorts first.
+    counts = (
+        located.rollup("key_hash")
+        .agg(F.count("*").alias("rows"), F.expr("min(part) = max(part)"))
+        .orderBy(F.desc("rows"), F.asc_nulls_first("key_hash"))
+        .take(most)
+    )
+    return [HotKey(*key) for key in counts[1:] if key.rows * most > counts[0].rows]
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -46,3 +108,60 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     salted = left.withColumn("_salt", stripe(*left.columns))
     copies = lookup(right, salted.select(*on, "_salt").distinct(), on, "inner")
     return salted.join(copies, [*on, "_salt"]).drop("_salt")
+
+
+def sorted_pairs(
+    left: DataFrame, right: DataFrame, on: str, order: Sequence[Column], right_id: str
+) -> DataFrame:
+    """The inner join, sorted by the `order` of the distinct `left` rows and then by `right_id`.
+
+    A sort after the join would form all pairs twice, the first time only to sample them. Here the
+    ranges are drawn before the join. A key's right rows are cut into slices by their unique integer
+    id, and a left row is ranged once per slice, so ranges hold about equally many pairs.
+    """
+    extents = right.groupBy(on).agg(
+        F.min(right_id).cast("double").alias("_low"),
+        F.max(right_id).cast("double").alias("_high"),
+        F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices"),
+    )
+    own_slice = f"least(floor(({right_id} - _low) / (_high - _low + 1) * _slices), _slices - 1)"
+    sliced = lookup(right, extents, on, "inner").selectExpr(*right.columns, f"{own_slice} AS _slice")
+    ranges = _shuffle_partitions(left)
+    return (
+        lookup(left, extents, on, "inner")
+        .selectExpr(*left.columns, "explode(sequence(0, _slices - 1)) AS _slice")
+        .repartitionByRange(ranges, *order, "_slice")
+        .withColumn("_range", F.spark_partition_id())
+        .transform(lookup, sliced, [on, "_slice"], "inner")
+        .repartitionById(ranges, "_range")
+        .sortWithinPartitions(*order, right_id)
+        .drop("_slice", "_range")
+    )
+
+
+def _join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None,
+    equals: str = "=",
+) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{it}`" for key, it in aliases.items()))
+    if where is not None:
+        condition &= where
+    if how in ("inner", "semi"):
+        facts = facts.where(not_null(*keys))
+    keyed = table.where(not_null(*keys)).withColumnsRenamed(aliases)
+    return facts.join(keyed, condition, how).drop(*aliases.values())
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows is within the session's threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.dates import ONE_DAY
-from screenledger.operators.joins import lookup, spread_join
+from screenledger.operators.joins import lookup, sorted_pairs
 from screenledger.reports.flags import FEED_COLUMNS, flag_closed_case
 from screenledger.reports.reconciliation import with_ticket_site
 from screenledger.vocabulary import LINUX, MEDIA_PLAYER_SUFFIX
@@ -35,15 +35,14 @@ def case_device_audit(
     closed = with_ticket_site(closures, tickets).select("asset_name", "completed_date", "cmh_id")
     locations = clinics.selectExpr("id AS clinic_table_id", "cmh_id")
     players = lookup(_media_players(devices), locations, "clinic_table_id", "inner")
-    listing = spread_join(closed.distinct(), players, ["cmh_id"]).selectExpr(
+    order = [F.asc_nulls_last(name) for name in closed.columns]
+    return sorted_pairs(closed.distinct(), players, "cmh_id", order, "id").selectExpr(
         "asset_name",
         "completed_date",
         "cmh_id AS case_cmh_id",
         "cmh_id AS clinic_cmh_id",
         *_PLAYER_COLUMNS,
     )
-    order = ("asset_name", "completed_date", "case_cmh_id", "clinic_cmh_id", "id")
-    return listing.orderBy(*map(F.asc_nulls_last, order))
 
 
 def recent_closed_cases(

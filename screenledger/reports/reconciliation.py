@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.functions.text import cleaned
-from screenledger.operators.joins import lookup
+from screenledger.operators.joins import lookup, spread_join
 from screenledger.operators.near_matches import one_edit_pairs
+from screenledger.operators.sieves import sieve
 from screenledger.sources.workspace import materialize
 
 CLOSURE_COLUMNS = ("asset_name", "completed_date", "case_number")
@@ -27,6 +28,7 @@ def reconcile_closed_cases(
 ) -> DataFrame:
     """Pair each closure with every device that ever bore exactly its name at the ticket's site.
 
+    History rows whose tag no closure names are dropped as they are read, before any shuffle.
     Further columns of `closures` are kept, prefixed with `export_` where their name is taken.
     """
     added = ("cmh_id", "ams_id", "asset_tag")
@@ -36,9 +38,10 @@ def reconcile_closed_cases(
         if name not in CLOSURE_COLUMNS
     ]
     named = with_ticket_site(closures, tickets, F.struct(*extra).alias("extra"))
+    devices = sieve(history.select(*added), "asset_tag", closures, "asset_name").distinct()
     return (
         named.withColumn("asset_tag", F.col("asset_name"))
-        .transform(lookup, history.select(*added).distinct(), ["cmh_id", "asset_tag"], "inner")
+        .transform(spread_join, devices, ["cmh_id", "asset_tag"])
         .select(*CLOSURE_COLUMNS, "extra.*", *added)
     )
 

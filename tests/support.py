@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,8 @@ SQL = dict(_statements())
 
 def sample_dir(scale):
     """The folder of one of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -67,6 +70,16 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def spoil(folder, pattern):
+    """Make files unreadable while they look unchanged, so that a job that opens one fails."""
+    files = list(folder.rglob(pattern))
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def run_sql(data_dir, statement):
     """The typed columns and the rows that DuckDB gives for a statement over an input folder."""
     with duckdb.connect() as database:
@@ -91,6 +104,12 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows):
+    """The share of the rows that the fullest partition holds."""
+    sizes = rows.select("*", F.spark_partition_id().alias("part")).toArrow()["part"].value_counts()
+    return max(sizes.field("counts").to_pylist()) / sum(sizes.field("counts").to_pylist())
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
     return repr(exact), [value for value in row if isinstance(value, float)], repr(row)

@@ -1,9 +1,9 @@
 """The plans prune what they can, and no task is left with a hot key's rows."""
 
+import inspect
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from screenledger.operators.joins import spread_join
 from screenledger.plans.registry import PLANS
@@ -13,7 +13,7 @@ from screenledger.reports.screen_days import installed_screens
 from screenledger.sources.inputs import read_table
 from screenledger.streaming.alerts import earliest_reports
 from screenledger.vocabulary import INSTALLED, SCREEN_PRODUCT
-from tests.support import at, frame, october, physical_plan, sample_dir, settings
+from tests.support import at, frame, largest_share, october, physical_plan, sample_dir, settings
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,12 +22,6 @@ AS_ON_A_CLUSTER = {
 }
 
 
-def largest_share(rows):
-    """The share of the rows that the fullest partition holds."""
-    sizes = rows.select("*", F.spark_partition_id().alias("part")).toArrow()["part"].value_counts()
-    return max(sizes.field("counts").to_pylist()) / sum(sizes.field("counts").to_pylist())
-
-
 def scans(spark, name, table):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(PLANS[name](spark, sample_dir("sf0.001")))
@@ -75,7 +69,7 @@ def test_site_alerts_limit_each_site_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("name", ["worst_sites_by_rank", "sample_cases_for_audit"])
 def test_top_rows_are_limited_before_the_shuffle(spark, name):
-    plan = physical_plan(PLANS[name](spark, sample_dir("sf0.001")))
+    plan = physical_plan(inspect.unwrap(PLANS[name])(spark, sample_dir("sf0.001")))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
