@@ -9,6 +9,7 @@ from screenledger.plans.defaults import output_path
 from screenledger.reports import audits, reconciliation
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
+from screenledger.sources.workspace import keeps_only_result
 from screenledger.vocabulary import LINUX
 
 _RECONCILED = ("closed_case_export", "cases", "assets_history")
@@ -50,11 +51,13 @@ def reconcile_closed_cases(
     return create_table(matches, output_path(spark, output_dir, "reconcile_closed_cases"))
 
 
+@keeps_only_result
 def unreconciled_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each closed ticket that the reconciliation cannot place."""
     return reconciliation.unreconciled_tickets(*read_tables(spark, data_dir, *_RECONCILED))
 
 
+@keeps_only_result
 def suggest_ticket_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the tag that a mistyped asset name was meant to be."""
     return reconciliation.suggest_ticket_tags(*read_tables(spark, data_dir, *_RECONCILED))

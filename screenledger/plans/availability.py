@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger.plans.defaults import REPORTED_SINCE
 from screenledger.reports import availability
 from screenledger.sources.inputs import read_tables
+from screenledger.sources.workspace import keeps_only_result
 
 _SCREEN_DAYS = ("assets_history", "issue_daily")
 
@@ -29,6 +30,7 @@ def site_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.site_monthly_availability(*read_tables(spark, data_dir, *_SCREEN_DAYS))
 
 
+@keeps_only_result
 def site_wide_outages(spark: SparkSession, data_dir: str, *, min_screens: int = 2) -> DataFrame:
     """Find the periods in which all screens of a site were down."""
     return availability.site_wide_outages(*read_tables(spark, data_dir, *_SCREEN_DAYS), min_screens)

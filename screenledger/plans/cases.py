@@ -9,6 +9,7 @@ from screenledger.plans.defaults import output_path
 from screenledger.reports import cases, recovery
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
+from screenledger.sources.workspace import keeps_only_result
 
 
 def outage_cases(
@@ -32,6 +33,7 @@ def bridged_outage_cases(
     return cases.bridged_outage_cases(read_table(spark, data_dir, "issue_daily"), today, tolerance)
 
 
+@keeps_only_result
 def open_case_worklist(
     spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def open_case_worklist(
     return cases.open_case_worklist(*tables, today)
 
 
+@keeps_only_result
 def case_closure_reasons(
     spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:
@@ -50,6 +53,7 @@ def case_closure_reasons(
     return cases.case_closure_reasons(feed, history, today)
 
 
+@keeps_only_result
 def sample_cases_for_audit(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger import clock
 from screenledger.reports import help_desk
 from screenledger.sources.inputs import read_tables
+from screenledger.sources.workspace import keeps_only_result
 
 _TIMES = ("opened_at", "closed_at")
 
@@ -20,6 +21,7 @@ def ticket_case_match(
     return help_desk.ticket_case_match(closures, feed, today)
 
 
+@keeps_only_result
 def case_ticket_coverage(
     spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from screenledger.plans.defaults import output_path
 from screenledger.reports import identity, inventory
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.outputs import create_table
+from screenledger.sources.workspace import keeps_only_result
 
 
 def inventory_periods(
@@ -42,12 +43,14 @@ def tag_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.tag_system_coverage(*read_tables(spark, data_dir, *names))
 
 
+@keeps_only_result
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the inventory ids that replaced and reused tags tie together."""
     feed, history = read_tables(spark, data_dir, "issue_daily", "assets_history")
     return identity.device_identity_groups(feed, history)
 
 
+@keeps_only_result
 def account_group_outages(
     spark: SparkSession, data_dir: str, *, today: dt.date | None = None
 ) -> DataFrame:

@@ -17,11 +17,13 @@ from screenledger.models import (
 )
 from screenledger.plans.defaults import CLOSURES_SCORED_FOR, FORECAST_LAG, TICKETS_SCORED_FOR
 from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.workspace import keeps_only_result
 
 _SCREEN_DAYS = ("assets_history", "issue_daily")
 _HARDWARE = ("asset_registry", "sku", "sku_type")
 
 
+@keeps_only_result
 def predict_case_closure(
     spark: SparkSession,
     data_dir: str,
@@ -36,6 +38,7 @@ def predict_case_closure(
     return case_closure.predict_case_closure(feed, accounts, scored_from, today)
 
 
+@keeps_only_result
 def predict_device_outage(
     spark: SparkSession, data_dir: str, *, cutoff: dt.date | None = None
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def predict_device_outage(
     return device_outage.predict_device_outage(*tables, cutoff)
 
 
+@keeps_only_result
 def forecast_open_cases(
     spark: SparkSession, data_dir: str, *, cutoff: dt.date | None = None
 ) -> DataFrame:
@@ -53,6 +57,7 @@ def forecast_open_cases(
     return site_forecast.forecast_open_cases(read_table(spark, data_dir, "issue_daily"), cutoff)
 
 
+@keeps_only_result
 def outage_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the odds ratios of ranking, weekend and platform for a screen being down."""
     tables = read_tables(spark, data_dir, *_SCREEN_DAYS, "accounts", *_HARDWARE)
@@ -67,6 +72,7 @@ def fleet_state_projection(
     return fleet_projection.fleet_state_projection(*tables, steps)
 
 
+@keeps_only_result
 def segment_sites(
     spark: SparkSession, data_dir: str, *, segments: int = site_segments.SEGMENTS
 ) -> DataFrame:
@@ -74,6 +80,7 @@ def segment_sites(
     return site_segments.segment_sites(*read_tables(spark, data_dir, *_SCREEN_DAYS), segments)
 
 
+@keeps_only_result
 def classify_ticket_cause(
     spark: SparkSession, data_dir: str, *, scored_from: dt.date | None = None
 ) -> DataFrame:
@@ -83,6 +90,7 @@ def classify_ticket_cause(
     return ticket_cause.classify_ticket_cause(tickets, scored_from)
 
 
+@keeps_only_result
 def link_device_records(
     spark: SparkSession, data_dir: str, *, threshold: float = record_linkage.LINK_THRESHOLD
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger import clock
 from screenledger.reports import trends
 from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.workspace import keeps_only_result
 
 
 def weekly_issue_rollup(
@@ -42,6 +43,7 @@ def outage_spike_days(
     return trends.outage_spike_days(read_table(spark, data_dir, "issue_daily"), today, factor)
 
 
+@keeps_only_result
 def worst_sites_by_rank(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger.sources.locations import Location
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_BLOCK: ContextVar[list[Location] | None] = ContextVar("intermediates", default=None)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -46,6 +51,8 @@ class Scratch:
         spark = rows.sparkSession
         table = Location(spark, work_folder(spark, "intermediate"))
         self._tables.append(table)
+        if (block := _OPEN_BLOCK.get()) is not None:
+            block.append(table)
         earlier = spark.conf.get(_RELEASE_SHUFFLES)
         spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
@@ -65,6 +72,34 @@ class Scratch:
             self._tables.pop(0).remove()
 
 
+@contextmanager
+def intermediates() -> Iterator[list[Location]]:
+    """Yield a list of the intermediate tables that the block stores, and remove them at its end."""
+    tables: list[Location] = []
+    token = _OPEN_BLOCK.set(tables)
+    try:
+        yield tables
+    finally:
+        _OPEN_BLOCK.reset(token)
+        for table in tables:
+            table.remove()
+
+
+def keeps_only_result[**P](query: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a `query` that stores intermediate tables store its result too, and then remove them."""
+
+    @wraps(query)
+    def tidy_query(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with intermediates() as tables:
+            result = materialize(query(*arguments, **options))
+            stored = tables.pop()
+        if (block := _OPEN_BLOCK.get()) is not None:
+            block.append(stored)
+        return result
+
+    return tidy_query
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
