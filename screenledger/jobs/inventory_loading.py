@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from screenledger.reports.screen_days import with_described_date
 from screenledger.sources.digests import ChangedInputError, checksum
+from screenledger.sources.metadata import stored_by_described_day
 from screenledger.sources.revisions import AppendTable
 from screenledger.sources.schemas import SCHEMAS, conform
 
@@ -29,6 +30,11 @@ class _Verdict(NamedTuple):
     outcome: str | None = None
 
 
+class _DailyHistory(AppendTable):
+    def read(self, *arguments, **options) -> DataFrame:
+        return stored_by_described_day(super().read(*arguments, **options))
+
+
 class InventoryHistory:
     """The history table, its quarantine, and the verdict on each export."""
 
@@ -37,7 +43,7 @@ class InventoryHistory:
     ):
         columns = f"{SCHEMAS['assets_history'].toDDL()}, date date"
         self.required_share = required_share
-        self.history = AppendTable(spark, f"{output_dir}/history", columns, partition_by="date")
+        self.history = _DailyHistory(spark, f"{output_dir}/history", columns, partition_by="date")
         self.quarantine = AppendTable(spark, f"{output_dir}/quarantine", columns)
         self.verdicts = AppendTable(
             spark,

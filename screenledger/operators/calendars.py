@@ -9,9 +9,9 @@ from screenledger.functions.columns import not_null
 from screenledger.functions.dates import Day, days_from_to
 
 
-def first_date(rows: DataFrame) -> Column:
-    """The earliest `date` of `rows` as a scalar subquery, so plans that use it stay lazy."""
-    return rows.agg(F.min("date")).scalar()
+def first_date(rows: DataFrame, known: Column | None = None) -> Column:
+    """The earliest `date`: the `known` one, as from metadata, or else a lazy subquery of `rows`."""
+    return rows.agg(F.min("date")).scalar() if known is None else known
 
 
 def distinct_days(rows: DataFrame, column: str) -> set[Day]:

@@ -8,8 +8,9 @@ from screenledger import clock
 from screenledger.jobs.publishing import COVERAGE_INPUTS
 from screenledger.plans.defaults import REPORTED_SINCE
 from screenledger.reports import coverage, rate_audit, snapshot
-from screenledger.sources.inputs import read_tables
+from screenledger.sources.inputs import read_feed, read_tables
 from screenledger.sources.outputs import publish_view
+from screenledger.sources.workspace import keeps_only_result
 
 _RANKED_FEED = ("issue_daily", "assets", "accounts")
 
@@ -34,6 +35,7 @@ def rank_band_rate(
     return publish_view(rates, "rank_band_rate")
 
 
+@keeps_only_result
 def audit_outage_rate(
     spark: SparkSession, data_dir: str, *, since: dt.date = REPORTED_SINCE
 ) -> DataFrame:
@@ -75,7 +77,8 @@ def daily_rank_summary(
 ) -> DataFrame:
     """Give the snapshot's measures for every day."""
     today = today or clock.today()
-    return snapshot.daily_rank_summary(*read_tables(spark, data_dir, *_RANKED_FEED), today)
+    tables, first_day = read_feed(spark, data_dir, "assets", "accounts")
+    return snapshot.daily_rank_summary(*tables, today, first_day)
 
 
 def installed_case_flags(
@@ -83,4 +86,5 @@ def installed_case_flags(
 ) -> DataFrame:
     """List the flagged rows of installed devices that the snapshot counts."""
     today = today or clock.today()
-    return snapshot.installed_case_flags(*read_tables(spark, data_dir, *_RANKED_FEED), today)
+    tables, first_day = read_feed(spark, data_dir, "assets", "accounts")
+    return snapshot.installed_case_flags(*tables, today, first_day)

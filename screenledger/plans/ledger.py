@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenledger import clock
 from screenledger.reports import flags, ledger
-from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.inputs import read_feed, read_table
 from screenledger.sources.outputs import publish_view
 
 
@@ -15,8 +15,8 @@ def daily_case_summary(
 ) -> DataFrame:
     """Publish the view of open, new and closed cases per device type and day."""
     today = today or clock.today()
-    feed = read_table(spark, data_dir, "issue_daily")
-    return publish_view(ledger.daily_case_summary(feed, today), "daily_case_summary")
+    (feed,), first_day = read_feed(spark, data_dir)
+    return publish_view(ledger.daily_case_summary(feed, today, first_day), "daily_case_summary")
 
 
 def lead_case_ledger(
@@ -24,15 +24,15 @@ def lead_case_ledger(
 ) -> DataFrame:
     """Publish the older ledger view, whose balances come from the next reported day."""
     today = today or clock.today()
-    feed = read_table(spark, data_dir, "issue_daily")
-    return publish_view(ledger.lead_case_ledger(feed, today), "lead_case_ledger")
+    (feed,), first_day = read_feed(spark, data_dir)
+    return publish_view(ledger.lead_case_ledger(feed, today, first_day), "lead_case_ledger")
 
 
 def case_ledger(spark: SparkSession, data_dir: str, *, today: dt.date | None = None) -> DataFrame:
     """Publish the view that rolls cases forward per device type and day."""
     today = today or clock.today()
-    feed = read_table(spark, data_dir, "issue_daily")
-    return publish_view(ledger.case_ledger(feed, today), "case_ledger")
+    (feed,), first_day = read_feed(spark, data_dir)
+    return publish_view(ledger.case_ledger(feed, today, first_day), "case_ledger")
 
 
 def case_ledger_by_rank(
@@ -40,8 +40,9 @@ def case_ledger_by_rank(
 ) -> DataFrame:
     """Publish the view of the case ledger split by site ranking."""
     today = today or clock.today()
-    feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
-    return publish_view(ledger.case_ledger_by_rank(feed, accounts, today), "case_ledger_by_rank")
+    tables, first_day = read_feed(spark, data_dir, "accounts")
+    by_rank = ledger.case_ledger_by_rank(*tables, today, first_day)
+    return publish_view(by_rank, "case_ledger_by_rank")
 
 
 def ledger_balance_check(
@@ -49,7 +50,8 @@ def ledger_balance_check(
 ) -> DataFrame:
     """Show where a day's net cases differ from the next day's starting balance."""
     today = today or clock.today()
-    return ledger.ledger_balance_check(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    return ledger.ledger_balance_check(feed, today, first_day)
 
 
 def ledger_entries(
@@ -57,7 +59,8 @@ def ledger_entries(
 ) -> DataFrame:
     """List the bookings per device that the ledger counts."""
     today = today or clock.today()
-    return ledger.ledger_entries(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    return ledger.ledger_entries(feed, today, first_day)
 
 
 def asset_site_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +73,14 @@ def closing_counts(
 ) -> DataFrame:
     """Count continuing and closing devices per type and day."""
     today = today or clock.today()
-    return ledger.closing_counts(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    return ledger.closing_counts(feed, today, first_day)
 
 
 def opening_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count continuing and new devices per type, on the eve of their day."""
-    return ledger.opening_counts(read_table(spark, data_dir, "issue_daily"))
+    (feed,), first_day = read_feed(spark, data_dir)
+    return ledger.opening_counts(feed, first_day)
 
 
 def ledger_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +91,14 @@ def ledger_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_flags(spark: SparkSession, data_dir: str, *, today: dt.date | None = None) -> DataFrame:
     """Mark each feed row as opening and as closing a case, or not."""
     today = today or clock.today()
-    return flags.case_flags(read_table(spark, data_dir, "issue_daily", keep_extra=True), today)
+    (feed,), first_day = read_feed(spark, data_dir, keep_extra=True)
+    return flags.case_flags(feed, today, first_day)
 
 
 def flag_new_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the feed rows that open a case."""
-    return flags.flag_new_case(read_table(spark, data_dir, "issue_daily", keep_extra=True))
+    (feed,), first_day = read_feed(spark, data_dir, keep_extra=True)
+    return flags.flag_new_case(feed, first_day)
 
 
 def flag_closed_case(

@@ -32,7 +32,8 @@ def repair_issue_feed(feed: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
     # Each export takes the place of a day in the masks, so that two of one day stay apart.
-    numbered = lookup(history.where(not_null("ams_id")), calendar, "export_date", "inner")
+    listings = history.drop("date").where(not_null("ams_id"))
+    numbered = lookup(listings, calendar, "export_date", "inner")
     packed = pack_days(numbered, ["ams_id", "cmh_id", "asset_tag"])
     masks = materialize(packed.withColumn("tag", cleaned("asset_tag")))
     gaps = feed.where(~not_null(*_KEYS)).withColumn(

@@ -52,10 +52,13 @@ def closed_rows(today: dt.date | None) -> Column:
     return indicator(F.expr("date IS NOT NULL AND NOT goes_on") & ~still_open)
 
 
-def case_flags(feed: DataFrame, today: dt.date | None) -> DataFrame:
+def case_flags(
+    feed: DataFrame, today: dt.date | None, first_day: Column | None = None
+) -> DataFrame:
     """Every feed row with all its columns, plus `new_case` and `closed_case` as 1 or 0."""
     ties = [name for name in (*SAME_DAY_ORDER, "loaded_at") if name in feed.columns]
-    flags = {"new_case": new_rows(first_date(feed), F.lit(1)), "closed_case": closed_rows(today)}
+    first_day = first_date(feed, first_day)
+    flags = {"new_case": new_rows(first_day, F.lit(1)), "closed_case": closed_rows(today)}
     # An extra column may happen to have the name of a working one.
     return (
         feed.withColumnsRenamed({name: f"_extra_{name}" for name in _WORKING_COLUMNS})
@@ -66,9 +69,9 @@ def case_flags(feed: DataFrame, today: dt.date | None) -> DataFrame:
     )
 
 
-def flag_new_case(feed: DataFrame) -> DataFrame:
+def flag_new_case(feed: DataFrame, first_day: Column | None = None) -> DataFrame:
     """Every feed row with `new_case` alone, which does not depend on the clock."""
-    return case_flags(feed, None).drop("closed_case")
+    return case_flags(feed, None, first_day).drop("closed_case")
 
 
 def flag_closed_case(feed: DataFrame, today: dt.date) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Daily stock and flow of outage cases. `flags` defines when a row is new or closed."""
+"""Daily stock and flow of outage cases. `flags` defines when a row is new or closed.
+
+Several functions take the whole feed's `first_day`. Pass it if metadata tells it, which spares a
+scan, or if `feed` holds only some of the days.
+"""
 
 import datetime as dt
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from screenledger.functions.columns import emit, not_null
 from screenledger.functions.dates import ONE_DAY
 from screenledger.operators.calendars import first_date
+from screenledger.operators.joins import lookup
 from screenledger.reports.dimensions import under_each_ranking
 from screenledger.reports.flags import FEED_COLUMNS, case_flags, count_feed, flag_tallies
 
@@ -15,102 +20,77 @@ _CONTINUES = "new_rows < copies"
 _OPENS = "new_rows > 0"
 _CLOSES = "closed_rows > 0"
 
+_DAY = ("device_type", "date")
+_SUMMARY_COUNTS = ("open_cases", "new_cases", "previously_opened_cases", "closed_cases")
+_BOOKED_COUNTS = ("carried", "opening", "closing")
+
 
 def daily_case_summary(
     feed: DataFrame, today: dt.date, first_day: Column | None = None
 ) -> DataFrame:
     """Open, new, continuing and closed cases per device type and day, today included.
 
-    Open and continuing cases count devices; new and closed cases count rows. Pass the whole
-    feed's `first_day` when `feed` holds only some of its days.
+    Open and continuing cases count devices; new and closed cases count rows.
     """
-    first_day = first_date(feed) if first_day is None else first_day
-    return (
-        flag_tallies(count_feed(feed), first_day, today)
-        .groupBy("device_type", "date")
-        .agg(
-            F.count("asset_id").alias("open_cases"),
-            F.sum("new_rows").alias("new_cases"),
-            _devices_where(_CONTINUES).alias("previously_opened_cases"),
-            F.sum("closed_rows").alias("closed_cases"),
-        )
-    )
+    return _daily_counts(_flagged(feed, today, first_day)).drop(*_BOOKED_COUNTS)
 
 
-def lead_case_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
+def lead_case_ledger(feed: DataFrame, today: dt.date, first_day: Column | None = None) -> DataFrame:
     """The older ledger, which borrows a day's balances from its type's next reported day.
 
     That day may be far off, and its balance already lacks the closures that are subtracted from
     it, so this ledger does not roll forward. Prefer `case_ledger` for new work.
     """
-    following = Window.partitionBy("device_type").orderBy(F.asc_nulls_last("date"))
-    return (
-        daily_case_summary(feed, today)
-        .select(
-            "device_type",
-            "date",
-            F.lead("new_cases").over(following).alias("new_cases"),
-            F.lead("previously_opened_cases").over(following).alias("starting_balance"),
-            "closed_cases",
-            (F.lead("open_cases").over(following) - F.col("closed_cases")).alias("net_cases"),
-        )
-        .transform(as_published, today)
-    )
+    return _lead_ledger(daily_case_summary(feed, today, first_day), today)
 
 
-def case_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
+def case_ledger(feed: DataFrame, today: dt.date, first_day: Column | None = None) -> DataFrame:
     """Starting balance plus new minus closed cases gives the net, per device type and day.
 
     A new case is booked on the eve of its first day, so that one day's net is the next day's
     starting balance.
     """
-    return as_published(roll_forward(_flagged(feed)), today)
+    return as_published(roll_forward(_flagged(feed, None, first_day)), today)
 
 
-def case_ledger_by_rank(feed: DataFrame, accounts: DataFrame, today: dt.date) -> DataFrame:
+def case_ledger_by_rank(
+    feed: DataFrame, accounts: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
     """`case_ledger` split by the ranking of the site that `asset_site_map` gives each device."""
-    site = F.when(not_null("asset_id"), F.max("cmh_id").over(Window.partitionBy("asset_id")))
-    return (
-        count_feed(feed, F.max("cmh_id").alias("cmh_id"))
-        .withColumn("cmh_id", site)
-        .transform(under_each_ranking, accounts)
-        .transform(flag_tallies, first_date(feed), None)
-        .transform(roll_forward, "ranking")
-        .withColumn("ranking", F.col("ranking").cast("string"))
-        .withColumnRenamed("ranking", "clinic_ranking")
-        .where(F.col("date") != today)
-        .orderBy(F.desc("date"), *map(F.asc_nulls_last, ("device_type", "clinic_ranking")))
-    )
+    ranked = under_each_ranking(_count_with_sites(feed), accounts)
+    tallies = flag_tallies(ranked, first_date(feed, first_day), None)
+    return _ranked_ledger(_daily_counts(tallies, "ranking"), today)
 
 
-def roll_forward(tallies: DataFrame, *splits: str) -> DataFrame:
-    """The ledger of flagged tallies for all dates. A date needs only its own and the next day.
+def shared_case_counts(
+    feed: DataFrame, accounts: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
+    """All that `ledgers_from` needs, from one pass over the feed: counts per type, day and ranking.
 
-    A day starts with the devices present on it, plus those `carried` in: they continue a case the
-    next day without a row of that type on this one, as opening stock or after a change of type.
+    A site with several rankings has its devices counted under each, and all but one `is_repeat`.
     """
-    bookings = emit(
-        {"date": F.date_sub("date", 1), "held": F.col("carried"), "new": F.col("new"), "closed": 0},
-        {"date": F.col("date"), "held": F.col("present"), "new": 0, "closed": F.col("closed")},
-    )
-    return (
-        tallies.where(not_null("date"))
-        .groupBy("device_type", "date", *splits)
-        .agg(
-            F.count("asset_id").alias("present"),
-            _devices_where(f"{_CONTINUES} AND NOT kind_on_eve").alias("carried"),
-            _devices_where(_OPENS).alias("new"),
-            _devices_where(_CLOSES).alias("closed"),
-        )
-        .select("device_type", *splits, bookings)
-        .groupBy("device_type", "date", *splits)
-        .agg(
-            F.sum("held").alias("starting_balance"),
-            F.sum("new").alias("new_cases"),
-            F.sum("closed").alias("closed_cases"),
-        )
-        .withColumn("net_cases", F.expr("starting_balance + new_cases - closed_cases"))
-    )
+    place = F.row_number().over(Window.partitionBy("cmh_id").orderBy("ranking"))
+    rankings = accounts.select("cmh_id", "ranking").distinct().withColumn("is_repeat", place > 1)
+    ranked = lookup(_count_with_sites(feed), rankings, "cmh_id")
+    tallies = flag_tallies(ranked, first_date(feed, first_day), today)
+    return _daily_counts(tallies, "ranking", "is_repeat")
+
+
+def ledgers_from(shared_counts: DataFrame, today: dt.date) -> dict[str, DataFrame]:
+    """The summary and the three ledgers by name, from the few rows of `shared_case_counts`."""
+    totals = (F.sum(name).alias(name) for name in (*_SUMMARY_COUNTS, *_BOOKED_COUNTS))
+    counts = shared_counts.where("is_repeat IS NOT TRUE").groupBy(*_DAY).agg(*totals)
+    return {
+        "daily_case_summary": counts.drop(*_BOOKED_COUNTS),
+        "lead_case_ledger": _lead_ledger(counts, today),
+        "case_ledger": as_published(_book(counts), today),
+        "case_ledger_by_rank": _ranked_ledger(shared_counts, today),
+    }
+
+
+def roll_forward(tallies: DataFrame) -> DataFrame:
+    """The ledger of flagged tallies for all dates. A date needs only its own and the next day."""
+    return _book(_daily_counts(tallies))
 
 
 def as_published(ledger: DataFrame, today: dt.date) -> DataFrame:
@@ -120,7 +100,9 @@ def as_published(ledger: DataFrame, today: dt.date) -> DataFrame:
     )
 
 
-def ledger_balance_check(feed: DataFrame, today: dt.date) -> DataFrame:
+def ledger_balance_check(
+    feed: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
     """Set each day's net beside the next day's starting balance, up to the last published pair.
 
     An `imbalance` comes from repeated rows or from devices that change type during a case.
@@ -131,21 +113,21 @@ def ledger_balance_check(feed: DataFrame, today: dt.date) -> DataFrame:
         F.lead("starting_balance").over(following),
     ).otherwise(0)
     return (
-        roll_forward(_flagged(feed))
+        roll_forward(_flagged(feed, None, first_day))
         .select("device_type", "date", "net_cases", next_start.alias("next_starting_balance"))
         .withColumn("imbalance", F.expr("net_cases - next_starting_balance"))
         .where(F.col("date") < today - ONE_DAY)
     )
 
 
-def ledger_entries(feed: DataFrame, today: dt.date) -> DataFrame:
+def ledger_entries(feed: DataFrame, today: dt.date, first_day: Column | None = None) -> DataFrame:
     """The distinct bookings behind the ledger: each row's opening on its eve, and its closing."""
     bookings = emit(
         {"date": F.date_sub("date", 1), "new_case": F.col("new_case"), "closed_case": 0},
         {"date": F.col("date"), "new_case": 0, "closed_case": F.col("closed_case")},
     )
     return (
-        case_flags(feed.select(*FEED_COLUMNS), today)
+        case_flags(feed.select(*FEED_COLUMNS), today, first_day)
         .select("ams_id", "asset_id", "cmh_id", "device_type", bookings)
         .select("ams_id", "asset_id", "cmh_id", "date", "device_type", "new_case", "closed_case")
         .distinct()
@@ -159,10 +141,10 @@ def asset_site_map(feed: DataFrame) -> DataFrame:
     )
 
 
-def closing_counts(feed: DataFrame, today: dt.date) -> DataFrame:
+def closing_counts(feed: DataFrame, today: dt.date, first_day: Column | None = None) -> DataFrame:
     """The closing side of the ledger: continuing and closing devices per type and day."""
     return (
-        _flagged(feed, today)
+        _flagged(feed, today, first_day)
         .groupBy("device_type", "date")
         .agg(
             _devices_where(_CONTINUES).alias("starting_balance_2"),
@@ -171,10 +153,10 @@ def closing_counts(feed: DataFrame, today: dt.date) -> DataFrame:
     )
 
 
-def opening_counts(feed: DataFrame) -> DataFrame:
+def opening_counts(feed: DataFrame, first_day: Column | None = None) -> DataFrame:
     """The opening side of the ledger: continuing and new devices, booked on the day before."""
     return (
-        _flagged(feed)
+        _flagged(feed, None, first_day)
         .groupBy("device_type", F.date_sub("date", 1).alias("date"))
         .agg(
             _devices_where(_CONTINUES).alias("starting_balance"),
@@ -188,8 +170,70 @@ def ledger_dates(feed: DataFrame) -> DataFrame:
     return feed.selectExpr("explode(array(date, date_sub(date, 1))) AS date").distinct()
 
 
-def _flagged(feed: DataFrame, today: dt.date | None = None) -> DataFrame:
-    return flag_tallies(count_feed(feed), first_date(feed), today)
+def _flagged(feed: DataFrame, today: dt.date | None, first_day: Column | None) -> DataFrame:
+    return flag_tallies(count_feed(feed), first_date(feed, first_day), today)
+
+
+def _count_with_sites(feed: DataFrame) -> DataFrame:
+    site = F.when(not_null("asset_id"), F.max("cmh_id").over(Window.partitionBy("asset_id")))
+    return count_feed(feed, F.max("cmh_id").alias("cmh_id")).withColumn("cmh_id", site)
+
+
+def _daily_counts(tallies: DataFrame, *splits: str) -> DataFrame:
+    return tallies.groupBy(*_DAY, *splits).agg(
+        F.count("asset_id").alias("open_cases"),
+        F.sum("new_rows").alias("new_cases"),
+        _devices_where(_CONTINUES).alias("previously_opened_cases"),
+        F.sum("closed_rows").alias("closed_cases"),
+        _devices_where(f"{_CONTINUES} AND NOT kind_on_eve").alias("carried"),
+        _devices_where(_OPENS).alias("opening"),
+        _devices_where(_CLOSES).alias("closing"),
+    )
+
+
+def _book(counts: DataFrame, *splits: str) -> DataFrame:
+    """Book each day's counts on that day and on its eve.
+
+    A day starts with the devices present on it, plus those `carried` in: they continue a case the
+    next day without a row of that type on this one, as opening stock or after a change of type.
+    """
+    eve, day = F.date_sub("date", 1), F.col("date")
+    bookings = emit(
+        {"date": eve, "held": F.col("carried"), "new": F.col("opening"), "closed": 0},
+        {"date": day, "held": F.col("open_cases"), "new": 0, "closed": F.col("closing")},
+    )
+    return (
+        counts.where(not_null("date"))
+        .select("device_type", *splits, bookings)
+        .groupBy(*_DAY, *splits)
+        .agg(
+            F.sum("held").alias("starting_balance"),
+            F.sum("new").alias("new_cases"),
+            F.sum("closed").alias("closed_cases"),
+        )
+        .withColumn("net_cases", F.expr("starting_balance + new_cases - closed_cases"))
+    )
+
+
+def _lead_ledger(summary: DataFrame, today: dt.date) -> DataFrame:
+    following = Window.partitionBy("device_type").orderBy(F.asc_nulls_last("date"))
+    return summary.select(
+        *_DAY,
+        F.lead("new_cases").over(following).alias("new_cases"),
+        F.lead("previously_opened_cases").over(following).alias("starting_balance"),
+        "closed_cases",
+        (F.lead("open_cases").over(following) - F.col("closed_cases")).alias("net_cases"),
+    ).transform(as_published, today)
+
+
+def _ranked_ledger(counts: DataFrame, today: dt.date) -> DataFrame:
+    return (
+        _book(counts, "ranking")
+        .withColumn("ranking", F.col("ranking").cast("string"))
+        .withColumnRenamed("ranking", "clinic_ranking")
+        .where(F.col("date") != today)
+        .orderBy(F.desc("date"), *map(F.asc_nulls_last, ("device_type", "clinic_ranking")))
+    )
 
 
 def _devices_where(condition: str) -> Column:

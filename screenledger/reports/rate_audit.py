@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.functions.dates import ONE_DAY, midnight
 from screenledger.operators.day_masks import pack_days, unpack_days
 from screenledger.operators.joins import lookup
 from screenledger.reports.dimensions import installed_ids, is_installed, under_each_ranking
-from screenledger.reports.screen_days import with_described_date
+from screenledger.reports.screen_days import described_since
 from screenledger.sources.workspace import materialize
 from screenledger.vocabulary import SCREEN_PRODUCT
 
@@ -64,7 +63,7 @@ def _days_per_ranking(
     feed: DataFrame, history: DataFrame, accounts: DataFrame, since: dt.date
 ) -> DataFrame:
     """The `_MASKS` per `ams_id`, block and ranking, the null ranking included."""
-    listed = with_described_date(history.where(F.col("export_date") >= midnight(since + ONE_DAY)))
+    listed = described_since(history, since)
     kinds = {"is_screen": F.col("product") == SCREEN_PRODUCT, "is_installed": is_installed()}
     inventory = pack_days(listed.withColumns(kinds), ["ams_id", "cmh_id", *kinds]).selectExpr(
         "*",

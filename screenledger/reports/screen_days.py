@@ -14,6 +14,7 @@ from screenledger.functions.columns import not_null
 from screenledger.functions.dates import ONE_DAY, midnight
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days
 from screenledger.reports.dimensions import is_installed
+from screenledger.sources.metadata import is_stored_by_described_day
 from screenledger.vocabulary import SCREEN_PRODUCT
 
 
@@ -22,6 +23,17 @@ def with_described_date(history: DataFrame) -> DataFrame:
     return history.withColumn("date", F.expr("date_sub(to_date(export_date), 1)"))
 
 
+def described_since(history: DataFrame, since: dt.date) -> DataFrame:
+    """The dated history rows from `since` on.
+
+    Spark cannot prune by a computed date, so the bound is stated on the stored columns. No earlier
+    partition is then opened, whether the history is stored by described day or by export.
+    """
+    if is_stored_by_described_day(history):
+        history = history.where(F.col("date") >= since)
+    return with_described_date(history.where(F.col("export_date") >= midnight(since + ONE_DAY)))
+
+
 def exports(history: DataFrame) -> DataFrame:
     """Each distinct `export_date` with the `date` that it describes."""
     return with_described_date(history.select("export_date").distinct())
@@ -30,10 +42,7 @@ def exports(history: DataFrame) -> DataFrame:
 def installed_screens(history: DataFrame, since: dt.date | None = None) -> DataFrame:
     """The dated history rows of installed screens, optionally from `since` on."""
     rows = history.where(is_installed() & (F.col("product") == SCREEN_PRODUCT))
-    if since is not None:
-        # Stated on the stored column, so that a history partitioned by export can be pruned.
-        rows = rows.where(F.col("export_date") >= midnight(since + ONE_DAY))
-    return with_described_date(rows)
+    return with_described_date(rows) if since is None else described_since(rows, since)
 
 
 def identified_screens(history: DataFrame, since: dt.date | None = None) -> DataFrame:

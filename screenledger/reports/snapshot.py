@@ -53,7 +53,6 @@ def installed_case_flags(
     repeats are counted rather than produced: a row stands for `copies` equal ones, of which
     `new_case` open a case and `closed_case` close one.
     """
-    first_day = first_date(feed) if first_day is None else first_day
     installed = assets.where(is_installed()).groupBy("ams_id").agg(F.count("*").alias("listings"))
     rankings = accounts.groupBy("cmh_id", "ranking").agg(F.count("*").alias("accounts"))
     paired = (
@@ -67,17 +66,21 @@ def installed_case_flags(
         "ranking",
         "device_type",
         "ams_id",
-        new_rows(first_day, F.col("copies")).alias("new_case"),
+        new_rows(first_date(feed, first_day), F.col("copies")).alias("new_case"),
         closed_rows(today).alias("closed_case"),
         "copies",
     )
 
 
 def daily_rank_summary(
-    feed: DataFrame, assets: DataFrame, accounts: DataFrame, today: dt.date
+    feed: DataFrame,
+    assets: DataFrame,
+    accounts: DataFrame,
+    today: dt.date,
+    first_day: Column | None = None,
 ) -> DataFrame:
     """Total, continuing, new and closed cases per day and ranking, overall and per platform."""
-    return _summarise(installed_case_flags(feed, assets, accounts, today))
+    return _summarise(installed_case_flags(feed, assets, accounts, today, first_day))
 
 
 def current_snapshot(

@@ -8,8 +8,11 @@ from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from screenledger.sources import metadata
+from screenledger.sources.catalog import partition_columns
 from screenledger.sources.locations import Location
 from screenledger.sources.schemas import SCHEMAS, checked_schema, conform, required_columns
 
@@ -26,33 +29,50 @@ def read_table(
     """Read one table with its declared schema, after checking the stored one against it.
 
     `needs` names the optional columns that the caller relies on. Any other columns may be there
-    too, and are returned if `keep_extra` is set.
+    too, and are returned if `keep_extra` is set. A history that is partitioned by `date`, which
+    must be the described day, keeps that column so that reports can skip days by it.
     """
-    source = str(data_dir)
+    source, is_history = str(data_dir), table == "assets_history"
     if source.startswith(CATALOG):
-        stored = spark.table(f"{source.removeprefix(CATALOG)}.{table}")
+        name = f"{source.removeprefix(CATALOG)}.{table}"
+        stored = spark.table(name)
+        keeps_day = is_history and partition_columns(spark, name).get("date") == "date"
     else:
-        path = f"{source}/{table}.parquet"
-        if not Location(spark, path).exists():
-            raise FileNotFoundError(f"input table {table} is missing: {path}")
-        declared = checked_schema(spark.read.parquet(path).schema, table, needs)
-        stored = spark.read.schema(declared).parquet(path)
+        folder = Location(spark, f"{source}/{table}.parquet")
+        if not folder.exists():
+            raise FileNotFoundError(f"input table {table} is missing: {folder.path}")
+        days = metadata.day_folders(folder)
+        declared = checked_schema(metadata.stored_schema(folder, days), table, needs)
+        stored = spark.read.schema(declared).parquet(folder.path)
+        keeps_day = is_history and bool(days)
     rows = conform(stored, table, needs)
-    required = required_columns(table, needs)
-    extra = [f"* EXCEPT ({', '.join(required)})"] if keep_extra else []
-    return rows.selectExpr(*required, *extra)
+    kept = [*required_columns(table, needs), *(["date"] if keeps_day else [])]
+    rows = rows.selectExpr(*kept, *([f"* EXCEPT ({', '.join(kept)})"] if keep_extra else []))
+    return metadata.stored_by_described_day(rows) if keeps_day else rows
+
+
+def read_feed(
+    spark: SparkSession, data_dir: str, *others: str, keep_extra: bool = False
+) -> tuple[list[DataFrame], Column | None]:
+    """The issue feed and any `others`, and the feed's first day where its metadata tells it.
+
+    Without one, the reports find that day in the rows. That is always left to them for a catalog
+    table, since a view of it follows later changes.
+    """
+    calls = [(read_table, spark, data_dir, "issue_daily", (), keep_extra)]
+    calls += [(read_table, spark, data_dir, table) for table in others]
+    if str(data_dir).startswith(CATALOG):
+        return _side_by_side(spark, calls), None
+    feed = Location(spark, f"{data_dir}/issue_daily.parquet")
+    *tables, first_day = _side_by_side(spark, [*calls, (metadata.first_stored_day, feed)])
+    return tables, F.lit(first_day) if first_day else None
 
 
 def read_tables(
     spark: SparkSession, data_dir: str, *tables: str, needs: Collection[str] = ()
 ) -> list[DataFrame]:
     """Read several tables as `read_table` does, listing and checking them side by side."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        reads = [
-            pool.submit(inheritable_thread_target(spark)(read_table), spark, data_dir, table, needs)
-            for table in tables
-        ]
-        return [read.result() for read in reads]
+    return _side_by_side(spark, [(read_table, spark, data_dir, table, needs) for table in tables])
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str, **options: str) -> DataFrame:
@@ -62,3 +82,11 @@ def read_stream(spark: SparkSession, landing_dir: str, table: str, **options: st
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup="true", **options).parquet(landing_dir)
+
+
+def _side_by_side(spark: SparkSession, calls: list[tuple]) -> list:
+    """The result of each function on its arguments."""
+    with ThreadPoolExecutor(len(calls)) as pool:
+        inherit = inheritable_thread_target(spark)
+        started = [pool.submit(inherit(function), *arguments) for function, *arguments in calls]
+        return [call.result() for call in started]

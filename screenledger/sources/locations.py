@@ -53,6 +53,11 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths of the folders below this one that match a glob `pattern`."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [entry.getPath().toString() for entry in entries if entry.isDirectory()]
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)

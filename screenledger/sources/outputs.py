@@ -47,3 +47,15 @@ def ensure_table(rows: DataFrame, path: str) -> DataFrame:
     if Location(spark, path).exists():
         return spark.read.schema(rows.schema).parquet(str(path))
     return create_table(rows, path)
+
+
+def write_by_day(rows: DataFrame, folder: Location, *order: str) -> None:
+    """Write `rows` to one partition per `date`, with each file in `order`.
+
+    Without rows there would be no file to tell the columns, so an empty one is written instead.
+    """
+    if rows.isEmpty():
+        rows.write.parquet(folder.path)
+    else:
+        arranged = rows.hint("rebalance", "date").sortWithinPartitions("date", *order)
+        arranged.write.parquet(folder.path, partitionBy="date")
