@@ -2,15 +2,28 @@
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from screenledger.functions.dates import shifted
+from screenledger.functions.columns import not_null
+from screenledger.functions.dates import is_among, shifted
+from screenledger.operators.calendars import distinct_days
+from screenledger.operators.day_masks import pack_days, unpack_days
+from screenledger.operators.joins import lookup
 from screenledger.reports.screen_days import with_described_date
-from screenledger.reports.sketches import daily_fleet_sketches, weekly_device_sketches
-from screenledger.sources.digests import FileCensus, content_digest
+from screenledger.reports.sketches import (
+    daily_fleet_sketches,
+    sited_screen_days,
+    weekly_device_sketches,
+)
+from screenledger.sources.digests import FileCensus
 from screenledger.sources.revisions import ReplaceTable, one_file_per_day
+from screenledger.sources.workspace import Scratch
+
+# Per period, the digests of the input that its sketches are built from.
+Sources = Mapping[dt.date, list[str]]
 
 
 class _StoredSketches:
@@ -22,50 +35,64 @@ class _StoredSketches:
         """The current sketches."""
         return self.table.read()
 
-    def _replace_stale(
-        self, sources: Mapping[dt.date, list[str]], build: Callable[[set[dt.date]], DataFrame]
-    ) -> set[dt.date]:
-        """Build the periods whose `sources` have other digests than when they were last built."""
-        stored = self._stored_sources()
-        stale = {day for day in {*stored, *sources} if stored.get(day) != sources.get(day)}
-        if stale:
-            self.table.write(
-                self.table.next_revision(),
-                one_file_per_day(build(stale), self.table.partition_by),
-                covers=stale & stored.keys(),
-                note={day.isoformat(): digests for day, digests in sources.items()},
-            )
-        return stale
-
-    def _stored_sources(self) -> dict[dt.date, list[str]]:
-        note = self.table.last_note() or {}
-        return {dt.date.fromisoformat(day): digests for day, digests in note.items()}
+    def _changed(self, sources: Sources) -> set[dt.date]:
+        """The periods whose `sources` have other digests than when they were last built."""
+        noted = (self.table.last_note() or {}).get("sources", {})
+        stored = {dt.date.fromisoformat(day): digests for day, digests in noted.items()}
+        return {day for day in {*stored, *sources} if stored.get(day) != sources.get(day)}
+
+    def _replace(
+        self, periods: set[dt.date], sketches: DataFrame, sources: Sources, **note: object
+    ) -> None:
+        self.table.write(
+            self.table.next_revision(),
+            one_file_per_day(sketches, self.table.partition_by),
+            covers=periods & self.table.partitions(),
+            note={"sources": {day.isoformat(): it for day, it in sources.items()}, **note},
+        )
 
 
 class FleetSketches(_StoredSketches):
-    """`daily_fleet_sketches`, partitioned by the day that they describe."""
+    """`daily_fleet_sketches`, partitioned by the day that they describe.
+
+    Beside them, `site_days` holds the days on which each site had screens and the rankings under
+    which it was counted. The note of the sketches names the revision of it that belongs to them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "date date, ranking int, sketch binary", "date")
+        columns = "cmh_id bigint, rankings array<int>, block date, days bigint"
+        self.site_days = ReplaceTable(spark, f"{path}/site_days", columns)
 
     def refresh(
         self, history: DataFrame, accounts: DataFrame, restate: bool = True
     ) -> set[dt.date]:
         """Bring the sketches up to the whole `history`, and return the days that were built.
 
-        Any change in the site rankings builds all days again. Without `restate`, unchanged days
-        stay under the rankings that they were built with.
+        Those are the days with new or changed rows, and the days on which a site had screens whose
+        rankings have changed since. Without `restate`, the latter are left for a later refresh.
         """
         dated = with_described_date(history)
-        rankings = content_digest(accounts.select("cmh_id", "ranking").dropna().distinct())
-        digests = self.census.day_digests(dated)
-        sources = {day: [str(digest), rankings] for day, digest in digests.items() if day}
-        if not restate:
-            stored = self._stored_sources().items()
-            sources |= {day: built for day, built in stored if built[0] == str(digests.get(day))}
-        return self._replace_stale(
-            sources, lambda days: daily_fleet_sketches(self.census.rows_of(dated, days), accounts)
+        sources = {day: [str(it)] for day, it in self.census.day_digests(dated).items() if day}
+        note = self.table.last_note()
+        counted = self.site_days.read(before=note["site_days"] + 1 if note else 0)
+        rankings = (
+            accounts.where(not_null("ranking"))
+            .groupBy("cmh_id")
+            .agg(F.sort_array(F.collect_set("ranking")).alias("rankings"))
         )
+        stale = self._changed(sources) | (_regraded_days(counted, rankings) if restate else set())
+        if not stale:
+            return stale
+        with Scratch() as scratch:
+            screens = scratch.store(sited_screen_days(self.census.rows_of(dated, stale)))
+            sites = screens.groupBy("cmh_id", "block").agg(F.bit_or("days").alias("days"))
+            others = unpack_days(counted).where(~is_among("date", stale))
+            kept, revision = pack_days(others, ["cmh_id", "rankings"]), self.site_days.next_revision()
+            self.site_days.write(revision, kept.unionByName(lookup(sites, rankings, "cmh_id")))
+            sketches = daily_fleet_sketches(screens, accounts)
+            self._replace(stale, sketches, sources, site_days=revision)
+        return stale
 
 
 class WeeklyDeviceSketches(_StoredSketches):
@@ -80,9 +107,18 @@ class WeeklyDeviceSketches(_StoredSketches):
         sources = defaultdict(list)
         for day in sorted(day for day in digests if day and day <= today):
             sources[day - dt.timedelta(days=day.weekday())].append(str(digests[day]))
+        if stale := self._changed(sources):
+            rows = self.census.rows_of(feed, shifted(stale, *range(7)))
+            self._replace(stale, weekly_device_sketches(rows, today), sources)
+        return stale
 
-        def build(weeks: set[dt.date]) -> DataFrame:
-            rows = self.census.rows_of(feed, shifted(weeks, *range(7)))
-            return weekly_device_sketches(rows, today)
 
-        return self._replace_stale(sources, build)
+def _regraded_days(site_days: DataFrame, rankings: DataFrame) -> set[dt.date]:
+    """The days on which some site was counted under other `rankings` than it has now."""
+    regraded = (
+        lookup(site_days, rankings.withColumnRenamed("rankings", "current"), "cmh_id")
+        .where("rankings IS DISTINCT FROM current")
+        .groupBy("block")
+        .agg(F.bit_or("days").alias("days"))
+    )
+    return distinct_days(unpack_days(regraded), "date")

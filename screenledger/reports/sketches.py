@@ -22,10 +22,14 @@ _SKETCH_BITS = 14
 _RANK_ACCURACY = 2000
 
 
-def daily_fleet_sketches(history: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One HyperLogLog `sketch` of the installed screens per day and known ranking."""
-    masks = pack_days(identified_screens(history), ["ams_id", "cmh_id"])
-    ranked = under_each_known_ranking(masks, accounts)
+def sited_screen_days(history: DataFrame) -> DataFrame:
+    """The packed days on which each `ams_id` was an installed screen at each `cmh_id`."""
+    return pack_days(identified_screens(history).where(not_null("cmh_id")), ["ams_id", "cmh_id"])
+
+
+def daily_fleet_sketches(screen_days: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One HyperLogLog `sketch` of the `sited_screen_days` per day and known ranking."""
+    ranked = under_each_known_ranking(screen_days, accounts)
     sketch = partial(F.hll_sketch_agg, lgConfigK=_SKETCH_BITS)
     daily = aggregate_per_day(ranked, ["ranking"], "ams_id", sketch)
     return daily.withColumnRenamed("aggregate", "sketch")

@@ -1,7 +1,10 @@
 """Telling whether input has changed, by digests that ignore the order of rows."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -13,6 +16,7 @@ from screenledger.functions.dates import Day, is_among
 from screenledger.sources.revisions import ReplaceTable
 
 _FILE = ["file_path", "file_size", "file_modification_time"]
+_MAX_RANGES = 32
 _CENSUS = (
     "file_path string, file_size bigint, file_modification_time timestamp, date date, "
     "rows bigint, checksum decimal(38), last_arrival timestamp_ntz"
@@ -50,7 +54,8 @@ def day_digests(rows: DataFrame) -> dict[Day, Digest]:
 class FileCensus:
     """Remembers the digests of each file of a table, so that only new files need to be read.
 
-    A file counts as new if its path, size or time of modification is.
+    A file counts as new if its path, size or time of modification is. The files that are read are
+    those modified since the earliest new one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,21 +68,35 @@ class FileCensus:
         """
         if not _comes_from_files(rows):
             return day_digests(rows)
-        # The reader takes glob patterns, not URIs.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in rows.inputFiles()]
-        listing = rows.sparkSession.read.format("binaryFile").load(paths).select(_file_columns())
-        known = self.table.read()
-        unseen = [file.file_path for file in listing.join(known, _FILE, "anti").collect()]
-        counted = _in_files(rows, unseen).select("*", *_file_columns()).groupBy(*_FILE, "date")
-        census = known.join(listing, _FILE, "semi").unionByName(counted.agg(*_measures(rows)))
+        listing, known = _list_files(rows), self.table.read()
+        unseen_since = listing.join(known, _FILE, "anti").agg(F.min(_modified())).first()[0]
+        is_recent = F.lit(False) if unseen_since is None else _modified() >= unseen_since
+        counted = _with_files(rows).where(is_recent).groupBy(*_FILE, "date").agg(*_measures(rows))
+        # A file without rows is recorded too, or it would stay new for ever. That has to wait if
+        # it may instead have landed after `rows` was listed.
+        how = "left" if listing.count() == len(rows.inputFiles()) else "inner"
+        recent = listing.where(is_recent).join(counted, _FILE, how)
+        census = known.where(~is_recent).join(listing, _FILE, "semi").unionByName(recent)
         self.table.write(self.table.next_revision(), census)
-        return _add_up(self.table.read())
+        return _add_up(self.table.read().where("rows > 0"))
 
     def rows_of(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
-        """The `rows` of some `days`, read only from the files where the last census saw them."""
+        """The `rows` of some `days`, read from the files where the last census saw them.
+
+        Those are named by a range of paths and times for each group of days, never one by one.
+        """
         if _comes_from_files(rows):
-            holders = self.table.read().where(is_among("date", days)).select("file_path").distinct()
-            rows = _in_files(rows, [file.file_path for file in holders.collect()])
+            ranges = (
+                self.table.read()
+                .where(is_among("date", days))
+                .groupBy(F.expr(f"pmod(unix_date(date) div 7, {_MAX_RANGES})"))
+                .agg(*(end(it) for it in ("file_path", _modified()) for end in (F.min, F.max)))
+            )
+            holders = (
+                F.col("file_path").between(first, last) & _modified().between(earliest, latest)
+                for _, first, last, earliest, latest in ranges.collect()
+            )
+            rows = _with_files(rows).where(reduce(or_, holders, F.lit(False))).drop(*_FILE)
         return rows.where(is_among("date", days))
 
 
@@ -103,10 +122,22 @@ def _comes_from_files(rows: DataFrame) -> bool:
     return bool(rows.inputFiles())
 
 
-def _file_columns() -> list[Column]:
-    return [F.col(f"_metadata.{name}") for name in _FILE]
+def _modified() -> Column:
+    return F.unix_micros("file_modification_time")
+
+
+def _with_files(rows: DataFrame) -> DataFrame:
+    """Spark applies a filter on these columns to its listing, so other files are not opened."""
+    return rows.select("*", *(f"_metadata.{name}" for name in _FILE))
 
 
-def _in_files(rows: DataFrame, paths: list[str]) -> DataFrame:
-    """Spark applies a filter on the file path to the listing, so other files are not opened."""
-    return rows.where(F.col("_metadata.file_path").isin(paths))
+def _list_files(rows: DataFrame) -> DataFrame:
+    """List the folders of the table's files. A file alone in its folder may lie among others."""
+    folders = defaultdict(list)
+    for uri in rows.inputFiles():
+        folders[uri.rpartition("/")[0]].append(uri)
+    roots = (folder if len(files) > 1 else files[0] for folder, files in folders.items())
+    # The reader takes glob patterns, not URIs.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in roots]
+    files = rows.sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return _with_files(files).select(*_FILE)

@@ -16,12 +16,12 @@ from screenledger.sources.digests import ChangedInputError, FileCensus
 from screenledger.sources.inputs import read_table
 from screenledger.sources.revisions import FoldedTable
 from screenledger.sources.schemas import SCHEMAS
-from screenledger.sources.workspace import Scratch
+from screenledger.sources.workspace import Scratch, intermediates, keeps_only_result, materialize
 from screenledger.streaming.clean_feed import CleanFeed
 from screenledger.streaming.inventory_changes import InventoryChanges
 from screenledger.streaming.live_cases import LiveOutageCases
 from tests.rows import day, down, listed
-from tests.support import arrow_table, assert_rows, at, frame, write_inputs
+from tests.support import arrow_table, assert_rows, at, frame, spoil, write_inputs
 
 LONG_FEED = [row for tag in range(20) for row in down(f"T{tag}", *range(1, 90, 2))]
 
@@ -39,16 +39,6 @@ def land(spark, tmp_path):
     return land_file
 
 
-def spoil(folder, pattern):
-    """Make files unreadable while they look unchanged, so that a job that opens one fails."""
-    files = list(folder.rglob(pattern))
-    assert files
-    for file in files:
-        before = file.stat()
-        file.write_bytes(bytes(before.st_size))
-        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 def test_a_second_day_of_ticket_exports_is_appended_and_a_changed_line_refused(spark, tmp_path):
     first = [("a.csv", 2, day(1), "A,10/1/2020,1"), ("a.csv", 3, day(1), "")]
     second = [("b.csv", 2, day(2), "B,10/2/2020,2")]
@@ -158,6 +148,34 @@ def test_fleet_sketches_are_built_for_new_days_and_new_rankings_only(spark, tmp_
     assert_rows(months, [("month", day(1), 2, 2)])
 
 
+def test_a_changed_ranking_rebuilds_only_the_days_of_its_site(spark, tmp_path, land, stop_before):
+    def refresh(accounts, **options):
+        sketches = FleetSketches(spark, str(tmp_path / "fleet"))
+        return sketches.refresh(history, frame(spark, "accounts", accounts), **options)
+
+    land("assets_history", "a", listed(1, 1, 2))
+    land("assets_history", "b", [])
+    history = land("assets_history", "c", listed(2, 20, 21, site=11) + listed(3, 25, site=12))
+    assert len(refresh([(10, 1), (11, 1)])) == 5
+    spoil(tmp_path, "[ab].parquet")
+    assert refresh([(10, 1), (10, None), (11, 1), (11, 1), (99, 7)]) == set()
+    assert refresh([(10, 1), (11, 2)], restate=False) == set()
+    with stop_before("sketches/revision=1"):
+        refresh([(10, 1), (11, 2)])
+    assert refresh([(10, 1), (11, 2)]) == {day(20), day(21)}
+    assert refresh([(10, 1), (11, 2), (12, 3)]) == {day(25)}
+    assert refresh([(10, 1), (12, 3)]) == {day(20), day(21)}
+    months = approx_fleet_counts(FleetSketches(spark, str(tmp_path / "fleet")).read())
+    assert_rows(months.where("grain = 'month'"), [("month", day(1), 1, 1), ("month", day(1), 3, 1)])
+
+
+def test_a_file_that_lands_during_a_census_is_counted_by_the_next(spark, tmp_path, land):
+    census = FileCensus(spark, str(tmp_path / "census"))
+    land("issue_daily", "a", down("A", 1))
+    earlier, later = (land("issue_daily", name, down("A", 1)) for name in "bc")
+    assert [census.day_digests(feed)[day(1)].rows for feed in (earlier, later)] == [2, 3]
+
+
 def test_weekly_sketches_follow_late_rows_and_the_clock(spark, tmp_path, land):
     sketches = WeeklyDeviceSketches(spark, str(tmp_path / "sketches"))
     feed = land("issue_daily", "old", down("A", 5, 13) + down("B", 12))
@@ -184,10 +202,26 @@ def test_a_folded_table_compacts_and_clears_only_what_it_wrote(spark, tmp_path):
     assert_rows(table().read(), [(0, 4), (1, 5)])
 
 
-def test_scratch_tables_go_once_the_work_has_moved_on(spark):
-    def exists(rows):
-        return os.path.exists(rows.inputFiles()[0].removeprefix("file://"))
+def exists(rows):
+    return os.path.exists(rows.inputFiles()[0].removeprefix("file://"))
 
+
+def test_a_query_leaves_only_its_result(spark):
+    outside, steps = materialize(spark.range(4)), []
+
+    @keeps_only_result
+    def query():
+        steps.extend([materialize(outside), Scratch().advance(outside)])
+        return steps[-1].where("id > 1")
+
+    with intermediates():
+        result = query()
+        assert [exists(rows) for rows in (*steps, result)] == [False, False, True]
+        assert_rows(result, [(2,), (3,)])
+    assert exists(outside) and not exists(result)
+
+
+def test_scratch_tables_go_once_the_work_has_moved_on(spark):
     with Scratch() as scratch:
         first = scratch.store(spark.range(3))
         second = scratch.advance(first.where("id > 0"))
