@@ -28,7 +28,9 @@ def classify_ticket_cause(tickets: DataFrame, scored_from: dt.date) -> DataFrame
     sizes = dict(sorted(examples.groupBy("cause").count().collect()))
     if not sizes:
         return others.selectExpr("case_number", "cause", "string(NULL) AS predicted_cause")
-    evidence = lookup(_words(others), _word_likelihoods(examples, list(sizes)), "word")
+    known = lookup(_words(others), _word_likelihoods(examples, list(sizes)), "word", "inner")
+    # One more row per ticket, so that a note without known words is judged by the priors.
+    evidence = known.unionByName(others.select("case_number", "cause"), allowMissingColumns=True)
     scores = (
         F.zeroifnull(F.sum(F.col("likelihoods")[place])) + round(math.log(size) / _PRECISION)
         for place, size in enumerate(sizes.values())
@@ -53,7 +55,7 @@ def _word_likelihoods(examples: DataFrame, causes: list[str]) -> DataFrame:
 
 
 def _words(tickets: DataFrame) -> DataFrame:
-    """A row per distinct lower-cased `word` of a note, and an empty one so that none has none."""
+    """A row per distinct lower-cased `word` of a note."""
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    word = F.explode(F.array_append(F.array_distinct(words), "")).alias("word")
+    word = F.explode(F.array_distinct(words)).alias("word")
     return tickets.select("case_number", "cause", word)
