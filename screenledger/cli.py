@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from screenledger import clock
+from screenledger.jobs.catalog_deployment import NotAReportError
 from screenledger.plans.registry import PLANS
 from screenledger.session import build_session
 from screenledger.sources.digests import ChangedInputError
@@ -18,6 +19,8 @@ from screenledger.sources.schemas import InputSchemaError
 
 SHOWN_ROWS = 20
 
+_REFUSALS = InputSchemaError, ChangedInputError, NotAReportError, FileNotFoundError, FileExistsError
+
 Plans = Mapping[str, Callable[..., DataFrame]]
 
 
@@ -49,7 +52,7 @@ def main(
             create_table(result, save_path)
         else:
             result.show(SHOWN_ROWS, truncate=False)
-    except (InputSchemaError, ChangedInputError, FileNotFoundError, FileExistsError) as problem:
+    except _REFUSALS as problem:
         raise SystemExit(f"{program}: {problem}") from problem
 
 

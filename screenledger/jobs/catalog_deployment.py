@@ -2,43 +2,56 @@
 
 The views are live: a reader gets the rows that the input tables hold at that moment. As with any
 Spark table, a session that has read an input before must `REFRESH TABLE` it to see new files.
+Beside each view is a table function of the same name, which takes the report's day as an argument.
 """
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from screenledger.jobs.publishing import INPUTS, Report
+from screenledger.functions.columns import emit
+from screenledger.jobs.publishing import INPUTS, RECONCILIATION, Report
 from screenledger.reports import audits, reconciliation
-from screenledger.reports.view_definitions import view_definitions
+from screenledger.reports.view_definitions import (
+    ARGUMENTS,
+    BUILT_ON,
+    function_definitions,
+    view_definitions,
+)
+from screenledger.sources.catalog import register_table
 from screenledger.sources.inputs import CATALOG, read_table, read_tables
 from screenledger.sources.locations import Location
+from screenledger.sources.metadata import day_folders, is_stored_by_described_day, stored_schema
 from screenledger.sources.outputs import ensure_table
 from screenledger.sources.schemas import checked_schema
 
-_RECONCILIATION = "reconcile_closed_cases"
+VIEWS = tuple(ARGUMENTS)
 
 
-def register_inputs(spark: SparkSession, data_dir: str, database: str) -> None:
+class NotAReportError(ValueError):
+    """A name was given as one of the report views, and is something else."""
+
+
+def register_inputs(
+    spark: SparkSession, data_dir: str, database: str, tables: Sequence[str] = INPUTS
+) -> None:
     """Name the inputs of `data_dir` in `database`, without copying or changing any file.
 
     The database is created if need be, and inputs that it already has are left as they are.
     """
-    read_tables(spark, data_dir, *INPUTS)
+    read_tables(spark, data_dir, *tables)
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    for table in INPUTS:
+    for table in tables:
         name = f"{database}.{table}"
         if spark.catalog.tableExists(name):
             continue
         if data_dir.startswith(CATALOG):
             spark.sql(f"CREATE VIEW {name} AS TABLE {data_dir.removeprefix(CATALOG)}.{table}")
             continue
-        path = Location(spark, f"{data_dir}/{table}.parquet").absolute_path
-        schema = checked_schema(spark.read.parquet(path).schema, table)
-        spark.catalog.createTable(name, path, "parquet", schema)
-        if any(column.isPartition for column in spark.catalog.listColumns(name)):
-            spark.catalog.recoverPartitions(name)
+        folder = Location(spark, f"{data_dir}/{table}.parquet")
+        schema = checked_schema(stored_schema(folder, day_folders(folder)), table)
+        register_table(folder, name, schema)
 
 
 def deploy_reports(
@@ -55,25 +68,73 @@ def deploy_reports(
     """
     source = f"{CATALOG}{database}"
     tables = dict(zip(INPUTS, read_tables(spark, source, *INPUTS)))
-    # A view remembers the database that was current, which the caller's session need not share.
-    session = spark.newSession()
-    session.sql("USE IDENTIFIER(?)", [database])
-    reports = []
-    for name, query in view_definitions(now and now.date(), since).items():
+    settings = now and now.date(), since, is_stored_by_described_day(tables["assets_history"])
+    session, functions, reports = _session_in(spark, database), function_definitions(*settings), []
+    for name, query in view_definitions(*settings).items():
         session.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        session.sql(f"CREATE OR REPLACE FUNCTION {name}{functions[name]}")
         reports.append(Report(name, "view", spark.table(f"{database}.{name}")))
 
     closures = read_table(spark, source, "closed_case_export", keep_extra=True)
-    table = f"{database}.{_RECONCILIATION}"
+    table = f"{database}.{RECONCILIATION}"
     if not spark.catalog.tableExists(table):
-        path = f"{spark.catalog.getDatabase(database).locationUri}/{_RECONCILIATION}"
+        path = f"{spark.catalog.getDatabase(database).locationUri}/{RECONCILIATION}"
         matches = reconciliation.reconcile_closed_cases(
             closures, tables["cases"], tables["assets_history"]
         )
         spark.catalog.createTable(table, path, "parquet", ensure_table(matches, path).schema)
-    reports.append(Report(_RECONCILIATION, "table", spark.table(table)))
+    reports.append(Report(RECONCILIATION, "table", spark.table(table)))
     if sites is not None:
         others = (tables[name] for name in ("cases", "clinics", "devices"))
         audit = audits.case_device_audit(closures, *others, sites)
         reports.append(Report("case_device_audit", "query", audit))
     return reports
+
+
+def read_report(spark: SparkSession, database: str, name: str, day: dt.date) -> DataFrame:
+    """A deployed report with `day` as its `today`, or as `since` for the two coverage reports.
+
+    In SQL, `USE` the database first, as Spark takes no database in the name of a table function.
+    """
+    if name not in VIEWS:
+        raise NotAReportError(f"{name} is not one of the report views")
+    return _session_in(spark, database).sql(f"SELECT * FROM {name}(DATE '{day}')")
+
+
+def withdraw_reports(spark: SparkSession, database: str, views: Collection[str] = VIEWS) -> None:
+    """Remove report `views` and those built on them, with their table functions, for all sessions.
+
+    A view goes before the one that it reads, so a stop leaves none that cannot be read. Absent
+    names are passed over, which makes it safe to withdraw again, and `deploy_reports` brings the
+    views back. Naming an input or any other table raises `NotAReportError` before any removal.
+    """
+    for name in views:
+        if name.lower() not in VIEWS and spark.catalog.tableExists(f"{database}.{name}"):
+            raise NotAReportError(f"{database}.{name} is not one of the report views")
+    if not spark.catalog.databaseExists(database):
+        return
+    wanted, withdrawn = {name.lower() for name in views}, []
+    for name in VIEWS:
+        if name in wanted or BUILT_ON.get(name) in withdrawn:
+            withdrawn.append(name)
+    for name in reversed(withdrawn):
+        spark.sql(f"DROP FUNCTION IF EXISTS {database}.{name}")
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+
+
+def catalog_contents(spark: SparkSession, database: str) -> DataFrame:
+    """The `name` and `kind` of each input and report, and whether it is `present` in `database`."""
+    kinds = {"input": INPUTS, "table": [RECONCILIATION], "view": VIEWS}
+    entries = (
+        {"name": name, "kind": kind, "present": spark.catalog.tableExists(f"{database}.{name}")}
+        for kind, names in kinds.items()
+        for name in names
+    )
+    return spark.range(1, numPartitions=1).select(emit(*entries))
+
+
+def _session_in(spark: SparkSession, database: str) -> SparkSession:
+    """A definition remembers the current database, which the caller's session need not share."""
+    session = spark.newSession()
+    session.sql("USE IDENTIFIER(?)", [database])
+    return session

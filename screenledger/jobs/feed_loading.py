@@ -1,10 +1,10 @@
 """Loading deliveries of the issue feed into a table partitioned by date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger.functions.text import is_blank
-from screenledger.sources.digests import ChangedInputError, content_digest
+from screenledger.sources.digests import ChangedInputError, checksum
 from screenledger.sources.revisions import AppendTable
 from screenledger.sources.schemas import SCHEMAS, conform
 
@@ -26,8 +26,8 @@ class FeedStore:
 
         Raises `ChangedInputError` if the number was used for other rows.
         """
-        rows = conform(delivery, "issue_daily", needs=["loaded_at"]).select(self.feed.schema.names)
-        note = {"content": content_digest(rows)}
+        rows = _conformed(delivery)
+        note = _describe(rows)
         if delivery_no in self.feed.revisions() and self.feed.note(delivery_no) != note:
             raise ChangedInputError(f"delivery {delivery_no} was already loaded with other rows")
         outcome = (
@@ -42,6 +42,21 @@ class FeedStore:
         self.feed.write(delivery_no, stored, note=note)
         self.quarantine.write(delivery_no, rows.where(rows.outcome != STORED).hint("rebalance"))
 
+    def catch_up(self, feed: DataFrame) -> None:
+        """Add as one delivery the rows of the whole `feed` that arrived after all stored ones.
+
+        Raises `ChangedInputError` unless its earlier rows are those that were loaded.
+        """
+        rows, notes = _conformed(feed), [self.feed.note(it) for it in self.feed.revisions()]
+        known = _describe(rows.where(_arrived_with(notes)))
+        if any(known[name] != sum(note[name] for note in notes) for name in ("rows", "checksum")):
+            raise ChangedInputError("the feed's earlier rows are not those that were loaded")
+        if self.quarantine.next_revision() < self.feed.next_revision():
+            unfinished = rows.where(_arrived_with(notes) & ~_arrived_with(notes[:-1]))
+            self.load(self.feed.revisions()[-1], unfinished)
+        if not (new := rows.where(~_arrived_with(notes))).isEmpty():
+            self.load(self.feed.next_revision(), new)
+
     def summary(self) -> DataFrame:
         """The rows held per date and outcome, and when the last of them arrived."""
         return (
@@ -51,3 +66,18 @@ class FeedStore:
             .groupBy("date", "outcome")
             .agg(F.count("*").alias("row_count"), F.max("loaded_at").alias("last_loaded_at"))
         )
+
+
+def _conformed(feed: DataFrame) -> DataFrame:
+    return conform(feed, "issue_daily", needs=["loaded_at"]).select(SCHEMAS["issue_daily"].names)
+
+
+def _describe(rows: DataFrame) -> dict:
+    count, total, last = rows.agg(F.count("*"), checksum(rows), F.max("loaded_at")).first()
+    return {"rows": count, "checksum": int(total or 0), "through": last and last.isoformat()}
+
+
+def _arrived_with(notes: list[dict]) -> Column:
+    """Whether a row is no later than the last one of the deliveries that `notes` describe."""
+    through = max(filter(None, (note["through"] for note in notes)), default=None)
+    return F.col("loaded_at") <= F.lit(through).cast("timestamp_ntz") if through else F.lit(False)

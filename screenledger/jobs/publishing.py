@@ -1,15 +1,18 @@
 """The reporting run: seven views, the reconciliation table and two audits, on one clock."""
 
 import datetime as dt
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from screenledger.reports import audits, coverage, ledger, reconciliation, snapshot
-from screenledger.sources.outputs import ensure_table, publish_view
+from screenledger.reports.view_definitions import ORDERS
+from screenledger.sources.locations import Location
+from screenledger.sources.outputs import create_table, ensure_table, publish_view
 
 COVERAGE_INPUTS = (
     "assets_history",
@@ -21,74 +24,123 @@ COVERAGE_INPUTS = (
     "assets",
 )
 INPUTS = (*COVERAGE_INPUTS, "closed_case_export", "cases", "clinics", "devices")
+RECONCILIATION = "reconcile_closed_cases"
+
+# All other reports are views.
+_KINDS = {RECONCILIATION: "table", "case_device_audit": "query", "recent_closed_cases": "query"}
 
 
 class Report(NamedTuple):
-    """One result of the run. `kind` is `view`, `table` or `query`."""
+    """One result of the run. `kind` is `view`, `table` or `query`; a stored one has its count."""
 
     name: str
     kind: str
     rows: DataFrame
+    row_count: int | None = None
 
 
-def publish_reports(
-    tables: Mapping[str, DataFrame],
-    output_dir: str,
-    now: dt.datetime,
-    since: dt.date,
-    sites: Collection[int] | None = None,
-) -> list[Report]:
-    """Publish all ten reports from the checked `INPUTS`, with the device audit for `sites` or all.
+@dataclass(frozen=True)
+class ReportingRun:
+    """The ten reports on the checked `INPUTS`, with the device audit for `sites` or for all.
 
-    The reconciliation is stored per value of `now`. A restarted run takes over the table if it
-    was completed, and a later run writes its own beside it.
+    Tables are stored per value of `now`. A restarted run takes over those that were completed, and
+    a later run writes its own beside them. `first_day` is the feed's, if that is known already.
     """
-    feed, assets, accounts = tables["issue_daily"], tables["assets"], tables["accounts"]
-    closures, tickets = tables["closed_case_export"], tables["cases"]
-    today = now.date()
-
-    def view(name: str, rows: DataFrame) -> Report:
-        return Report(name, "view", publish_view(rows, name))
-
-    fleet_tables = (tables[name] for name in COVERAGE_INPUTS)
-    fleet = view("fleet_coverage", coverage.fleet_coverage(*fleet_tables, since))
-    reconciled = ensure_table(
-        reconciliation.reconcile_closed_cases(closures, tickets, tables["assets_history"]),
-        _table_path(output_dir, "reconcile_closed_cases", now),
-    )
-    audit = audits.case_device_audit(closures, tickets, tables["clinics"], tables["devices"], sites)
-    return [
-        view("daily_case_summary", ledger.daily_case_summary(feed, today)),
-        view("lead_case_ledger", ledger.lead_case_ledger(feed, today)),
-        view("case_ledger", ledger.case_ledger(feed, today)),
-        view("case_ledger_by_rank", ledger.case_ledger_by_rank(feed, accounts, today)),
-        fleet,
-        view("rank_band_rate", coverage.rank_band_rate(fleet.rows)),
-        view("current_snapshot", snapshot.current_snapshot(feed, assets, accounts, today)),
-        Report("reconcile_closed_cases", "table", reconciled),
-        Report("case_device_audit", "query", audit),
-        Report("recent_closed_cases", "query", audits.recent_closed_cases(feed, now)),
-    ]
-
 
-def archive(reports: list[Report], output_dir: str, now: dt.datetime) -> list[Report]:
-    """Store every report as a table for readers outside the session, whose views end with it."""
+    tables: Mapping[str, DataFrame]
+    output_dir: str
+    now: dt.datetime
+    since: dt.date
+    sites: Collection[int] | None = None
+    first_day: Column | None = None
+
+    def publish(self) -> list[Report]:
+        """Store the reconciliation, and leave the others to be computed whenever they are read."""
+        feed, accounts = self.tables["issue_daily"], self.tables["accounts"]
+        days = self.now.date(), self.first_day
+        reports = {
+            "daily_case_summary": ledger.daily_case_summary(feed, *days),
+            "lead_case_ledger": ledger.lead_case_ledger(feed, *days),
+            "case_ledger": ledger.case_ledger(feed, *days),
+            "case_ledger_by_rank": ledger.case_ledger_by_rank(feed, accounts, *days),
+            **self._independent_reports(),
+        }
+        reports["rank_band_rate"] = coverage.rank_band_rate(reports["fleet_coverage"])
+        reconciled = self._store(RECONCILIATION, reports.pop(RECONCILIATION))
+        lazy = (Report(name, _KINDS.get(name, "view"), rows) for name, rows in reports.items())
+        return _with_views([*lazy, reconciled])
+
+    def archive(self) -> list[Report]:
+        """Store every report as a table, and only then publish the views, over those tables.
+
+        The feed is flagged once for all four ledgers, and the band rates come from the stored
+        coverage. Rows are counted as they are written.
+        """
+        feed, accounts, today = self.tables["issue_daily"], self.tables["accounts"], self.now.date()
+        counts = ledger.shared_case_counts(feed, accounts, today, self.first_day)
+        ledgers = ledger.ledgers_from(ensure_table(counts, self._path("case_counts")), today)
+        reports = ledgers | self._independent_reports()
+        stored = {name: self._store(name, rows) for name, rows in reports.items()}
+        rates = coverage.rank_band_rate(stored["fleet_coverage"].rows)
+        return _with_views([*stored.values(), self._store("rank_band_rate", rates)])
+
+    def _independent_reports(self) -> dict[str, DataFrame]:
+        """The reports that neither share the ledgers' flags nor are built on another."""
+
+        def inputs(*names: str) -> list[DataFrame]:
+            return [self.tables[name] for name in names]
+
+        return {
+            "fleet_coverage": coverage.fleet_coverage(*inputs(*COVERAGE_INPUTS), self.since),
+            "current_snapshot": snapshot.current_snapshot(
+                *inputs("issue_daily", "assets", "accounts"), self.now.date()
+            ),
+            RECONCILIATION: reconciliation.reconcile_closed_cases(
+                *inputs("closed_case_export", "cases", "assets_history")
+            ),
+            "case_device_audit": audits.case_device_audit(
+                *inputs("closed_case_export", "cases", "clinics", "devices"), self.sites
+            ),
+            "recent_closed_cases": audits.recent_closed_cases(*inputs("issue_daily"), self.now),
+        }
+
+    def _store(self, name: str, rows: DataFrame) -> Report:
+        path, written = self._path(name), Observation()
+        if Location(rows.sparkSession, path).exists():
+            stored = ensure_table(rows, path)
+            row_count = stored.count()
+        else:
+            stored = create_table(rows.observe(written, F.count("*").alias("rows")), path)
+            row_count = written.get["rows"]
+        if name in ORDERS:
+            # Files are read back in any order.
+            stored = stored.sparkSession.sql(f"TABLE {{it}} ORDER BY {ORDERS[name]}", it=stored)
+        return Report(name, _KINDS.get(name, "view"), stored, row_count)
+
+    def _path(self, name: str) -> str:
+        return f"{self.output_dir}/{name}/{run_folder(self.now)}"
+
+
+def run_folder(now: dt.datetime) -> str:
+    """The name of the folder that holds a table as of `now`."""
+    return f"as_of={now:%Y%m%dT%H%M%S}"
+
+
+def row_counts(reports: Iterable[Report]) -> DataFrame:
+    """The number of rows that a reader of each report gets. Stored reports are not read again."""
+
+    def counted(name: str, kind: str, rows: DataFrame, row_count: int | None) -> DataFrame:
+        source, count = rows, F.count("*")
+        if row_count is not None:
+            source, count = rows.sparkSession.range(1, numPartitions=1), F.lit(row_count)
+        values = F.lit(name), F.lit(kind), count.cast("long")
+        return source.select(*values).toDF("report", "kind", "row_count")
+
+    return reduce(DataFrame.union, (counted(*report) for report in reports))
+
+
+def _with_views(reports: list[Report]) -> list[Report]:
     return [
-        report._replace(rows=ensure_table(report.rows, _table_path(output_dir, report.name, now)))
-        for report in reports
+        it._replace(rows=publish_view(it.rows, it.name)) if it.kind == "view" else it
+        for it in reports
     ]
-
-
-def row_counts(reports: list[Report]) -> DataFrame:
-    """The number of rows that a reader of each report gets."""
-    counts = (
-        rows.select(
-            F.lit(name).alias("report"), F.lit(kind).alias("kind"), F.count("*").alias("row_count")
-        )
-        for name, kind, rows in reports
-    )
-    return reduce(DataFrame.union, counts)
-
-
-def _table_path(output_dir: str, name: str, now: dt.datetime) -> str:
-    return f"{output_dir}/{name}/as_of={now:%Y%m%dT%H%M%S}"

@@ -19,9 +19,9 @@ TICKETS_SCORED_FOR = dt.timedelta(days=20)
 FORECAST_LAG = dt.timedelta(days=7)
 
 
-def start_of_last_month() -> dt.date:
+def start_of_last_month(today: dt.date | None = None) -> dt.date:
     """The day that separates an initial load from the recent delivery after it."""
-    return (clock.today().replace(day=1) - ONE_DAY).replace(day=1)
+    return ((today or clock.today()).replace(day=1) - ONE_DAY).replace(day=1)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

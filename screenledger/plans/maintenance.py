@@ -5,13 +5,15 @@ and has changed since is refused.
 """
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger import clock
 from screenledger.functions.dates import ONE_DAY, midnight
-from screenledger.jobs import catalog_deployment, publishing, ticket_exports
+from screenledger.jobs import arranged_inputs, catalog_deployment, publishing, ticket_exports
+from screenledger.jobs.daily_cycle import RAW_INPUTS, DailyCycle
 from screenledger.jobs.feed_loading import FeedStore
 from screenledger.jobs.inventory_loading import REQUIRED_SHARE, InventoryHistory
 from screenledger.jobs.latest_inventory import LatestInventory
@@ -20,8 +22,9 @@ from screenledger.jobs.summary_refresh import StoredCaseSummary
 from screenledger.plans.defaults import REPORTED_SINCE, output_path, start_of_last_month
 from screenledger.reports import feed_repair
 from screenledger.sources.digests import FileCensus
-from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.inputs import CATALOG, read_feed, read_table, read_tables
 from screenledger.sources.outputs import create_table
+from screenledger.sources.workspace import intermediates
 
 
 def publish_reports(
@@ -39,10 +42,51 @@ def publish_reports(
     `sites` limits the device audit. With `archive`, the views and audits are also stored as tables.
     """
     now = now or clock.now()
-    tables = dict(zip(publishing.INPUTS, read_tables(spark, data_dir, *publishing.INPUTS)))
+    others = [name for name in publishing.INPUTS if name != "issue_daily"]
+    inputs, first_day = read_feed(spark, data_dir, *others)
+    tables = dict(zip(["issue_daily", *others], inputs))
     path = output_path(spark, output_dir, "reports")
-    reports = publishing.publish_reports(tables, path, now, since, sites)
-    return publishing.row_counts(publishing.archive(reports, path, now) if archive else reports)
+    run = publishing.ReportingRun(tables, path, now, since, sites, first_day)
+    return publishing.row_counts(run.archive() if archive else run.publish())
+
+
+def run_daily_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: dt.datetime | None = None,
+    since: dt.date = REPORTED_SINCE,
+    sites: list[int] | None = None,
+) -> DataFrame:
+    """Load, repair and merge the raw deliveries, publish the reports, and give control totals.
+
+    Run it every day with the same `output_dir`; it loads only what has arrived since.
+    """
+    now = now or clock.now()
+    raw = dict(zip(RAW_INPUTS, read_tables(spark, data_dir, *RAW_INPUTS, needs=["loaded_at"])))
+    cycle = DailyCycle(spark, output_path(spark, output_dir, "daily_cycle"))
+    reports = cycle.run(raw, now, since, start_of_last_month(now.date()), sites)
+    return cycle.control_totals(reports)
+
+
+def arrange_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the feed and the history by day and in buckets of devices, and count them per day.
+
+    `database` then names all inputs, for other plans to read as `catalog:<database>`. Without one,
+    the tables are named in a new database, which suits a trial.
+    """
+    database = database or f"arranged_{uuid.uuid4().hex}"
+    path = output_path(spark, output_dir, "arranged_inputs")
+    arranged_inputs.arrange_inputs(spark, data_dir, path, database, buckets)
+    return arranged_inputs.daily_sizes(spark, database)
 
 
 def deploy_reports(
@@ -63,6 +107,21 @@ def deploy_reports(
     return publishing.row_counts(reports)
 
 
+def withdraw_reports(
+    spark: SparkSession, data_dir: str, *, views: list[str] | None = None
+) -> DataFrame:
+    """Remove deployed report views and those built on them, and list what is left.
+
+    `data_dir` is `catalog:<database>`. Without `views`, all seven are withdrawn.
+    """
+    if not data_dir.startswith(CATALOG):
+        raise FileNotFoundError(f"reports are deployed to {CATALOG}<database>, not to {data_dir}")
+    database = data_dir.removeprefix(CATALOG)
+    views = catalog_deployment.VIEWS if views is None else views
+    catalog_deployment.withdraw_reports(spark, database, views)
+    return catalog_deployment.catalog_contents(spark, database)
+
+
 def load_issue_feed(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +161,8 @@ def repair_issue_feed(
     """Store the feed with its missing ids, tags and sites filled, as a new `issue_daily` table."""
     tables = read_tables(spark, data_dir, "issue_daily", "assets_history", needs=["loaded_at"])
     path = output_path(spark, output_dir, "issue_daily.parquet")
-    return create_table(feed_repair.repair_issue_feed(*tables), path)
+    with intermediates():
+        return create_table(feed_repair.repair_issue_feed(*tables), path)
 
 
 def load_ticket_exports(

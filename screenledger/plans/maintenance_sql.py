@@ -191,3 +191,60 @@ SELECT date, coalesce(asset_id, found_tag) AS asset_id, id AS ams_id,
     END AS outcome
 FROM identified LEFT JOIN by_id USING (feed_row)
 """
+
+ARRANGE_INPUTS = """
+SELECT 'issue_daily' AS table_name, date, count(*) AS row_count, count(DISTINCT asset_id) AS devices
+FROM issue_daily GROUP BY date
+UNION ALL
+SELECT 'assets_history', export_date::DATE - 1 AS date, count(*), count(DISTINCT ams_id)
+FROM assets_history GROUP BY date
+"""
+
+RUN_DAILY_CYCLE = f"""
+WITH stored_feed AS (
+    FROM issue_daily WHERE date <= loaded_at::DATE AND trim(asset_id, ' ') != ''
+),
+published_history AS MATERIALIZED (
+    FROM assets_history WHERE export_date IN (
+        SELECT export_date FROM ({LOAD_INVENTORY_EXPORTS}) WHERE outcome = 'published'
+    )
+),
+repaired_feed AS MATERIALIZED (
+    WITH issue_daily AS (FROM stored_feed), assets_history AS (FROM published_history)
+    FROM ({REPAIR_ISSUE_FEED})
+),
+merged_tickets AS MATERIALIZED (
+    SELECT asset_name, completed_date, case_number FROM ({MERGE_TICKET_EXPORTS})
+),
+counted AS (
+    SELECT date, count(*) FILTER (kind = 'feed') AS feed_rows,
+        count(*) FILTER (kind = 'repaired') AS repaired_rows,
+        count(*) FILTER (kind = 'history') AS history_rows,
+        count(*) FILTER (kind = 'ticket') AS ticket_rows
+    FROM (
+        SELECT date, 'feed' AS kind FROM stored_feed
+        UNION ALL SELECT date, outcome FROM repaired_feed
+        UNION ALL SELECT export_date::DATE - 1, 'history' FROM published_history
+        UNION ALL SELECT completed_date, 'ticket' FROM merged_tickets
+    )
+    WHERE date IS NOT NULL GROUP BY date
+)
+FROM (
+    WITH issue_daily AS (FROM repaired_feed), assets_history AS (FROM published_history),
+        closed_case_export AS (FROM merged_tickets)
+    SELECT * REPLACE (coalesce(reconciled_rows, 0) AS reconciled_rows)
+    FROM counted
+    LEFT JOIN (
+        SELECT completed_date AS date, count(*) AS reconciled_rows
+        FROM ({audits_sql.RECONCILE_CLOSED_CASES}) GROUP BY ALL
+    ) USING (date)
+    LEFT JOIN (
+        SELECT date, sum(net_cases)::BIGINT AS net_cases FROM ({ledger_sql.CASE_LEDGER}) GROUP BY ALL
+    ) USING (date)
+    LEFT JOIN (
+        SELECT date, sum(total_wrs)::BIGINT AS total_wrs,
+            sum(total_disconnectd)::BIGINT AS total_disconnectd
+        FROM ({coverage_sql.FLEET_COVERAGE}) GROUP BY ALL
+    ) USING (date)
+)
+"""

@@ -1,4 +1,4 @@
-"""The seven published views as Spark SQL, which is the only form that a catalog can store.
+"""The seven published reports as Spark SQL, the only form that a catalog can store.
 
 They give the same rows as the functions in `ledger`, `coverage` and `snapshot`, and follow the same
 rule for hot keys: rows are counted before any window, so that no window sees more of a device than
@@ -17,22 +17,74 @@ _UTC_TODAY = "date_from_unix_date(int(unix_seconds(current_timestamp()) div 8640
 
 _RANKINGS = "(SELECT DISTINCT cmh_id, ranking FROM accounts WHERE cmh_id IS NOT NULL)"
 
+# The argument of each report, in an order in which their views can be created.
+ARGUMENTS = {
+    "daily_case_summary": "today",
+    "lead_case_ledger": "today",
+    "case_ledger": "today",
+    "case_ledger_by_rank": "today",
+    "fleet_coverage": "since",
+    "rank_band_rate": "since",
+    "current_snapshot": "today",
+}
+# The view that another view reads.
+BUILT_ON = {"rank_band_rate": "fleet_coverage"}
+# The order of those reports that have one.
+ORDERS = {
+    "lead_case_ledger": "device_type NULLS LAST, date DESC",
+    "case_ledger": "device_type NULLS LAST, date DESC",
+    "case_ledger_by_rank": "date DESC, device_type NULLS LAST, clinic_ranking NULLS LAST",
+    "current_snapshot": "ranking NULLS LAST",
+}
 
-def view_definitions(today: dt.date | None, since: dt.date) -> dict[str, str]:
-    """Each view's query, in an order in which they can be created.
 
-    Without `today`, a view takes the UTC day whenever it is read.
+def view_definitions(
+    today: dt.date | None, since: dt.date, history_by_day: bool = False
+) -> dict[str, str]:
+    """Each view's query. Without `today`, a view takes the UTC day whenever it is read.
+
+    With `history_by_day`, the history's partition column `date` is used to skip early days.
+    """
+    day = _day(today)
+    # Any one earlier row rules out that today is the feed's first day.
+    has_past = f"isnotnull((SELECT date FROM issue_daily WHERE date < {day} LIMIT 1))"
+    queries = _queries(day, _day(since), has_past, history_by_day)
+    return queries | {"rank_band_rate": _rank_band_rate(BUILT_ON["rank_band_rate"])}
+
+
+def function_definitions(
+    today: dt.date | None, since: dt.date, history_by_day: bool = False
+) -> dict[str, str]:
+    """Each report as a table function of its day: what follows the name in `CREATE FUNCTION`.
+
+    The argument defaults to the day that the view of the same name uses.
     """
-    day = f"DATE '{today}'" if today else _UTC_TODAY
+    defaults = {"today": _day(today), "since": _day(since)}
+    # An argument cannot be used inside a subquery.
+    has_past = "(SELECT min(date) FROM issue_daily) < today"
+    queries = _queries("today", "since", has_past, history_by_day)
     return {
-        "daily_case_summary": _daily_case_summary(day),
-        "lead_case_ledger": _lead_case_ledger(day),
-        "case_ledger": _case_ledger(day, by_rank=False),
-        "case_ledger_by_rank": _case_ledger(day, by_rank=True),
-        "fleet_coverage": _fleet_coverage(f"DATE '{since}'"),
-        "rank_band_rate": _RANK_BAND_RATE,
-        "current_snapshot": _current_snapshot(day),
+        name: f"({argument} DATE DEFAULT {defaults[argument]}) RETURNS TABLE RETURN {queries[name]}"
+        for name, argument in ARGUMENTS.items()
+    }
+
+
+def _day(day: dt.date | None) -> str:
+    return f"DATE '{day}'" if day else _UTC_TODAY
+
+
+def _queries(today: str, since: str, has_past: str, history_by_day: bool) -> dict[str, str]:
+    coverage = _fleet_coverage(since, history_by_day)
+    queries = {
+        "daily_case_summary": _daily_case_summary(today),
+        "lead_case_ledger": _lead_case_ledger(today),
+        "case_ledger": _case_ledger(today, by_rank=False),
+        "case_ledger_by_rank": _case_ledger(today, by_rank=True),
+        "fleet_coverage": coverage,
+        "rank_band_rate": _rank_band_rate(f"({coverage})"),
+        "current_snapshot": _current_snapshot(today, has_past),
     }
+    return queries | {name: f"{queries[name]}\nORDER BY {order}" for name, order in ORDERS.items()}
 
 
 def _flagged_tallies(today: str) -> str:
@@ -67,19 +119,17 @@ SELECT * FROM (
     SELECT device_type, date, lead(new_cases) OVER days AS new_cases,
         lead(previously_opened_cases) OVER days AS starting_balance, closed_cases,
         (lead(open_cases) OVER days) - closed_cases AS net_cases
-    FROM daily_case_summary
+    FROM ({_daily_case_summary(today)})
     WINDOW days AS (PARTITION BY device_type ORDER BY date NULLS LAST)
 )
-WHERE date != {today}
-ORDER BY device_type NULLS LAST, date DESC"""
+WHERE date != {today}"""
 
 
 def _case_ledger(today: str, by_rank: bool) -> str:
-    split, join, order = "", "", "device_type NULLS LAST, date DESC"
+    split, join = "", ""
     if by_rank:
         split = "string(ranking) AS clinic_ranking,"
         join = f"LEFT JOIN {_RANKINGS} site ON site.cmh_id <=> tally.cmh_id"
-        order = "date DESC, device_type NULLS LAST, clinic_ranking NULLS LAST"
     return f"""
 SELECT *, starting_balance + new_cases - closed_cases AS net_cases
 FROM (
@@ -94,8 +144,7 @@ FROM (
     )) AS booked_on, is_held, is_new, is_closed
     WHERE booked_on != {today}
     GROUP BY ALL
-)
-ORDER BY {order}"""
+)"""
 
 
 def _packed(rows: str, keys: str) -> str:
@@ -127,10 +176,11 @@ def _devices_per_day(masks: str, **conditions: str) -> str:
 )"""
 
 
-def _fleet_coverage(since: str) -> str:
+def _fleet_coverage(since: str, history_by_day: bool) -> str:
+    stored_days = f"date >= {since}" if history_by_day else "true"
     screens = f"""SELECT *, to_date(export_date) - 1 AS date
         FROM (SELECT export_date, ams_id, cmh_id, asset_tag FROM assets_history
-              WHERE status = '{INSTALLED}' AND product = '{SCREEN_PRODUCT}')
+              WHERE status = '{INSTALLED}' AND product = '{SCREEN_PRODUCT}' AND {stored_days})
         WHERE export_date >= to_timestamp_ntz({since} + 1)"""
     fleet = _devices_per_day(
         f"""{_packed(screens, "ams_id, cmh_id, asset_tag")} device
@@ -153,20 +203,31 @@ def _fleet_coverage(since: str) -> str:
         num_amp=f"device_type = '{ANDROID.feed_type}'",
         num_lmp=f"device_type = '{LINUX.feed_type}'",
     )
-    return f"SELECT * FROM {fleet} LEFT JOIN {disconnects} USING (date, ranking)"
+    # The sides are stacked and summed, as an argument cannot be used inside an outer join.
+    measures = ("total_wrs", "total_lmp", "total_amp", "total_disconnectd", "num_amp", "num_lmp")
+    return f"""
+SELECT date, ranking, {", ".join(f"sum({name}) AS {name}" for name in measures)}
+FROM (
+    SELECT *, NULL AS total_disconnectd, NULL AS num_amp, NULL AS num_lmp FROM {fleet}
+    UNION ALL
+    SELECT date, ranking, NULL, NULL, NULL, total_disconnectd, num_amp, num_lmp FROM {disconnects}
+) sides
+GROUP BY date, ranking
+HAVING count(sides.total_wrs) > 0"""
 
 
-_RANK_BAND_RATE = f"""
+def _rank_band_rate(coverage: str) -> str:
+    return f"""
 SELECT *, try_divide(total_disconnectd, total_wrs) * 100 AS percent_
 FROM (
     SELECT date, upper(date_format(date, 'MMM-yy-dd')) AS date2,
         if(ranking < {BAND_SPLIT}, '{LOWER_BAND}', '{UPPER_BAND}') AS rank_grp,
         sum(total_disconnectd) AS total_disconnectd, sum(total_wrs) AS total_wrs
-    FROM fleet_coverage GROUP BY ALL
+    FROM {coverage} GROUP BY ALL
 )"""
 
 
-def _current_snapshot(today: str) -> str:
+def _current_snapshot(today: str, has_past: str) -> str:
     """Only a device's first row today can continue a case, and its last of yesterday close one."""
     measures = (
         f"""
@@ -205,12 +266,11 @@ ends AS (
 ),
 flagged AS (
     SELECT paired.*,
-        nvl2((SELECT date FROM issue_daily WHERE date < {today} LIMIT 1),
-             copies - int(place <=> first_today AND last_yesterday IS NOT NULL), 0) AS new_rows,
+        if({has_past},
+           copies - int(place <=> first_today AND last_yesterday IS NOT NULL), 0) AS new_rows,
         int(place <=> last_yesterday AND first_today IS NULL) AS closed_rows
     FROM paired JOIN ends ON ends.asset_id <=> paired.asset_id
 )
 SELECT ranking, {", ".join(published)}
 FROM (SELECT is_today, ranking, {",".join(measures)} FROM flagged GROUP BY ALL)
-GROUP BY ALL
-ORDER BY ranking NULLS LAST"""
+GROUP BY ALL"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from screenledger.plans.registry import PLANS
 from screenledger.plans.shared_sql import EXTRACTED_AT
+from screenledger.sources.workspace import intermediates
 from tests.messy_inputs import messy_tables
 from tests.support import (
     SQL,
@@ -27,6 +28,7 @@ class Outcome(NamedTuple):
     columns: list
     rows: list
     plan: str
+    tables_left: int
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +56,15 @@ def outcomes(request, spark, folders):
     def run(name, inputs):
         session, case = spark.newSession(), f"{name}_{inputs}"
         session.conf.set("test.case", case)
-        options = {"database": case, "now": EXTRACTED_AT} if name == "deploy_reports" else {}
-        result = PLANS[name](session, folders[inputs], **options)
-        return Outcome(result.dtypes, rows_of(result), written[case] + physical_plan(result))
+        source, deployment = folders[inputs], {"database": case, "now": EXTRACTED_AT}
+        if name == "withdraw_reports":
+            PLANS["deploy_reports"](session, source, **deployment)
+            source = f"catalog:{case}"
+        options = deployment if name == "deploy_reports" else {}
+        with intermediates() as tables:
+            result = PLANS[name](session, source, **options)
+            rows, left = rows_of(result), sum(table.exists() for table in tables)
+            return Outcome(result.dtypes, rows, written[case] + physical_plan(result), left)
 
     selected = [
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -71,6 +79,7 @@ def outcomes(request, spark, folders):
 def test_plan(outcomes, folders, name, inputs):
     outcome = outcomes[name, inputs].result()
     assert not [step for step in UNSCALABLE_STEPS if step in outcome.plan]
+    assert outcome.tables_left == hasattr(PLANS[name], "__wrapped__")
     if inputs == "sample":
         assert outcome.rows
     if name in SQL:
