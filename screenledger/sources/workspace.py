@@ -51,8 +51,7 @@ class Scratch:
         spark = rows.sparkSession
         table = Location(spark, work_folder(spark, "intermediate"))
         self._tables.append(table)
-        if (block := _OPEN_BLOCK.get()) is not None:
-            block.append(table)
+        _note_in_open_block(table)
         earlier = spark.conf.get(_RELEASE_SHUFFLES)
         spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
@@ -67,6 +66,16 @@ class Scratch:
         self._keep_newest(1)
         return stored
 
+    def advance_to[**P](
+        self, query: Callable[P, DataFrame], *arguments: P.args, **options: P.kwargs
+    ) -> DataFrame:
+        """`advance` to the result of `query`, and remove all that it stored on the way."""
+        with intermediates() as tables:
+            result = self.advance(query(*arguments, **options))
+            tables.remove(self._tables[-1])
+        _note_in_open_block(self._tables[-1])
+        return result
+
     def _keep_newest(self, count: int) -> None:
         while len(self._tables) > count:
             self._tables.pop(0).remove()
@@ -90,16 +99,16 @@ def keeps_only_result[**P](query: Callable[P, DataFrame]) -> Callable[P, DataFra
 
     @wraps(query)
     def tidy_query(*arguments: P.args, **options: P.kwargs) -> DataFrame:
-        with intermediates() as tables:
-            result = materialize(query(*arguments, **options))
-            stored = tables.pop()
-        if (block := _OPEN_BLOCK.get()) is not None:
-            block.append(stored)
-        return result
+        return Scratch().advance_to(query, *arguments, **options)
 
     return tidy_query
 
 
+def _note_in_open_block(table: Location) -> None:
+    if (tables := _OPEN_BLOCK.get()) is not None:
+        tables.append(table)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
