@@ -8,6 +8,7 @@ names its document by `doc_id` and `text_hash` together.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import materialize
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -15,6 +16,9 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 _WORD = r"[^\x20\x09-\x0D]+"
 # Up to this many decisions, of under 100 bytes each, are broadcast to spare shuffling the texts.
 BROADCAST_DECISIONS = 500_000
+# The most copies of a row that one task makes in one step.
+FAN_OUT = 64
+_COPIES_PER_TASK = 250_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,24 +52,33 @@ def least_id_first(id_column: str, *others: str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` distinct rows, drawn evenly from the whole table and stored.
+    """`limit` of the distinct rows, or all if there are fewer, drawn evenly and stored.
 
-    The draw depends on the rows alone, not on their order or partitioning.
+    A row's draw is its hash, so it depends neither on order and partitioning nor on how many copies
+    the row has. The least draws are found among the hashes alone, and only their rows are fetched.
     """
-    draw = uniform(*rows.columns)
-    drawn = materialize(rows.where(draw < limit / max(rows.count(), 1)).distinct())
-    lowest = drawn.select(draw.alias("draw")).orderBy("draw").limit(limit)
-    return drawn.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+    draw = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    drawn = rows.select(draw.alias("draw"), F.struct("*").alias("row"))
+    least = drawn.select("draw").distinct().orderBy("draw").limit(limit)
+    chosen = drawn.where(F.col("draw") <= F.lit(least.agg(F.max("draw")).first()[0]))
+    return materialize(chosen.dropDuplicates(["draw"]).select("row.*"))
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """The `text` and `label` of at most `limit` of the documents that `labels` lists by `doc_id`.
+    """The `text` and `label` of `limit` of the documents that `labels` lists by `doc_id`, or of all.
 
     Null labels are left out, and copies of a labelled text count once.
     """
-    known = bounded_sample(labels.select("doc_id", label).dropna(), limit)
-    found = texts(documents).join(F.broadcast(known), "doc_id")
-    return bounded_sample(found.select("text", label), limit)
+    example, known = ["text_hash", label], labels.select("doc_id", label).dropna().distinct()
+    chosen = materialize(
+        lookup(texts(documents).drop("text"), known, "doc_id", "inner")
+        .groupBy(example)
+        .agg(F.min("doc_id").alias("doc_id"))
+        .orderBy(F.xxhash64(*example))
+        .limit(limit)
+    )
+    found = texts(documents).join(F.broadcast(chosen), list(DOCUMENT_KEY))
+    return materialize(found.dropDuplicates(example).select("text", label))
 
 
 def keep_once(documents: DataFrame, verdicts: DataFrame, kept: str) -> DataFrame:
@@ -88,11 +101,42 @@ def drop_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def repeat_listed(documents: DataFrame, listed: DataFrame, times: str) -> DataFrame:
-    """Each row of `documents` as many `times` as its one row in the stored table `listed` says."""
-    unusual = _decisions(listed.where(F.col(times) != 1), times)
-    repeats = F.array_repeat(F.lit(0), F.coalesce(times, F.lit(1)).cast("int"))
-    matched = _keyed(documents).join(unusual, "key", "left")
-    return matched.select("row", F.explode(repeats)).select("row.*")
+    """Each row of `documents` as many `times` as its one row in the stored table `listed` says.
+
+    Up to `FAN_OUT` copies are made in place. Only rows with more are shuffled, to `spread_copies`.
+    """
+    listed = listed.select(*DOCUMENT_KEY, F.col(times).cast("long").alias("times"))
+    is_many = F.col("times") > FAN_OUT
+    copies = (
+        _keyed(documents)
+        .join(_decisions(listed.where("times != 1"), "times"), "key", "left")
+        .fillna({"times": 1})
+        .where(~is_many)
+        .select("row", F.expr("explode(array_repeat(0, int(times)))"))
+        .select("row.*")
+    )
+    most, total = listed.where(is_many).agg(F.max("times"), F.sum("times")).first()
+    if most is None:
+        return copies
+    many = _keyed(documents).join(_decisions(listed.where(is_many), "times"), "key")
+    return copies.union(spread_copies(many, "key", most, total).select("row.*"))
+
+
+def spread_copies(rows: DataFrame, key: str, most: int, total: int) -> DataFrame:
+    """Each row its positive number of `times`, which is at `most`, with the `copy` numbered from 0.
+
+    A row is split into at most `FAN_OUT` shares at a time, which are dealt out before they are
+    split again. So the `total` copies are made by many tasks, even if they are all of one row.
+    """
+    tasks = max(total // _COPIES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    rows, share = rows.withColumn("copy", F.lit(0).cast("long")), FAN_OUT
+    while share < most:
+        share *= FAN_OUT
+    while share > 1:
+        last, share = F.least(F.col("copy") + share, "times") - 1, share // FAN_OUT
+        rows = rows.withColumn("copy", F.explode(F.sequence("copy", last, F.lit(share))))
+        rows = rows.repartition(tasks, key, "copy") if share > 1 else rows
+    return rows
 
 
 def _key_columns() -> list[Column]:

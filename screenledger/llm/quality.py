@@ -126,17 +126,20 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all `documents`, and train the scorer.
 
-    The scorer learns from the soft labels of at most `max_training_rows` distinct texts.
+    The scorer learns from the soft labels of `max_training_rows` distinct texts, or of all if there
+    are fewer. Copies of a text count once in both steps, so no number of them changes the model.
     `labellers` defaults to `prose_labellers()`.
     """
     labellers = prose_labellers() if labellers is None else labellers
     if not 1 <= len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"between 1 and {MAX_LABELLERS} labellers are needed")
     votes = F.array(*labellers.values())
-    corpus = texts(documents).select("text")
-    patterns = _with_words(corpus).groupBy(votes.alias("votes")).count().collect()
+    corpus = texts(documents)
+    voted = _with_words(corpus).select("text_hash", votes.alias("votes")).distinct()
+    patterns = voted.groupBy("votes").count().collect()
     labels = fit_label_model(tuple(labellers), {tuple(votes): n for votes, n in patterns})
-    sample = _with_words(bounded_sample(corpus, max_training_rows)).withColumn("votes", votes)
+    sample = _with_words(bounded_sample(corpus.select("text"), max_training_rows))
+    sample = sample.withColumn("votes", votes)
     if sample.isEmpty():
         return QualityModel(labels, None)
     with Scratch() as scratch:

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -69,3 +70,143 @@ def hard_negative_triples(rows, is_anchor, positives=5, negatives=5, min_percent
             for rank, negative in enumerate(fitting[:negatives], 1):
                 triples.append((anchor_id, positive_id, rank, *negative))
     return triples
+
+
+def question_template(text, numbers, units, openers):
+    """Pairs of shape and word, for a text whose slots are single words."""
+
+    def shape(word):
+        if word.isdigit() or word.lower() in numbers:
+            return "<number>"
+        if word.lower() in units:
+            return "<unit>"
+        return "<name>" if word.istitle() and word.lower() not in openers else word.upper()
+
+    return [(shape(word), word.upper()) for word in re.findall(r"[0-9]+|[A-Za-z]+", text)]
+
+
+def covered_tokens(item, text, is_literal):
+    """How many tokens of one template its alignments with another cover, by words or by shapes."""
+    width, covered = 8 if len(item) >= 16 else 5, set()
+    is_plain = [is_literal or shape == word for shape, word in item]
+
+    def agreement(shift):
+        pairs = enumerate(item, shift)
+        return [0 <= n < len(text) and text[n][is_literal] == it[is_literal] for n, it in pairs]
+
+    def whole_windows(shift, size):
+        agrees, starts = agreement(shift), range(len(item) - size + 1)
+        return [range(start, start + size) for start in starts if all(agrees[start : start + size])]
+
+    seeded = [
+        shift
+        for shift in range(-len(item), len(text))
+        if any(3 * sum(is_plain[n] for n in it) >= width for it in whole_windows(shift, width))
+    ]
+    steps = [-1, 0, 1] if is_literal else [0]
+    for shift in {n + step for n in seeded for step in steps}:
+        agrees = [True, *agreement(shift), True]
+        places = [n for n in range(len(item)) if agrees[n + 1] and (agrees[n] or agrees[n + 2])]
+        slots = {
+            (shape, word, text[n + shift][1])
+            for n, (shape, word) in enumerate(item)
+            if shape != word and 0 <= n + shift < len(text) and any(n + it in places for it in steps)
+        }
+        old = {before for _, before, _ in slots}
+        new = {(after, shape == "<number>" and before) for shape, before, after in slots}
+        if min(len(old), len(new)) >= 0.9 * len(slots):
+            covered.update(places)
+        elif is_literal:
+            covered.update(*whole_windows(shift, 8))
+    return len(covered)
+
+
+def clause_hits(classes):
+    """The weight of each kind of hit among a clause's word classes, by looking back from each."""
+
+    def follows(place, trigger, reach, barriers=()):
+        for earlier in reversed(range(place)):
+            if marks[earlier] & {trigger}:
+                return True
+            reach -= "word" in marks[earlier]
+            if not reach or marks[earlier] & {"pause", *barriers}:
+                break
+        return False
+
+    marks, hits, is_reported = [{name} for name in classes], Counter(), False
+    for place, name in enumerate(classes):
+        is_aimed, kind = follows(place, "target", 4, ["speaker"]), None
+        if name == "reporter":
+            own_verb = follows(place, "speaker", 2, ["reporter", "bystander"])
+            is_reported = not own_verb
+        elif name == "insult":
+            is_primed = place > 0 and classes[place - 1] in ("insult", "intensifier")
+            kind, weight = ("aimed", 3) if is_aimed else ("plain", 1)
+            weight *= 1.5 if is_primed else 1
+        elif name == "harm" and not follows(place, "intent", 3):
+            marks[place] = {"word"}
+        elif name == "harm" and not is_aimed:
+            marks[place] = {"threat"}
+        elif name == "harm" or name == "target" and follows(place, "threat", 3, ["speaker", "hit"]):
+            marks[place], kind, weight = {"target", "hit"}, "threatening", 5
+        elif name == "target":
+            marks[place].add("bystander")
+        if kind and follows(place, "negator", 3):
+            kind, weight = "negated", weight * 0.1
+        if kind and (is_reported or classes[:place].count("quote") % 2):
+            kind, weight = "reported", weight * 0.15
+        if kind:
+            hits[kind] += weight
+    return hits
+
+
+def dawid_skene(votes, steps=300):
+    """The chance that each row of votes (0 bad, 1 good, 2 abstain, None) is of a good document."""
+    good = [(row.count(1) + 0.1) / (row.count(0) + row.count(1) + 0.2) for row in votes]
+    for _ in range(steps):
+        tallies = defaultdict(float)
+        for row, chance in zip(votes, good):
+            for labeller, vote in enumerate(row):
+                for truth, share in [(0, 1 - chance), (1, chance)] * (vote is not None):
+                    tallies[labeller, truth, vote] += share
+                    tallies[labeller, truth] += share
+        priors = [len(votes) - sum(good) + 1, sum(good) + 1]
+        joint = {
+            row: [
+                priors[truth]
+                * math.prod(
+                    (tallies[n, truth, vote] + (0.25 if vote == 1 - truth else 1))
+                    / (tallies[n, truth] + 2.25)
+                    for n, vote in enumerate(row)
+                    if vote is not None
+                )
+                for truth in (0, 1)
+            ]
+            for row in set(votes)
+        }
+        good = [joint[row][1] / sum(joint[row]) for row in votes]
+    return good
+
+
+def domain_posteriors(labelled, domains, texts):
+    """Tempered naive Bayes from pairs of text and domain, with a tenth of the pooled frequencies."""
+    counts = [Counter(w for text, own in labelled if own == it for w in text.split()) for it in domains]
+    pooled, posteriors = sum(counts, Counter()), []
+    for words in map(str.split, texts):
+        odds = []
+        for domain, own in zip(domains, counts):
+            ratios = (own[w] / own.total() / (pooled[w] / pooled.total()) for w in words if pooled[w])
+            evidence = sum(math.log(0.9 * ratio + 0.1) for ratio in ratios) / math.sqrt(len(words))
+            odds.append(math.exp(evidence) * [it for _, it in labelled].count(domain))
+        posteriors.append([odd / sum(odds) for odd in odds])
+    return np.array(posteriors)
+
+
+def projected_rates(posteriors, tokens, weights, steps=5000):
+    """Nonnegative rates from gradient steps on the squared misses of the domains' token targets."""
+    supply, rates = posteriors.T @ tokens, np.ones(len(tokens))
+    targets = np.array(weights) / sum(weights) * tokens.sum()
+    for _ in range(steps):
+        misses = (posteriors.T @ (tokens * rates) - targets) / supply
+        rates = np.maximum(rates - posteriors @ misses, 0)
+    return rates

@@ -1,10 +1,15 @@
 """Fitted rates meet their targets and the exact optimum, and the classifier knows unseen texts."""
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from screenledger.llm import plans, policy
+from screenledger.llm.corpus import texts
 from screenledger.llm.mixing import apply_mixture, fit_rates, mixture_plan
+from tests.llm.brute_force import domain_posteriors, projected_rates
 from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support import assert_rows, frame, sample_dir
 
@@ -59,6 +64,39 @@ def test_the_sample_is_mixed_to_its_weights_by_true_language(spark):
     assert (unseen.filter(like="p_").idxmax(axis=1) == unseen.index.map(language)).mean() > 0.97
 
 
+def test_posteriors_and_rates_held_at_zero_equal_numpy(spark):
+    draw, shared = random.Random(1), "red green blue".split()
+    vocabularies = {name: shared + [f"{name}{n}" for n in range(6)] for name in "abc"}
+    domains = draw.choices("abc", [6, 3, 1], k=90)
+    notes = [" ".join(draw.choices(vocabularies[it], k=draw.randint(1, 12))) for it in domains]
+    labels, targets = list(enumerate(domains))[:50], {"a": 3, "b": 47, "c": 50}
+    plan = mixture_plan(documents(spark, enumerate(notes)), frame(spark, LABELS, labels), targets)
+    found = plan.orderBy("doc_id").toPandas()
+    posteriors = domain_posteriors(set(zip(notes[:50], domains)), targets, notes)
+    expected = projected_rates(posteriors, found.n_tokens.to_numpy(), list(targets.values()))
+    assert np.stack(found.posterior) == pytest.approx(posteriors)
+    assert found.rate.to_numpy() == pytest.approx(expected, abs=0.02)
+    assert ((found.rate == 0) & (expected == 0)).sum() >= 5
+
+
+def test_ten_million_copies_of_one_document_are_made_by_many_tasks(spark):
+    copies = {1: 10**7, 2: 0, 3: 1, 4: 64, 5: 65, 6: 4097}
+    corpus = frame(spark, "doc_id long, text string", [(doc_id, "text") for doc_id in copies])
+    times = F.element_at(F.lit(list(copies.values())), F.col("doc_id").cast("int"))
+    mixed = apply_mixture(corpus, texts(corpus).withColumn("copies", times))
+    made = mixed.withColumn("task", F.spark_partition_id()).groupBy("doc_id", "task").count().toPandas()
+    assert made.groupby("doc_id")["count"].sum().to_dict() | {2: 0} == copies
+    assert made["count"].max() < 10**7 / 20
+
+
+def test_more_copies_than_an_int_can_count(spark, monkeypatch):
+    monkeypatch.setattr("screenledger.llm.corpus.FAN_OUT", 100_000)
+    monkeypatch.setattr("screenledger.llm.corpus._COPIES_PER_TASK", 10**9)
+    corpus = frame(spark, "doc_id long, text string", [(1, "text")])
+    mixed = apply_mixture(corpus, texts(corpus).withColumn("copies", F.lit(3 * 10**9)))
+    assert mixed.take(2) == [(1, "text")] * 2
+
+
 def test_odd_rows(spark):
     rows = [(n, prose(n, syllables=["xa", "yo", "zu"])) for n in range(4)] + odd_rows()
     labels = [(0, "rare"), (0, "rare"), (1, None), (2, "unlisted"), (None, "rare"), (904, "usual")]

@@ -1,14 +1,30 @@
 """The label model recovers known accuracies, and its scorer agrees with labels it never saw."""
 
+import math
+import re
+import string
 from collections import Counter
+from functools import cache
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from screenledger.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, fit_quality_model
+from screenledger.llm import plans
+from screenledger.llm.corpus import words
+from screenledger.llm.quality import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    fit_label_model,
+    fit_quality_model,
+    prose_labellers,
+)
+from tests.llm.brute_force import dawid_skene
 from tests.llm.support import documents, odd_rows, sample_rows
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +66,40 @@ def test_the_scorer_agrees_with_the_labels_of_unseen_documents(spark):
         assert np.mean(right) >= least
 
 
+def test_soft_labels_and_scores_equal_plain_python(spark):
+    rows = sorted({row["text"]: (row["doc_id"], row["text"]) for row in sample_rows("documents")}.values())
+    corpus, votes = documents(spark, rows), F.array(*prose_labellers().values())
+    model = fit_quality_model(corpus)
+    judged = corpus.withColumn("words", words("text")).select(votes.alias("votes"))
+    found = judged.select("votes", model.labels.posterior(F.col("votes"))).collect()
+    expected = dawid_skene([tuple(cast) for cast, _ in found])
+    assert [chance for _, chance in found] == pytest.approx(expected, abs=1e-3)
+
+    bucket = cache(HashingTF(numFeatures=model.scorer.numFeatures).indexOf)
+    weights, scores = model.scorer.coefficients.toArray(), {}
+    for doc_id, text in sorted(rows, key=lambda row: len(row[1]))[:120:3]:
+        tokens = text.split()
+        repeats = sum(first == second for first, second in pairwise(tokens))
+        tokens += re.findall(f"[{re.escape(string.punctuation)}]+", text)
+        shouts = sum(is_upper and len(list(run)) > 1 for is_upper, run in groupby(text, str.isupper))
+        counts = Counter(map(bucket, tokens + ["<repeated word>"] * repeats + ["<shouted word>"] * shouts))
+        margin = sum(weights[n] * count for n, count in counts.items()) / math.hypot(*counts.values())
+        scores[doc_id] = 1 / (1 + math.exp(-margin - model.scorer.intercept))
+    planned = dict(plans.quality_scores(spark, sample_dir("sf0.01")).drop("kept").collect())
+    assert {doc_id: planned[doc_id] for doc_id in scores} == pytest.approx(scores, abs=1e-3)
+
+
+def test_a_million_copies_do_not_switch_the_filter_off(spark, tmp_path):
+    sample = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    copies = spark.range(10**6, 2 * 10**6).selectExpr("id", "if(id % 9 = 0, 'Click here', '')")
+    sample.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = plans.quality_scores(spark, str(tmp_path)).where("doc_id < 1000000")
+    kept = dict(scores.select("doc_id", "kept").collect())
+    for label, least in [(GOOD, 0.98), (BAD, 0.9)]:
+        right = [kept[it["doc_id"]] == label for it in sample_rows("labels") if it["quality"] == label]
+        assert np.mean(right) >= least
+
+
 def test_odd_rows(spark):
     corpus = documents(spark, odd_rows())
     scores = fit_quality_model(corpus).score(corpus).collect()
