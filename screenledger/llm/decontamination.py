@@ -1,107 +1,88 @@
 """Finding benchmark items in a corpus, even after their numbers, names or units were changed.
 
-A text is read in two ways. Its template has typed placeholders in place of numbers, names and
-units, so "Ana walks 3 km" and "Mary Jo walks twenty-one miles" read alike. Its literal reading only
-folds case, which finds copies whose capitals no longer tell which words are names. Windows of both
-readings are hash-joined with the benchmark's, and a template match counts only if its slots are
-filled consistently. Everything runs in Spark's own functions.
+A text is read in two ways (see `templates`). Its template has typed placeholders in place of
+numbers, names and units, so "Ana walks 3 km" and "Mary Jo walks twenty-one miles" read alike. Its
+literal reading only folds case, which finds copies whose capitals no longer tell which words are
+names. Windows of both readings are hash-joined with the benchmark's (see `benchmark_index`). Each
+hit aligns an item with the document, and the two are then compared along the whole item. A template
+counts only if its slots are filled consistently. Everything runs in Spark's own functions.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, texts, whole_text
+from screenledger.functions.columns import emit
+from screenledger.llm.benchmark_index import ITEM_KEY, BenchmarkIndex, index_benchmark
+from screenledger.llm.corpus import DOCUMENT_KEY, drop_listed, texts
+from screenledger.llm.templates import LITERAL, NUMBER, TEMPLATE, SlotVocabulary
 from screenledger.operators.joins import lookup
+from screenledger.operators.sieves import sieve
 from screenledger.sources.workspace import materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# Numbers written as words.
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen half
-"""
-# Units of length, mass, volume, time, speed, temperature, proportion and money.
-_UNITS = """
-    mm cm km meter meters metre metres centimeter centimeters kilometer kilometers kilometre
-    kilometres inch inches foot feet ft yard yards mile miles
-    mg kg gram grams kilogram kilograms ton tons ounce ounces oz pound pounds lb lbs
-    ml liter liters litre litres cup cups pint pints quart quarts gallon gallons
-    second seconds minute minutes hour hours day days week weeks month months year years
-    mph kph degree degrees celsius fahrenheit percent %
-    cent cents dollar dollars euro euros yen rupee rupees $ € £ ¥
-"""
-# Common words that are capitalised because they open a sentence, not because they are names.
-_OPENERS = """
-    a after all an and are as at before but by calculate can did do does during each every find
-    for from given he her his how if in is it its let no not now of on she since so suppose that
-    the their then there these they this those to was we were what when where which while who why
-    will with you your
-"""
-# Chinese and Japanese put no spaces between words, so each of their characters is a token.
-_UNSPACED = r"\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
-_LETTER = rf"[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]"
-_DIGITS = r"[0-9]+(?:[.,][0-9]+)*+"
-_ITEM = ["item_id", "item_hash", "item_tokens"]
-# The `kind` of the template reading; the literal one is 0.
-_TEMPLATE = 1
-# The broadcast sieve has at most this many 64-bit cells, whatever the size of the benchmark.
-_SIEVE_CELLS = 1 << 21
+_MEASURES = ("matched_tokens", "coverage", "changed_slots")
 
 
 def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
+    vocabulary: SlotVocabulary = SlotVocabulary(),
     window: int = 8,
+    max_sharing: int = 8,
     min_matched_tokens: int = 13,
-    min_item_tokens: int = 5,
-    min_item_chars: int = 12,
+    min_coverage: float = 0.9,
     min_consistency: float = 0.9,
 ) -> DataFrame:
     """Pair each document with the items of `benchmark` (`item_id`, `text`) that it contains.
 
-    Matching windows of `window` tokens, or of all of a shorter item, form an alignment where they
-    keep the same offset. It counts if at least `min_consistency` of its slots agree: a value that
-    the item repeats is repeated in the document, and different names or units stay different. A
-    name or number of several words fills one slot. An item is contained if such alignments together
-    cover `min_matched_tokens` of its tokens, or all of a shorter item, so a copy may be broken by
-    edits. Returns `doc_id`, `text_hash`, `item_id`, `matched_tokens`, `coverage` and
-    `changed_slots`; where the item's two readings differ in length, the greater of each.
-
-    Every item is judged on all its windows, so a passage of `min_matched_tokens` that many items
-    share pairs a document with each of them. Only the windows that pass a broadcast Bloom filter of
-    bounded size are shuffled to the join, once each however many items are behind them.
-
-    A template window with under a third of plain words would match any table of figures or list of
-    names. It counts in an alignment that has a plainer window too, or that covers the whole item.
-    An item of nothing but slots is searched for literally.
-
-    Case, punctuation and spacing are ignored, and long texts are read whole. Null and empty texts
-    match nothing. Nor does a reading of an item that has both under `min_item_tokens` and under
-    `min_item_chars` characters outside its slots, as ordinary prose would match it by chance. Items
-    with equal texts count as the one with the least id, and repeated documents are reported once.
-    Null ids pass through, other columns are ignored, and either table may be empty.
+    A matching `window` gives an alignment, which covers every token of the item that agrees there
+    together with a neighbour. It counts if at least `min_consistency` of its slots agree: a value
+    that the item repeats is repeated in the document, and different names or units stay different.
+    Otherwise only its whole literal windows count. A template without a plain window must be covered
+    whole. An item is contained if its alignments together cover `min_matched_tokens` or
+    `min_coverage` of its own tokens, so a copy may be broken by edits.
+
+    Tokens in a passage that over `max_sharing` different items have are not their own: the passage
+    alone names none of them, and `shared_passages` reports it instead. An item with less than a
+    window of its own also needs `min_coverage` of all its tokens, and one with none needs them all.
+
+    Items with the same words are all named. Items that differ only in their slots are a `family`
+    in the index's `members`; a variant that is none of them literally names the least id.
+
+    Returns `doc_id`, `text_hash`, `item_id`, `matched_tokens`, `coverage` and `changed_slots`, each
+    the greater of the two readings, and two marks. An item `is_short` with under five tokens and
+    twelve characters. Like one of nothing but slots, it is searched for literally. A short item
+    `is_generic` if it is one token, or only common words or signs, as any prose may hold by chance.
+
+    Case, punctuation and spacing are ignored, and long texts are read whole. Null and blank texts
+    match nothing, and repeated rows are reported once. Null ids pass through, other columns are
+    ignored, and either table may be empty.
     """
-    items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    index = materialize(_item_windows(items, window, min_item_tokens, min_item_chars))
+    index = index_benchmark(benchmark, vocabulary, window, max_sharing)
+    matched, own = F.size("covered"), F.col("item_tokens") - F.size("shared")
+    own_matched = F.size(F.array_except("covered", "shared"))
+    needed_share = F.when(own == 0, 1).when(own < window, min_coverage).otherwise(0)
+    coverage = matched / F.col("item_tokens")
+    family = Window.partitionBy("key", "family")
     return (
-        _alignments(_hits(documents, index, window))
-        .where("has_plain_window OR size(covered) = item_tokens")
-        .where(_consistency(F.col("slots")) >= min_consistency)
-        .groupBy(*DOCUMENT_KEY, *_ITEM)
-        .agg(F.size(_union("covered")).alias("matched_tokens"), _union("slots").alias("slots"))
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched_tokens)))
-        .groupBy(*DOCUMENT_KEY, "item_id", "item_hash")
+        _alignments(documents, index, window, min_consistency)
+        .groupBy("key", "class_id")
+        .agg(_union("covered").alias("covered"), _union("slots").alias("slots"))
+        .transform(lookup, _class_facts(index), "class_id", "inner")
+        .where(own_matched >= F.least(F.lit(min_matched_tokens), min_coverage * own))
+        .where(coverage >= needed_share)
+        .select("*", F.inline("items"))
+        .groupBy("key", "family", *ITEM_KEY)
         .agg(
-            F.expr("max(matched_tokens) AS matched_tokens"),
-            F.expr("max(matched_tokens / item_tokens) AS coverage"),
+            F.max(matched).alias("matched_tokens"),
+            F.max(coverage).alias("coverage"),
             F.expr("max(size(filter(slots, it -> it.fill != it.item_fill))) AS changed_slots"),
+            *(F.min(mark).alias(mark) for mark in ("is_short", "is_generic")),
+            F.max(F.col("kind") != TEMPLATE).alias("is_literal"),
         )
-        .drop("item_hash")
+        .withColumn("is_named", F.col("is_literal") | ~F.max("is_literal").over(family))
+        .where("is_named")
+        .select("key.*", "item_id", *_MEASURES, "is_short", "is_generic")
     )
 
 
@@ -109,190 +90,150 @@ def contamination_report(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per row of `documents`, summing up its `benchmark_matches`.
 
     Returns `doc_id`, `contaminated`, the sorted `item_ids`, and the greatest `matched_tokens`,
-    `coverage` and `changed_slots` among them, which are zero for a clean document.
+    `coverage` and `changed_slots` among them, which are zero for a clean document. Generic items
+    count for none of these. They and the other short ones are listed as `short_item_ids`, for the
+    caller to judge. An item with a null id contaminates like any other, but is in neither list.
     """
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    measures = ["matched_tokens", "coverage", "changed_slots"]
+    key, counts = F.struct(*DOCUMENT_KEY).alias("key"), ~F.col("is_generic")
+    lists = {"item_ids": counts, "short_item_ids": F.col("is_short")}
     found = matches.groupBy(key).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        *(F.max(name).alias(name) for name in measures),
+        *(F.collect_set(F.when(it, F.col("item_id"))).alias(name) for name, it in lists.items()),
+        *(F.max(F.when(counts, F.col(name))).alias(name) for name in _MEASURES),
     )
-    return (
-        texts(documents)
-        .select("doc_id", key)
-        .transform(lookup, found, "key")
-        .selectExpr(
-            "doc_id",
-            "item_ids IS NOT NULL AS contaminated",
-            "coalesce(item_ids, array()) AS item_ids",
-            *(f"coalesce({name}, 0) AS {name}" for name in measures),
-        )
+    item_ids, short_item_ids = (f"sort_array(coalesce({it}, array())) AS {it}" for it in lists)
+    return lookup(texts(documents).select("doc_id", key), found, "key").selectExpr(
+        "doc_id",
+        "coverage IS NOT NULL AS contaminated",
+        item_ids,
+        *(f"coalesce({name}, 0) AS {name}" for name in _MEASURES),
+        short_item_ids,
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows without any of the `benchmark_matches`, with all their columns."""
-    matched = benchmark_matches(documents, benchmark).select(*DOCUMENT_KEY).distinct()
-    return drop_listed(documents, materialize(matched))
-
-
-def _is_among(word: Column, vocabulary: str) -> Column:
-    return word.isin(vocabulary.upper().split())
-
-
-def _one_of(vocabulary: str) -> str:
-    return f"(?i:{'|'.join(filter(str.isalpha, vocabulary.split()))})(?!{_LETTER})"
-
-
-def _template_token() -> str:
-    """The pattern of a word, number or unit sign. "Mary Jo", "twenty-one" and "3/4" stay whole."""
-    name = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of(_OPENERS + _NUMBER_WORDS + _UNITS)}){_LETTER}++"
-    number = f"(?=[a-zA-Z]{{3}}){_one_of(_NUMBER_WORDS)}"
-    quantity = f"(?:{_DIGITS}|{number})(?:[ -]{number}|/{_DIGITS})*+"
-    return rf"(?! )(?:{name}(?:[ -]{name})*+|{quantity}|{_LETTER}+|[%\p{{Sc}}\p{{L}}])"
-
-
-def _placeholder(token: Column, word: Column) -> Column:
-    """The typed placeholder for a token, or else its case-folded `word`."""
-    initial, head = F.ascii(token), F.substring_index(F.substring_index(word, " ", 1), "-", 1)
-    return (
-        F.when(initial.between(ord("0"), ord("9")) | _is_among(head, _NUMBER_WORDS), NUMBER)
-        .when(_is_among(word, _UNITS), UNIT)
-        .when((initial == F.ascii(word)) & (token != word) & ~_is_among(word, _OPENERS), NAME)
-        .otherwise(word)
-    )
+    """The rows whose `benchmark_matches` are generic at most, with all their columns."""
+    matches = benchmark_matches(documents, benchmark).where("NOT is_generic")
+    return drop_listed(documents, materialize(matches.select(*DOCUMENT_KEY).distinct()))
 
 
-def _readings(rows: DataFrame) -> DataFrame:
-    """Two rows per text, with its case-folded `words` and one `reading` of them each.
+def shared_passages(documents: DataFrame, index: BenchmarkIndex) -> tuple[DataFrame, DataFrame]:
+    """The documents that hold passages which many items share, and the items behind each passage.
 
-    Folding to upper case also equates "ß" with "SS", which folding to lower case would not.
+    A passage is all shared literal windows that the same items have. The first table has `doc_id`,
+    `text_hash`, `passage_id`, `n_items` and the `n_windows` found; the second has `passage_id` and
+    `item_id`. Documents are thus never paired with those items one by one.
     """
-    spaced = "replace(replace(array_join(folded, ' '), '-', ' '), '/', ' ')"
-    literal = F.expr("struct(literal AS words, literal AS reading)")
-    template = F.expr("struct(folded AS words, template AS reading)")
-    return (
-        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_template_token()), 0))
-        .withColumn("folded", F.transform("tokens", lambda token: F.upper(token)))
-        .withColumn("literal", F.expr(f"if(size(folded) = 0, folded, split({spaced}, ' '))"))
-        .withColumn("template", F.zip_with("tokens", "folded", _placeholder))
-        .select(*rows.columns, F.posexplode(F.array(literal, template)).alias("kind", "read"))
-        .select(*rows.columns, "kind", "read.*")
+    shared = index.windows.where(F.col("is_shared") & (F.col("kind") == LITERAL))
+    holders = lookup(shared.select("window_hash", "class_id").distinct(), index.members, "class_id")
+    passages = materialize(
+        holders.groupBy("window_hash").agg(
+            F.bit_xor(F.xxhash64(*ITEM_KEY)).alias("passage_id"), F.count("*").alias("n_items")
+        )
     )
-
-
-def _windows(readings: DataFrame) -> DataFrame:
-    """The `position` and `window_hash` of every `width` consecutive tokens."""
-    last = F.size("words") - F.col("width") + 1
-    return (
-        readings.where(last >= 1)
-        .withColumn("hashes", F.transform("reading", lambda token: F.xxhash64(token)))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), last)))
-        .withColumn("window_hash", F.expr("xxhash64(kind, slice(hashes, position, width))"))
+    found = (
+        lookup(index.hits(documents, shared), passages, "window_hash", "inner")
+        .select("key.*", "passage_id", "n_items", "window_hash")
+        .groupBy(*DOCUMENT_KEY, "passage_id", "n_items")
+        .agg(F.count_distinct("window_hash").alias("n_windows"))
     )
+    return found, lookup(holders, passages, "window_hash").select("passage_id", "item_id").distinct()
 
 
-def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """All windows whose hash is in `index`, and few others. A hash sets three bits of one cell."""
-    cell = F.pmod("window_hash", F.lit(_SIEVE_CELLS))
-    bits = F.expr(" | ".join(f"1L << int(window_hash >> {shift} & 63)" for shift in (32, 40, 48)))
-    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(sieve), passes)
-
-
-def _with_tokens(windows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Cut out each window's `shape` in the reading, and the words that `fill` it."""
-    return windows.selectExpr(
-        *keep,
-        "kind",
-        "position",
-        "window_hash",
-        "slice(reading, position, width) AS shape",
-        "slice(words, position, width) AS fill",
+def _class_facts(index: BenchmarkIndex) -> DataFrame:
+    """Per class, the positions of its `shared` tokens and the `items` that a match names."""
+    shared = (
+        index.windows.where("is_shared")
+        .groupBy("class_id")
+        .agg(_union(F.expr("sequence(position, position + width - 1)")).alias("shared"))
     )
-
-
-def _item_windows(items: DataFrame, window: int, min_tokens: int, min_chars: int) -> DataFrame:
-    """The windows to search for, each with the item and position that it comes from.
-
-    A window `is_plain` if a third of it is plain words. Those can anchor an alignment, and in a
-    reading that has none, the windows with the most plain words can.
-    """
-
-    def plain(tokens: str) -> Column:
-        return F.filter(tokens, lambda token: ~_is_slot(token))
-
-    chars = F.length(F.array_join(plain("reading"), ""))
-    readings = (
-        _readings(items.withColumn("item_hash", F.xxhash64("text")))
-        .withColumn("item_tokens", F.size("words"))
-        .where((chars > 0) & ((F.col("item_tokens") >= min_tokens) | (chars >= min_chars)))
-        .withColumn("width", F.least("item_tokens", F.lit(window)))
+    items = index.members.groupBy("class_id", "literal_class").agg(
+        F.collect_list(F.struct("family", *ITEM_KEY)).alias("items")
     )
-    most_plain = F.max("plain_words").over(Window.partitionBy(*_ITEM, "kind"))
     return (
-        _with_tokens(_windows(readings), [*_ITEM, "width"])
-        .withColumn("plain_words", F.size(plain("shape")))
-        .withColumn("is_plain", F.expr("3 * plain_words >= width"))
-        .withColumn("is_anchor", F.col("is_plain") | (F.col("plain_words") == most_plain))
-        .withColumnsRenamed({name: f"item_{name}" for name in ("position", "shape", "fill")})
-        .drop("kind", "plain_words")
+        index.classes.drop("words", "reading")
+        .join(items, ["class_id", "literal_class"])
+        .join(shared, "class_id", "left")
+        .withColumn("shared", F.coalesce("shared", F.array()))
     )
 
 
-def _hits(documents: DataFrame, index: DataFrame, window: int) -> DataFrame:
-    """The windows of `documents`, each joined to the windows of `index` that have its shape.
+def _aligned_passages(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Per alignment, the `shape` and the `fill` of the document where the item would lie.
 
-    Windows other than anchors are looked up only at the position that a matching anchor gives them,
-    so a table of figures is not paired with every item that holds a row of numbers.
+    Only documents with a hit are read a second time. A literal hit is also tried one token to either
+    side, which is where the rest of the item lies if a word was put in or left out.
     """
-    widths = index.agg(F.collect_set("width")).first()[0] or [window]
-    readings = _readings(texts(documents)).withColumn("width", F.explode(F.lit(widths)))
-    likely = _with_tokens(_sieved(_windows(readings), index), DOCUMENT_KEY)
-    anchors, others = index.where("is_anchor"), index.where("NOT is_anchor")
-    if others.isEmpty():
-        return _alike(likely, anchors)
-    likely = materialize(likely)
-    anchored = _alike(likely, anchors)
-    wanted = (
-        anchored.where(F.col("kind") == _TEMPLATE)
-        .selectExpr(*DOCUMENT_KEY, "item_hash", "position - item_position AS shift")
-        .distinct()
-        .join(others, "item_hash")
-        .withColumn("place", _place(F.col("item_position") + F.col("shift")))
-        .select("place", *index.columns)
+    sideways = F.when(F.col("kind") == LITERAL, F.lit([-1, 0, 1])).otherwise(F.lit([0]))
+    alignment = ["kind", "class_id", "item_tokens", "start"]
+    wanted = materialize(
+        index.seed_hits(documents)
+        .withColumn("step", F.explode(sideways))
+        .withColumn("start", F.expr("start + step"))
+        .groupBy("key", *alignment)
+        .agg(F.max("is_plain").alias("is_plain"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct(*alignment, "is_plain")).alias("alignments"))
     )
-    extended = _alike(likely.withColumn("place", _place(F.col("position"))), wanted, "place")
-    return anchored.unionByName(extended.drop("place"))
+    kinds = index.classes.agg(F.collect_set("kind")).first()[0] or [LITERAL]
 
+    def cut(tokens: str) -> str:
+        """Padded with nulls where the item would start before the document."""
+        inside = f"slice({tokens}, it.start + lead, it.item_tokens - lead)"
+        return f"concat(array_repeat(string(NULL), lead), {inside})"
 
-def _alike(windows: DataFrame, item_windows: DataFrame, *keys: str) -> DataFrame:
-    return windows.join(item_windows, ["window_hash", *keys]).where("shape = item_shape")
-
-
-def _place(position: Column) -> Column:
-    """A position in a document. Inside a struct, null ids compare as equal."""
-    return F.struct(*DOCUMENT_KEY, position.alias("position"))
+    return (
+        sieve(texts(documents), "text_hash", wanted, "key.text_hash")
+        .select(F.struct(*DOCUMENT_KEY).alias("key"), "text")
+        .transform(lookup, wanted, "key", "inner")
+        .transform(index.vocabulary.readings, kinds)
+        .withColumn("own", F.expr("filter(alignments, it -> it.kind = kind)"))
+        .withColumn("it", F.explode("own"))
+        .withColumn("lead", F.expr("greatest(1 - it.start, 0)"))
+        .selectExpr(
+            *("key", "it.class_id", "it.is_plain"),
+            f"{cut('reading')} AS shape",
+            f"{cut('words')} AS fill",
+        )
+    )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Per alignment, the item's `covered` positions and the distinct fillings of its `slots`.
+def _alignments(
+    documents: DataFrame, index: BenchmarkIndex, window: int, min_consistency: float
+) -> DataFrame:
+    """Per alignment, the item's `covered` positions that count and its template's filled `slots`.
 
     Several words at either end of an item may have run into the text around it, and are no filling.
+    A changed slot disagrees in the literal reading, so there it is looked for beside what agrees.
     """
 
-    def is_filling(slot: Column, place: Column) -> Column:
-        at_end = (F.col("item_position") + place).isin(1, F.col("item_tokens"))
-        return _is_slot(slot.shape) & ~(at_end & slot.fill.rlike("[ -]"))
-
-    alignment = F.expr("struct(kind, position - item_position)")
-    positions = F.expr("sequence(item_position, item_position + width - 1)")
-    slots = F.filter(F.arrays_zip("shape", "item_fill", "fill"), is_filling)
-    return hits.groupBy(*DOCUMENT_KEY, *_ITEM, alignment).agg(
-        _union(positions).alias("covered"),
-        _union(slots).alias("slots"),
-        F.max("is_plain").alias("has_plain_window"),
+    def filling(place: Column) -> Column:
+        names = {"shape": "slot_types", "fill": "fill", "item_fill": "words"}
+        slot = F.struct(*(F.get(tokens, place - 1).alias(name) for name, tokens in names.items()))
+        has_run_on = place.isin(1, F.col("item_tokens")) & slot.fill.rlike("[ -]")
+        return F.when(slot.shape.isNotNull() & slot.fill.isNotNull() & ~has_run_on, slot)
+
+    covered = """filter(sequence(1, item_tokens), place -> agrees[place - 1]
+        AND (get(agrees, place - 2) IS NOT FALSE OR get(agrees, place) IS NOT FALSE))"""
+    in_windows = f"""flatten(transform(
+        filter(covered, place -> slice(agrees, place, {window}) = array_repeat(true, {window})),
+        place -> sequence(place, place + {window - 1})))"""
+    around = F.expr("flatten(transform(covered, place -> array(place - 1, place, place + 1)))")
+    is_template = F.col("kind") == TEMPLATE
+    slots = F.transform(F.when(is_template, F.col("covered")).otherwise(around), filling)
+    # Each array is emitted, so that it is not computed again inside the lambda of the next.
+    return (
+        lookup(_aligned_passages(documents, index), index.classes, "class_id", "inner")
+        .select("*", emit({"agrees": F.expr("zip_with(reading, shape, (a, b) -> a <=> b)")}))
+        .select("*", emit({"covered": F.expr(covered)}))
+        .where("is_plain OR size(covered) = item_tokens")
+        .select("*", emit({"slots": F.array_distinct(F.array_compact(slots))}))
+        .withColumn("is_consistent", _consistency(F.col("slots")) >= min_consistency)
+        .where(F.col("is_consistent") | ~is_template)
+        .select(
+            *("key", "class_id"),
+            F.expr(f"if(is_consistent, covered, {in_windows}) AS covered"),
+            F.when(is_template, F.col("slots")).alias("slots"),
+        )
     )
 
 
@@ -310,9 +251,5 @@ def _consistency(slots: Column) -> Column:
     return F.coalesce(F.try_divide(explained, F.size(slots)), F.lit(1.0))
 
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
-
-
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

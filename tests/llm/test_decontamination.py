@@ -3,10 +3,22 @@
 The questions are made up for the test.
 """
 
+import random
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
 from screenledger.llm import plans
-from screenledger.llm.decontamination import benchmark_matches, contamination_report
+from screenledger.llm.benchmark_index import index_benchmark
+from screenledger.llm.decontamination import (
+    benchmark_matches,
+    contamination_report,
+    drop_contaminated,
+    shared_passages,
+)
+from screenledger.llm.templates import SlotVocabulary
+from tests.llm.brute_force import covered_tokens, question_template
 from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan, sample_dir
 
@@ -18,22 +30,23 @@ ORIGINAL = QUESTION.format("Ana", "Bo", "Ana", 3, 4, "km", "km")
 SHORT = "Wie groß ist die Straße dort?"
 FIGURES = "1 1 2 3 5 8 13 21 34 55 89 144 233 377"
 ITEMS = [(1, ORIGINAL), (7, ORIGINAL), (2, SHORT), (3, FIGURES), (4, "of the"), (5, None), (6, "")]
+UNCHECKED = ("text_hash", "is_short", "is_generic")
 
 # Each text, with the items that it contains and the number of slots that it changes.
 CASES = [
-    (f"{prose(1)} {ORIGINAL} {prose(2)}", [1], 0),
-    (ORIGINAL.upper(), [1], 0),
-    (ORIGINAL.lower().replace(" ", " \n ").replace(",", ""), [1], 0),
-    (ORIGINAL.title(), [1], 0),
-    (QUESTION.format("Émile", "Kim", "Émile", "1,200.5", "seven", "miles", "miles"), [1], 5),
-    (QUESTION.format("Bo", "Ana", "Bo", 9, 9, "km", "km"), [1], 4),
-    (QUESTION.format("Mary Jo", "Li Na", "Mary Jo", "twenty-one", "3/4", "km", "km"), [1], 4),
-    (QUESTION.format("Cy", "Jean-Luc", "Cy", "2 million", "Two dozen", "km", "km"), [1], 4),
-    ("Yesterday " + QUESTION.format("Cy", "Di", "Cy", 5, 6, "km", "km"), [1], 4),
-    (f"Yesterday {ORIGINAL}", [1], 0),
+    (f"{prose(1)} {ORIGINAL} {prose(2)}", [1, 7], 0),
+    (ORIGINAL.upper(), [1, 7], 0),
+    (ORIGINAL.lower().replace(" ", " \n ").replace(",", ""), [1, 7], 0),
+    (ORIGINAL.title(), [1, 7], 0),
+    (QUESTION.format("Émile", "Kim", "Émile", "1,200.5", "seven", "miles", "miles"), [1, 7], 5),
+    (QUESTION.format("Bo", "Ana", "Bo", 9, 9, "km", "km"), [1, 7], 4),
+    (QUESTION.format("Mary Jo", "Li Na", "Mary Jo", "twenty-one", "3/4", "km", "km"), [1, 7], 4),
+    (QUESTION.format("Cy", "Jean-Luc", "Cy", "2 million", "Two dozen", "km", "km"), [1, 7], 4),
+    ("Yesterday " + QUESTION.format("Cy", "Di", "Cy", 5, 6, "km", "km"), [1, 7], 4),
+    (f"Yesterday {ORIGINAL}", [1, 7], 0),
     (QUESTION.format("Mary Jo", "Li Na", "Mary Lou", "twenty-one", "3/4", "km", "km"), [], 0),
     ("Mary " * 50_000 + "one " * 50_000, [], 0),
-    (" ".join(ORIGINAL.split()[:13]), [1], 0),
+    (" ".join(ORIGINAL.split()[:13]), [1, 7], 0),
     (f"{prose('long', 50_000)} {SHORT.upper()} {FIGURES}", [2, 3], 0),
     (" ".join(ORIGINAL.split()[:12]), [], 0),
     (QUESTION.format("Cy", "Di", "Ed", 5, 6, "yards", "yards"), [], 0),
@@ -49,7 +62,7 @@ def benchmark(spark, rows):
 
 @pytest.mark.parametrize("cells", [1, 1 << 21], ids=["saturated sieve", "sparse sieve"])
 def test_copies_variants_and_odd_rows(spark, monkeypatch, cells):
-    monkeypatch.setattr("screenledger.llm.decontamination._SIEVE_CELLS", cells)
+    monkeypatch.setattr("screenledger.operators.sieves.MAX_CELLS", cells)
     corpus = documents(spark, [*enumerate(text for text, *_ in CASES), *odd_rows()])
     matches = benchmark_matches(corpus, benchmark(spark, ITEMS))
     report = contamination_report(corpus, matches)
@@ -59,17 +72,127 @@ def test_copies_variants_and_odd_rows(spark, monkeypatch, cells):
     assert "Python" not in physical_plan(report) and "Arrow" not in physical_plan(report)
 
 
-def test_a_passage_that_many_items_share_counts_for_each(spark):
-    opening = "Read the note that Ana left for Bo and then pick the best answer below."
-    items = [(n, f"{opening} {n * 'z'} {prose(n, 20)}") for n in range(1, 300)]
-    items += [(300, ORIGINAL), (301, QUESTION.format("Ana", "Bo", "Cy", 3, 4, "km", "km"))]
-    texts = [opening, items[41][1], QUESTION.format("Di", "Ed", "Flo", 5, 6, "feet", "feet")]
-    texts.append(QUESTION.format("Di", "Ed", "Di", 5, 6, "feet", "feet"))
+OPENING = "Read the note that Ana left for Bo and then pick the best answer below."
+
+
+def test_a_passage_that_many_items_share_names_none_and_keeps_the_join_linear(spark):
+    items = [(n, f"{OPENING} {prose(n, 20)}") for n in range(5000)]
+    rows = [(n, f"{OPENING} {prose(-n - 0.5, 20)}") for n in range(4998)]
+    corpus = documents(spark, [*rows, (-1, items[42][1]), (-2, prose(43, 20))])
+    matches = benchmark_matches(corpus, benchmark(spark, items))
+    assert_rows(matches.select("doc_id", "item_id", "matched_tokens"), [(-1, 42, 35), (-2, 43, 20)])
+    assert index_benchmark(benchmark(spark, items)).seed_hits(corpus).count() < 10 * len(rows)
+
+
+def test_a_shared_passage_is_reported_as_a_class_with_its_members(spark):
+    items = [(n, f"{OPENING} {n * 'z'} {prose(n, 20)}") for n in range(1, 300)]
+    corpus = documents(spark, enumerate([OPENING, items[41][1], prose(41, 20)]))
+    found, members = shared_passages(corpus, index_benchmark(benchmark(spark, items + ITEMS)))
+    assert_rows(found.select("doc_id", "n_items", "n_windows"), [(0, 299, 8), (1, 299, 8)])
+    pairs = found.join(members, "passage_id").select("doc_id", "item_id")
+    assert_rows(pairs, [(doc_id, n) for doc_id in (0, 1) for n in range(1, 300)])
+
+
+def test_items_with_little_or_nothing_of_their_own_are_still_found(spark):
+    opening = f"{OPENING} Be brief."
+    items = [(n, f"{opening} {n * 'z'}") for n in range(20)]
+    items += [(20 + n, f"{prose('story', 30)} {prose(n, 10)}") for n in range(3)]
+    texts = [f"{opening} zzz", opening.replace("Read", "Find"), prose("story", 30)]
     matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, items))
-    expected = [(doc_id, n) for doc_id in (0, 1) for n in range(1, 300)] + [(2, 301), (3, 300)]
-    assert_rows(matches.select("doc_id", "item_id"), expected)
-    whole = matches.where("coverage = 1").select("doc_id", "item_id")
-    assert_rows(whole, [(1, 42), (2, 301), (3, 300)])
+    assert_rows(matches.select("doc_id", "item_id"), [(0, 0), (0, 3), (2, 20), (2, 21), (2, 22)])
+
+
+def test_a_family_of_one_template_is_searched_for_once(spark):
+    items = [(n, QUESTION.format("Ana", "Bo", "Ana", n, 1000 + n, "km", "km")) for n in range(5, 300)]
+    items += [(301, QUESTION.format("Ana", "Bo", "Cy", 3, 4, "km", "km"))]
+    texts = [QUESTION.format("Di", "Ed", third, 1, 2, "feet", "feet") for third in ("Flo", "Di")]
+    corpus = documents(spark, enumerate([*texts, dict(items)[42]]))
+    matches = benchmark_matches(corpus, benchmark(spark, items))
+    assert_rows(matches.select("doc_id", "item_id", "coverage"), [(0, 301, 1), (1, 5, 1), (2, 42, 1)])
+    families = index_benchmark(benchmark(spark, items)).members.groupBy("family")
+    assert_rows(families.agg(F.count_distinct("item_id")).drop("family"), [(295,), (1,)])
+
+
+def test_short_items_are_found_literally_and_marked(spark):
+    items = ["Is 91 prime?", "What is 17*23?", "Solve 3x = 12", "of the", "Why?", "<?> +", " \n"]
+    texts = [f"So: {item} Fine." for item in items] + ["Is 97 prime?"]
+    corpus, table = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    report = contamination_report(corpus, benchmark_matches(corpus, table))
+    expected = [(n, n < 3, [n] * (n < 3), [n] * (n < 6)) for n in range(8)]
+    assert_rows(report.select("doc_id", "contaminated", "item_ids", "short_item_ids"), expected)
+    assert_rows(drop_contaminated(corpus, table).select("doc_id"), [(n,) for n in range(3, 8)])
+
+
+def test_units_and_numbers_of_other_languages_and_of_the_caller_are_slots(spark):
+    questions = {
+        "a ladder leans on a wall exactly {} above the ground so how long is it": ("3 feet", "5 m"),
+        "im korb liegen am frühen morgen nur noch {} rote äpfel neben den birnen und den nüssen": (
+            "drei",
+            "fünfundzwanzig",
+        ),
+        "le train roule sans arrêt pendant environ {} vers le sud avant de rentrer au dépôt": (
+            "3 heures",
+            "40 jours",
+        ),
+        "the old ship sails north for about {} before it turns back to the harbour": (
+            "2 leagues",
+            "7 fathoms",
+        ),
+    }
+    items, texts = (enumerate([it.format(to[n]) for it, to in questions.items()]) for n in (0, 1))
+    table, corpus = benchmark(spark, items), documents(spark, texts)
+    nautical = SlotVocabulary(numbers=[], units=["leagues", "fathoms"])
+    for vocabulary, found in [(SlotVocabulary(), [0, 1, 2]), (nautical, [3])]:
+        matches = benchmark_matches(corpus, table, vocabulary=vocabulary).where("coverage = 1")
+        assert_rows(matches.select("doc_id", "item_id"), [(n, n) for n in found])
+
+
+def test_a_sample_item_survives_any_one_edit(spark):
+    items = [(row["item_id"], row["text"]) for row in sample_rows("benchmark", "sf0.1")]
+    copies = {
+        (item_id, " ".join([*words[:place], *edit, *words[place + 1 :]]))
+        for item_id, text in items
+        if len(words := text.split()) <= 20
+        for place, word in enumerate(words)
+        for edit in (["zzz"], [], ["zzz", word])
+    }
+    matches = benchmark_matches(documents(spark, copies), benchmark(spark, items))
+    assert matches.where("doc_id = item_id").count() >= 0.99 * len(copies) > 1000
+
+
+def test_random_slot_changes_and_edits_equal_brute_force(spark):
+    draw, known = random.Random(1), {"numbers": ["two"], "units": ["km", "kg"], "openers": ["the"]}
+    fills = {"N": ["Ana", "Bo", "Cy", "Di"], "#": ["3", "41", "two"], "U": ["km", "kg"]}
+    words = "walks buys gives to from and with apples far then".split()
+
+    def filled(frame_of_words):
+        return [draw.choice(fills.get(word, [word])) for word in frame_of_words]
+
+    def varied(item):
+        renamed = {old: new for it in fills.values() for old, new in zip(it, draw.sample(it, len(it)))}
+        copy = [renamed.get(word, word) if draw.random() < 0.85 else word for word in item]
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(copy))
+            copy[place : place + 1] = ["other"] * draw.randint(1, 2)
+        return " ".join([*draw.choices(words, k=3), *copy[draw.choice([0, 0, 5]) :]])
+
+    frames = [
+        [it for _ in range(size) for it in (*draw.choices(words, k=2), draw.choice([*fills, "of"]))]
+        for size in range(3, 11)
+    ]
+    items = [["Ana", *filled(it)] for it in frames]
+    texts = [varied(draw.choice(items)) for _ in range(400)]
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        templates = question_template(" ".join(item), **known), question_template(text, **known)
+        matched = max(covered_tokens(*templates, is_literal) for is_literal in (False, True))
+        if matched >= min(13, 0.9 * len(item)):
+            expected.append((doc_id, item_id, matched))
+    assert 100 < len(expected) < 300
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    corpus, vocabulary = documents(spark, enumerate(texts)), SlotVocabulary(**known)
+    matches = benchmark_matches(corpus, table, vocabulary=vocabulary)
+    assert_rows(matches.select("doc_id", "item_id", "matched_tokens"), expected)
 
 
 def test_items_with_the_same_windows_are_all_named_and_their_slots_checked_together(spark):
@@ -84,7 +207,7 @@ def test_items_with_the_same_windows_are_all_named_and_their_slots_checked_toget
 def test_an_item_with_slots_of_several_words_is_covered_whole_and_reported_once(spark):
     item = QUESTION.format("Mary Jo", "Li Na", "Mary Jo", "twenty-one", "3/4", "km", "km")
     corpus = documents(spark, enumerate([item, item.lower(), ORIGINAL]))
-    matches = benchmark_matches(corpus, benchmark(spark, [(1, item)])).drop("text_hash")
+    matches = benchmark_matches(corpus, benchmark(spark, [(1, item)])).drop(*UNCHECKED)
     assert_rows(matches, [(0, 1, 31, 1.0, 0), (1, 1, 31, 1.0, 0), (2, 1, 25, 1.0, 4)])
 
 
@@ -97,10 +220,11 @@ def test_the_runs_of_a_lightly_edited_copy_add_up(spark):
         item.replace(" he ", " he slowly "),
         " ".join(item.split()[:9] * 2),
         item.replace(" he ", " she ").replace("4 km", "4 hours"),
+        item.replace("Tom walks 3", "Ana walks 7").replace("4 km", "5 hours"),
     ]
     matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
     expected = [(0, 19, 0.95, 0), (1, 19, 0.95, 2), (2, 19, 0.95, 0), (3, 20, 1.0, 0)]
-    assert_rows(matches.drop("text_hash", "item_id"), expected)
+    assert_rows(matches.drop(*UNCHECKED, "item_id"), expected)
 
 
 def test_items_that_are_mostly_slots_are_found_with_other_numbers(spark):
@@ -117,7 +241,7 @@ def test_items_that_are_mostly_slots_are_found_with_other_numbers(spark):
         (5, f"Then add {figures(40, 14)}."),
     ]
     matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
-    assert_rows(matches.drop("text_hash"), [(None, 1, 13, 1.0, 9), (4, 2, 16, 1.0, 15)])
+    assert_rows(matches.drop(*UNCHECKED), [(None, 1, 13, 1.0, 9), (4, 2, 16, 1.0, 15)])
 
 
 def test_items_of_few_words_or_without_spaces_are_found(spark):
@@ -131,14 +255,15 @@ def test_items_of_few_words_or_without_spaces_are_found(spark):
     ]
     corpus = documents(spark, enumerate(texts))
     matches = benchmark_matches(corpus, benchmark(spark, enumerate(items)))
-    assert_rows(matches.select("doc_id", "item_id", "coverage"), [(n, n, 1.0) for n in range(4)])
+    expected = [(n, n, 1.0, False) for n in range(4)] + [(0, 4, 1.0, True)]
+    assert_rows(matches.select("doc_id", "item_id", "coverage", "is_short"), expected)
 
 
 def test_null_and_repeated_ids(spark):
     rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
     corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
     report = contamination_report(corpus, benchmark_matches(corpus, items))
-    dirty, clean = (True, [], 6, 1.0, 0), (False, [], 0, 0.0, 0)
+    dirty, clean = (True, [], 6, 1.0, 0, []), (False, [], 0, 0.0, 0, [])
     assert_rows(report, [(None, *dirty), (None, *clean), (1, *dirty), (1, *dirty), (1, *clean)])
 
 
