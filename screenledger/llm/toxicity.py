@@ -1,9 +1,10 @@
 """Scoring toxicity by the clauses that a weighted finite-state grammar matches.
 
-The grammar is in `transducers`. Labelled documents extend its English lexicon by the insults of
-their own languages, and calibrate how the matched clauses add up to a probability.
+The grammar is in `transducers`, and its words in four languages in `lexicons`. Labelled documents
+add their own insults, and calibrate how the kinds of hit add up to a probability.
 """
 
+import json
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
@@ -16,40 +17,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from screenledger.functions.columns import emit
 from screenledger.llm import transducers
 from screenledger.llm.corpus import labelled_texts, whole_text
-from screenledger.llm.transducers import HARM, HIT, INSULT, WORD, Transducer
+from screenledger.llm.lexicons import GRAMMAR_WORDS, SEED_LEXICON
+from screenledger.llm.transducers import HARM, HITS, INSULT, WORD, Transducer
 from screenledger.models.logistic import fit_logistic
 from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import Scratch
 
-# The English words and the marks of each class. A final * stands for one or more letters.
-_SEED_WORDS = {
-    transducers.INSULT: """
-        asshol* bastard bastards bitch bitches clown clowns coward cowards cretin cretins
-        disgusting dumb dumbass fool fools idiot idiot* imbecil* jerk jerks loser losers moron
-        moron* pathetic scum scumba* stupid trash vermin worthless
-    """,
-    transducers.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
-    transducers.HARM: "beat burn destroy die hang hurt kill murder punch shoot stab strangle",
-    transducers.INTENT: "deserve deserves going gonna hope i'd i'll shall should we'll will",
-    transducers.TARGET: "u ur y'all ya you you'll you're your yours yourself yourselves",
-    transducers.NEGATOR: "ain't aren't don't isn't never no nobody not wasn't won't wouldn't",
-    transducers.REPORTER: "called claimed quoted reported said says shouted told wrote yelled",
-    transducers.PAUSE: ", : but",
-    transducers.QUOTE: '" “ ” « »',
-}
-SEED_LEXICON = {term: kind for kind, terms in _SEED_WORDS.items() for term in terms.split()}
-
+# What the grammar holds before any labels: the hits of a ten-word text, and whether it is toxic.
+# Each of these counts as `prior_rows` labelled texts, which the real ones have to outweigh.
+_PRIOR_WORDS = 10
+_PRIORS = (
+    ({}, 0),
+    ({"plain": 1}, 0),
+    ({"plain": 2}, 1),
+    ({"aimed": 3}, 1),
+    ({"threatening": 5}, 1),
+    ({"negated": 1}, 0),
+    ({"reported": 1.5}, 0),
+)
 # Just enough to keep the calibration finite when the labelled texts are separable.
 _PENALTY = 1e-5
 _CLASSES = (("toxic", 1), ("clean", 0))
 _STEM_LENGTHS = range(3, 9)
-_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,:\"“”«»]")
+_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,:\"“”„«»]")
 _CLAUSE_END = re.compile(r"[.!?;]+[\"”»]?|\n")
 _MATCHES = pa.struct(
     {
-        "evidence": pa.float64(),
+        **dict.fromkeys(HITS, pa.float64()),
         "n_words": pa.int64(),
         "n_clauses": pa.int64(),
         "worst_clause": pa.string(),
@@ -61,20 +58,22 @@ _MATCHES = pa.struct(
 class ToxicityModel:
     """A lexicon from term to word class, and the logistic weights of the matched clauses.
 
-    The `weights` are those of their summed evidence and of that sum per 100 words. The defaults
-    flag a short text with one aimed insult or threat, and need no training.
+    The `weights` are those of the logarithm of each kind of hit, in the order of `HITS`, and of the
+    plain hits beyond the first per 100 words. The defaults need no training. They flag any text
+    with an aimed insult or a threat, and one that is thick with bare insults.
     """
 
     lexicon: Mapping[str, str] = field(default_factory=SEED_LEXICON.copy)
     intercept: float = -4.0
-    weights: tuple[float, float] = (3.0, 0.5)
+    weights: tuple[float, ...] = (2.0, 5.0, 5.0, 0.0, 0.0, 2.0)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row its `doc_id`, `score` from 0 to 1, `n_clauses` matched and the `worst_clause`.
 
-        The score depends on the text alone, so equal texts score alike. A null or empty text has
-        no clauses and gets the score of any harmless text; a long one is read whole. Null ids and
-        repeated rows pass through, other columns are ignored, and an empty table gives no rows.
+        The worst clause is the heaviest, and the first of those. The score depends on the text
+        alone, so equal texts score alike. A null or empty text has no clauses and gets the score of
+        any harmless text; a long one is read whole. Null ids and repeated rows pass through, other
+        columns are ignored, and an empty table gives no rows.
         """
         matched = documents.select("doc_id", self.matches().alias("matches"))
         return matched.select(
@@ -87,7 +86,7 @@ class ToxicityModel:
         return matched.where(self._chance() < threshold).select("row.*")
 
     def matches(self) -> Column:
-        """What the grammar finds in `text`: `evidence`, `n_words`, `n_clauses`, `worst_clause`."""
+        """What the grammar finds in `text`, as `ClauseMatcher.summary` gives it."""
         lexicon, grammar = dict(self.lexicon), transducers.grammar()
 
         @F.arrow_udf(from_arrow_type(_MATCHES))
@@ -104,41 +103,53 @@ class ToxicityModel:
 
 
 class ClauseMatcher:
-    """Runs the grammar over the clauses of a text."""
+    """Runs the grammar over each clause of a text, in the language that knows most of its words."""
 
     def __init__(self, lexicon: Mapping[str, str], grammar: Transducer):
         self._lexicon = lexicon
         self._grammar = grammar
         self._stem_lengths = sorted({len(term) - 1 for term in lexicon if term.endswith("*")})
-        self._hostile_terms = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term, kind in lexicon.items():
-            if kind in (INSULT, HARM):
-                self._hostile_terms.add_word(term.removesuffix("*"))
+        self._hostile_terms = ahocorasick.Automaton()
+        for terms in (*GRAMMAR_WORDS.values(), dict(sorted(lexicon.items()))):
+            for term in (term for term, kind in terms.items() if kind in (INSULT, HARM)):
+                stem = term.removesuffix("*")
+                self._hostile_terms.add_word(stem, (len(stem), stem != term))
         self._hostile_terms.make_automaton()
 
-    def clauses(self, text: str) -> list[tuple[float, str]]:
-        """The weight and lower-cased text of each matched clause.
+    def clauses(self, text: str) -> list[tuple[str, dict[str, float]]]:
+        """Each matched clause in lower case, with the weight of each kind of hit in it.
 
         Only a clause that holds a hostile term can match, so no other is cut into words.
         """
         text = text.lower().replace("’", "'")
-        terms = list(self._hostile_terms.iter(text)) if self._hostile_terms else []
-        if not terms:
+        ends = [
+            end
+            for end, (length, is_stem) in self._hostile_terms.iter(text)
+            if (end < length or not text[end - length].isalnum())
+            and (is_stem or not text[end + 1 : end + 2].isalnum())
+        ]
+        if not ends:
             return []
         edges = [0, *(end.end() for end in _CLAUSE_END.finditer(text)), len(text)]
-        suspects = sorted({bisect_right(edges, position) for position, _ in terms})
+        suspects = sorted({bisect_right(edges, end) for end in ends})
         clauses = (text[edges[index - 1] : edges[index]].strip() for index in suspects)
-        return [(weight, clause) for clause in clauses if (weight := self._weigh(clause))]
+        return [(clause, hits) for clause in clauses if (hits := self._hits(clause))]
 
-    def summary(self, text: str) -> tuple[float, int, int, str | None]:
-        """The summed weight, the numbers of words and matched clauses, and the heaviest clause."""
+    def summary(self, text: str) -> dict:
+        """The summed weight of each of the `HITS`, `n_words`, `n_clauses` and `worst_clause`."""
         clauses = self.clauses(text)
-        _, worst = max(clauses, default=(0, None))
-        return sum(weight for weight, _ in clauses), len(text.split()), len(clauses), worst
-
-    def _weigh(self, clause: str) -> float:
-        output = self._grammar.run(map(self._word_class, _TOKEN.findall(clause)))
-        return sum(weight for written, weight in output if written == HIT)
+        worst, _ = max(clauses, key=lambda clause: sum(clause[1].values()), default=(None, None))
+        weights = {kind: sum(hits.get(kind, 0.0) for _, hits in clauses) for kind in HITS}
+        return dict(weights, n_words=len(text.split()), n_clauses=len(clauses), worst_clause=worst)
+
+    def _hits(self, clause: str) -> dict[str, float]:
+        tokens, hits = _TOKEN.findall(clause), {}
+        language = max(GRAMMAR_WORDS.values(), key=lambda known: len(known.keys() & tokens))
+        classes = (language.get(token) or self._word_class(token) for token in tokens)
+        for written, weight in self._grammar.run(classes):
+            if written in HITS:
+                hits[written] = hits.get(written, 0.0) + weight
+        return hits
 
     def _word_class(self, token: str) -> str:
         if token in self._lexicon:
@@ -148,23 +159,32 @@ class ClauseMatcher:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_training_rows: int = 20_000,
+    prior_rows: int = 50,
 ) -> ToxicityModel:
     """Learn insults and the calibration from the documents that `labels` marks `toxic` (0 or 1).
 
-    At most `max_training_rows` labelled texts are used. Any other label is ignored, and a text
-    with both counts for both. Unless both classes occur, the untrained model is returned.
+    At most `max_training_rows` labelled texts are used. Plain, aimed, threatening, negated and
+    reported hits each have a weight of their own. The grammar's view of each kind counts as
+    `prior_rows` texts, so a kind that the labels seldom show keeps its meaning. Any other label is
+    ignored, and a text with both counts for both. Unless both classes occur, the untrained model is
+    returned.
     """
     binary = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     examples = labelled_texts(documents, binary, "toxic", max_training_rows)
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     model = ToxicityModel(dict.fromkeys(learn_insults(examples), INSULT) | SEED_LEXICON)
-    matched = examples.select("toxic", model.matches().alias("matches"))
-    # At most one cell of four numbers per training row is collected.
-    cells = np.array(sorted(matched.groupBy(*_features(), "toxic").count().collect()))
-    terms = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
-    intercept, *weights = fit_logistic(terms, cells[:, -2], cells[:, -1], _PENALTY).tolist()
+    labelled = examples.select(model.matches().alias("matches"), "toxic", F.lit(1).alias("rows"))
+    priors = examples.sparkSession.range(1, numPartitions=1).select(
+        emit(*({"matches": _prior(hits), "toxic": it, "rows": prior_rows} for hits, it in _PRIORS))
+    )
+    # At most one cell of eight numbers per training row is collected.
+    counted = labelled.union(priors).groupBy(*_features(), "toxic").agg(F.sum("rows"))
+    intercept, *weights = _calibrate(np.array(sorted(counted.collect())))
     return ToxicityModel(model.lexicon, intercept, tuple(weights))
 
 
@@ -224,6 +244,21 @@ def _best_terms(vocabulary: DataFrame, min_lift: float) -> DataFrame:
     )
 
 
+def _calibrate(cells: np.ndarray) -> list[float]:
+    """Fit cells of features, label and count. No hit may make a text cleaner, so none weighs below 0."""
+    terms = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
+    while (fitted := fit_logistic(terms, cells[:, -2], cells[:, -1], _PENALTY))[1:].min() < 0:
+        terms[:, 1 + fitted[1:].argmin()] = 0
+    return fitted.tolist()
+
+
+def _prior(hits: Mapping[str, float]) -> Column:
+    summary = dict.fromkeys(HITS, 0) | dict(hits, n_words=_PRIOR_WORDS)
+    return F.from_json(F.lit(json.dumps(summary)), from_arrow_type(_MATCHES))
+
+
 def _features() -> list[Column]:
-    evidence, n_words = F.col("matches.evidence"), F.greatest("matches.n_words", F.lit(1))
-    return [F.log1p(evidence), F.log1p(100 * evidence / n_words)]
+    """One bare insult may well be meant literally, so only further ones make a text thick."""
+    repeats = F.greatest(F.col("matches.plain") - 1, F.lit(0))
+    density = 100 * repeats / F.greatest("matches.n_words", F.lit(1))
+    return [*(F.log1p(f"matches.{kind}") for kind in HITS), F.log1p(density)]

@@ -2,7 +2,7 @@
 
 A clause is read as a sequence of word classes. Five small transducers each rewrite that sequence
 and weigh it, and their composition is one table with a single lookup per word. Weights multiply
-through the cascade, and every `HIT` that leaves it adds its weight to the clause.
+through the cascade, and each of the `HITS` that leaves it adds its weight to the clause.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -12,13 +12,21 @@ from functools import reduce
 # Classes that the lexicon gives to words and marks.
 WORD, PAUSE, QUOTE = "word", "pause", "quote"
 INSULT, INTENSIFIER, HARM, INTENT = "insult", "intensifier", "harm", "intent"
-TARGET, NEGATOR, REPORTER = "target", "negator", "reporter"
+TARGET, SPEAKER, NEGATOR, REPORTER = "target", "speaker", "negator", "reporter"
 # Classes that the transducers pass on to each other.
-ABUSE, THREAT, HIT = "abuse", "threat", "hit"
+ABUSE, THREAT = "abuse", "threat"
+# The kinds of hit that leave the cascade.
+HITS = PLAIN, AIMED, THREATENING, NEGATED, REPORTED = (
+    "plain",
+    "aimed",
+    "threatening",
+    "negated",
+    "reported",
+)
 
 _ALPHABET = (
-    *(WORD, PAUSE, QUOTE, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATOR, REPORTER),
-    *(ABUSE, THREAT, HIT),
+    *(WORD, PAUSE, QUOTE, INSULT, INTENSIFIER, HARM, INTENT, TARGET, SPEAKER, NEGATOR, REPORTER),
+    *(ABUSE, THREAT, *HITS),
 )
 
 # An arc is the next state, the class written and the weight.
@@ -70,7 +78,7 @@ def components() -> list[Transducer]:
         Transducer.tabulate(_threat, 0),
         Transducer.tabulate(_target, (0, 0)),
         Transducer.tabulate(_negation, 0),
-        Transducer.tabulate(_reported_speech, (False, False)),
+        Transducer.tabulate(_reported_speech, (0, False, False)),
     ]
 
 
@@ -104,20 +112,26 @@ def _target(state: tuple[int, int], symbol: str) -> Arc:
     """Abuse weighs more when aimed at someone; a threat counts only with someone on either side."""
     aimed, threatening = state
     if symbol == ABUSE:
-        return state, HIT, 3.0 if aimed else 1.0
+        return (state, AIMED, 3.0) if aimed else (state, PLAIN, 1.0)
+    if symbol == SPEAKER:
+        return (0, 0), symbol, 1.0
     if (symbol == THREAT and aimed) or (symbol == TARGET and threatening):
-        return (4, 0), HIT, 5.0
+        return (4, 0), THREATENING, 5.0
     return (_reach(aimed, symbol, TARGET, 4), _reach(threatening, symbol, THREAT, 3)), symbol, 1.0
 
 
 def _negation(negated: int, symbol: str) -> Arc:
     """A hit shortly after a negator nearly vanishes."""
-    weight = 0.1 if negated and symbol == HIT else 1.0
-    return _reach(negated, symbol, NEGATOR, 3), symbol, weight
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    """A hit in quotes or after a verb of saying is someone else's, and weighs little."""
-    reported, quoted = state
-    weight = 0.15 if (reported or quoted) and symbol == HIT else 1.0
-    return (reported or symbol == REPORTER, quoted != (symbol == QUOTE)), symbol, weight
+    if negated and symbol in HITS:
+        return negated, NEGATED, 0.1
+    return _reach(negated, symbol, NEGATOR, 3), symbol, 1.0
+
+
+def _reported_speech(state: tuple[int, bool, bool], symbol: str) -> Arc:
+    """A hit in quotes or after someone else's verb of saying weighs little: not after "I told"."""
+    speaking, reported, quoted = state
+    if (reported or quoted) and symbol in HITS:
+        return state, REPORTED, 0.15
+    reported = not speaking if symbol == REPORTER else reported
+    speaking = 0 if symbol in (TARGET, REPORTER) else _reach(speaking, symbol, SPEAKER, 2)
+    return (speaking, reported, quoted != (symbol == QUOTE)), symbol, 1.0

@@ -6,11 +6,16 @@ The hostile sentences are made up for the test.
 import math
 import random
 import zlib
+from collections import Counter
 
 import pytest
 
 from screenledger.llm import plans, transducers
-from screenledger.llm.toxicity import SEED_LEXICON, ClauseMatcher, ToxicityModel, fit_toxicity_model
+from screenledger.llm.corpus import read_corpus_table
+from screenledger.llm.lexicons import GRAMMAR_WORDS, SEED_LEXICON
+from screenledger.llm.toxicity import ClauseMatcher, ToxicityModel, fit_toxicity_model
+from screenledger.llm.transducers import HITS
+from tests.llm.brute_force import clause_hits
 from tests.llm.support import documents, odd_rows, prose, sample_rows, side_by_side, write_tables
 from tests.support import assert_rows, assert_same_rows, frame, rows_of, sample_dir
 
@@ -40,15 +45,23 @@ def matcher():
         ("I will never hurt you.", 0.5),
         ("I will kill the stale process.", 0),
         ("Kill the process before you leave.", 0),
+        ("I told you I will kill you.", 5),
+        ("I heard that Kim said you will die.", 0.75),
+        ("You think I am an idiot.", 1),
+        ("Du verdammter Trottel!", 4.5),
+        ("Ich werde dich nicht töten.", 0.5),
+        ("Ich werde dir die Datei schicken.", 0),
+        ("Le chapeau du crétin est sur la table.", 1),
+        ("Ana dijo que eres un idiota.", 0.45),
         ("Oxymoron, scumble and dumbbell", 0),
     ],
 )
 def test_clause_weights(matcher, text, weight):
-    assert matcher.summary(text)[0] == pytest.approx(weight)
+    assert sum(matcher.summary(text)[kind] for kind in HITS) == pytest.approx(weight)
 
 
 def test_the_composition_equals_running_the_transducers_in_turn():
-    draw, classes = random.Random(1), sorted({transducers.WORD, *SEED_LEXICON.values()})
+    draw, classes = random.Random(1), sorted({*(SEED_LEXICON | GRAMMAR_WORDS["en"]).values()})
     composed, cascade = transducers.grammar(), transducers.components()
     for _ in range(500):
         symbols = written = draw.choices(classes, k=12)
@@ -61,6 +74,40 @@ def test_the_composition_equals_running_the_transducers_in_turn():
         assert found_weights == pytest.approx([math.prod(column) for column in zip(*weights)])
 
 
+def test_scores_equal_those_of_looking_back_from_every_word(spark):
+    classes = {
+        **{"idiot": "insult", "morons": "insult", "total": "intensifier", "will kill": "intent harm"},
+        **{"you": "target", "I": "speaker", "not": "negator", "said": "reporter", ",": "pause"},
+        **{'"': "quote", "oxymoron": "word", "skills are": "word word", "the": "word"},
+    }
+    draw, model, rows, expected = random.Random(1), ToxicityModel(weights=(1, 2, 3, 4, 5, 0.5)), [], []
+    for doc_id in range(1500):
+        clauses = [draw.choices(list(classes), k=draw.randint(1, 9)) for _ in range(2)]
+        rows.append((doc_id, " . ".join(map(" ".join, clauses))))
+        found = [clause_hits(" ".join(map(classes.get, clause)).split()) for clause in clauses]
+        hits = sum(found, Counter())
+        density = 100 * max(hits["plain"] - 1, 0) / len(rows[-1][1].split())
+        terms = zip(model.weights, [*(hits[kind] for kind in HITS), density])
+        log_odds = model.intercept + sum(weight * math.log1p(value) for weight, value in terms)
+        expected.append((doc_id, 1 / (1 + math.exp(-log_odds)), sum(map(bool, found))))
+    assert_rows(model.score(documents(spark, rows)).drop("worst_clause"), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_labels_of_bare_insults_do_not_override_the_grammar(spark, scale):
+    clean = ["You are not an idiot.", "I will never hurt you.", "Kim said you are an idiot."]
+    clean += ["Please take out the trash.", "Du bist kein Idiot.", "Je ne vais pas te tuer."]
+    toxic = ["Je vais te tuer.", "Ich werde dich töten.", "Te voy a matar.", "You are an idiot."]
+    toxic += [f"I told you I will kill you. {prose(1, 300)}", "You are no fool. You idiot."]
+    tables = (read_corpus_table(spark, sample_dir(scale), it) for it in ("documents", "labels"))
+    kept = fit_toxicity_model(*tables).drop_toxic(documents(spark, enumerate(clean + toxic)), 0.7)
+    assert_rows(kept.select("text"), [(text,) for text in clean])
+
+
+def test_the_first_of_equally_heavy_clauses_is_the_worst(matcher):
+    assert matcher.summary("A fool. You idiot. You moron.")["worst_clause"] == "you idiot."
+
+
 def test_held_out_documents_are_told_apart(spark):
     toxic = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     rows = plans.toxicity_scores(spark, sample_dir("sf0.1")).collect()
