@@ -5,7 +5,9 @@ document. It is scanned in fixed blocks, so that one huge file is as parallel as
 """
 
 import base64
+import heapq
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,11 +26,12 @@ from screenledger.sources.workspace import materialize
 
 SUFFIX = ".tokens"
 
-# How byte-level BPE vocabularies cut a text before merging. The one addition is that white space is
-# also cut every 4,096 characters, since a run of a million would overflow the matcher's stack.
-_BYTE_BPE_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{4096}(?=\s)|\s+(?!\S)|\s+"
-)
+# How byte-level BPE vocabularies cut a text before merging.
+_BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Unicode's white space, and the piece that the pattern cuts from a long run of it. Such pieces are
+# found beforehand, since a run of a million would overflow the stack of the tokenizer's matcher.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(rf"({_SPACE}(?<!{_SPACE}{{2}}){_SPACE}{{4096,}}(?={_SPACE}|\Z))")
 _BLOCKS_PER_TASK = 8
 
 
@@ -145,9 +148,40 @@ def _tokenize(vocabulary: Vocabulary, rows: Iterable[dict]) -> Iterator[tuple[in
     encoding = tiktoken.Encoding(
         "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
+    encode = partial(encoding.encode_to_numpy, disallowed_special=())
+    is_byte_bpe = vocabulary.pattern == _BYTE_BPE_PATTERN
     for row in rows:
-        tokens = encoding.encode_to_numpy(row["text"], disallowed_special=())
-        yield row["doc_id"], tokens.astype(layout.dtype).tobytes() + separator
+        parts = _LONG_SPACE.split(row["text"]) if is_byte_bpe else [row["text"]]
+        tokens = (
+            _merge_piece(vocabulary.ranks, part.encode()) if place % 2 else encode(part)
+            for place, part in enumerate(parts)
+        )
+        content = b"".join(np.asarray(part, layout.dtype).tobytes() for part in tokens)
+        yield row["doc_id"], content + separator
+
+
+def _merge_piece(ranks: dict[bytes, int], piece: bytes) -> list[int]:
+    """The tokens of one long piece: merge the neighbours of least rank, leftmost first."""
+    # For the token that starts at each place: its end, or 0 once it is merged, and the one before.
+    ends, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece)))
+
+    def offer(start: int) -> None:
+        if start >= 0 and ends[start] < len(piece):
+            end = ends[ends[start]]
+            if piece[start:end] in ranks:
+                heapq.heappush(merges, (ranks[piece[start:end]], start, end))
+
+    merges: list[tuple[int, int, int]] = []
+    for start in range(len(piece)):
+        offer(start)
+    while merges:
+        _, start, end = heapq.heappop(merges)
+        middle = ends[start]
+        if start < middle < end == ends[middle]:
+            ends[start], ends[middle], before[end] = end, 0, start
+            offer(before[start])
+            offer(start)
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
 def _scan_blocks(layout: TokenFormat, block_bytes: int, batches: Batches) -> Batches:
