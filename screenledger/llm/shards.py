@@ -74,6 +74,19 @@ def list_shards(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS uri", name, "length")
 
 
+def with_record_counts(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `records` that the folder's manifest lists for each of its `files`, if there is one.
+
+    A file that only the manifest knows has no `uri`. There is then about one task per file.
+    """
+    manifest = Location(files.sparkSession, folder) / _MANIFEST / "records"
+    if not manifest.exists():
+        return files.selectExpr("*", "bigint(NULL) AS records")
+    counts = files.sparkSession.read.parquet(manifest.path).groupBy("file").count()
+    counted = files.join(counts.withColumnRenamed("count", "records"), "file", "full")
+    return counted.repartition(max(files.count(), 1))
+
+
 def open_shard(uri: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     file_system, path = _resolve(uri)

@@ -9,6 +9,7 @@ import base64
 import datetime as dt
 import hashlib
 import io
+import math
 import re
 import struct
 import uuid
@@ -19,13 +20,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from screenledger.llm.batches import Batches, bundles, each_row
-from screenledger.llm.corpus import bounded_sample, least_id_first
-from screenledger.llm.shards import list_shards, open_shard, write_shards
+from screenledger.llm.corpus import bounded_sample, least_id_first, spread_copies
+from screenledger.llm.shards import list_shards, open_shard, with_record_counts, write_shards
 from screenledger.operators.joins import lookup
 from screenledger.sources.workspace import materialize
 
@@ -37,8 +38,9 @@ _SKIPPABLE_HEADER = "<II"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_END = b"\r\n\r\n"
 
-# The dictionary learns from this much of either end of a payload, where the boilerplate is.
-_SAMPLED_END_BYTES = 8192
+# The trainer refuses a handful of examples, so fewer than this are shown to it several times.
+_MIN_EXAMPLES = 16
+_READ_BYTES = 16 << 10
 _BATCH_BYTES = 4 << 20
 _RECORD = pa.schema(
     {
@@ -63,6 +65,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     dictionary_bytes: int = 110 << 10,
     dictionary_records: int = 1000,
+    dictionary_end_bytes: int = 8192,
     level: int = 3,
     file_bytes: int = 1 << 30,
 ) -> DataFrame:
@@ -70,14 +73,16 @@ def write_archives(
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the least id is
     a `response` and the others are `revisit` records that refer to it. `captured_at` is in UTC
-    and defaults to now. The dictionary is trained on at most `dictionary_records` records; with
-    too few to train on, the files have none. Returns the stored index: `page_id`, `file`, and the
-    `offset` and `length` of the record's frame.
+    and defaults to now. Returns the stored index: `page_id`, `file`, and the `offset` and `length`
+    of the record's frame.
+
+    Every file starts with the dictionary. It is trained on at most `dictionary_records` records,
+    and on `dictionary_end_bytes` at either end of a long one, which is where the boilerplate is.
 
     Null html is an empty payload, and a long one is stored whole. A null URL is archived as
     `about:blank`, and white space or control characters in one are percent-encoded. Null ids come
-    last and ties go to the lesser URL; a row repeated in full gives equal records. Other columns
-    are ignored, and an empty table gives no files.
+    last and ties go to the lesser URL. The further copies of a repeated row are revisits, each with
+    a record id of its own. Other columns are ignored, and an empty table gives no files.
     """
     date = (captured_at or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
@@ -85,7 +90,8 @@ def write_archives(
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
-    dictionary = _train_dictionary(captures, date, dictionary_bytes, dictionary_records, level)
+    examples = _example_records(captures, date, dictionary_records, dictionary_end_bytes)
+    dictionary = _train_dictionary(examples, dictionary_bytes, level)
     header = struct.pack(_SKIPPABLE_HEADER, _DICTIONARY_MAGIC, len(dictionary))
     return write_shards(
         _with_originals(captures, min_revisit_bytes),
@@ -94,7 +100,7 @@ def write_archives(
         suffix=SUFFIX,
         shard_bytes=file_bytes,
         manifest_columns=["id AS page_id", "file", "offset", "length"],
-        preamble=header + dictionary if dictionary else b"",
+        preamble=header + dictionary,
     )
 
 
@@ -103,10 +109,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns `file`, `record_type`, `record_id`, `page_id`, `url`, `payload` (null in a revisit),
     `payload_bytes` and `payload_digest` (base32 SHA-1), which both describe the full payload, and
-    `refers_to`, the page that a revisit repeats. Fields that an archive lacks are null. A record
-    that is cut short or contradicts its digest fails the job. An empty folder gives no rows.
+    `refers_to`, the page that a revisit repeats. Fields that an archive lacks are null.
+
+    The job fails if a frame or record is cut short or contradicts its digest, and if a file is
+    missing or has another number of records than the folder's manifest, where there is one. An
+    empty folder gives no rows.
     """
-    return list_shards(spark, folder, SUFFIX).mapInArrow(_read_files, from_arrow_schema(_RECORD))
+    files = with_record_counts(list_shards(spark, folder, SUFFIX), folder)
+    return files.mapInArrow(_read_files, from_arrow_schema(_RECORD))
 
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -119,29 +129,47 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     page = least_id_first("page_id", "url")
     repeated = materialize(
         keyed.where(F.length("payload") >= min_bytes)
+        .groupBy("content", page.alias("original"))
+        .agg(F.count("*").alias("times"))
         .groupBy("content")
-        .agg(F.min(page).alias("original"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("original", "times")).alias("first"), F.sum("times").alias("copies"))
         .where("copies > 1")
+        .select("content", "first.*")
     )
-    original = F.when(F.col("original") != page, F.col("original")).alias("original")
-    return lookup(keyed, repeated, "content").select(*captures.columns, original)
+    matched, is_first = lookup(keyed, repeated, "content"), F.col("original").eqNullSafe(page)
+
+    def records(rows: DataFrame, is_revisit: Column) -> DataFrame:
+        original = F.when(is_revisit, F.col("original")).alias("original")
+        return rows.select(*captures.columns, original)
+
+    most, total = repeated.where("times > 1").agg(F.max("times"), F.sum("times")).first()
+    if most is None:
+        return records(matched, ~is_first)
+    # Nothing tells the copies of a repeated row apart, so they are made anew from one of them.
+    is_twin = is_first & (F.col("times") > 1)
+    twins = spread_copies(matched.where(is_twin).dropDuplicates(["content"]), "content", most, total)
+    return records(matched.where(~is_twin), ~is_first).union(records(twins, F.col("copy") > 0))
 
 
-def _train_dictionary(captures: DataFrame, date: str, size: int, records: int, level: int) -> bytes:
-    head = F.substring("payload", 1, _SAMPLED_END_BYTES)
-    tail = F.substring("payload", -_SAMPLED_END_BYTES, _SAMPLED_END_BYTES)
-    is_long = F.length("payload") > 2 * _SAMPLED_END_BYTES
+def _example_records(captures: DataFrame, date: str, records: int, end_bytes: int) -> list[bytes]:
+    ends = F.substring("payload", 1, end_bytes), F.substring("payload", -end_bytes, end_bytes)
+    is_long = F.length("payload") > 2 * end_bytes
     clipped = captures.select(
         "page_id",
-        F.substring("url", 1, _SAMPLED_END_BYTES).alias("url"),
-        F.when(is_long, F.concat(head, tail)).otherwise(F.col("payload")).alias("payload"),
+        F.substring("url", 1, end_bytes).alias("url"),
+        F.when(is_long, F.concat(*ends)).otherwise(F.col("payload")).alias("payload"),
     )
     sample = bounded_sample(clipped, records).collect()
-    examples = sorted(_format_record(date, **page.asDict()) for page in sample)
+    return sorted(_format_record(date, **page.asDict()) for page in sample)
+
+
+def _train_dictionary(examples: list[bytes], size: int, level: int) -> bytes:
+    """A trained dictionary or, where none can be had, the examples themselves as raw content."""
+    shown = examples * math.ceil(_MIN_EXAMPLES / max(len(examples), 1))
     try:
-        return zstandard.train_dictionary(size, examples, k=1024, d=8, level=level).as_bytes()
+        return zstandard.train_dictionary(size, shown, k=1024, d=8, level=level).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return b"".join(examples)[:size]
 
 
 def _compress_records(
@@ -162,9 +190,11 @@ def _format_record(
         "HTTP/1.1 200 OK",
         {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)},
     )
+    # A revisit has to work out the id of its response, but nothing refers to a revisit.
+    record_id = f"<{uuid.uuid4().urn}>" if original else _record_id(date, page_id, url, digest)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(date, page_id, url, digest),
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": _escape(url),
         "WARC-Page-ID": page_id,
@@ -203,20 +233,52 @@ def _sha1(payload: bytes) -> str:
 
 def _read_files(batches: Batches) -> Batches:
     for archive in each_row(batches):
+        name, expected, found = archive["file"], archive["records"], 0
+        if archive["uri"] is None:
+            raise FileNotFoundError(f"{name} is in the manifest, but missing")
         with open_shard(archive["uri"]) as file:
-            records = (record | {"file": archive["file"]} for record in _read_records(file))
+            records = (record | {"file": name} for record in _read_records(file))
             for bundle in bundles(records, _size_in_memory, _BATCH_BYTES):
+                found += len(bundle)
                 yield pa.RecordBatch.from_pylist(bundle, _RECORD)
+        if expected not in (None, found):
+            raise ValueError(f"{name} has {found} records, but {expected} in the manifest")
 
 
 def _size_in_memory(record: dict) -> int:
     return sum(len(value) for value in record.values() if isinstance(value, str | bytes))
 
 
+class _WholeFrames(io.RawIOBase):
+    """The content of successive frames. Unlike a stream reader, it objects if the last is cut."""
+
+    def __init__(self, file: BinaryIO, decompressor: zstandard.ZstdDecompressor):
+        self._pieces, self._piece = self._decompress(file, decompressor), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._piece.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._piece = io.BytesIO(piece)
+        return size
+
+    @staticmethod
+    def _decompress(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+        frame, unused = None, b""
+        while data := unused or file.read(_READ_BYTES):
+            frame = frame or decompressor.decompressobj()
+            yield frame.decompress(data)
+            frame, unused = (None, frame.unused_data) if frame.eof else (frame, b"")
+        if frame:
+            raise ValueError("the last frame is cut short")
+
+
 def _read_records(file: BinaryIO) -> Iterator[dict]:
     dictionary = zstandard.ZstdCompressionDict(_read_dictionary(file))
-    frames = zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True)
-    stream = io.BufferedReader(frames)
+    stream = io.BufferedReader(_WholeFrames(file, zstandard.ZstdDecompressor(dictionary)))
     while fields := _read_head(stream):
         block = stream.read(int(fields["content-length"]))
         if stream.read(len(_RECORD_END)) != _RECORD_END:
@@ -231,6 +293,8 @@ def _read_dictionary(file: BinaryIO) -> bytes:
         file.seek(0)
         return b""
     content = file.read(size)
+    if len(content) < size:
+        raise ValueError("the dictionary is cut short")
     if content.startswith(zstandard.FRAME_HEADER):
         return zstandard.ZstdDecompressor().decompressobj().decompress(content)
     return content

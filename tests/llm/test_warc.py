@@ -51,10 +51,12 @@ def test_odd_pages_and_revisits(spark, tmp_path):
         (4, "", "", 3),
         (6, "http://a/second", long, 6),
         (6, "http://a/first", long, None),
-        *[(7, "http://a/7", "twice", None)] * 2,
+        (7, "http://a/7", "twice", None),
+        (7, "http://a/7", "twice", 7),
     ]
     folder = str(tmp_path / "with space")
     write_archives(pages(spark, rows), folder)
+    assert read_archives(spark, folder).select("record_id").distinct().count() == len(rows)
     assert_rows(
         read_archives(spark, folder).drop("file", "record_id"),
         [
@@ -111,6 +113,35 @@ def test_a_damaged_record_fails_the_read(spark, tmp_path, digest, length, compla
         read_archives(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("size", [110 << 10, 100], ids=["trained", "raw content"])
+def test_a_single_page_gets_a_dictionary_too(spark, tmp_path, size):
+    write_archives(pages(spark, [(1, "u", "abc")]), str(tmp_path / "out"), dictionary_bytes=size)
+    (content,) = [path.read_bytes() for path in (tmp_path / "out").glob("*.warc.zst")]
+    magic, length = struct.unpack_from("<II", content)
+    assert magic == 0x184D2A5D and 0 < length <= size
+    assert (zstandard.ZstdCompressionDict(content[8 : 8 + length]).dict_id() != 0) == (size > 100)
+    assert_rows(read_archives(spark, str(tmp_path / "out")).select("payload"), [(b"abc",)])
+
+
+def test_a_file_that_is_cut_or_missing_fails_the_read(spark, tmp_path):
+    folder, table = tmp_path / "out", pages(spark, [(n, "u", f"page {n}") for n in range(250)])
+    entry = write_archives(table.coalesce(1), str(folder)).where("page_id = 100").first()
+    content = (folder / entry.file).read_bytes()
+    cuts = {
+        entry.offset + entry.length // 2: "frame is cut short",
+        entry.offset + entry.length - 1: "frame is cut short",
+        entry.offset: "has 100 records, but 250",
+        20: "dictionary is cut short",
+    }
+    for length, complaint in cuts.items():
+        (folder / entry.file).write_bytes(content[:length])
+        with pytest.raises(Exception, match=complaint):
+            read_archives(spark, str(folder)).collect()
+    (folder / entry.file).unlink()
+    with pytest.raises(Exception, match="in the manifest, but missing"):
+        read_archives(spark, str(folder)).collect()
+
+
 def test_an_empty_table_gives_no_files_and_a_folder_is_never_overwritten(spark, tmp_path):
     folder = str(tmp_path / "out")
     assert_rows(write_archives(pages(spark, []), folder), [])
