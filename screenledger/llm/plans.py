@@ -28,8 +28,10 @@ from screenledger.llm.corpus import read_corpus_table
 from screenledger.llm.hard_negatives import mine_hard_negatives
 from screenledger.llm.periodic_runs import find_periodic_runs
 from screenledger.plans.defaults import output_path
+from screenledger.sources.workspace import keeps_only_result
 
 
+@keeps_only_result
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id among its near duplicates."""
     groups = simhash.near_duplicates(
@@ -41,6 +43,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id")
 
 
+@keeps_only_result
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain posteriors, and its rate and copies in the target mixture."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -53,18 +56,21 @@ def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "n_rows", "n_tokens", *posteriors, "rate", "copies")
 
 
+@keeps_only_result
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return url_filter.judge_urls(pages, policy.url_rules(spark))
 
 
+@keeps_only_result
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     groups = exact_dedup.exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
+@keeps_only_result
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a classifier trained on weak labels alone."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -72,6 +78,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("kept", F.col("score") >= policy.QUALITY_THRESHOLD)
 
 
+@keeps_only_result
 def archive_pages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +90,7 @@ def archive_pages(
     )
 
 
+@keeps_only_result
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -96,6 +104,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -116,6 +125,7 @@ def document_token_counts(
     return written.join(counted, ["file", "ordinal"]).select("doc_id", "n_tokens")
 
 
+@keeps_only_result
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document contains, verbatim or with other numbers and names."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -124,6 +134,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(documents, matches)
 
 
+@keeps_only_result
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score. The held-out third of the labels is not learnt from."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -146,6 +157,7 @@ def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_periodic_runs(read_corpus_table(spark, data_dir, "documents"))
 
 
+@keeps_only_result
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a window seen earlier, and a digest of the rest."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -153,6 +165,7 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
 
 
+@keeps_only_result
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the other labels' rows that score just below its positives."""
     return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), policy.is_anchor())

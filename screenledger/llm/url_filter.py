@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW) -> D
     The host follows the first `://` and has A-Z lower-cased; the path ends at `?` or `#`. Both
     are empty for a null URL or one without `://`, and are compared whole however long. Null and
     repeated ids pass through. A rule without host or verdict is ignored, and a null path fits any
-    path. Other columns are ignored; without rules every page gets the default.
+    path. Other columns are ignored; without rules every page gets the default, and without pages
+    there are no rows.
     """
     intervals = materialize(_intervals(rules))
     depths = sorted({1, *(depth for (depth,) in intervals.select("depth").distinct().collect())})

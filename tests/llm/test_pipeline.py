@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from screenledger.llm import corpus
-from screenledger.sources.workspace import materialize
+from screenledger.llm import corpus, mixing, policy
+from screenledger.sources.workspace import intermediates, materialize
 from tests.llm.support import documents, odd_rows, prose, side_by_side, write_tables
 from tests.support import (
     assert_rows,
@@ -53,7 +53,13 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
         if name in removed:
             gone = earlier.select("doc_id", "text").exceptAll(docs.select("doc_id", "text"))
             assert_rows(gone.select("doc_id"), [(doc_id,) for doc_id in removed[name]])
-    assert set() < set(rows_of(docs)) < set(rows_of(earlier))
+    labels = policy.domain_labels(earlier, spark.read.parquet(f"{folder}/labels.parquet"))
+    plan = mixing.mixture_plan(earlier, labels, policy.DOMAIN_WEIGHTS).collect()
+    copies = {(row.doc_id, row.text_hash): row.copies for row in plan}
+    hashed = earlier.select(F.struct("*"), F.xxhash64(corpus.whole_text())).collect()
+    assert set(copies.values()) == {0, 1}
+    assert_rows(docs, [row for row, text in hashed for _ in range(copies[row.doc_id, text])])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
 
 
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
@@ -65,7 +71,9 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
 
 def test_the_whole_run_returns_distinct_texts_in_mixed_numbers(spark):
     folder = sample_dir("sf0.01")
-    mixed = corpus_pipeline.run(spark, folder).collect()
+    with intermediates() as tables:
+        mixed = corpus_pipeline.run(spark, folder).collect()
+        assert sum(table.exists() for table in tables) == 1
     source = spark.read.parquet(f"{folder}/documents.parquet").collect()
     assert set(mixed) < set(source)
     assert len({row.text for row in mixed}) == len(set(mixed)) < len(mixed)
@@ -86,5 +94,12 @@ def test_a_sample_is_bounded_even_and_independent_of_partitioning(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS value")
     first, second = (rows_of(corpus.bounded_sample(rows.repartition(n), 300)) for n in (1, 7))
     assert_same_rows(first, second)
-    assert 150 < len(set(first)) == len(first) <= 300
+    assert len(set(first)) == len(first) == 300
     assert 0.4 < sum(value < 15_000 for (value,) in first) / len(first) < 0.6
+
+
+def test_copies_crowd_no_other_text_out_of_a_sample(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "if(id < 50, string(id), '') AS text")
+    labels = docs.selectExpr("doc_id", "1 AS label")
+    assert corpus.bounded_sample(docs.select("text"), 300).count() == 51
+    assert [corpus.labelled_texts(docs, labels, "label", n).count() for n in (20, 300)] == [20, 51]
