@@ -1,11 +1,13 @@
 """The corpus pipeline: from raw documents to a cleaned and mixed training set.
 
 Every stage takes the documents that its predecessor kept and returns rows with the same columns.
-Null texts count as empty, null ids sort last, long texts are read whole, extra columns pass through
-under any name, and an empty table stays empty. Repeated rows are judged alike, and either
-deduplication stage leaves one of them.
+All need `doc_id` and `text`. In all, long texts are read whole, extra columns pass through under any
+name, and an empty table stays empty.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from screenledger.llm import decontamination, exact_dedup, mixing, policy, simhash, toxicity
@@ -16,33 +18,52 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach the toxicity threshold."""
-    _use_small_batches(spark)
+    """Drop the documents that reach the toxicity threshold, as learnt from `labels.toxic`.
+
+    Null and empty texts stay. A row with a null id is judged but not learnt from, and repeated rows
+    stay or go together. Without labels of both classes, the grammar decides alone.
+    """
     labels = policy.training_labels(read_corpus_table(spark, sf_dir, "labels"))
-    return toxicity.fit_toxicity_model(docs, labels).drop_toxic(docs, policy.TOXICITY_THRESHOLD)
+    with _small_batches(spark):
+        return toxicity.fit_toxicity_model(docs, labels).drop_toxic(docs, policy.TOXICITY_THRESHOLD)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of equal texts."""
-    _use_small_batches(spark)
-    return exact_dedup.drop_exact_duplicates(docs)
+    """Keep the document with the least id of each group of equal texts.
+
+    A null text equals an empty one, null ids come last, and one of a repeated row stays.
+    """
+    with _small_batches(spark):
+        return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked SimHash fingerprints."""
-    _use_small_batches(spark)
-    return simhash.drop_near_duplicates(
-        docs, shingle_words=policy.SHINGLE_WORDS, max_distance=policy.MAX_BIT_DISTANCE
-    )
+    """Keep the document with the least id of each group of linked SimHash fingerprints.
+
+    Null, empty and blank texts are one group, null ids come last, and one of a repeated row stays.
+    """
+    with _small_batches(spark):
+        return simhash.drop_near_duplicates(
+            docs, shingle_words=policy.SHINGLE_WORDS, max_distance=policy.MAX_BIT_DISTANCE
+        )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain an item of `benchmark`.
+
+    Null and empty texts stay, and such items match nothing. Rows are judged by their text, so those
+    that share an id or lack one are told apart, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each domain gets its share of the tokens."""
+    """Repeat or leave out documents so that each domain gets its share of the tokens.
+
+    The domains are learnt from `labels.quality` and the column `lang`, which this stage needs too.
+    Rows with a null id, language or label are mixed but not learnt from. Null and empty texts get
+    the rate of an average document, and every row of a repeated one gets its copies.
+    """
     labels = policy.domain_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
     return mixing.apply_mixture(docs, mixing.mixture_plan(docs, labels, policy.DOMAIN_WEIGHTS))
 
@@ -57,17 +78,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet for the next to read."""
+    """Apply all stages to `documents`, storing each result as Parquet for the next to read.
+
+    Only the last result is left in the work folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     results = Scratch()
-    for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+    with _small_batches(spark):
+        for _, stage in STAGES:
+            docs = results.advance_to(stage, spark, docs, sf_dir)
     return docs
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 4 MB at a time, unless the session names a size of its own.
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand texts to Python 4 MB at a time, unless the session names a size.
 
     Python workers keep the memory of their largest batch through all later stages.
     """
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+    if spark.conf.get(_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
