@@ -101,7 +101,7 @@ def _members(benchmark: DataFrame, vocabulary: SlotVocabulary) -> DataFrame:
     is_common = (tokens == 1) | (F.col("kind") == SIGNS) | F.forall("words", vocabulary.is_opener)
     slots = F.filter(F.arrays_zip("reading", "words"), lambda it: is_slot(it.reading))
     repeats = F.transform("slots", lambda slot: F.array_position("slots", slot))
-    slot_types = "transform(words, word -> get(filter(all_slots, it -> it.words = word), 0).reading)"
+    slot_types = "transform(words, it -> get(filter(all_slots, one -> one.words = it), 0).reading)"
     item = Window.partitionBy(*ITEM_KEY)
     return (
         items.withColumn("item_hash", F.xxhash64("text"))
@@ -137,12 +137,12 @@ def _class_windows(classes: DataFrame, window: int, max_sharing: int) -> DataFra
     sharing = listed.groupBy("window_hash").agg(F.count_distinct("class_id").alias("sharing"))
     whole, alike = Window.partitionBy("class_id"), Window.partitionBy("class_id", "window_hash")
     can_seed = F.col("is_plain") | (F.col("plain_words") == F.max("plain_words").over(whole))
-    rarest = F.min(F.when(F.col("can_seed"), F.col("sharing"))).over(whole)
+    is_rarest = F.col("sharing") == F.min(F.when(F.col("can_seed"), F.col("sharing"))).over(whole)
     return (
         lookup(listed, sharing, "window_hash", "inner")
         .withColumn("is_shared", F.col("sharing") > max_sharing)
         .withColumn("is_plain", F.expr("3 * plain_words >= width"))
         .withColumn("can_seed", can_seed & (F.col("position") == F.min("position").over(alike)))
-        .withColumn("is_seed", F.col("can_seed") & (~F.col("is_shared") | (F.col("sharing") == rarest)))
+        .withColumn("is_seed", F.col("can_seed") & (~F.col("is_shared") | is_rarest))
         .drop("plain_words", "can_seed")
     )

@@ -65,7 +65,7 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """The `text` and `label` of `limit` of the documents that `labels` lists by `doc_id`, or of all.
+    """The `text` and `label` of `limit` of the documents whose `doc_id` has `labels`, or of all.
 
     Null labels are left out, and copies of a labelled text count once.
     """

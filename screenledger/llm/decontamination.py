@@ -38,8 +38,8 @@ def benchmark_matches(
     A matching `window` gives an alignment, which covers every token of the item that agrees there
     together with a neighbour. It counts if at least `min_consistency` of its slots agree: a value
     that the item repeats is repeated in the document, and different names or units stay different.
-    Otherwise only its whole literal windows count. A template without a plain window must be covered
-    whole. An item is contained if its alignments together cover `min_matched_tokens` or
+    Otherwise only its whole literal windows count. A template without a plain window must be
+    covered whole. An item is contained if its alignments together cover `min_matched_tokens` or
     `min_coverage` of its own tokens, so a copy may be broken by edits.
 
     Tokens in a passage that over `max_sharing` different items have are not their own: the passage
@@ -136,7 +136,8 @@ def shared_passages(documents: DataFrame, index: BenchmarkIndex) -> tuple[DataFr
         .groupBy(*DOCUMENT_KEY, "passage_id", "n_items")
         .agg(F.count_distinct("window_hash").alias("n_windows"))
     )
-    return found, lookup(holders, passages, "window_hash").select("passage_id", "item_id").distinct()
+    members = lookup(holders, passages, "window_hash").select("passage_id", "item_id")
+    return found, members.distinct()
 
 
 def _class_facts(index: BenchmarkIndex) -> DataFrame:
@@ -160,8 +161,8 @@ def _class_facts(index: BenchmarkIndex) -> DataFrame:
 def _aligned_passages(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """Per alignment, the `shape` and the `fill` of the document where the item would lie.
 
-    Only documents with a hit are read a second time. A literal hit is also tried one token to either
-    side, which is where the rest of the item lies if a word was put in or left out.
+    Only documents with a hit are read a second time. A literal hit is also tried one token to
+    either side, which is where the rest of the item lies if a word was put in or left out.
     """
     sideways = F.when(F.col("kind") == LITERAL, F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     alignment = ["kind", "class_id", "item_tokens", "start"]

@@ -50,7 +50,8 @@ covered AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """

@@ -111,7 +111,8 @@ class SquareCatchers:
     def _close(self, periods: list[int]) -> list[Run]:
         starts = [(self._growing.pop(period), period) for period in periods]
         runs = (Run(start, len(self._text) - start, period) for start, period in starts)
-        return [it for it in runs if it.length >= max(self._min_words, self._min_repeats * it.period)]
+        words, repeats = self._min_words, self._min_repeats
+        return [run for run in runs if run.length >= max(words, repeats * run.period)]
 
 
 def _agreeing(text: array, period: int, limit: int) -> int:

@@ -42,12 +42,13 @@ _UNITS = """
     milla millas toneladas segundo segundos minuto minutos hora horas día días semana semanas mes
     meses año años grados dólares
 """.split()
-# Metric units, as prefixes and the bases that they combine with: symbols first, then names.
-_METRIC_UNITS = [
-    (["", "k", "c", "m"], "m g l s w v j hz pa".split()),
-    (["", "kilo", "centi", "zenti", "milli"], "meter metre mètre gram gramm gramme liter litre".split()),
-    (["", "kiló", "kilo", "centí", "milí", "mili"], "metro gramo litro".split()),
-]
+# Metric units, as prefixes and the bases that they combine with.
+_METRIC_SYMBOLS = ["", "k", "c", "m"], "m g l s w v j hz pa".split()
+_METRIC_NAMES = (
+    ["", *"kilo kiló centi centí zenti milli mili milí".split()],
+    "meter metre mètre metro gram gramm gramme gramo liter litre litro".split(),
+    ["", "s"],
+)
 # Common words that are capitalised because they open a sentence, not because they are names.
 _OPENERS = """
     a after all an and are as at before but by calculate can did do does during each every find
@@ -59,7 +60,7 @@ _OPENERS = """
     calcula cuál cuántas cuánto cuántos el ella las los luego qué quién una y
 """.split()
 # Chinese and Japanese put no spaces between words, so each of their characters is a token.
-_UNSPACED = r"々-ヿ㐀-鿿豈-﫿ｦ-ﾟ\x{20000}-\x{323AF}"
+_UNSPACED = r"\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
 _LETTER = rf"[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]"
 _DIGITS = r"[0-9]+(?:[.,][0-9]+)*+"
 
@@ -77,11 +78,7 @@ class SlotVocabulary:
         *_GERMAN_TENS,
         *_joined(_GERMAN_ONES, _GERMAN_ENDINGS),
     )
-    units: Collection[str] = (
-        *_UNITS,
-        *_joined(*_METRIC_UNITS[0]),
-        *(unit for names in _METRIC_UNITS[1:] for unit in _joined(*names, ["", "s"])),
-    )
+    units: Collection[str] = (*_UNITS, *_joined(*_METRIC_SYMBOLS), *_joined(*_METRIC_NAMES))
     openers: Collection[str] = tuple(_OPENERS)
 
     def readings(self, rows: DataFrame, kinds: Iterable[int]) -> DataFrame:
@@ -90,15 +87,13 @@ class SlotVocabulary:
         Folding to upper case also equates "ß" with "SS", which folding to lower case would not.
         """
         spaced = "replace(replace(array_join(folded, ' '), '-', ' '), '/', ' ')"
+        template = F.zip_with("tokens", "folded", self._placeholder)
         forms = {
-            LITERAL: (F.col("literal"), F.col("literal")),
-            TEMPLATE: (F.col("folded"), F.zip_with("tokens", "folded", self._placeholder)),
-            SIGNS: (words("text"), words("text")),
+            LITERAL: (F.col("literal").alias("words"), F.col("literal").alias("reading")),
+            TEMPLATE: (F.col("folded").alias("words"), template.alias("reading")),
+            SIGNS: (words("text").alias("words"), words("text").alias("reading")),
         }
-        chosen = (
-            F.struct(F.lit(kind).alias("kind"), *map(_named, forms[kind], ("words", "reading")))
-            for kind in kinds
-        )
+        chosen = (F.struct(F.lit(kind).alias("kind"), *forms[kind]) for kind in kinds)
         return (
             rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(self._token()), 0))
             .withColumn("folded", F.transform("tokens", lambda token: F.upper(token)))
@@ -146,10 +141,6 @@ def windows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _named(column: Column, name: str) -> Column:
-    return column.alias(name)
-
-
 def _is_among(word: Column, vocabulary: Iterable[str]) -> Column:
     return word.isin(sorted({entry.upper() for entry in vocabulary}))
 

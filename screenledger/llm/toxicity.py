@@ -245,7 +245,7 @@ def _best_terms(vocabulary: DataFrame, min_lift: float) -> DataFrame:
 
 
 def _calibrate(cells: np.ndarray) -> list[float]:
-    """Fit cells of features, label and count. No hit may make a text cleaner, so none weighs below 0."""
+    """Fit cells of features, label and count. No hit may make a text seem cleaner."""
     terms = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
     while (fitted := fit_logistic(terms, cells[:, -2], cells[:, -1], _PENALTY))[1:].min() < 0:
         terms[:, 1 + fitted[1:].argmin()] = 0

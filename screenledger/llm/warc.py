@@ -147,7 +147,8 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
         return records(matched, ~is_first)
     # Nothing tells the copies of a repeated row apart, so they are made anew from one of them.
     is_twin = is_first & (F.col("times") > 1)
-    twins = spread_copies(matched.where(is_twin).dropDuplicates(["content"]), "content", most, total)
+    one_of_each = matched.where(is_twin).dropDuplicates(["content"])
+    twins = spread_copies(one_of_each, "content", most, total)
     return records(matched.where(~is_twin), ~is_first).union(records(twins, F.col("copy") > 0))
 
 

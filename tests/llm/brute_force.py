@@ -110,7 +110,8 @@ def covered_tokens(item, text, is_literal):
         slots = {
             (shape, word, text[n + shift][1])
             for n, (shape, word) in enumerate(item)
-            if shape != word and 0 <= n + shift < len(text) and any(n + it in places for it in steps)
+            if shape != word and 0 <= n + shift < len(text)
+            if any(n + step in places for step in steps)
         }
         old = {before for _, before, _ in slots}
         new = {(after, shape == "<number>" and before) for shape, before, after in slots}
@@ -189,13 +190,15 @@ def dawid_skene(votes, steps=300):
 
 
 def domain_posteriors(labelled, domains, texts):
-    """Tempered naive Bayes from pairs of text and domain, with a tenth of the pooled frequencies."""
-    counts = [Counter(w for text, own in labelled if own == it for w in text.split()) for it in domains]
-    pooled, posteriors = sum(counts, Counter()), []
+    """Tempered naive Bayes from pairs of text and domain, smoothed by the pooled frequencies."""
+    counts = {domain: Counter() for domain in domains}
+    for text, domain in labelled:
+        counts[domain].update(text.split())
+    pooled, posteriors = sum(counts.values(), Counter()), []
     for words in map(str.split, texts):
         odds = []
-        for domain, own in zip(domains, counts):
-            ratios = (own[w] / own.total() / (pooled[w] / pooled.total()) for w in words if pooled[w])
+        for domain, own in counts.items():
+            ratios = (own[w] / own.total() * pooled.total() / pooled[w] for w in words if pooled[w])
             evidence = sum(math.log(0.9 * ratio + 0.1) for ratio in ratios) / math.sqrt(len(words))
             odds.append(math.exp(evidence) * [it for _, it in labelled].count(domain))
         posteriors.append([odd / sum(odds) for odd in odds])

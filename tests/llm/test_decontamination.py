@@ -103,12 +103,13 @@ def test_items_with_little_or_nothing_of_their_own_are_still_found(spark):
 
 
 def test_a_family_of_one_template_is_searched_for_once(spark):
-    items = [(n, QUESTION.format("Ana", "Bo", "Ana", n, 1000 + n, "km", "km")) for n in range(5, 300)]
+    items = [(n, QUESTION.format("Ana", "Bo", "Ana", n, 999 + n, "m", "m")) for n in range(5, 300)]
     items += [(301, QUESTION.format("Ana", "Bo", "Cy", 3, 4, "km", "km"))]
     texts = [QUESTION.format("Di", "Ed", third, 1, 2, "feet", "feet") for third in ("Flo", "Di")]
     corpus = documents(spark, enumerate([*texts, dict(items)[42]]))
     matches = benchmark_matches(corpus, benchmark(spark, items))
-    assert_rows(matches.select("doc_id", "item_id", "coverage"), [(0, 301, 1), (1, 5, 1), (2, 42, 1)])
+    expected = [(0, 301, 1.0), (1, 5, 1.0), (2, 42, 1.0)]
+    assert_rows(matches.select("doc_id", "item_id", "coverage"), expected)
     families = index_benchmark(benchmark(spark, items)).members.groupBy("family")
     assert_rows(families.agg(F.count_distinct("item_id")).drop("family"), [(295,), (1,)])
 
@@ -169,7 +170,7 @@ def test_random_slot_changes_and_edits_equal_brute_force(spark):
         return [draw.choice(fills.get(word, [word])) for word in frame_of_words]
 
     def varied(item):
-        renamed = {old: new for it in fills.values() for old, new in zip(it, draw.sample(it, len(it)))}
+        renamed = dict(pair for it in fills.values() for pair in zip(it, draw.sample(it, len(it))))
         copy = [renamed.get(word, word) if draw.random() < 0.85 else word for word in item]
         for _ in range(draw.randrange(3)):
             place = draw.randrange(len(copy))

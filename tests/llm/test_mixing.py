@@ -84,7 +84,7 @@ def test_ten_million_copies_of_one_document_are_made_by_many_tasks(spark):
     corpus = frame(spark, "doc_id long, text string", [(doc_id, "text") for doc_id in copies])
     times = F.element_at(F.lit(list(copies.values())), F.col("doc_id").cast("int"))
     mixed = apply_mixture(corpus, texts(corpus).withColumn("copies", times))
-    made = mixed.withColumn("task", F.spark_partition_id()).groupBy("doc_id", "task").count().toPandas()
+    made = mixed.groupBy("doc_id", F.spark_partition_id()).count().toPandas()
     assert made.groupby("doc_id")["count"].sum().to_dict() | {2: 0} == copies
     assert made["count"].max() < 10**7 / 20
 

@@ -62,7 +62,8 @@ def test_long_loops_and_long_periods():
 
 
 def test_nested_runs_collapse_together_and_ties_go_to_the_first(spark):
-    rows = [(1, "so\t" + "ha ha ha ha ha ha ho\n" * 4 + "end"), (2, "a b " * 4 + "c d " * 4), (3, "")]
+    laughter = "ha ha ha ha ha ha ho\n" * 4
+    rows = [(1, f"so\t{laughter}end"), (2, "a b " * 4 + "c d " * 4), (3, "")]
     found = find_periodic_runs(documents(spark, rows))
     assert_rows(
         found.select("doc_id", F.size("runs"), most_repeated(F.col("runs")), "collapsed"),
@@ -79,7 +80,7 @@ def described(doc_id, text):
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (1, "a a " * 6), (2, "x " * 5)]
+    rows = [*odd_rows(), (1, "a\xa0a " * 6), (2, "x " * 5)]
     assert_rows(find_periodic_runs(documents(spark, rows)), [described(*row) for row in rows])
 
 

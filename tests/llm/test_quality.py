@@ -67,7 +67,8 @@ def test_the_scorer_agrees_with_the_labels_of_unseen_documents(spark):
 
 
 def test_soft_labels_and_scores_equal_plain_python(spark):
-    rows = sorted({row["text"]: (row["doc_id"], row["text"]) for row in sample_rows("documents")}.values())
+    distinct = {row["text"]: row["doc_id"] for row in sample_rows("documents")}
+    rows = sorted((doc_id, text) for text, doc_id in distinct.items())
     corpus, votes = documents(spark, rows), F.array(*prose_labellers().values())
     model = fit_quality_model(corpus)
     judged = corpus.withColumn("words", words("text")).select(votes.alias("votes"))
@@ -81,23 +82,24 @@ def test_soft_labels_and_scores_equal_plain_python(spark):
         tokens = text.split()
         repeats = sum(first == second for first, second in pairwise(tokens))
         tokens += re.findall(f"[{re.escape(string.punctuation)}]+", text)
-        shouts = sum(is_upper and len(list(run)) > 1 for is_upper, run in groupby(text, str.isupper))
-        counts = Counter(map(bucket, tokens + ["<repeated word>"] * repeats + ["<shouted word>"] * shouts))
-        margin = sum(weights[n] * count for n, count in counts.items()) / math.hypot(*counts.values())
+        shouts = sum(upper and len(list(run)) > 1 for upper, run in groupby(text, str.isupper))
+        tokens += ["<repeated word>"] * repeats + ["<shouted word>"] * shouts
+        counts = Counter(map(bucket, tokens))
+        margin = sum(weights[n] * counts[n] for n in counts) / math.hypot(*counts.values())
         scores[doc_id] = 1 / (1 + math.exp(-margin - model.scorer.intercept))
     planned = dict(plans.quality_scores(spark, sample_dir("sf0.01")).drop("kept").collect())
     assert {doc_id: planned[doc_id] for doc_id in scores} == pytest.approx(scores, abs=1e-3)
 
 
 def test_a_million_copies_do_not_switch_the_filter_off(spark, tmp_path):
-    sample = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    sample = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet")["doc_id", "text"]
     copies = spark.range(10**6, 2 * 10**6).selectExpr("id", "if(id % 9 = 0, 'Click here', '')")
     sample.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
     scores = plans.quality_scores(spark, str(tmp_path)).where("doc_id < 1000000")
     kept = dict(scores.select("doc_id", "kept").collect())
     for label, least in [(GOOD, 0.98), (BAD, 0.9)]:
-        right = [kept[it["doc_id"]] == label for it in sample_rows("labels") if it["quality"] == label]
-        assert np.mean(right) >= least
+        labelled = [row["doc_id"] for row in sample_rows("labels") if row["quality"] == label]
+        assert np.mean([kept[doc_id] == label for doc_id in labelled]) >= least
 
 
 def test_odd_rows(spark):

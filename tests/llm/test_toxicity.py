@@ -76,11 +76,22 @@ def test_the_composition_equals_running_the_transducers_in_turn():
 
 def test_scores_equal_those_of_looking_back_from_every_word(spark):
     classes = {
-        **{"idiot": "insult", "morons": "insult", "total": "intensifier", "will kill": "intent harm"},
-        **{"you": "target", "I": "speaker", "not": "negator", "said": "reporter", ",": "pause"},
-        **{'"': "quote", "oxymoron": "word", "skills are": "word word", "the": "word"},
+        "idiot": "insult",
+        "morons": "insult",
+        "total": "intensifier",
+        "will kill": "intent harm",
+        "you": "target",
+        "I": "speaker",
+        "not": "negator",
+        "said": "reporter",
+        ",": "pause",
+        '"': "quote",
+        "oxymoron": "word",
+        "skills are": "word word",
+        "the": "word",
     }
-    draw, model, rows, expected = random.Random(1), ToxicityModel(weights=(1, 2, 3, 4, 5, 0.5)), [], []
+    draw, model = random.Random(1), ToxicityModel(weights=(1, 2, 3, 4, 5, 0.5))
+    rows, expected = [], []
     for doc_id in range(1500):
         clauses = [draw.choices(list(classes), k=draw.randint(1, 9)) for _ in range(2)]
         rows.append((doc_id, " . ".join(map(" ".join, clauses))))
