@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
+from screenledger.functions.dates import shifted
 from screenledger.models.cutoffs import HORIZON_DAYS, at_each_cutoff, days_covered, weekly_cutoffs
 from screenledger.models.scorecard import Factor, Scorecard
 from screenledger.operators.joins import lookup
 from screenledger.operators.spans import consecutive_days
 from screenledger.reports.dimensions import with_ranking, with_sku
-from screenledger.reports.screen_days import identified_screens
+from screenledger.reports.screen_days import described_on, identified_screens
 from screenledger.sources.workspace import materialize
 
 _RECORD_DAYS = 56
@@ -57,10 +58,9 @@ def predict_device_outage(
 
 def _installed_on(history: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     """The screens in the exports of the cutoff days."""
-    exported_on = F.to_date("export_date")
     return (
-        identified_screens(history.where(exported_on.isin(cutoffs)))
-        .groupBy("ams_id", exported_on.alias("cutoff"))
+        identified_screens(described_on(history, shifted(cutoffs, -1)))
+        .groupBy("ams_id", F.to_date("export_date").alias("cutoff"))
         .agg(F.max("cmh_id").alias("cmh_id"), F.max("asset_tag").alias("asset_tag"))
     )
 

@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from screenledger import clock
+from screenledger.jobs.inventory_loading import InventoryHistory
 from screenledger.jobs.publishing import COVERAGE_INPUTS
-from screenledger.plans.defaults import REPORTED_SINCE
+from screenledger.plans.defaults import REPORTED_SINCE, output_path
 from screenledger.reports import coverage, rate_audit, snapshot
 from screenledger.sources.inputs import read_feed, read_tables
 from screenledger.sources.outputs import publish_view
@@ -16,10 +17,24 @@ _RANKED_FEED = ("issue_daily", "assets", "accounts")
 
 
 def fleet_coverage(
-    spark: SparkSession, data_dir: str, *, since: dt.date = REPORTED_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: dt.date = REPORTED_SINCE,
+    loaded_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the view of installed and disconnected screens per day and ranking."""
-    tables = read_tables(spark, data_dir, *COVERAGE_INPUTS)
+    """Publish the view of installed and disconnected screens per day and ranking.
+
+    With `loaded_dir`, the history is the one that `load_inventory_exports` keeps in that
+    `output_dir`: without the incomplete exports, and with no day before `since` opened.
+    """
+    if loaded_dir is None:
+        tables = read_tables(spark, data_dir, *COVERAGE_INPUTS)
+    else:
+        loaded = InventoryHistory(spark, output_path(spark, loaded_dir, "inventory")).history
+        if not loaded.revisions():
+            raise FileNotFoundError(f"no inventory has been loaded into {loaded_dir}")
+        tables = [loaded.read(), *read_tables(spark, data_dir, *COVERAGE_INPUTS[1:])]
     return publish_view(coverage.fleet_coverage(*tables, since), "fleet_coverage")
 
 
@@ -29,10 +44,11 @@ def rank_band_rate(
     *,
     since: dt.date = REPORTED_SINCE,
     split: int = coverage.BAND_SPLIT,
+    loaded_dir: str | None = None,
 ) -> DataFrame:
     """Publish the view of the disconnected percentage per ranking band, over `fleet_coverage`."""
-    rates = coverage.rank_band_rate(fleet_coverage(spark, data_dir, since=since), split)
-    return publish_view(rates, "rank_band_rate")
+    fleet = fleet_coverage(spark, data_dir, since=since, loaded_dir=loaded_dir)
+    return publish_view(coverage.rank_band_rate(fleet, split), "rank_band_rate")
 
 
 @keeps_only_result

@@ -239,7 +239,8 @@ FROM (
         FROM ({audits_sql.RECONCILE_CLOSED_CASES}) GROUP BY ALL
     ) USING (date)
     LEFT JOIN (
-        SELECT date, sum(net_cases)::BIGINT AS net_cases FROM ({ledger_sql.CASE_LEDGER}) GROUP BY ALL
+        SELECT date, sum(net_cases)::BIGINT AS net_cases
+        FROM ({ledger_sql.CASE_LEDGER}) GROUP BY ALL
     ) USING (date)
     LEFT JOIN (
         SELECT date, sum(total_wrs)::BIGINT AS total_wrs,

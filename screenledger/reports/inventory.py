@@ -10,7 +10,12 @@ from screenledger.operators.calendars import observed_days
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days, unpack_runs
 from screenledger.operators.spans import group_spans, span_days
 from screenledger.reports.dimensions import is_installed
-from screenledger.reports.screen_days import exports, screens_by_site, with_described_date
+from screenledger.reports.screen_days import (
+    exports,
+    newest_export,
+    screens_by_site,
+    with_described_date,
+)
 from screenledger.vocabulary import INSTALLED
 
 # What an export says about a device, in the order that settles a tie between two of its rows.
@@ -90,7 +95,7 @@ def installed_fleet_ledger(history: DataFrame) -> DataFrame:
 
 def inventory_status_drift(assets: DataFrame, history: DataFrame) -> DataFrame:
     """Devices that the current inventory and the newest export do not list alike."""
-    newest = history.where(F.col("export_date") == history.agg(F.max("export_date")).scalar())
+    newest = newest_export(history)
     finding = (
         F.when(F.isnull("in_export"), "only_current")
         .when(F.isnull("in_current"), "only_export")

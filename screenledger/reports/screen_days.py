@@ -6,12 +6,13 @@ packed (see `operators.day_masks`), so the inventory history is shuffled once at
 """
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.functions.dates import ONE_DAY, midnight
+from screenledger.functions.dates import ONE_DAY, is_among, midnight
 from screenledger.operators.day_masks import keep_greatest_per_day, pack_days
 from screenledger.reports.dimensions import is_installed
 from screenledger.sources.metadata import is_stored_by_described_day
@@ -34,6 +35,20 @@ def described_since(history: DataFrame, since: dt.date) -> DataFrame:
     return with_described_date(history.where(F.col("export_date") >= midnight(since + ONE_DAY)))
 
 
+def described_on(history: DataFrame, days: Collection[dt.date]) -> DataFrame:
+    """The dated history rows of some `days`. A history stored by day opens only those."""
+    if is_stored_by_described_day(history):
+        history = history.where(is_among("date", days))
+    return with_described_date(history).where(is_among("date", days))
+
+
+def newest_export(history: DataFrame) -> DataFrame:
+    """The rows of the latest export. Of a history stored by day, only the last day's are read."""
+    if is_stored_by_described_day(history):
+        history = history.where(F.col("date") == history.agg(F.max("date")).scalar())
+    return history.where(F.col("export_date") == history.agg(F.max("export_date")).scalar())
+
+
 def exports(history: DataFrame) -> DataFrame:
     """Each distinct `export_date` with the `date` that it describes."""
     return with_described_date(history.select("export_date").distinct())

@@ -16,7 +16,7 @@ from screenledger.plans.defaults import REPORTED_SINCE
 from screenledger.plans.registry import PLANS
 from screenledger.plans.shared_sql import EXTRACTED_AT
 from screenledger.reports import coverage
-from screenledger.reports.screen_days import described_since
+from screenledger.reports.screen_days import described_on, described_since, newest_export
 from screenledger.sources.digests import ChangedInputError
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.locations import Location
@@ -52,23 +52,34 @@ def arranged(spark, source, tmp_path_factory):
     return folder
 
 
+def keep_only_footer(file):
+    """Blank the rows of a Parquet file, so that a job that reads any of them fails."""
+    content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+    file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def shuffles(result):
     return len(re.findall(r"- Exchange ", physical_plan(result)))
 
 
 def test_coverage_over_the_loaded_history_opens_no_early_day(spark, source, tmp_path):
     history, *others = read_tables(spark, source, *COVERAGE_INPUTS)
-    store = InventoryHistory(spark, str(tmp_path), required_share=0)
+    store = InventoryHistory(spark, str(tmp_path / "inventory"), required_share=0)
     store.load(history)
     for pattern in EARLY_DAYS:
-        spoil(tmp_path / "history", pattern)
+        spoil(tmp_path, pattern)
     result = coverage.fleet_coverage(store.history.read(), *others, REPORTED_SINCE)
     assert_matches_sql(result, source, SQL["fleet_coverage"])
+    rates = PLANS["rank_band_rate"](spark, source, loaded_dir=str(tmp_path))
+    assert_matches_sql(rates, source, SQL["rank_band_rate"])
+    with pytest.raises(FileNotFoundError, match="no inventory has been loaded"):
+        PLANS["fleet_coverage"](spark, source, loaded_dir=source)
 
     inputs = tmp_path / "inputs"
     shutil.copytree(source, inputs, ignore=shutil.ignore_patterns("assets_history.*"))
-    shutil.copytree(tmp_path / "history", inputs / "assets_history.parquet")
-    for name in ("rank_band_rate", "audit_outage_rate", "point_in_time_outage_rate"):
+    shutil.copytree(store.history.location.path, inputs / "assets_history.parquet")
+    for name in ("fleet_coverage", "audit_outage_rate", "point_in_time_outage_rate"):
         assert_matches_sql(PLANS[name](spark, str(inputs)), source, SQL[name])
 
 
@@ -82,6 +93,16 @@ def test_deployed_views_and_functions_prune_by_the_described_day(spark, source,
     assert_matches_sql(view, source, SQL["fleet_coverage"])
 
 
+def test_single_days_and_the_newest_export_read_only_their_partitions(spark, tmp_path):
+    store = InventoryHistory(spark, str(tmp_path))
+    store.load(frame(spark, "assets_history", listed(1, 1, 2, 3, 4) + listed(2, 4, hour=15)))
+    for file in tmp_path.rglob("date=2020-10-0[13]/*.parquet"):
+        keep_only_footer(file)
+    history = store.history.read()
+    assert_rows(described_on(history, [day(2), day(9)]).select("ams_id", "date"), [(1, day(2))])
+    assert_rows(newest_export(history).select("ams_id"), [(2,)])
+
+
 def test_another_column_named_date_prunes_nothing(spark, tmp_path):
     history = frame(spark, "assets_history", listed(1, 9)).selectExpr("*", "DATE '1999-01-01' date")
     history.write.parquet(str(tmp_path / "assets_history.parquet"))
@@ -163,8 +184,7 @@ def test_the_first_day_is_read_from_footers_alone(spark, tmp_path):
     for name, days in {"a": [9, None, 5], "b": [7, 3]}.items():
         file = tmp_path / f"{name}.parquet"
         pq.write_table(arrow_table(SCHEMAS["issue_daily"], down("A", *days)), file)
-        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
-        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+        keep_only_footer(file)
     assert first_stored_day(Location(spark, tmp_path)) == day(3)
 
 
