@@ -1,8 +1,8 @@
 """The corpus pipeline: from raw documents to a cleaned and mixed training set.
 
 Every stage takes the documents that its predecessor kept and returns rows with the same columns.
-All need `doc_id` and `text`. In all, long texts are read whole, extra columns pass through under any
-name, and an empty table stays empty.
+All need `doc_id` and `text`. In all, long texts are read whole, extra columns pass through under
+any name, and an empty table stays empty.
 """
 
 from collections.abc import Iterator

@@ -88,7 +88,8 @@ class FleetSketches(_StoredSketches):
             screens = scratch.store(sited_screen_days(self.census.rows_of(dated, stale)))
             sites = screens.groupBy("cmh_id", "block").agg(F.bit_or("days").alias("days"))
             others = unpack_days(counted).where(~is_among("date", stale))
-            kept, revision = pack_days(others, ["cmh_id", "rankings"]), self.site_days.next_revision()
+            kept = pack_days(others, ["cmh_id", "rankings"])
+            revision = self.site_days.next_revision()
             self.site_days.write(revision, kept.unionByName(lookup(sites, rankings, "cmh_id")))
             sketches = daily_fleet_sketches(screens, accounts)
             self._replace(stale, sketches, sources, site_days=revision)

@@ -66,7 +66,7 @@ def split_lookup(
     hot = hot_keys(facts, keys)
     if not hot:
         return _join(facts, table, keys, how, where)
-    typed = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    typed = (F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys)
     is_hot = F.xxhash64(*typed).isin([key.key_hash for key in hot])
     hot_facts, hot_rows = facts.where(is_hot), table.where(is_hot & not_null(*keys))
     tasks, salt = _shuffle_partitions(facts), stripe(F.spark_partition_id(), F.struct("*"))
@@ -125,7 +125,9 @@ def sorted_pairs(
         F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices"),
     )
     own_slice = f"least(floor(({right_id} - _low) / (_high - _low + 1) * _slices), _slices - 1)"
-    sliced = lookup(right, extents, on, "inner").selectExpr(*right.columns, f"{own_slice} AS _slice")
+    sliced = lookup(right, extents, on, "inner").select(
+        *right.columns, F.expr(own_slice).alias("_slice")
+    )
     ranges = _shuffle_partitions(left)
     return (
         lookup(left, extents, on, "inner")

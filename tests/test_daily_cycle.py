@@ -30,7 +30,7 @@ STOPS = [
 ]
 
 
-def test_a_run_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tmp_path, stop_before):
+def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tmp_path, stop_before):
     folder = write_inputs(tmp_path / "in", **messy_tables(seed=5, days=12))
     supplied = {file: file.read_bytes() for file in (tmp_path / "in").iterdir()}
     session = spark.newSession()
@@ -60,7 +60,8 @@ def test_each_day_adds_its_deliveries_to_those_before(spark, tmp_path):
         return maintenance.run_daily_cycle(spark, folder, output_dir=tmp_path, now=at(day(today)))
 
     # The blank tag and the export that lacks half the fleet are held back.
-    assert_rows(run(12), [(day(10), 1, 0, 2, 1, 1, 1, 2, 1), (day(11), 1, 1, 0, 0, 0, 0, None, None)])
+    expected = [(day(10), 1, 0, 2, 1, 1, 1, 2, 1), (day(11), 1, 1, 0, 0, 0, 0, None, None)]
+    assert_rows(run(12), expected)
 
     tables["issue_daily"] += down("T", 12)
     tables["assets_history"] += listed(1, 12) + listed(2, 12, tag="U")
@@ -76,7 +77,7 @@ def test_each_day_adds_its_deliveries_to_those_before(spark, tmp_path):
     cycle = DailyCycle(spark, str(tmp_path / "daily_cycle"))
     assert cycle.deliveries.feed.read_revision(1).count() == 1
     assert cycle.inventory.history.read_revision(1).count() == 2
-    assert (cycle.deliveries.quarantine.read().count(), cycle.inventory.quarantine.read().count()) == (1, 1)
+    assert [it.quarantine.read().count() for it in (cycle.deliveries, cycle.inventory)] == [1, 1]
 
     del tables["issue_daily"][0]
     with pytest.raises(ChangedInputError, match="earlier rows"):

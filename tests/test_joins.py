@@ -1,4 +1,4 @@
-"""Hot keys are split without adaptive execution, sieves lose no partner, and pairs come in order."""
+"""Hot keys are split without adaptive execution, sieves lose no partner, and pairs are sorted."""
 
 import random
 
@@ -119,7 +119,8 @@ def test_pairs_come_sorted_and_evenly_ranged(spark, threshold):
     tickets = [(draw.randrange(40), name) for name in range(60)] + [(None, 1), (0, None), (50, 7)]
     players = [(draw.randrange(45), n) for n in range(1500)] + [(3, -(2**63)), (3, 2**63 - 1)]
     players += [(50, 2**62 + 1000 * n) for n in range(9000)]
-    left, right = frame(spark, "site long, name int", tickets), frame(spark, "site long, id long", players)
+    left = frame(spark, "site long, name int", tickets)
+    right = frame(spark, "site long, id long", players)
     pairs = [(site, name, n) for site, name in tickets for other, n in players if site == other]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         found = sorted_pairs(left, right, "site", [F.asc_nulls_last("name"), F.desc("site")], "id")
