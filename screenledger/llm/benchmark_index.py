@@ -7,7 +7,7 @@ from a class's rarer windows, and looks at the shared ones by their position aft
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.llm.corpus import DOCUMENT_KEY, least_id_first, texts, whole_text
@@ -89,31 +89,34 @@ def index_benchmark(
     return BenchmarkIndex(vocabulary, names, classes, own_windows)
 
 
-def _plain(tokens: Column | str) -> Column:
-    return F.filter(tokens, lambda token: ~is_slot(token))
-
-
 def _members(benchmark: DataFrame, vocabulary: SlotVocabulary) -> DataFrame:
     """The readings to search for. A template that is short or all slots would match anything."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    tokens, chars = F.size("words"), F.length(F.array_join(_plain("reading"), ""))
+    plain = F.filter("reading", lambda token: ~is_slot(token))
+    tokens, chars = F.size("words"), F.length(F.array_join(plain, ""))
     is_short = (tokens < _SHORT_TOKENS) & (chars < _SHORT_CHARS)
     is_common = (tokens == 1) | (F.col("kind") == SIGNS) | F.forall("words", vocabulary.is_opener)
     slots = F.filter(F.arrays_zip("reading", "words"), lambda it: is_slot(it.reading))
-    repeats = F.transform("slots", lambda slot: F.array_position("slots", slot))
-    slot_types = "transform(words, it -> get(filter(all_slots, one -> one.words = it), 0).reading)"
+    slot_numbers = F.expr("transform(words, word -> int(array_position(fills, word)))")
+    repeats = F.when(F.col("kind") == TEMPLATE, F.col("slot_numbers"))
     item = Window.partitionBy(*ITEM_KEY)
     return (
         items.withColumn("item_hash", F.xxhash64("text"))
         .transform(vocabulary.readings, [LITERAL, TEMPLATE, SIGNS])
         .where((chars > 0) & ~(is_short & (F.col("kind") == TEMPLATE)))
-        .withColumns({"slots": slots, "first_kind": F.min("kind").over(item)})
+        .withColumns(
+            {
+                "first_kind": F.min("kind").over(item),
+                "fills": F.max(slots["words"]).over(item),
+                "fill_types": F.max(slots["reading"]).over(item),
+            }
+        )
         .where((F.col("kind") != SIGNS) | (F.col("first_kind") == SIGNS))
+        .withColumn("slot_numbers", slot_numbers)
         .withColumn("class_id", F.xxhash64("kind", "reading", repeats))
-        .withColumn("all_slots", F.max_by(F.array_distinct("slots"), "kind").over(item))
         .select(
             *(*ITEM_KEY, "class_id", "kind", "words", "reading"),
-            F.expr(slot_types).alias("slot_types"),
+            F.expr("transform(slot_numbers, number -> get(fill_types, number - 1)) AS slot_types"),
             F.min_by("class_id", "kind").over(item).alias("literal_class"),
             F.max_by("class_id", "kind").over(item).alias("family"),
             is_short.alias("is_short"),
@@ -130,9 +133,11 @@ def _class_windows(classes: DataFrame, window: int, max_sharing: int) -> DataFra
     """
     narrow = F.least("item_tokens", F.lit(min(window, _SHORT_TOKENS)))
     width = F.when(F.col("item_tokens") < 2 * window, narrow).otherwise(window)
-    listed = windows(classes.withColumn("width", width)).select(
+    # A lambda after the windows were cut would have the whole item copied for each of them.
+    slot_marks = F.transform("reading", is_slot)
+    listed = windows(classes.withColumns({"width": width, "slot_marks": slot_marks})).selectExpr(
         *("class_id", "kind", "item_tokens", "position", "width", "window_hash"),
-        F.size(_plain(F.slice("reading", "position", "width"))).alias("plain_words"),
+        "size(array_remove(slice(slot_marks, position, width), true)) AS plain_words",
     )
     sharing = listed.groupBy("window_hash").agg(F.count_distinct("class_id").alias("sharing"))
     whole, alike = Window.partitionBy("class_id"), Window.partitionBy("class_id", "window_hash")

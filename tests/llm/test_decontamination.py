@@ -260,6 +260,13 @@ def test_items_of_few_words_or_without_spaces_are_found(spark):
     assert_rows(matches.select("doc_id", "item_id", "coverage", "is_short"), expected)
 
 
+def test_odd_rows_as_items(spark):
+    corpus = documents(spark, odd_rows())
+    matches = benchmark_matches(corpus, benchmark(spark, odd_rows()))
+    expected = [(doc_id, doc_id, 1.0) for doc_id in (903, 904, 905, 906, 906, None)]
+    assert_rows(matches.select("doc_id", "item_id", "coverage"), expected)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, SHORT), (None, "clean"), (1, SHORT), (1, SHORT), (1, "clean")]
     corpus, items = documents(spark, rows), benchmark(spark, [(None, SHORT)])
