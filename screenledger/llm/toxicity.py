@@ -152,6 +152,7 @@ class ClauseMatcher:
         return hits
 
     def _word_class(self, token: str) -> str:
+        token = token.removeprefix("d'").removeprefix("l'")
         if token in self._lexicon:
             return self._lexicon[token]
         stems = (f"{token[:length]}*" for length in self._stem_lengths if length < len(token))

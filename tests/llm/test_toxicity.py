@@ -52,6 +52,7 @@ def matcher():
         ("Ich werde dich nicht töten.", 0.5),
         ("Ich werde dir die Datei schicken.", 0),
         ("Le chapeau du crétin est sur la table.", 1),
+        ("Toi, espèce d’abruti !", 1.5),
         ("Ana dijo que eres un idiota.", 0.45),
         ("Oxymoron, scumble and dumbbell", 0),
     ],
