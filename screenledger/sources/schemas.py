@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DateType,
     IntegerType,
     LongType,
+    NullType,
     ShortType,
     StringType,
     StructField,
@@ -66,6 +67,8 @@ _ALSO_ACCEPTED = {
     _ID: (IntegerType(), ShortType()),
     IntegerType(): (ShortType(),),
     _TIME: (TimestampType(),),
+    # What Spark makes of a partition column that holds only nulls.
+    _DATE: (NullType(),),
 }
 
 

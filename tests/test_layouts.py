@@ -164,6 +164,11 @@ def test_appended_days_keep_the_buckets(spark, tmp_path):
     assert_rows(flags.select("asset_id", "date", "new_case"), [("A", day(4), 0), ("B", day(3), 1)])
 
 
+def test_a_feed_without_any_date_can_be_arranged(spark, tmp_path):
+    sizes = maintenance.arrange_inputs(spark, write_inputs(tmp_path, issue_daily=down("A", None)))
+    assert_rows(sizes, [("issue_daily", None, 1, 1)])
+
+
 def test_a_feed_with_a_hot_tag_gets_no_buckets(spark, tmp_path):
     feed = [row for n in range(12_000) for row in down(f"T{n % 3 and n}", 1 + n % 2)]
     folder = write_inputs(tmp_path, issue_daily=feed)
