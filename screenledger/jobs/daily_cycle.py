@@ -22,8 +22,9 @@ from screenledger.reports.feed_repair import repair_issue_feed
 from screenledger.reports.reconciliation import CLOSURE_COLUMNS
 from screenledger.sources.digests import ChangedInputError, content_digest
 from screenledger.sources.locations import Location
+from screenledger.sources.metadata import day_folders
 from screenledger.sources.outputs import staged
-from screenledger.sources.revisions import ReplaceTable
+from screenledger.sources.revisions import AppendTable, ReplaceTable
 from screenledger.sources.schemas import SCHEMAS
 from screenledger.sources.workspace import intermediates
 
@@ -113,10 +114,21 @@ class DailyCycle:
         self.inventory.load(history)
 
     def _repair(self) -> None:
-        """A late export can be evidence for any day after it, so new input repairs all anew."""
+        """Repair the dates that gained rows, and those for which a new export is evidence."""
         feed, history = self.deliveries.feed, self.inventory.history
         sources = {"feed": feed.next_revision(), "history": history.next_revision()}
-        if self.repaired.last_note() != sources:
-            with intermediates():
-                rows = repair_issue_feed(feed.read(), history.read()).hint("rebalance", "date")
-                self.repaired.write(self.repaired.next_revision(), rows, note=sources)
+        earlier = self.repaired.last_note() or dict.fromkeys(sources, 0)
+        if sources == earlier:
+            return
+        evidence_from = min(_days_since(history, earlier["history"]), default=dt.date.max)
+        days = _days_since(feed, earlier["feed"])
+        days |= {day for day in feed.partitions() if day >= evidence_from}
+        with intermediates():
+            rows = repair_issue_feed(feed.read(days), history.read()).hint("rebalance", "date")
+            self.repaired.write(self.repaired.next_revision(), rows, note=sources)
+
+
+def _days_since(table: AppendTable, first_revision: int) -> set[dt.date]:
+    """The dates that the table's revisions have brought rows for, from one of them on."""
+    revisions = (number for number in table.revisions() if number >= first_revision)
+    return {day for it in revisions for day in day_folders(table.location / f"revision={it}")}

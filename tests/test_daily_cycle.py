@@ -77,6 +77,7 @@ def test_each_day_adds_its_deliveries_to_those_before(spark, tmp_path):
     cycle = DailyCycle(spark, str(tmp_path / "daily_cycle"))
     assert cycle.deliveries.feed.read_revision(1).count() == 1
     assert cycle.inventory.history.read_revision(1).count() == 2
+    assert_rows(cycle.repaired.read_revision(1).select("date"), [(day(12),)])
     assert [it.quarantine.read().count() for it in (cycle.deliveries, cycle.inventory)] == [1, 1]
 
     del tables["issue_daily"][0]
@@ -84,6 +85,17 @@ def test_each_day_adds_its_deliveries_to_those_before(spark, tmp_path):
         run(14)
 
 
+def test_a_late_export_repairs_the_days_after_it(spark, tmp_path):
+    tables = {"issue_daily": down("T", 10, 12, 14, ams=None), "assets_history": listed(1, 9)}
+    for today, late_export in [(15, []), (16, listed(2, 11))]:
+        tables["assets_history"] += late_export
+        folder = write_inputs(tmp_path / "in", **tables)
+        maintenance.run_daily_cycle(spark, folder, output_dir=tmp_path, now=at(day(today)))
+    repaired = DailyCycle(spark, str(tmp_path / "daily_cycle")).repaired
+    assert_rows(repaired.read()["date", "ams_id"], [(day(10), 1), (day(12), 2), (day(14), 2)])
+    assert repaired.read_revision(1).count() == 2
+
+
 def test_an_archiving_run_flags_the_feed_once_and_reads_no_report_back(
     spark, messy_dir, tmp_path, monkeypatch
 ):
