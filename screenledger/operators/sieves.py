@@ -4,7 +4,7 @@ Spark adds such a filter by itself only where the other side has a selective pre
 is simply much smaller, but too large to broadcast, gets none.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A filter has at most this many rows of two longs, however many keys it is made from. Of the rows
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 MAX_CELLS = 1 << 21
 
 
-def sieve(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+def sieve(
+    rows: DataFrame, key: Column | str, wanted: DataFrame, wanted_key: Column | str
+) -> DataFrame:
     """All `rows` whose `key` is a `wanted_key` of the same type, and few others.
 
     The wanted keys are aggregated into a blocked Bloom filter, in which each sets three bits of one

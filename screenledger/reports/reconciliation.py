@@ -48,7 +48,7 @@ def reconcile_closed_cases(
 
 def unreconciled_tickets(closures: DataFrame, tickets: DataFrame, history: DataFrame) -> DataFrame:
     """The closures that `reconcile_closed_cases` drops, each with the first `reason` that fits."""
-    known = _site_tags(history)
+    known = _site_tags(sieve(history, cleaned("asset_tag"), closures, cleaned("asset_name")))
     exact = known.selectExpr("cmh_id", "asset_tag AS asset_name")
     at_site = known.selectExpr("cmh_id", "tag", "true AS at_site").distinct()
     anywhere = known.selectExpr("tag", "true AS anywhere").distinct()
