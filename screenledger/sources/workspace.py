@@ -21,6 +21,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """A new `work_folder` that is removed with the enclosing block's `intermediates`."""
+    folder = Location(spark, work_folder(spark, label))
+    _note_in_open_block(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` by storing them as a table that outlives any executor.
 
