@@ -2,6 +2,8 @@
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark`
 (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
+A query leaves only its result in the work folder, so archives and token files are kept only if an
+`output_dir` is given.
 """
 
 import os
@@ -27,8 +29,7 @@ from screenledger.llm import (
 from screenledger.llm.corpus import read_corpus_table
 from screenledger.llm.hard_negatives import mine_hard_negatives
 from screenledger.llm.periodic_runs import find_periodic_runs
-from screenledger.plans.defaults import output_path
-from screenledger.sources.workspace import keeps_only_result
+from screenledger.sources.workspace import keeps_only_result, passing_folder
 
 
 @keeps_only_result
@@ -83,7 +84,7 @@ def archive_pages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write the pages to dictionary-compressed WARC files, and list the records read back."""
-    folder = output_path(spark, output_dir, "archives")
+    folder = _files_folder(spark, output_dir, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -118,7 +119,7 @@ def document_token_counts(
     """
     path = vocabulary_file or Path(os.environ.get("TOKENIZER_DIR", "")) / policy.VOCABULARY_FILE
     vocabulary = token_counts.Vocabulary.from_file(path)
-    folder = output_path(spark, output_dir, "tokens")
+    folder = _files_folder(spark, output_dir, "tokens")
     documents = read_corpus_table(spark, data_dir, "documents")
     written = token_counts.write_token_files(documents, folder, vocabulary)
     counted = token_counts.count_tokens(spark, folder, vocabulary.format)
@@ -169,3 +170,7 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the other labels' rows that score just below its positives."""
     return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), policy.is_anchor())
+
+
+def _files_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return f"{output_dir}/{name}" if output_dir else passing_folder(spark, name)

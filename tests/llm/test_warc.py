@@ -29,6 +29,16 @@ def test_the_sample_comes_back_whole(spark):
     assert_rows(plans.archive_pages(spark, sample_dir("sf0.01")), expected)
 
 
+def test_archives_are_kept_only_where_they_are_asked_for(spark, tmp_path):
+    session, work = spark.newSession(), tmp_path / "work"
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(work))
+    for output_dir in (None, tmp_path):
+        assert plans.archive_pages(session, sample_dir("sf0.001"), output_dir=output_dir).count()
+    assert len(list(work.iterdir())) == 2
+    assert {file.parent.name for file in tmp_path.rglob("*.warc.zst")} == {"archives"}
+
+
 def test_odd_pages_and_revisits(spark, tmp_path):
     # Made up for the test: a payload and a URL that look like parts of a record.
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "<p>long</p>" * 500_000
