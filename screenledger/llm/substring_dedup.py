@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
@@ -112,13 +113,14 @@ def remove_repeated_windows(
         pieces = parts.mapInArrow(partial(_sketch_parts, window, sketch), PIECES)
         merged = scratch.store(sketch.merge(pieces))
         stretches = scratch.advance(per_part(merged, partial(_suspects, sketch), _STRETCH))
+        distinct = stretches.where("text IS NOT NULL")
         crowded = scratch.store(
-            stretches.groupBy("anchor").count().where(F.col("count") > crowd_limit).drop("count")
+            distinct.groupBy("anchor").count().where(F.col("count") > crowd_limit).drop("count")
         )
         # Equal windows have equal anchors, so stretches can travel whole and be cut up on arrival.
         # Those of a crowded anchor are combined first, and then dealt out window by window.
-        usual = lookup(stretches, crowded, "anchor", "anti").repartition(tasks, "anchor")
-        unusual = lookup(stretches, crowded, "anchor", "semi")
+        usual = lookup(distinct, crowded, "anchor", "anti").repartition(tasks, "anchor")
+        unusual = lookup(distinct, crowded, "anchor", "semi")
         firsts = _first_occurrences(usual, window).union(_first_occurrences(unusual, window))
         repeats = materialize(_all_but(stretches, firsts))
     return per_part(repeats, _cut, _RESULT).withColumn("kept", F.col("kept").cast("string"))
@@ -143,10 +145,12 @@ def _all_but(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
     windows = stretches.select("part", "serial", "n_windows")
     return (
         windows.union(firsts.selectExpr("NULL", "serial", "1"))
-        .groupBy(F.expr("serial >> 6 AS cell"))
+        .selectExpr("*", "-1L >>> (64 - n_windows) AS ones", "int(serial & 63) AS lead")
+        .withColumn("cell", F.expr("explode(sequence(serial >> 6, (serial + n_windows - 1) >> 6))"))
+        .groupBy("cell")
         .agg(
             F.max("part").alias("part"),
-            F.expr("bit_xor(-1L >>> (64 - n_windows) << int(serial & 63)) AS mask"),
+            F.expr("bit_xor(if(cell = serial >> 6, ones << lead, ones >>> (64 - lead))) AS mask"),
         )
         .where("mask != 0")
     )
@@ -211,9 +215,10 @@ def _rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _suspects(sketch: CountMin, part: _Part, merged: pa.Table) -> pa.Table:
-    """The windows that may be repeated, as stretches of neighbours with one anchor and one cell.
+    """The windows that may be repeated, as stretches of up to 64 neighbours with one anchor.
 
     A window's anchor is the least hash among its short phrases, which its neighbours mostly share.
+    A stretch that repeats an earlier one of the same part is settled, and has no `text`.
     """
     words, starts = part.word_hashes(), part.window_starts()
     starts = starts[sketch.may_repeat(_rolling_hashes(words, part.window)[starts], merged)]
@@ -222,24 +227,31 @@ def _suspects(sketch: CountMin, part: _Part, merged: pa.Table) -> pa.Table:
     phrase = min(_ANCHOR_WORDS, part.window)
     phrases = sliding_window_view(_rolling_hashes(words, phrase), part.window - phrase + 1)
     anchors = phrases.min(axis=1)[starts].view(np.int64)
-    goes_on = (np.diff(starts) == 1) & (anchors[1:] == anchors[:-1]) & (starts[1:] % 64 > 0)
-    heads = np.flatnonzero(np.append(True, ~goes_on))
+    is_new = np.append(True, (np.diff(starts) > 1) | (anchors[1:] != anchors[:-1]))
+    heads = np.flatnonzero((starts - np.maximum.accumulate(starts * is_new)) % 64 == 0)
     firsts, sizes = starts[heads], np.diff(heads, append=len(starts))
     offsets = part.byte_offsets()
     bounds = zip(offsets[firsts].tolist(), offsets[firsts + sizes + part.window - 1].tolist())
+    rows = np.searchsorted(part.edges, firsts, "right") - 1
+    doc_ids = pa.array(part.doc_ids, pa.int64()).take(rows)
     columns = {
         "part": np.full(len(heads), part.first_serial),
-        "doc_id": pa.array(part.doc_ids, pa.int64()).take(
-            np.searchsorted(part.edges, firsts, "right") - 1
-        ),
+        "doc_id": doc_ids,
         "serial": part.first_serial + firsts,
         "n_windows": sizes,
         "anchor": anchors[heads],
-        "text": [part.text[start : end - 1] for start, end in bounds],
+        "text": _only_earliest([part.text[start : end - 1] for start, end in bounds], doc_ids),
     }
     return pa.table(columns, _STRETCH)
 
 
+def _only_earliest(passages: list[bytes], doc_ids: pa.Array) -> list[bytes | None]:
+    earliest: dict[bytes, int] = {}
+    for place in pc.array_sort_indices(doc_ids).to_pylist():
+        earliest.setdefault(passages[place], place)
+    return [text if earliest[text] == place else None for place, text in enumerate(passages)]
+
+
 def _cut(part: _Part, repeats: pa.Table) -> pa.Table:
     """Each document of the part without the words that its repeated windows cover."""
     bits = np.unpackbits(repeats["mask"].to_numpy().view(np.uint8), bitorder="little")
