@@ -35,6 +35,7 @@ class BenchmarkIndex:
     """
 
     vocabulary: SlotVocabulary
+    max_width: int
     members: DataFrame
     classes: DataFrame
     windows: DataFrame
@@ -48,7 +49,8 @@ class BenchmarkIndex:
         widths = dict(wanted.groupBy("kind").agg(F.collect_set("width")).collect()) or {LITERAL: []}
         by_kind = F.array(*(F.lit(widths.get(kind, [])).cast("array<int>") for kind in range(3)))
         readings = self.vocabulary.readings(texts(documents), sorted(widths))
-        found = windows(readings.withColumn("width", F.explode(by_kind[F.col("kind")])))
+        sized = readings.withColumn("width", F.explode(by_kind[F.col("kind")]))
+        found = windows(sized, self.max_width)
         return sieve(found, "window_hash", wanted, "window_hash").select(
             F.struct(*DOCUMENT_KEY).alias("key"), "position", "window_hash"
         )
@@ -86,7 +88,7 @@ def index_benchmark(
     )
     own_windows = materialize(_class_windows(classes, window, max_sharing))
     names = members.select(*ITEM_KEY, "class_id", "literal_class", "family")
-    return BenchmarkIndex(vocabulary, names, classes, own_windows)
+    return BenchmarkIndex(vocabulary, window, names, classes, own_windows)
 
 
 def _members(benchmark: DataFrame, vocabulary: SlotVocabulary) -> DataFrame:
@@ -134,8 +136,8 @@ def _class_windows(classes: DataFrame, window: int, max_sharing: int) -> DataFra
     narrow = F.least("item_tokens", F.lit(min(window, _SHORT_TOKENS)))
     width = F.when(F.col("item_tokens") < 2 * window, narrow).otherwise(window)
     # A lambda after the windows were cut would have the whole item copied for each of them.
-    slot_marks = F.transform("reading", is_slot)
-    listed = windows(classes.withColumns({"width": width, "slot_marks": slot_marks})).selectExpr(
+    sized = classes.withColumns({"width": width, "slot_marks": F.transform("reading", is_slot)})
+    listed = windows(sized, window).selectExpr(
         *("class_id", "kind", "item_tokens", "position", "width", "window_hash"),
         "size(array_remove(slice(slot_marks, position, width), true)) AS plain_words",
     )

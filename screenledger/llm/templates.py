@@ -130,14 +130,16 @@ def is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
-def windows(readings: DataFrame) -> DataFrame:
+def windows(readings: DataFrame, max_width: int) -> DataFrame:
     """The `position`, from 1, and the `window_hash` of every `width` consecutive tokens."""
     last = F.size("reading") - F.col("width") + 1
+    # The hash skips nulls. Slicing the array instead would allocate one for every window.
+    tokens = (f"if(width > {n}, hashes[position + {n - 1}], NULL)" for n in range(max_width))
     return (
         readings.where(last >= 1)
         .withColumn("hashes", F.transform("reading", lambda token: F.xxhash64(token)))
         .withColumn("position", F.explode(F.sequence(F.lit(1), last)))
-        .withColumn("window_hash", F.expr("xxhash64(kind, slice(hashes, position, width))"))
+        .withColumn("window_hash", F.xxhash64("kind", *map(F.expr, tokens)))
     )
 
 
