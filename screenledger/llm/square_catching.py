@@ -5,6 +5,9 @@ The catchers are those of Kosolobov's "Online square detection" (2014). Every co
 the text, at a distance that suits the block's size. That distance is a possible period, and starts
 a comparison of the suffix with the words one period earlier. Once a whole period agrees, the suffix
 is a square. Each further word that agrees ends a new square, and together they are one run.
+
+A catcher remembers the runs that its block ended in. Where the suffix lies in a run of the same
+words, the comparison leaps to the start of the shorter run instead of reading it again.
 """
 
 from array import array
@@ -50,8 +53,8 @@ class SquareCatchers:
                 catchers = [catcher for catcher in waiting.pop(word) if catcher[1] >= length]
                 if catchers:
                     waiting[word] = catchers
-                    for block_end, _ in reversed(catchers):
-                        self._catch(length - block_end)
+                    for block_end, _, block_runs in reversed(catchers):
+                        self._catch(length - block_end, block_runs)
             if length in due:
                 for start, period in due.pop(length):
                     if _agreeing(text, period, period) == period:
@@ -59,7 +62,8 @@ class SquareCatchers:
             if not length % least_block:
                 # One entry stands for the catchers of all the blocks that end here.
                 level = (length & -length).bit_length() - 1
-                waiting.setdefault(word, []).append((length, length + reaches[level]))
+                catcher = length, length + reaches[level], growing.copy()
+                waiting.setdefault(word, []).append(catcher)
         return ended
 
     def finish(self) -> list[Run]:
@@ -70,8 +74,9 @@ class SquareCatchers:
 
     def _reset(self) -> None:
         self._text = array("I")
-        # By a block's last word: where it ends, and the length up to which its catcher lives.
-        self._waiting: dict[int, list[tuple[int, int]]] = {}
+        # By a block's last word: where it ends, the length up to which its catcher lives, and the
+        # runs that were growing then.
+        self._waiting: dict[int, list[tuple[int, int, dict[int, int]]]] = {}
         # By the length at which they would be squares: the start and period of comparisons.
         self._due: dict[int, list[tuple[int, int]]] = {}
         # By period: the start of each run that the last word belongs to.
@@ -86,12 +91,13 @@ class SquareCatchers:
         period = (4 * block - 2) // (self._min_repeats - 1)
         return period if self._min_words - period <= 4 * block - 2 else 0
 
-    def _catch(self, period: int) -> None:
+    def _catch(self, period: int, block_runs: dict[int, int]) -> None:
         """Compare the suffix with the block that ended `period` words ago, and with its past."""
         length, block = len(self._text), 1 << bisect_left(self._reaches, period)
         if self._is_known(length - period - block, period):
             return
-        agreeing = _agreeing(self._text, period, 2 * block)
+        settled = self._settled_by_runs(period, block_runs, 2 * block) if block_runs else 0
+        agreeing = _agreeing(self._text, period, 2 * block, settled)
         # With two blocks in agreement, the catcher of the earlier one has seen this already.
         if block <= agreeing < 2 * block:
             start = length - period - agreeing
@@ -100,6 +106,19 @@ class SquareCatchers:
             else:
                 self._due.setdefault(start + 2 * period, []).append((start, period))
 
+    def _settled_by_runs(self, period: int, block_runs: dict[int, int], limit: int) -> int:
+        """How many of the last words are sure to equal those one period before them.
+
+        Two runs of one period that end in the same period of words agree for as long as both last.
+        """
+        length, settled = len(self._text), 0
+        for root in sorted(block_runs.keys() & self._growing.keys()):
+            settled = _agreeing(self._text, period, min(root, limit), settled)
+            if settled < root:
+                break
+            settled = max(settled, length - max(self._growing[root], block_runs[root] + period))
+        return settled
+
     def _report_square(self, start: int, period: int) -> None:
         if not self._is_known(start, period):
             self._growing[period] = start
@@ -115,10 +134,13 @@ class SquareCatchers:
         return [run for run in runs if run.length >= max(words, repeats * run.period)]
 
 
-def _agreeing(text: array, period: int, limit: int) -> int:
-    """How many of the last words, up to `limit`, equal those one period before them."""
-    end = len(text)
-    lowest, step = max(end - limit, period), 1
+def _agreeing(text: array, period: int, limit: int, settled: int = 0) -> int:
+    """How many of the last words equal those one period before them.
+
+    The last `settled` are known to, and no more are compared once there are `limit`.
+    """
+    end = len(text) - settled
+    lowest, step = max(len(text) - limit, period), 1
     while end > lowest:
         start = max(end - step, lowest)
         if text[start:end] == text[start - period : end - period]:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from screenledger.llm import plans
+from screenledger.llm import plans, square_catching
 from screenledger.llm.periodic_runs import find_periodic_runs, most_repeated
 from screenledger.llm.square_catching import Run, SquareCatchers
 from tests.llm.brute_force import collapsed, every_run, words_of
@@ -61,6 +61,31 @@ def test_long_loops_and_long_periods():
     assert caught([7, *list(range(50_001)) * 4]) == [(1, 200_004, 50_001)]
 
 
+@pytest.mark.parametrize("limits", [(6, 4), (2, 2)])
+def test_loops_of_unequal_length_between_breaks(limits):
+    draw = random.Random(2)
+    for _ in range(150):
+        unit = nested_loops(draw, draw.randrange(2))
+        loops = [[*(unit * 70)[draw.randrange(3) : draw.randint(30, 70)], 9] for _ in range(2)]
+        words = [word for loop in draw.choices(loops, [5, 1], k=9) for word in loop]
+        assert caught(words, *limits) == every_run(words, *limits)
+
+
+@pytest.mark.parametrize("unit", [[0], [0, 0, 1], [0] * 20 + [1]])
+def test_a_loop_that_resumes_is_not_compared_with_its_past_again_and_again(monkeypatch, unit):
+    agreeing, compared = square_catching._agreeing, []
+
+    def counted(text, period, limit, settled=0):
+        found = agreeing(text, period, limit, settled)
+        compared.append(found - settled)
+        return found
+
+    monkeypatch.setattr(square_catching, "_agreeing", counted)
+    loop = unit * (21_000 // len(unit))
+    assert (21_001, 21_000, len(unit)) in caught([*loop, 2, *loop])
+    assert sum(compared) < 30 * len(loop)
+
+
 def test_nested_runs_collapse_together_and_ties_go_to_the_first(spark):
     laughter = "ha ha ha ha ha ha ho\n" * 4
     rows = [(1, f"so\t{laughter}end"), (2, "a b " * 4 + "c d " * 4), (3, "")]
