@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenledger.functions.columns import not_null, stripe
+from screenledger.functions.columns import STRIPES, not_null, stripe
 
 # The lookup rows of hot keys are broadcast if they are no larger than this, written as JSON.
 MAX_BROADCAST_BYTES = 8 << 20
@@ -44,7 +44,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     splits_skew = all(facts.sparkSession.conf.get(it).lower() == "true" for it in _SKEW_SETTINGS)
-    if splits_skew or facts.isStreaming or _will_be_broadcast(table):
+    if splits_skew or facts.isStreaming or will_be_broadcast(table):
         return _join(facts, table, keys, how, where, "<=>")
     return split_lookup(facts, table, keys, how, where)
 
@@ -58,10 +58,11 @@ def split_lookup(
 ) -> DataFrame:
     """A `lookup` that spreads the `hot_keys` of the facts itself, without adaptive execution.
 
-    Only the table's rows for those keys are broadcast, and their facts are joined where they lie.
-    If even those rows are too large, they are copied to every salt of their facts instead. The
-    other keys are shuffled as usual. Hot keys steer the plan alone, so the result stays right if
-    the tables change after they were counted.
+    Only the table's rows for those keys are broadcast, and their facts are joined where they lie,
+    while a second scan of the facts shuffles the other keys as usual. If even those rows are too
+    large, or if the facts already combine several scans, there is one salted join instead. So a
+    chain of lookups does not double its work with every link. Hot keys steer the plan alone: the
+    result stays right if the tables change after they were counted.
     """
     hot = hot_keys(facts, keys)
     if not hot:
@@ -69,16 +70,17 @@ def split_lookup(
     typed = (F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys)
     is_hot = F.xxhash64(*typed).isin([key.key_hash for key in hot])
     hot_facts, hot_rows = facts.where(is_hot), table.where(is_hot & not_null(*keys))
-    tasks, salt = _shuffle_partitions(facts), stripe(F.spark_partition_id(), F.struct("*"))
-    size = hot_rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > MAX_BROADCAST_BYTES:
-        salted = hot_facts.withColumn("_salt", salt % tasks)
-        copies = hot_rows.withColumn("_salt", F.expr(f"explode(sequence(0L, {tasks - 1}))"))
-        spread = _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
-    else:
-        if any(key.is_piled_up for key in hot):
-            hot_facts = hot_facts.withColumn("_salt", salt).repartition("_salt").drop("_salt")
-        spread = _join(hot_facts, F.broadcast(hot_rows), keys, how, where)
+    salt = stripe(F.spark_partition_id(), F.struct("*"))
+    if _scans(facts) > 1 or _json_bytes(hot_rows) > MAX_BROADCAST_BYTES:
+        # The join gets the tasks of two: as many for the hot keys as for the others.
+        tasks = 2 * _shuffle_partitions(facts)
+        salts = F.when(is_hot, min(2 * tasks, STRIPES)).otherwise(1).cast("long")
+        salted = facts.withColumn("_salt", salt % salts).repartition(tasks, *keys, "_salt")
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+    if any(key.is_piled_up for key in hot):
+        hot_facts = hot_facts.withColumn("_salt", salt).repartition("_salt").drop("_salt")
+    spread = _join(hot_facts, F.broadcast(hot_rows), keys, how, where)
     return _join(facts.where(~is_hot), table, keys, how, where).unionByName(spread)
 
 
@@ -141,6 +143,12 @@ def sorted_pairs(
     )
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows is within the session's threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(_plan(table).stats().sizeInBytes())) <= threshold
+
+
 def _join(
     facts: DataFrame,
     table: DataFrame,
@@ -163,7 +171,13 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the size that `explain("cost")` shows is within the session's threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _json_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def _scans(rows: DataFrame) -> int:
+    return _plan(rows).collectLeaves().size()
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()

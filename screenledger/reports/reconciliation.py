@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
 from screenledger.functions.text import cleaned
-from screenledger.operators.joins import lookup, spread_join
+from screenledger.operators.joins import lookup, spread_join, will_be_broadcast
 from screenledger.operators.near_matches import one_edit_pairs
 from screenledger.operators.sieves import sieve
 from screenledger.sources.workspace import materialize
@@ -29,6 +29,8 @@ def reconcile_closed_cases(
     """Pair each closure with every device that ever bore exactly its name at the ticket's site.
 
     History rows whose tag no closure names are dropped as they are read, before any shuffle.
+    Closures and tickets within Spark's broadcast threshold are sent to the history as they are.
+    Larger ones are stood in for by a `sieve`, and then joined with their hot tags spread.
     Further columns of `closures` are kept, prefixed with `export_` where their name is taken.
     """
     added = ("cmh_id", "ams_id", "asset_tag")
@@ -38,12 +40,15 @@ def reconcile_closed_cases(
         if name not in CLOSURE_COLUMNS
     ]
     named = with_ticket_site(closures, tickets, F.struct(*extra).alias("extra"))
-    devices = sieve(history.select(*added), "asset_tag", closures, "asset_name").distinct()
-    return (
-        named.withColumn("asset_tag", F.col("asset_name"))
-        .transform(spread_join, devices, ["cmh_id", "asset_tag"])
-        .select(*CLOSURE_COLUMNS, "extra.*", *added)
-    )
+    named, keys = named.withColumn("asset_tag", F.col("asset_name")), ["cmh_id", "asset_tag"]
+    devices = history.select(*added)
+    if will_be_broadcast(closures) and will_be_broadcast(tickets.select("case_number", "cmh_id")):
+        devices = devices.join(closures.selectExpr("asset_name AS asset_tag"), "asset_tag", "semi")
+        pairs = devices.distinct().join(F.broadcast(named), keys)
+    else:
+        devices = sieve(devices, "asset_tag", closures, "asset_name")
+        pairs = spread_join(named, devices.distinct(), keys)
+    return pairs.select(*CLOSURE_COLUMNS, "extra.*", *added)
 
 
 def unreconciled_tickets(closures: DataFrame, tickets: DataFrame, history: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from screenledger.operators import joins, sieves
 from screenledger.operators.joins import hot_keys, lookup, sorted_pairs
 from screenledger.plans.registry import PLANS
 from screenledger.reports.dimensions import with_ranking
+from screenledger.reports.reconciliation import reconcile_closed_cases
 from screenledger.sources.inputs import read_tables
 from tests.support import (
     SQL,
@@ -67,6 +68,18 @@ def test_a_split_lookup_equals_a_plain_join(static, monkeypatch, how, limit):
         assert largest_share(split) < 0.2
 
 
+def test_a_chain_of_lookups_scans_its_facts_twice_however_long_it_is(static):
+    chained = plain = skewed_facts(static)
+    for link in range(4):
+        key = f"key_{link}"
+        table = static.range(400).selectExpr(f"id AS {key}", f"id * id AS value_{link}")
+        chained = lookup(chained.withColumn(key, F.col("site") + link), table, key)
+        plain = plain.withColumn(key, F.col("site") + link).join(table, key, "left")
+    assert physical_plan(chained).count("Range (0, 6000") == 2
+    assert_rows(chained, rows_of(plain.select(chained.columns)))
+    assert largest_share(chained) < 0.25
+
+
 def test_the_chain_site_is_spread_without_adaptive_execution(static):
     history, accounts = read_tables(static, sample_dir("sf0.01"), "assets_history", "accounts")
     located = with_ranking(history, accounts).withColumn("task", F.spark_partition_id())
@@ -113,6 +126,16 @@ def test_history_that_no_ticket_names_is_dropped_before_any_shuffle(spark, monke
     assert passed.get["rows"] <= named < 0.6 * history.count()
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_closures_are_broadcast_only_within_the_threshold(spark, messy_dir, threshold):
+    tables = read_tables(spark, messy_dir, "closed_case_export", "cases", "assets_history")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        matches = reconcile_closed_cases(*tables)
+        plan = physical_plan(matches)
+        assert ("LeftSemi, BuildRight" in plan) == ("_salt" not in plan) == (threshold == "10m")
+        assert_matches_sql(matches, messy_dir, SQL["reconcile_closed_cases"])
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_pairs_come_sorted_and_evenly_ranged(spark, threshold):
     draw = random.Random(1)
