@@ -2,7 +2,8 @@
 
 Partitions by day let a report skip the days that it does not cover. Buckets by device put all rows
 of one device in one task, so the case flags and the day masks need no shuffle. The one shuffle
-paid here thus replaces one or more in every later report.
+paid here thus replaces one or more in every later report, and a later run pays it only for the
+rows that have arrived since.
 """
 
 import math
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from screenledger.jobs.catalog_deployment import register_inputs
 from screenledger.jobs.publishing import INPUTS
 from screenledger.reports.screen_days import with_described_date
-from screenledger.sources.catalog import Buckets, store_bucketed
+from screenledger.sources import catalog
 from screenledger.sources.digests import ChangedInputError, content_digest
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.locations import Location
 
 # The column that names the device in each table.
 DEVICE_KEYS = {"issue_daily": "asset_id", "assets_history": "ams_id"}
+# The column that tells when a row arrived. A feed without it is taken to arrive by `date`.
+ARRIVALS = {"issue_daily": "loaded_at", "assets_history": "export_date"}
 ROWS_PER_BUCKET = 50_000_000
 
 
@@ -29,24 +32,26 @@ def arrange_inputs(
 ) -> None:
     """Copy the feed and the history to `output_dir`, and name them and all inputs in `database`.
 
-    Plans then read them as `catalog:<database>`, and `insertInto` adds days in the same layout.
-    By default a table gets a bucket per core, and more if it is large. A copy that an earlier run
-    completed is taken over; `ChangedInputError` is raised if it differs from its source.
+    Plans then read them as `catalog:<database>`. By default a table gets a bucket per core, and
+    more if it is large. A copy that an earlier run made is taken over, and gains the rows that have
+    arrived since, late rows of old days too. `ChangedInputError` is raised if the source's earlier
+    rows are not those of the copy, and `FileExistsError` if `database` has other such tables.
     """
     read_tables(spark, data_dir, *INPUTS)
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     for table, key in DEVICE_KEYS.items():
         rows = read_table(spark, data_dir, table, keep_extra=True)
         rows = with_described_date(rows) if table == "assets_history" else rows
-        target = Location(spark, f"{output_dir}/{table}.parquet")
-        if target.exists():
-            stored = spark.read.schema(rows.schema).parquet(target.path).to(rows.schema)
-            if content_digest(stored) != content_digest(rows):
-                raise ChangedInputError(f"{target.path} holds other rows than its source")
-        elif spark.catalog.tableExists(f"{database}.{table}"):
+        target, name = Location(spark, f"{output_dir}/{table}.parquet"), f"{database}.{table}"
+        if spark.catalog.tableExists(name) and not catalog.is_registered_as(target, name):
             raise FileExistsError(f"{database} already has a table {table}")
+        if target.exists():
+            catalog.complete_additions(target)
+            catalog.add_rows(_arrived_since(rows, target, ARRIVALS[table]), target, database)
+            catalog.refresh_entry(target, name)
         else:
-            store_bucketed(rows, target, Buckets(key, buckets or _bucket_count(rows)), database)
+            layout = catalog.Buckets(key, buckets or _bucket_count(rows))
+            catalog.store_bucketed(rows, target, layout, database)
     register_inputs(spark, output_dir, database, list(DEVICE_KEYS))
     register_inputs(spark, data_dir, database)
 
@@ -62,6 +67,21 @@ def daily_sizes(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
+def _arrived_since(rows: DataFrame, copy: Location, arrival: str) -> DataFrame:
+    """The source `rows` that are later than all of the `copy`, which must hold exactly the rest."""
+    arrival = arrival if arrival in rows.columns else "date"
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(copy.path).to(rows.schema)
+    count, last = stored.agg(F.count("*"), F.max(arrival).cast("string")).first()
+    if not count:
+        return rows
+    is_new = F.col(arrival).isNotNull()
+    if last is not None:
+        is_new &= F.col(arrival) > F.lit(last).cast(rows.schema[arrival].dataType)
+    if content_digest(stored) != content_digest(rows.where(~is_new)):
+        raise ChangedInputError(f"{copy.path} holds other rows than its source")
+    return rows.where(is_new)
+
+
 def _bucket_count(rows: DataFrame) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil(rows.count() / ROWS_PER_BUCKET), cores)

@@ -81,7 +81,8 @@ def arrange_inputs(
     """Store the feed and the history by day and in buckets of devices, and count them per day.
 
     `database` then names all inputs, for other plans to read as `catalog:<database>`. Without one,
-    the tables are named in a new database, which suits a trial.
+    the tables are named in a new database, which suits a trial. Running again with the same
+    `output_dir` adds only the rows that have arrived since.
     """
     database = database or f"arranged_{uuid.uuid4().hex}"
     path = output_path(spark, output_dir, "arranged_inputs")

@@ -2,6 +2,9 @@
 
 Spark knows that a table is bucketed only from its catalog entry. So the buckets are also noted in
 the table's folder, from which any later application can restore the entry without a rewrite.
+
+Rows that are added later are first written whole to a hidden folder, and their files then moved
+into the table. An addition that was stopped can thus be completed, and is never written twice.
 """
 
 import json
@@ -14,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenledger.sources.locations import Location
+from screenledger.sources.metadata import day_folders
 from screenledger.sources.outputs import staged, write_by_day
 
 _BUCKETS_FILE = "_buckets.json"
+_OVERFULL_FILE = "_overfull"
+_ADDITIONS = "_additions"
 # A bucket is too full with over twice its share of the rows plus this many.
 _SLACK_ROWS = 1000
 
@@ -35,29 +41,57 @@ def store_bucketed(rows: DataFrame, target: Location, buckets: Buckets, database
     a hot key. Rows that fill them that unevenly are stored by day alone, with a warning. Writing
     takes a passing entry in `database`.
     """
-    spark, (key, count) = rows.sparkSession, buckets
-    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(count))).count()
-    fullest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     with staged(target) as staging:
-        if not total:
+        if excess := _overfull_bucket(rows, buckets):
+            warnings.warn(f"{target.path} gets no buckets: {excess}", stacklevel=2)
+            write_by_day(rows, staging, buckets.key)
+            return
+        if rows.isEmpty():
+            write_by_day(rows, staging)
+        else:
+            _write_buckets(rows.repartition(buckets.count, buckets.key), staging, buckets, database)
+        (staging / _BUCKETS_FILE).write_text(json.dumps(buckets._asdict()))
+
+
+def add_rows(rows: DataFrame, table: Location, database: str) -> None:
+    """Add dated `rows` to a table from `store_bucketed`, in its layout and with no file rewritten.
+
+    If they overfill a bucket, they are still written to it, by many tasks, but the table is from
+    then on registered without buckets, with a warning.
+    """
+    if rows.isEmpty():
+        return
+    buckets, overfull = _stored_buckets(table), table / _OVERFULL_FILE
+    if buckets and not overfull.exists():
+        keys = rows.select(buckets.key)
+        stored_keys = table.spark.read.schema(keys.schema).parquet(table.path).select(buckets.key)
+        if excess := _overfull_bucket(stored_keys.union(keys), buckets):
+            warnings.warn(f"{table.path} loses its buckets: {excess}", stacklevel=2)
+            overfull.write_text(excess)
+    with staged(table / _ADDITIONS / uuid.uuid4().hex) as staging:
+        if not buckets:
             write_by_day(rows, staging)
-        elif fullest > 2 * total / count + _SLACK_ROWS:
-            message = f"{target.path} gets no buckets: one would hold {fullest} of {total} rows"
-            warnings.warn(message, stacklevel=2)
-            write_by_day(rows, staging, key)
+        elif overfull.exists():
+            _write_buckets(rows.hint("rebalance", "date"), staging, buckets, database)
         else:
-            draft = f"{database}.draft_{uuid.uuid4().hex}"
-            writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
-            writer.saveAsTable(draft, "parquet", partitionBy="date", path=staging.absolute_path)
-            spark.sql(f"DROP TABLE {draft}")
-            (staging / _BUCKETS_FILE).write_text(json.dumps(buckets._asdict()))
+            _write_buckets(rows.repartition(buckets.count, buckets.key), staging, buckets, database)
+    complete_additions(table)
+
+
+def complete_additions(table: Location) -> None:
+    """Move into the table the files of every addition that was written whole."""
+    for path in (table / _ADDITIONS).matching("[!_]*/date=*"):
+        waiting, day = Location(table.spark, path), table / path.rpartition("/")[2]
+        for name in waiting.children():
+            day.make_folder()
+            (waiting / name).move_to(day / name)
 
 
 def register_table(table: Location, name: str, schema: StructType) -> None:
     """Give a Parquet file or folder a `name` in the catalog, with its partitions and buckets."""
-    spark, note = table.spark, table / _BUCKETS_FILE
-    if note.exists():
-        key, count = Buckets(**json.loads(note.read_text()))
+    spark, buckets = table.spark, _stored_buckets(table)
+    if buckets and not (table / _OVERFULL_FILE).exists():
+        key, count = buckets
         spark.sql(
             f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet PARTITIONED BY (date)
             CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS LOCATION ?""",
@@ -69,6 +103,67 @@ def register_table(table: Location, name: str, schema: StructType) -> None:
         spark.catalog.recoverPartitions(name)
 
 
+def is_registered_as(table: Location, name: str) -> bool:
+    """Whether `name` is an external table over this folder, so that dropping it loses no rows."""
+    if not table.spark.catalog.tableExists(name):
+        return False
+    details = _details(table.spark, name)
+    if details.get("Type") != "EXTERNAL":
+        return False
+    return Location(table.spark, details["Location"]).absolute_path == table.absolute_path
+
+
+def refresh_entry(table: Location, name: str) -> None:
+    """Tell the folder's catalog entry, if `name` is one, of added files and of lost buckets."""
+    spark = table.spark
+    if not is_registered_as(table, name):
+        return
+    if (table / _OVERFULL_FILE).exists() and "Num Buckets" in _details(spark, name):
+        schema = spark.table(name).schema
+        spark.sql(f"DROP TABLE {name}")
+        register_table(table, name, schema)
+    elif partition_columns(spark, name):
+        spark.catalog.recoverPartitions(name)
+    else:
+        spark.catalog.refreshTable(name)
+
+
+def is_stored_by_day(spark: SparkSession, name: str) -> bool:
+    """Whether a catalog table has a partition per `date`, be it declared or only in its folders."""
+    if dict(spark.table(name).dtypes).get("date") != "date":
+        return False
+    if "date" in partition_columns(spark, name):
+        return True
+    folder = _details(spark, name).get("Location")
+    return bool(folder and day_folders(Location(spark, folder)))
+
+
 def partition_columns(spark: SparkSession, name: str) -> dict[str, str]:
     """The type of each column by which a catalog table is partitioned."""
     return {it.name: it.dataType for it in spark.catalog.listColumns(name) if it.isPartition}
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {line.col_name: line.data_type for line in lines}
+
+
+def _stored_buckets(table: Location) -> Buckets | None:
+    note = table / _BUCKETS_FILE
+    return Buckets(**json.loads(note.read_text())) if note.exists() else None
+
+
+def _overfull_bucket(rows: DataFrame, buckets: Buckets) -> str | None:
+    """What is wrong, if the rows fill the buckets too unevenly."""
+    sizes = rows.groupBy(F.pmod(F.hash(buckets.key), F.lit(buckets.count))).count()
+    fullest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and fullest > 2 * total / buckets.count + _SLACK_ROWS:
+        return f"one would hold {fullest} of {total} rows"
+    return None
+
+
+def _write_buckets(rows: DataFrame, folder: Location, buckets: Buckets, database: str) -> None:
+    draft = f"{database}.draft_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
+    writer.saveAsTable(draft, "parquet", partitionBy="date", path=folder.absolute_path)
+    rows.sparkSession.sql(f"DROP TABLE {draft}")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenledger.sources import metadata
-from screenledger.sources.catalog import partition_columns
+from screenledger.sources.catalog import is_stored_by_day
 from screenledger.sources.locations import Location
 from screenledger.sources.schemas import SCHEMAS, checked_schema, conform, required_columns
 
@@ -36,7 +36,7 @@ def read_table(
     if source.startswith(CATALOG):
         name = f"{source.removeprefix(CATALOG)}.{table}"
         stored = spark.table(name)
-        keeps_day = is_history and partition_columns(spark, name).get("date") == "date"
+        keeps_day = is_history and is_stored_by_day(spark, name)
     else:
         folder = Location(spark, f"{source}/{table}.parquet")
         if not folder.exists():
