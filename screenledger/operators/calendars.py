@@ -14,6 +14,16 @@ def first_date(rows: DataFrame, known: Column | None = None) -> Column:
     return rows.agg(F.min("date")).scalar() if known is None else known
 
 
+def first_date_from(rows: DataFrame, bound: Column | None) -> Column:
+    """The earliest `date` of some of a table's `rows`, given that of all of them as a `bound`.
+
+    It is usually the bound itself, which the first row found on that day confirms; partitions and
+    statistics skip the other days. Failing that, it is a lazy subquery of `rows`.
+    """
+    is_reached = bound is not None and not rows.where(F.col("date") == bound).isEmpty()
+    return first_date(rows, bound if is_reached else None)
+
+
 def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     """Collect the values of a date column, of which there is one per calendar day at most."""
     return {day for (day,) in rows.select(column).distinct().collect()}

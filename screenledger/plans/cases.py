@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenledger import clock
 from screenledger.plans.defaults import output_path
 from screenledger.reports import cases, recovery
-from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.inputs import read_feed, read_table, read_tables
 from screenledger.sources.outputs import create_table
 from screenledger.sources.workspace import keeps_only_result
 
@@ -21,7 +21,8 @@ def outage_cases(
 ) -> DataFrame:
     """Store one row per outage case as a new table."""
     today = today or clock.today()
-    rows = cases.outage_cases(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    rows = cases.outage_cases(feed, today, first_day)
     return create_table(rows, output_path(spark, output_dir, "outage_cases"))
 
 
@@ -72,8 +73,8 @@ def case_duration_stats(
 ) -> DataFrame:
     """Summarise the days to recovery per device type and ranking."""
     today = today or clock.today()
-    feed, accounts = read_tables(spark, data_dir, "issue_daily", "accounts")
-    return recovery.case_duration_stats(feed, accounts, today)
+    tables, first_day = read_feed(spark, data_dir, "accounts")
+    return recovery.case_duration_stats(*tables, today, first_day)
 
 
 def case_reopen_rates(
@@ -90,4 +91,5 @@ def case_survival_curve(
 ) -> DataFrame:
     """Estimate the chance that a case outlasts each number of days."""
     today = today or clock.today()
-    return recovery.case_survival_curve(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    return recovery.case_survival_curve(feed, today, first_day)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenledger import clock
 from screenledger.reports import trends
-from screenledger.sources.inputs import read_table, read_tables
+from screenledger.sources.inputs import read_feed, read_table, read_tables
 from screenledger.sources.workspace import keeps_only_result
 
 
@@ -24,7 +24,8 @@ def dense_site_ledger(
 ) -> DataFrame:
     """Roll each site's cases forward over every calendar day."""
     today = today or clock.today()
-    return trends.dense_site_ledger(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    return trends.dense_site_ledger(feed, today, first_day)
 
 
 def rolling_affected_devices(
@@ -32,7 +33,8 @@ def rolling_affected_devices(
 ) -> DataFrame:
     """Count the devices affected in the trailing 1, 7 and 28 days."""
     today = today or clock.today()
-    return trends.rolling_affected_devices(read_table(spark, data_dir, "issue_daily"), today)
+    (feed,), first_day = read_feed(spark, data_dir)
+    return trends.rolling_affected_devices(feed, today, first_day=first_day)
 
 
 def outage_spike_days(

@@ -7,11 +7,11 @@ date or a date after today.
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
-from screenledger.operators.calendars import first_date, observed_days
+from screenledger.operators.calendars import first_date_from, observed_days
 from screenledger.operators.day_masks import (
     block_of_date,
     has_date,
@@ -61,10 +61,11 @@ def _spans_of_masks(masks: DataFrame, attributes: Sequence[str], taken_on: str)
     )
 
 
-def outage_cases(feed: DataFrame, today: dt.date) -> DataFrame:
+def outage_cases(feed: DataFrame, today: dt.date, first_day: Column | None = None) -> DataFrame:
     """Every case with its length, its place in the device's history, and its opening type and site.
 
     A case `is_open` if it includes today, and `opening_stock` if it began with the feed.
+    The feed's `first_day`, if its metadata tells it, spares a second scan.
     """
     rows = usable_rows(feed, today)
     history = Window.partitionBy("asset_id").orderBy("start_date")
@@ -77,7 +78,7 @@ def outage_cases(feed: DataFrame, today: dt.date) -> DataFrame:
         F.row_number().over(history).alias("case_no"),
         healthy_days.alias("healthy_days_before"),
         (F.col("end_date") == today).alias("is_open"),
-        (F.col("start_date") == first_date(rows)).alias("opening_stock"),
+        (F.col("start_date") == first_date_from(rows, first_day)).alias("opening_stock"),
         "device_type",
         "cmh_id",
     )

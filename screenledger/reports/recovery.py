@@ -2,20 +2,23 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.dates import week_start
-from screenledger.operators.calendars import first_date
+from screenledger.operators.calendars import first_date_from
 from screenledger.operators.ranking import describe_durations
 from screenledger.operators.spans import span_days
 from screenledger.reports.cases import case_spans, usable_rows
 from screenledger.reports.dimensions import with_ranking
 
 
-def case_duration_stats(feed: DataFrame, accounts: DataFrame, today: dt.date) -> DataFrame:
+def case_duration_stats(
+    feed: DataFrame, accounts: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
     """Exact statistics of the days to recovery per type and ranking, over fully observed cases."""
-    closed = _seen_from_start(feed, today, "device_type", "cmh_id").where(F.col("end_date") < today)
+    cases = _seen_from_start(feed, today, first_day, "device_type", "cmh_id")
+    closed = cases.where(F.col("end_date") < today)
     keys = ["device_type", "ranking"]
     return describe_durations(
         with_ranking(closed, accounts), keys, span_days(), {"median_days": 50, "p90_days": 90}
@@ -45,7 +48,9 @@ def case_reopen_rates(feed: DataFrame, today: dt.date, within_days: int = 7) ->
     )
 
 
-def case_survival_curve(feed: DataFrame, today: dt.date) -> DataFrame:
+def case_survival_curve(
+    feed: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
     """The Kaplan-Meier chance that a case outlasts each number of days, per device type.
 
     An open case is at risk only through yesterday, since it may or may not end with today.
@@ -54,7 +59,7 @@ def case_survival_curve(feed: DataFrame, today: dt.date) -> DataFrame:
     per_type = Window.partitionBy("device_type")
     outlasting = F.expr("(at_risk - closed_cases) / at_risk")
     return (
-        _seen_from_start(feed, today, "device_type")
+        _seen_from_start(feed, today, first_day, "device_type")
         .groupBy("device_type", (span_days() - is_open.cast("int")).alias("days"))
         .agg(F.count("*").alias("leaving"), F.count_if(~is_open).alias("closed_cases"))
         .withColumn("at_risk", F.sum("leaving").over(per_type.orderBy(F.desc("days"))))
@@ -64,7 +69,10 @@ def case_survival_curve(feed: DataFrame, today: dt.date) -> DataFrame:
     )
 
 
-def _seen_from_start(feed: DataFrame, today: dt.date, *attributes: str) -> DataFrame:
+def _seen_from_start(
+    feed: DataFrame, today: dt.date, first_day: Column | None, *attributes: str
+) -> DataFrame:
     """The cases that began after the feed did, so that their first day is known."""
     rows = usable_rows(feed, today)
-    return case_spans(rows, *attributes).where(F.col("start_date") > first_date(rows))
+    began_later = F.col("start_date") > first_date_from(rows, first_day)
+    return case_spans(rows, *attributes).where(began_later)

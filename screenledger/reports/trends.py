@@ -3,12 +3,12 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import emit, not_null
 from screenledger.functions.dates import ONE_DAY, week_start
-from screenledger.operators.calendars import daily_balance, first_date, observed_days
+from screenledger.operators.calendars import daily_balance, first_date_from, observed_days
 from screenledger.operators.day_masks import pack_days, total_days, unpack_runs
 from screenledger.operators.ranking import top_per_group
 from screenledger.operators.spans import consecutive_days
@@ -57,7 +57,9 @@ def weekly_issue_rollup(feed: DataFrame, accounts: DataFrame, today: dt.date) ->
     )
 
 
-def dense_site_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
+def dense_site_ledger(
+    feed: DataFrame, today: dt.date, first_day: Column | None = None
+) -> DataFrame:
     """A ledger per site for every day through yesterday, which always rolls forward.
 
     A device that moves during a case closes at the old site and opens at the new one.
@@ -70,7 +72,8 @@ def dense_site_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
             {"date": F.col("end_date"), "opened": 0, "closed": 1},
         ),
     )
-    balances = daily_balance(movements, ["cmh_id"], first_date(rows), F.lit(today - ONE_DAY))
+    start = first_date_from(rows, first_day)
+    balances = daily_balance(movements, ["cmh_id"], start, F.lit(today - ONE_DAY))
     return balances.selectExpr(
         "cmh_id",
         "date",
@@ -82,7 +85,10 @@ def dense_site_ledger(feed: DataFrame, today: dt.date) -> DataFrame:
 
 
 def rolling_affected_devices(
-    feed: DataFrame, today: dt.date, windows: Sequence[int] = (1, 7, 28)
+    feed: DataFrame,
+    today: dt.date,
+    windows: Sequence[int] = (1, 7, 28),
+    first_day: Column | None = None,
 ) -> DataFrame:
     """Exact distinct devices per type in the trailing days, as `assets_<n>d` for each window.
 
@@ -106,8 +112,9 @@ def rolling_affected_devices(
             ),
         )
     )
+    start = first_date_from(rows, first_day)
     return (
-        daily_balance(movements, ["device_type", "width"], first_date(rows), F.lit(today))
+        daily_balance(movements, ["device_type", "width"], start, F.lit(today))
         .groupBy("device_type", "date")
         .agg(*(F.expr(f"sum(if(width = {n}, balance, 0)) AS assets_{n}d") for n in windows))
     )

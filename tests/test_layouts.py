@@ -16,7 +16,12 @@ from screenledger.plans.defaults import REPORTED_SINCE
 from screenledger.plans.registry import PLANS
 from screenledger.plans.shared_sql import EXTRACTED_AT
 from screenledger.reports import coverage
-from screenledger.reports.screen_days import described_on, described_since, newest_export
+from screenledger.reports.screen_days import (
+    described_on,
+    described_since,
+    newest_export,
+    with_described_date,
+)
 from screenledger.sources.digests import ChangedInputError
 from screenledger.sources.inputs import read_table, read_tables
 from screenledger.sources.locations import Location
@@ -93,6 +98,17 @@ def test_deployed_views_and_functions_prune_by_the_described_day(spark, source,
     assert_matches_sql(view, source, SQL["fleet_coverage"])
 
 
+def test_a_registered_folder_of_days_is_pruned_without_declared_partitions(spark, source, tmp_path):
+    history = with_described_date(read_table(spark, source, "assets_history"))
+    history.write.parquet(str(tmp_path / "assets_history.parquet"), partitionBy="date")
+    register_inputs(spark, str(tmp_path), "by_day", ["assets_history"])
+    register_inputs(spark, source, "by_day")
+    for pattern in EARLY_DAYS:
+        spoil(tmp_path, pattern)
+    result = PLANS["fleet_coverage"](spark, "catalog:by_day")
+    assert_matches_sql(result, source, SQL["fleet_coverage"])
+
+
 def test_single_days_and_the_newest_export_read_only_their_partitions(spark, tmp_path):
     store = InventoryHistory(spark, str(tmp_path))
     store.load(frame(spark, "assets_history", listed(1, 1, 2, 3, 4) + listed(2, 4, hour=15)))
@@ -185,6 +201,16 @@ def test_the_first_day_costs_no_second_scan(spark, name):
     assert "Subquery" not in plan and plan.count("FileScan parquet [date") == 1
 
 
+@pytest.mark.parametrize("first_tag", ["A", None], ids=["usable", "unusable"])
+@pytest.mark.parametrize("name", ["case_survival_curve", "dense_site_ledger"])
+def test_the_first_usable_day_is_scanned_for_only_if_it_is_later(spark, tmp_path, name, first_tag):
+    feed = down(first_tag, 1) + down("B", 2, 3) + down("C", 3, 4, 5)
+    folder = write_inputs(tmp_path, issue_daily=feed)
+    result = PLANS[name](spark, folder)
+    assert ("Subquery" in physical_plan(result)) == (first_tag is None)
+    assert_matches_sql(result, folder, SQL[name])
+
+
 def test_the_first_day_is_read_from_footers_alone(spark, tmp_path):
     for name, days in {"a": [9, None, 5], "b": [7, 3]}.items():
         file = tmp_path / f"{name}.parquet"
