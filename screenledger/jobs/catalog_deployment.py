@@ -19,7 +19,7 @@ from screenledger.reports.view_definitions import (
     function_definitions,
     view_definitions,
 )
-from screenledger.sources.catalog import register_table
+from screenledger.sources.catalog import first_listed_day, register_table
 from screenledger.sources.inputs import CATALOG, read_table, read_tables
 from screenledger.sources.locations import Location
 from screenledger.sources.metadata import day_folders, is_stored_by_described_day, stored_schema
@@ -68,7 +68,12 @@ def deploy_reports(
     """
     source = f"{CATALOG}{database}"
     tables = dict(zip(INPUTS, read_tables(spark, source, *INPUTS)))
-    settings = now and now.date(), since, is_stored_by_described_day(tables["assets_history"])
+    settings = (
+        now and now.date(),
+        since,
+        is_stored_by_described_day(tables["assets_history"]),
+        first_listed_day(spark, f"{database}.issue_daily"),
+    )
     session, functions, reports = _session_in(spark, database), function_definitions(*settings), []
     for name, query in view_definitions(*settings).items():
         session.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import not_null
@@ -29,9 +29,10 @@ class SnapshotHistory:
         assets: DataFrame,
         accounts: DataFrame,
         run_dates: Collection[dt.date] | None = None,
+        first_day: Column | None = None,
     ) -> None:
         """Rebuild `run_dates`, or every day on which rows arrived. Other dates stay as they are."""
-        snapshots = snapshots_as_known(feed, assets, accounts, run_dates)
+        snapshots = snapshots_as_known(feed, assets, accounts, run_dates, first_day)
         self.table.write(
             self.table.next_revision(),
             one_file_per_day(snapshots, "run_date"),
@@ -48,16 +49,16 @@ def snapshots_as_known(
     assets: DataFrame,
     accounts: DataFrame,
     run_dates: Collection[dt.date] | None = None,
+    first_day: Column | None = None,
 ) -> DataFrame:
     """Open, new and closed cases of installed devices per run date and ranking.
 
     A run sees the rows of its own day and of the eve that were loaded by then. A row thus bears
     on two runs at most, and all runs are computed in one pass instead of one pass each.
+    `first_day` is the feed's, if that is known already.
     """
-    runs = feed.select(F.to_date("loaded_at").alias("date")).distinct()
     rows = feed.where(not_null("asset_id", "date"))
     if run_dates is not None:
-        runs = runs.where(is_among("date", run_dates))
         rows = rows.where(is_among("date", shifted(run_dates, -1, 0)))
     seen_by_run = (
         rows.withColumn("age", F.expr("explode(array(0, 1))"))
@@ -87,7 +88,7 @@ def snapshots_as_known(
             "was_open & ~is_open_at_all AS is_closed",
         )
     )
-    after_opening_stock = F.when(F.col("date") == first_date(feed), 0).otherwise(F.col("new_cases"))
+    is_opening_stock = F.col("date") == first_date(feed, first_day)
     return (
         unpack_days(masks, "is_open", "is_new", "is_closed")
         .groupBy("date", "ranking")
@@ -96,7 +97,23 @@ def snapshots_as_known(
             F.count_if("is_new").alias("new_cases"),
             F.count_if("is_closed").alias("closed_cases"),
         )
-        .withColumn("new_cases", after_opening_stock)
-        .join(runs, "date")
+        .withColumn("new_cases", F.when(is_opening_stock, 0).otherwise(F.col("new_cases")))
+        .join(_run_days(feed, run_dates), "date")
         .withColumnRenamed("date", "run_date")
     )
+
+
+def _run_days(feed: DataFrame, among: Collection[dt.date] | None) -> DataFrame:
+    """Each `date` on which any row arrived, optionally `among` some.
+
+    A day's own rows and those of its eve nearly always prove that. The rest of the feed is searched
+    only if one of the days got none of them, as it may still have got late rows.
+    """
+    arrival = F.to_date("loaded_at").alias("date")
+    if among is None:
+        return feed.select(arrival).distinct()
+    timely, every = (
+        rows.select(arrival).where(is_among("date", among)).distinct()
+        for rows in (feed.where(is_among("date", shifted(among, -1, 0))), feed)
+    )
+    return timely if timely.count() == len(set(among)) else every

@@ -1,5 +1,6 @@
 """Calendars taken from the data, and balances carried across them."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,16 @@ def first_date(rows: DataFrame, known: Column | None = None) -> Column:
     return rows.agg(F.min("date")).scalar() if known is None else known
 
 
+def live_first_date(rows: DataFrame, listed: dt.date) -> Column:
+    """The earliest `date` that a table holds whenever it is read, given its first `listed` day.
+
+    Only the partitions up to that day are opened, earlier ones that were added since among them.
+    If they have all been emptied or removed, the same subquery looks through the later days.
+    """
+    early = first_date(rows.where(F.col("date") <= listed))
+    return first_date(rows.where(F.col("date") <= F.coalesce(early, F.col("date"))))
+
+
 def first_date_from(rows: DataFrame, bound: Column | None) -> Column:
     """The earliest `date` of some of a table's `rows`, given that of all of them as a `bound`.
 

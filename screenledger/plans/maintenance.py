@@ -233,9 +233,9 @@ def backfill_snapshots(
     run_dates: list[dt.date] | None = None,
 ) -> DataFrame:
     """Store the counts per ranking as they stood on each past day, or on `run_dates` only."""
-    tables = read_tables(spark, data_dir, "issue_daily", "assets", "accounts", needs=["loaded_at"])
+    tables, first_day = read_feed(spark, data_dir, "assets", "accounts", needs=["loaded_at"])
     snapshots = SnapshotHistory(spark, output_path(spark, output_dir, "snapshot_history"))
-    snapshots.backfill(*tables, run_dates)
+    snapshots.backfill(*tables, run_dates, first_day)
     return snapshots.read()
 
 

@@ -39,30 +39,38 @@ ORDERS = {
 
 
 def view_definitions(
-    today: dt.date | None, since: dt.date, history_by_day: bool = False
+    today: dt.date | None,
+    since: dt.date,
+    history_by_day: bool = False,
+    first_listed_day: dt.date | None = None,
 ) -> dict[str, str]:
     """Each view's query. Without `today`, a view takes the UTC day whenever it is read.
 
-    With `history_by_day`, the history's partition column `date` is used to skip early days.
+    With `history_by_day`, the history's partition column `date` is used to skip early days. With
+    the feed's `first_listed_day`, later partitions are not opened to find its first day.
     """
     day = _day(today)
     # Any one earlier row rules out that today is the feed's first day.
     has_past = f"isnotnull((SELECT date FROM issue_daily WHERE date < {day} LIMIT 1))"
-    queries = _queries(day, _day(since), has_past, history_by_day)
+    queries = _queries(day, _day(since), _first_day(first_listed_day), has_past, history_by_day)
     return queries | {"rank_band_rate": _rank_band_rate(BUILT_ON["rank_band_rate"])}
 
 
 def function_definitions(
-    today: dt.date | None, since: dt.date, history_by_day: bool = False
+    today: dt.date | None,
+    since: dt.date,
+    history_by_day: bool = False,
+    first_listed_day: dt.date | None = None,
 ) -> dict[str, str]:
     """Each report as a table function of its day: what follows the name in `CREATE FUNCTION`.
 
     The argument defaults to the day that the view of the same name uses.
     """
     defaults = {"today": _day(today), "since": _day(since)}
+    first_day = _first_day(first_listed_day)
     # An argument cannot be used inside a subquery.
-    has_past = "(SELECT min(date) FROM issue_daily) < today"
-    queries = _queries("today", "since", has_past, history_by_day)
+    has_past = f"{first_day} < today"
+    queries = _queries("today", "since", first_day, has_past, history_by_day)
     return {
         name: f"({argument} DATE DEFAULT {defaults[argument]}) RETURNS TABLE RETURN {queries[name]}"
         for name, argument in ARGUMENTS.items()
@@ -73,13 +81,23 @@ def _day(day: dt.date | None) -> str:
     return f"DATE '{day}'" if day else _UTC_TODAY
 
 
-def _queries(today: str, since: str, has_past: str, history_by_day: bool) -> dict[str, str]:
+def _first_day(listed: dt.date | None) -> str:
+    """The feed's first day as a subquery, like `calendars.live_first_date`."""
+    least = "SELECT min(date) FROM issue_daily"
+    if listed is None:
+        return f"({least})"
+    return f"({least} WHERE date <= coalesce(({least} WHERE date <= {_day(listed)}), date))"
+
+
+def _queries(
+    today: str, since: str, first_day: str, has_past: str, history_by_day: bool
+) -> dict[str, str]:
     coverage = _fleet_coverage(since, history_by_day)
     queries = {
-        "daily_case_summary": _daily_case_summary(today),
-        "lead_case_ledger": _lead_case_ledger(today),
-        "case_ledger": _case_ledger(today, by_rank=False),
-        "case_ledger_by_rank": _case_ledger(today, by_rank=True),
+        "daily_case_summary": _daily_case_summary(today, first_day),
+        "lead_case_ledger": _lead_case_ledger(today, first_day),
+        "case_ledger": _case_ledger(today, first_day, by_rank=False),
+        "case_ledger_by_rank": _case_ledger(today, first_day, by_rank=True),
         "fleet_coverage": coverage,
         "rank_band_rate": _rank_band_rate(f"({coverage})"),
         "current_snapshot": _current_snapshot(today, has_past),
@@ -87,12 +105,12 @@ def _queries(today: str, since: str, has_past: str, history_by_day: bool) -> dic
     return queries | {name: f"{queries[name]}\nORDER BY {order}" for name, order in ORDERS.items()}
 
 
-def _flagged_tallies(today: str) -> str:
+def _flagged_tallies(today: str, first_day: str) -> str:
     """Per device, day and type, how many of its `copies` are `new_rows` and `closed_rows`."""
     return f"""(
     SELECT asset_id, date, device_type, copies,
         nvl2(asset_id, max(cmh_id) OVER (PARTITION BY asset_id), NULL) AS cmh_id,
-        if(date != (SELECT min(date) FROM issue_daily),
+        if(date != {first_day},
            copies - int(datediff(date, lag(date) OVER history) <=> 1), 0) AS new_rows,
         int(coalesce(datediff(lead(date) OVER history, date) > 1, date != {today}, false))
             AS closed_rows
@@ -104,28 +122,28 @@ def _flagged_tallies(today: str) -> str:
 )"""
 
 
-def _daily_case_summary(today: str) -> str:
+def _daily_case_summary(today: str, first_day: str) -> str:
     return f"""
 SELECT device_type, date, count(asset_id) AS open_cases, sum(new_rows) AS new_cases,
     count(asset_id) FILTER (WHERE new_rows < copies) AS previously_opened_cases,
     sum(closed_rows) AS closed_cases
-FROM {_flagged_tallies(today)}
+FROM {_flagged_tallies(today, first_day)}
 GROUP BY ALL"""
 
 
-def _lead_case_ledger(today: str) -> str:
+def _lead_case_ledger(today: str, first_day: str) -> str:
     return f"""
 SELECT * FROM (
     SELECT device_type, date, lead(new_cases) OVER days AS new_cases,
         lead(previously_opened_cases) OVER days AS starting_balance, closed_cases,
         (lead(open_cases) OVER days) - closed_cases AS net_cases
-    FROM ({_daily_case_summary(today)})
+    FROM ({_daily_case_summary(today, first_day)})
     WINDOW days AS (PARTITION BY device_type ORDER BY date NULLS LAST)
 )
 WHERE date != {today}"""
 
 
-def _case_ledger(today: str, by_rank: bool) -> str:
+def _case_ledger(today: str, first_day: str, by_rank: bool) -> str:
     split, join = "", ""
     if by_rank:
         split = "string(ranking) AS clinic_ranking,"
@@ -137,7 +155,7 @@ FROM (
         count(DISTINCT if(is_held, asset_id, NULL)) AS starting_balance,
         count(asset_id) FILTER (WHERE is_new) AS new_cases,
         count(asset_id) FILTER (WHERE is_closed) AS closed_cases
-    FROM {_flagged_tallies(today)} tally {join}
+    FROM {_flagged_tallies(today, first_day)} tally {join}
     LATERAL VIEW inline(array(
         struct(date - 1, new_rows < copies, new_rows > 0, false),
         struct(date - 0, true, false, closed_rows > 0)

@@ -7,6 +7,7 @@ Rows that are added later are first written whole to a hidden folder, and their
 into the table. An addition that was stopped can thus be completed, and is never written twice.
 """
 
+import datetime as dt
 import json
 import uuid
 import warnings
@@ -132,10 +133,13 @@ def is_stored_by_day(spark: SparkSession, name: str) -> bool:
     """Whether a catalog table has a partition per `date`, be it declared or only in its folders."""
     if dict(spark.table(name).dtypes).get("date") != "date":
         return False
-    if "date" in partition_columns(spark, name):
-        return True
+    return "date" in partition_columns(spark, name) or first_listed_day(spark, name) is not None
+
+
+def first_listed_day(spark: SparkSession, name: str) -> dt.date | None:
+    """The earliest day that has a folder in a catalog table; None if it is not stored that way."""
     folder = _details(spark, name).get("Location")
-    return bool(folder and day_folders(Location(spark, folder)))
+    return min(day_folders(Location(spark, folder)), default=None) if folder else None
 
 
 def partition_columns(spark: SparkSession, name: str) -> dict[str, str]:

@@ -11,8 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenledger.operators.calendars import live_first_date
 from screenledger.sources import metadata
-from screenledger.sources.catalog import is_stored_by_day
+from screenledger.sources.catalog import first_listed_day, is_stored_by_day
 from screenledger.sources.locations import Location
 from screenledger.sources.schemas import SCHEMAS, checked_schema, conform, required_columns
 
@@ -52,17 +53,23 @@ def read_table(
 
 
 def read_feed(
-    spark: SparkSession, data_dir: str, *others: str, keep_extra: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *others: str,
+    needs: Collection[str] = (),
+    keep_extra: bool = False,
 ) -> tuple[list[DataFrame], Column | None]:
     """The issue feed and any `others`, and the feed's first day where its metadata tells it.
 
-    Without one, the reports find that day in the rows. That is always left to them for a catalog
-    table, since a view of it follows later changes.
+    Without one, the reports find that day in the rows. For a catalog table it is a subquery of the
+    first partitions, so that a view of the table follows later changes.
     """
-    calls = [(read_table, spark, data_dir, "issue_daily", (), keep_extra)]
-    calls += [(read_table, spark, data_dir, table) for table in others]
+    calls = [(read_table, spark, data_dir, "issue_daily", needs, keep_extra)]
+    calls += [(read_table, spark, data_dir, table, needs) for table in others]
     if str(data_dir).startswith(CATALOG):
-        return _side_by_side(spark, calls), None
+        tables = _side_by_side(spark, calls)
+        listed = first_listed_day(spark, f"{data_dir.removeprefix(CATALOG)}.issue_daily")
+        return tables, live_first_date(tables[0], listed) if listed else None
     feed = Location(spark, f"{data_dir}/issue_daily.parquet")
     *tables, first_day = _side_by_side(spark, [*calls, (metadata.first_stored_day, feed)])
     return tables, F.lit(first_day) if first_day else None
