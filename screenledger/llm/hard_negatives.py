@@ -5,8 +5,9 @@ task. Scored pairs are packed into keys that sort by anchor, descending score an
 with a secondary sort. One iterator then reads each partition: a positive opens a window of scores,
 and the negatives that follow fill the open windows. It never holds an anchor's pairs.
 
-A first sweep over the tiles finds each anchor's positives. With their scores known, a tile holds
-back the negatives that enough of its own rows precede, which no window could take.
+A first sweep over the tiles finds each anchor's positives, and scores only rows of its own label.
+With their scores known, a tile holds back the negatives that enough of its own rows precede, which
+no window could take.
 """
 
 import math
@@ -186,12 +187,25 @@ def _first(scores: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return among[np.argsort(-scores[among], kind="stable")[:count]]
 
 
+def _places_by_label(rows: pa.Table) -> dict[str, np.ndarray]:
+    """Where the rows of each label are, in ascending order."""
+    places = pa.table({"label": rows["label"], "place": np.arange(rows.num_rows)})
+    groups = places.group_by("label", use_threads=False).aggregate([("place", "list")])
+    return dict(zip(groups["label"].to_pylist(), groups["place_list"].to_numpy()))
+
+
 def _best_positives(quota: _Quota, anchors: pa.Table, rows: pa.Table, width: int) -> Iterator:
-    ids, row_numbers = rows["vec_id"].to_numpy(), rows["row_no"].to_numpy()
-    for anchor, scores, is_alike in _score_tile(anchors, rows, width):
-        others = np.flatnonzero(is_alike & (row_numbers != anchor["row_no"]))
-        for place in _first(scores, others, quota.positives):
-            yield anchor["row_no"], scores[place], ids[place]
+    """Each anchor's leading rows of this tile among the others of its label."""
+    anchors, row_places = anchors.combine_chunks(), _places_by_label(rows)
+    for label, anchor_places in _places_by_label(anchors).items():
+        if label not in row_places:
+            continue
+        alike = rows.take(row_places[label])
+        ids, row_numbers = alike["vec_id"].to_numpy(), alike["row_no"].to_numpy()
+        for anchor, scores, _ in _score_tile(anchors.take(anchor_places), alike, width):
+            others = np.flatnonzero(row_numbers != anchor["row_no"])
+            for place in _first(scores, others, quota.positives):
+                yield anchor["row_no"], scores[place], ids[place]
 
 
 def _scored_pairs(quota: _Quota, anchors: pa.Table, rows: pa.Table, width: int) -> Iterator:
