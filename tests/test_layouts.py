@@ -98,6 +98,14 @@ def test_deployed_views_and_functions_prune_by_the_described_day(spark, source,
     assert_matches_sql(view, source, SQL["fleet_coverage"])
 
 
+def test_deployed_ledgers_find_the_first_day_of_a_partitioned_feed(spark, source, arranged):
+    deploy_reports(spark, "arranged", EXTRACTED_AT, REPORTED_SINCE)
+    for name in ("lead_case_ledger", "case_ledger_by_rank"):
+        function = read_report(spark, "arranged", name, EXTRACTED_AT.date())
+        for result in (spark.table(f"arranged.{name}"), function):
+            assert_matches_sql(result, source, SQL[name])
+
+
 def test_a_registered_folder_of_days_is_pruned_without_declared_partitions(spark, source, tmp_path):
     history = with_described_date(read_table(spark, source, "assets_history"))
     history.write.parquet(str(tmp_path / "assets_history.parquet"), partitionBy="date")
@@ -145,7 +153,17 @@ def test_reports_on_bucketed_tables_need_fewer_shuffles(spark, source, arranged,
     assert_matches_sql(bucketed, source, SQL[name])
 
 
-@pytest.mark.parametrize("name", ["publish_reports", "repair_issue_feed", "inventory_periods"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_reports",
+        "repair_issue_feed",
+        "inventory_periods",
+        "backfill_snapshots",
+        "case_survival_curve",
+        "dense_site_ledger",
+    ],
+)
 def test_other_plans_read_the_arranged_tables_alike(spark, source, arranged, name):
     assert_matches_sql(PLANS[name](spark, "catalog:arranged"), source, SQL[name])
 
