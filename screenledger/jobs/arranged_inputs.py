@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenledger.functions.columns import not_null
 from screenledger.jobs.catalog_deployment import register_inputs
 from screenledger.jobs.publishing import INPUTS
+from screenledger.operators.day_masks import pack_days, unpack_days
 from screenledger.reports.screen_days import with_described_date
 from screenledger.sources import catalog
 from screenledger.sources.digests import ChangedInputError, content_digest
@@ -59,14 +61,23 @@ def arrange_inputs(
 def daily_sizes(spark: SparkSession, database: str) -> DataFrame:
     """The rows and the distinct devices that each arranged table holds per day."""
     sizes = (
-        spark.table(f"{database}.{table}")
-        .groupBy(F.lit(table).alias("table_name"), "date")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("devices"))
+        _sizes_of(spark.table(f"{database}.{table}"), table, key)
         for table, key in DEVICE_KEYS.items()
     )
     return reduce(DataFrame.union, sizes)
 
 
+def _sizes_of(rows: DataFrame, table: str, key: str) -> DataFrame:
+    """Devices are counted from day masks, so a bucket's task need not hold every device-day."""
+    device_days = unpack_days(pack_days(rows.where(not_null(key)), [key]))
+    return (
+        rows.selectExpr("date", "true AS is_row")
+        .union(device_days.selectExpr("date", "false AS is_row"))
+        .groupBy(F.lit(table).alias("table_name"), "date")
+        .agg(F.expr("count_if(is_row) AS row_count"), F.expr("count_if(NOT is_row) AS devices"))
+    )
+
+
 def _arrived_since(rows: DataFrame, copy: Location, arrival: str) -> DataFrame:
     """The source `rows` that are later than all of the `copy`, which must hold exactly the rest."""
     arrival = arrival if arrival in rows.columns else "date"

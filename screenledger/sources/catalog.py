@@ -13,10 +13,11 @@ import uuid
 import warnings
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from screenledger.operators.portions import portion_out
 from screenledger.sources.locations import Location
 from screenledger.sources.metadata import day_folders
 from screenledger.sources.outputs import staged, write_by_day
@@ -29,11 +30,18 @@ _SLACK_ROWS = 1000
 
 
 class Buckets(NamedTuple):
-    """`count` files per day, each with the rows of some values of `key`, sorted by it."""
+    """`count` files per day, each with the rows of some values of `key`, sorted by it.
+
+    Where a day has more rows in a bucket than one task should sort, they get several such files.
+    """
 
     key: str
     count: int
 
+    def number(self) -> Column:
+        """The bucket in which Spark stores the row."""
+        return F.pmod(F.hash(self.key), F.lit(self.count))
+
 
 def store_bucketed(rows: DataFrame, target: Location, buckets: Buckets, database: str) -> None:
     """Store dated `rows` in the new folder `target`, partitioned by `date` and in `buckets`.
@@ -50,7 +58,7 @@ def store_bucketed(rows: DataFrame, target: Location, buckets: Buckets, database
         if rows.isEmpty():
             write_by_day(rows, staging)
         else:
-            _write_buckets(rows.repartition(buckets.count, buckets.key), staging, buckets, database)
+            _write_buckets(portion_out(rows, "date", buckets.number()), staging, buckets, database)
         (staging / _BUCKETS_FILE).write_text(json.dumps(buckets._asdict()))
 
 
@@ -73,9 +81,9 @@ def add_rows(rows: DataFrame, table: Location, database: str) -> None:
         if not buckets:
             write_by_day(rows, staging)
         elif overfull.exists():
-            _write_buckets(rows.hint("rebalance", "date"), staging, buckets, database)
+            _write_buckets(portion_out(rows, "date"), staging, buckets, database)
         else:
-            _write_buckets(rows.repartition(buckets.count, buckets.key), staging, buckets, database)
+            _write_buckets(portion_out(rows, "date", buckets.number()), staging, buckets, database)
     complete_additions(table)
 
 
@@ -159,7 +167,7 @@ def _stored_buckets(table: Location) -> Buckets | None:
 
 def _overfull_bucket(rows: DataFrame, buckets: Buckets) -> str | None:
     """What is wrong, if the rows fill the buckets too unevenly."""
-    sizes = rows.groupBy(F.pmod(F.hash(buckets.key), F.lit(buckets.count))).count()
+    sizes = rows.groupBy(buckets.number()).count()
     fullest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     if total and fullest > 2 * total / buckets.count + _SLACK_ROWS:
         return f"one would hold {fullest} of {total} rows"

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from screenledger.operators.portions import portion_out
 from screenledger.sources.locations import Location
 
 
@@ -57,5 +58,5 @@ def write_by_day(rows: DataFrame, folder: Location, *order: str) -> None:
     if rows.isEmpty():
         rows.write.parquet(folder.path)
     else:
-        arranged = rows.hint("rebalance", "date").sortWithinPartitions("date", *order)
+        arranged = portion_out(rows, "date").sortWithinPartitions("date", *order)
         arranged.write.parquet(folder.path, partitionBy="date")

@@ -5,6 +5,8 @@ import importlib
 import importlib.util
 import math
 import os
+import re
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -110,6 +112,15 @@ def largest_share(rows):
     return max(sizes.field("counts").to_pylist()) / sum(sizes.field("counts").to_pylist())
 
 
+def files_by_task(folder):
+    """For each task that wrote Parquet files below `folder`, the numbers of rows in them."""
+    tasks = defaultdict(list)
+    for file in folder.rglob("part-*.parquet"):
+        task_and_job = re.match(r"part-\d+-[0-9a-f-]{36}", file.name)[0]
+        tasks[task_and_job].append(pq.read_metadata(file).num_rows)
+    return list(tasks.values())
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
     return repr(exact), [value for value in row if isinstance(value, float)], repr(row)
