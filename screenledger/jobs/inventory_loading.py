@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenledger.operators.portions import portion_out
 from screenledger.reports.screen_days import with_described_date
 from screenledger.sources.digests import ChangedInputError, checksum
 from screenledger.sources.metadata import stored_by_described_day
@@ -67,6 +68,8 @@ class InventoryHistory:
             if missing := sorted(due.difference(*stored)):
                 times = (F.lit(export).cast("timestamp_ntz") for export in missing)
                 exports = with_described_date(rows.where(F.col("export_date").isin(*times)))
+                if table.partition_by:
+                    exports = portion_out(exports, table.partition_by)
                 table.write(table.next_revision(), exports, note={"exports": missing})
 
     def summary(self) -> DataFrame:

@@ -82,3 +82,11 @@ def test_counting_arranged_devices_holds_no_group_per_device_and_day(spark, tmp_
         sizes = maintenance.arrange_inputs(spark, source, buckets=2)
         assert_matches_sql(sizes, source, SQL["arrange_inputs"])
         assert 0 < most_groups(sizes._jdf.queryExecution().executedPlan()) < 1000
+
+
+@pytest.mark.parametrize("days", [1, 20])
+def test_exports_are_loaded_by_tasks_of_bounded_size(spark, tmp_path, many, days):
+    source = write_inputs(tmp_path / "source", assets_history=exports(many, range(days)))
+    result = maintenance.load_inventory_exports(spark, source, output_dir=tmp_path / "loaded")
+    assert_matches_sql(result, source, SQL["load_inventory_exports"])
+    assert max(map(sum, files_by_task(tmp_path / "loaded"))) < 2.5 * PORTION
