@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenledger.functions.columns import indicator
+from screenledger.operators.portions import portion_out
 from screenledger.sources.digests import ChangedInputError, content_digest
 from screenledger.sources.inputs import read_stream, read_table
 from screenledger.sources.locations import Location
@@ -13,6 +14,8 @@ from screenledger.streaming.job import StreamJob
 BATCHES = 3
 
 _SOURCE_FILE = "_source.txt"
+# Up to this many deliveries take a scan each. More of them share one shuffle.
+_MAX_SCANS = 4
 
 # The column that says when a row of each table arrived.
 ARRIVAL_COLUMNS = {
@@ -47,7 +50,11 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
 
 
 def _split_by_arrival(data_dir: str, table: str, batches: int, target: Location) -> None:
-    """Write one folder per delivery, each with about as many whole arrival days, unless done."""
+    """Write one folder per delivery, each with about as many whole arrival days, unless done.
+
+    A scanning task never writes to several of them, since it would have to sort all its rows first.
+    A delivery without rows gets no folder, and so starts no batch.
+    """
     arrival = ARRIVAL_COLUMNS[table]
     rows = read_table(target.spark, data_dir, table, needs=[arrival])
     source = f"{content_digest(rows)} in {batches} batches"
@@ -60,5 +67,11 @@ def _split_by_arrival(data_dir: str, table: str, batches: int, target: Location)
     last_days = rows.select(day.alias("day")).distinct().approxQuantile("day", fractions, 0.0)
     delivery = sum((indicator(day > int(last_day)) for last_day in last_days), F.lit(0))
     with staged(target) as staging:
-        rows.withColumn("delivery", delivery).write.parquet(staging.path, partitionBy="delivery")
+        if batches > _MAX_SCANS:
+            numbered = portion_out(rows.withColumn("delivery", delivery), "delivery")
+            numbered.write.parquet(staging.path, partitionBy="delivery")
+        else:
+            for number in range(batches):
+                if not (due := rows.where(delivery == number)).isEmpty():
+                    due.write.parquet((staging / f"delivery={number}").path)
         (staging / _SOURCE_FILE).write_text(source)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from screenledger.operators import portions
-from screenledger.plans import maintenance
+from screenledger.plans import maintenance, streams
 from tests.rows import day, down, listed
 from tests.support import (
     SQL,
@@ -90,3 +90,16 @@ def test_exports_are_loaded_by_tasks_of_bounded_size(spark, tmp_path, many, days
     result = maintenance.load_inventory_exports(spark, source, output_dir=tmp_path / "loaded")
     assert_matches_sql(result, source, SQL["load_inventory_exports"])
     assert max(map(sum, files_by_task(tmp_path / "loaded"))) < 2.5 * PORTION
+
+
+@pytest.mark.parametrize("batches", [3, 6])
+def test_a_replay_sorts_no_whole_scan_into_deliveries(spark, tmp_path, many, batches):
+    history = exports(many, [1, 2]) + listed(1, 2, site=11)
+    source = write_inputs(tmp_path / "source", assets_history=history)
+    changes = streams.stream_inventory_changes(spark, source, output_dir=tmp_path, batches=batches)
+    assert_matches_sql(changes, source, SQL["stream_inventory_changes"])
+    landed = tmp_path / "inventory_changes" / "replay" / "assets_history" / "landed"
+    assert len(list(landed.iterdir())) == 2
+    tasks = files_by_task(landed)
+    assert sum(map(sum, tasks)) == len(history)
+    assert all(len(files) == 1 or sum(files) < 2.5 * PORTION for files in tasks)
