@@ -18,7 +18,7 @@ from screenledger.jobs.feed_loading import FeedStore
 from screenledger.jobs.inventory_loading import InventoryHistory
 from screenledger.jobs.publishing import INPUTS, RECONCILIATION, Report, ReportingRun, run_folder
 from screenledger.jobs.ticket_exports import ClosedTickets
-from screenledger.reports.feed_repair import repair_issue_feed
+from screenledger.reports.feed_repair import pack_history, repair_issue_feed
 from screenledger.reports.reconciliation import CLOSURE_COLUMNS
 from screenledger.sources.digests import ChangedInputError, content_digest
 from screenledger.sources.locations import Location
@@ -57,24 +57,18 @@ class DailyCycle:
         changed, or if reports as of `now` were begun before further rows arrived.
         """
         self._load(raw["issue_daily"], raw["assets_history"], midnight(second_delivery))
-        self._repair()
-        self.tickets.create(raw["closed_case_export"])
-        sources = [self.repaired.next_revision(), content_digest(raw["export_lines"])]
-        record = self.location / "runs" / run_folder(now)
-        if not record.exists():
-            self.tickets.merge(raw["export_lines"])
-            with staged(record) as staging:
-                (staging / "sources.json").write_text(json.dumps(sources))
-        elif json.loads((record / "sources.json").read_text()) != sources:
-            raise ChangedInputError(f"the run as of {now} had other input; give a later time")
-        loaded = {
-            "issue_daily": self.repaired.read().drop("outcome"),
-            "assets_history": self.inventory.history.read(),
-            "closed_case_export": self.tickets.table.read().select(*CLOSURE_COLUMNS),
-        }
-        first_day = F.lit(min(self.repaired.partitions(), default=None)).cast("date")
-        reports_dir = (self.location / "reports").path
-        return ReportingRun({**raw, **loaded}, reports_dir, now, since, sites, first_day).archive()
+        with intermediates():
+            listed = self._repair()
+            self._merge_tickets(raw, now)
+            tables = {
+                **raw,
+                "issue_daily": self.repaired.read().drop("outcome"),
+                "assets_history": self.inventory.history.read(),
+                "closed_case_export": self.tickets.table.read().select(*CLOSURE_COLUMNS),
+            }
+            first_day = F.lit(min(self.repaired.partitions(), default=None)).cast("date")
+            reports_dir = (self.location / "reports").path
+            return ReportingRun(tables, reports_dir, now, since, sites, first_day, listed).archive()
 
     def control_totals(self, reports: list[Report]) -> DataFrame:
         """Per date of any stored row, the rows of each table beside the sums that were reported."""
@@ -113,19 +107,37 @@ class DailyCycle:
             history = history.where(F.col("export_date") >= cut)
         self.inventory.load(history)
 
-    def _repair(self) -> None:
-        """Repair the dates that gained rows, and those for which a new export is evidence."""
+    def _repair(self) -> DataFrame | None:
+        """Repair the dates that gained rows, and those for which a new export is evidence.
+
+        Returns the history's ids, sites and tags as they were packed for that, if they were.
+        """
         feed, history = self.deliveries.feed, self.inventory.history
         sources = {"feed": feed.next_revision(), "history": history.next_revision()}
         earlier = self.repaired.last_note() or dict.fromkeys(sources, 0)
         if sources == earlier:
-            return
+            return None
         evidence_from = min(_days_since(history, earlier["history"]), default=dt.date.max)
         days = _days_since(feed, earlier["feed"])
         days |= {day for day in feed.partitions() if day >= evidence_from}
+        published = history.read()
+        packed = pack_history(published, self.inventory.published_exports())
         with intermediates():
-            rows = repair_issue_feed(feed.read(days), history.read()).hint("rebalance", "date")
+            rows = repair_issue_feed(feed.read(days), published, packed).hint("rebalance", "date")
             self.repaired.write(self.repaired.next_revision(), rows, note=sources)
+        return packed.masks
+
+    def _merge_tickets(self, raw: Mapping[str, DataFrame], now: dt.datetime) -> None:
+        """Merge the ticket exports once per `now`, and record what that run's reports rest on."""
+        self.tickets.create(raw["closed_case_export"])
+        sources = [self.repaired.next_revision(), content_digest(raw["export_lines"])]
+        record = self.location / "runs" / run_folder(now)
+        if not record.exists():
+            self.tickets.merge(raw["export_lines"])
+            with staged(record) as staging:
+                (staging / "sources.json").write_text(json.dumps(sources))
+        elif json.loads((record / "sources.json").read_text()) != sources:
+            raise ChangedInputError(f"the run as of {now} had other input; give a later time")
 
 
 def _days_since(table: AppendTable, first_revision: int) -> set[dt.date]:

@@ -21,13 +21,15 @@ class FeedStore:
             spark, f"{output_dir}/quarantine", f"{columns}, outcome string"
         )
 
-    def load(self, delivery_no: int, delivery: DataFrame) -> None:
+    def load(self, delivery_no: int, delivery: DataFrame, note: dict | None = None) -> None:
         """Add a delivery. Loading its number again only completes what a stop left undone.
 
-        Raises `ChangedInputError` if the number was used for other rows.
+        Raises `ChangedInputError` if the number was used for other rows. `note` describes the rows,
+        if an earlier pass over them has done that already.
         """
         rows = _conformed(delivery)
-        note = _describe(rows)
+        if note is None:
+            _, note = _describe(rows, [])
         if delivery_no in self.feed.revisions() and self.feed.note(delivery_no) != note:
             raise ChangedInputError(f"delivery {delivery_no} was already loaded with other rows")
         outcome = (
@@ -48,14 +50,14 @@ class FeedStore:
         Raises `ChangedInputError` unless its earlier rows are those that were loaded.
         """
         rows, notes = _conformed(feed), [self.feed.note(it) for it in self.feed.revisions()]
-        known = _describe(rows.where(_arrived_with(notes)))
+        known, new = _describe(rows, notes)
         if any(known[name] != sum(note[name] for note in notes) for name in ("rows", "checksum")):
             raise ChangedInputError("the feed's earlier rows are not those that were loaded")
         if self.quarantine.next_revision() < self.feed.next_revision():
             unfinished = rows.where(_arrived_with(notes) & ~_arrived_with(notes[:-1]))
             self.load(self.feed.revisions()[-1], unfinished)
-        if not (new := rows.where(~_arrived_with(notes))).isEmpty():
-            self.load(self.feed.next_revision(), new)
+        if new["rows"]:
+            self.load(self.feed.next_revision(), rows.where(~_arrived_with(notes)), new)
 
     def summary(self) -> DataFrame:
         """The rows held per date and outcome, and when the last of them arrived."""
@@ -72,9 +74,17 @@ def _conformed(feed: DataFrame) -> DataFrame:
     return conform(feed, "issue_daily", needs=["loaded_at"]).select(SCHEMAS["issue_daily"].names)
 
 
-def _describe(rows: DataFrame) -> dict:
-    count, total, last = rows.agg(F.count("*"), checksum(rows), F.max("loaded_at")).first()
-    return {"rows": count, "checksum": int(total or 0), "through": last and last.isoformat()}
+def _describe(rows: DataFrame, notes: list[dict]) -> tuple[dict, dict]:
+    """From one pass, a note on the rows that `_arrived_with` the `notes`, and one on later rows."""
+    parts = rows.groupBy(_arrived_with(notes).alias("is_known")).agg(
+        F.count("*"), checksum(rows), F.max("loaded_at")
+    )
+    found = {
+        is_known: {"rows": count, "checksum": int(total), "through": last and last.isoformat()}
+        for is_known, count, total, last in parts.collect()
+    }
+    no_rows = {"rows": 0, "checksum": 0, "through": None}
+    return found.get(True, no_rows), found.get(False, no_rows)
 
 
 def _arrived_with(notes: list[dict]) -> Column:

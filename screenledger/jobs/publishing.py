@@ -45,6 +45,8 @@ class ReportingRun:
 
     Tables are stored per value of `now`. A restarted run takes over those that were completed, and
     a later run writes its own beside them. `first_day` is the feed's, if that is known already.
+    `listed_devices` has every id, site and tag of the history, and spares the reconciliation a pass
+    over that.
     """
 
     tables: Mapping[str, DataFrame]
@@ -53,6 +55,7 @@ class ReportingRun:
     since: dt.date
     sites: Collection[int] | None = None
     first_day: Column | None = None
+    listed_devices: DataFrame | None = None
 
     def publish(self) -> list[Report]:
         """Store the reconciliation, and leave the others to be computed whenever they are read."""
@@ -90,13 +93,15 @@ class ReportingRun:
         def inputs(*names: str) -> list[DataFrame]:
             return [self.tables[name] for name in names]
 
+        history = self.tables["assets_history"]
+        listed = history if self.listed_devices is None else self.listed_devices
         return {
             "fleet_coverage": coverage.fleet_coverage(*inputs(*COVERAGE_INPUTS), self.since),
             "current_snapshot": snapshot.current_snapshot(
                 *inputs("issue_daily", "assets", "accounts"), self.now.date()
             ),
             RECONCILIATION: reconciliation.reconcile_closed_cases(
-                *inputs("closed_case_export", "cases", "assets_history")
+                *inputs("closed_case_export", "cases"), listed
             ),
             "case_device_audit": audits.case_device_audit(
                 *inputs("closed_case_export", "cases", "clinics", "devices"), self.sites

@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 1_000_000
 
 
-def portion_out(rows: DataFrame, *groups: Column | str) -> DataFrame:
+def portion_out(
+    rows: DataFrame, *groups: Column | str, counted: DataFrame | None = None
+) -> DataFrame:
     """Shuffle `rows` to tasks of about `ROWS_PER_TASK` each, and at most about twice as many.
 
     `groups` tell which rows belong in one file. A group stays in one task unless it has more rows
     than that, and is then cut into as few pieces as it takes. One count per group is collected, in
-    a pass of its own. The counts only place the rows: none is lost if they have changed since.
+    a pass of its own unless `counted` has the groups' columns with their `count` already. The
+    counts only place the rows: none is lost if they have changed since.
     """
     spark, grouped = rows.sparkSession, rows.withColumn("_group", F.xxhash64(*groups))
-    sizes = dict(sorted(grouped.groupBy("_group").count().collect()))
+    if counted is None:
+        counts = grouped.groupBy("_group").count()
+    else:
+        counts = counted.groupBy(F.xxhash64(*groups)).sum("count")
+    sizes = dict(sorted(counts.collect()))
     if not sizes:
         return rows
     *starts, total = accumulate(sizes.values(), initial=0)

@@ -5,6 +5,7 @@ last listed the device. A value is filled only if the latest such export gives e
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,22 +21,37 @@ from screenledger.sources.workspace import materialize
 _KEYS = ("ams_id", "asset_id", "cmh_id")
 
 
-def repair_issue_feed(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """Every feed row, gaps filled, with an `outcome`: `complete`, `repaired` or `incomplete`.
+class PackedHistory(NamedTuple):
+    """Each id, site and tag with `masks` of the exports that list it, numbered by `calendar`."""
 
-    The inventory id is found first, by the cleaned tag. The tag and the site then follow from the
-    id. Complete rows pass through without a shuffle.
-    """
+    masks: DataFrame
+    calendar: DataFrame
+
+
+def pack_history(history: DataFrame, export_dates: DataFrame | None = None) -> PackedHistory:
+    """Store the history packed. With all its `export_dates` given, that takes a single pass."""
+    dated = exports(history if export_dates is None else export_dates)
     calendar = materialize(
-        with_position(exports(history), [F.asc("export_date")], "number").selectExpr(
+        with_position(dated, [F.asc("export_date")], "number").selectExpr(
             "export_date", "date AS valid_from", "date_from_unix_date(int(number)) AS date"
         )
     )
     # Each export takes the place of a day in the masks, so that two of one day stay apart.
-    listings = history.drop("date").where(not_null("ams_id"))
-    numbered = lookup(listings, calendar, "export_date", "inner")
+    numbered = lookup(history.drop("date"), calendar, "export_date", "inner")
     packed = pack_days(numbered, ["ams_id", "cmh_id", "asset_tag"])
-    masks = materialize(packed.withColumn("tag", cleaned("asset_tag")))
+    return PackedHistory(materialize(packed.withColumn("tag", cleaned("asset_tag"))), calendar)
+
+
+def repair_issue_feed(
+    feed: DataFrame, history: DataFrame, packed: PackedHistory | None = None
+) -> DataFrame:
+    """Every feed row, gaps filled, with an `outcome`: `complete`, `repaired` or `incomplete`.
+
+    The inventory id is found first, by the cleaned tag. The tag and the site then follow from the
+    id. Complete rows pass through without a shuffle. A history that comes `packed` is not read.
+    """
+    masks, calendar = packed or pack_history(history.where(not_null("ams_id")), history)
+    masks = masks.where(not_null("ams_id"))
     gaps = feed.where(~not_null(*_KEYS)).withColumn(
         "tag", F.when(F.isnull("ams_id"), cleaned("asset_id"))
     )

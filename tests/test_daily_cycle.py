@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from screenledger.jobs.daily_cycle import DailyCycle
+from screenledger.jobs.feed_loading import FeedStore
 from screenledger.plans import maintenance
 from screenledger.sources.digests import ChangedInputError
 from tests.messy_inputs import messy_tables
@@ -13,6 +14,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    frame,
     physical_plan,
     rows_of,
     spoil,
@@ -96,6 +98,46 @@ def test_a_late_export_repairs_the_days_after_it(spark, tmp_path):
     assert repaired.read_revision(1).count() == 2
 
 
+def test_the_stages_share_their_passes_over_feed_and_history(spark, tmp_path, monkeypatch):
+    passes = []
+
+    def record(owner, name):
+        action = getattr(owner, name)
+
+        def recording(subject, *arguments, **options):
+            rows = subject._df if owner is DataFrameWriter else subject
+            passes.append(" ".join(rows.inputFiles()))
+            return action(subject, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    # Both ticket matches without an inventory id and repeated rows have to survive the sharing.
+    folder = write_inputs(
+        tmp_path / "in",
+        issue_daily=down("T", 10, 40, 40, ams=None) + down(None, 10) + down("T", None),
+        assets_history=listed(1, 10, 40, 40) + listed(None, 10, 40, tag="U"),
+        cases=[(5, 10, at(day(10))), (6, 10, at(day(10)))],
+        closed_case_export=[("T", day(10), 5), ("U", day(10), 6)],
+    )
+    record(DataFrameWriter, "parquet")
+    for name in ("collect", "isEmpty"):
+        record(type(spark.range(0)), name)
+    totals = maintenance.run_daily_cycle(spark.newSession(), folder, output_dir=tmp_path)
+    assert_matches_sql(totals, folder, SQL["run_daily_cycle"])
+    tables = ("in/issue_daily", "in/assets_history", "inventory/history")
+    assert [sum(table in files for files in passes) for table in tables] == [6, 4, 3]
+
+
+def test_catching_up_adds_no_delivery_without_later_rows(spark, tmp_path):
+    store, without_arrival = FeedStore(spark, str(tmp_path)), [(day(11), "T")]
+    store.catch_up(frame(spark, "issue_daily", []))
+    assert store.feed.revisions() == []
+    for extra in ([], without_arrival):
+        store.catch_up(frame(spark, "issue_daily", down("T", 10, 10) + extra))
+    assert store.feed.revisions() == [0]
+    assert_rows(store.feed.read(), down("T", 10, 10))
+
+
 def test_an_archiving_run_flags_the_feed_once_and_reads_no_report_back(
     spark, messy_dir, tmp_path, monkeypatch
 ):
