deploy_report_catalog: let the views share and skip scans

Symptom: Reading the deployed views together scanned the history twice and the feed seven times, and joined the SKU registry although no selected column used it.
Evidence: On the large input the tool counted 44,703,116 rows read, 39 scans, 169 stages, 199 MB shuffled and 76 s of task CPU; the two history scans differed only in how their projections were merged, and structs in the ledgers' generator kept unused flags alive.
Fix: The view SQL packs days in one projection, computes the ledger flags outside the generator and joins the registry last, so Spark prunes what is not selected and reuses equal shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1257 -> 1167 s, shuffle 2.27 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.78 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5892 -> 3507 s, shuffle 15.36 -> 9.41 GB, spill 0.03 -> 0.00 GB, read 25.02 -> 16.10 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1157 -> 1246 s, shuffle 2.93 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.72 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -144,6 +144,11 @@ WHERE date != {today}"""
 
 
 def _case_ledger(today: str, first_day: str, by_rank: bool) -> str:
+    """Each tally is booked on its day and on its eve.
+
+    The flags stay outside the generator, so Spark works out only those that a reader's columns
+    need. Without the opening flags, that spares the search for the feed's first day.
+    """
     split, join = "", ""
     if by_rank:
         split = "string(ranking) AS clinic_ranking,"
@@ -151,31 +156,36 @@ def _case_ledger(today: str, first_day: str, by_rank: bool) -> str:
     return f"""
 SELECT *, starting_balance + new_cases - closed_cases AS net_cases
 FROM (
-    SELECT device_type, booked_on AS date, {split}
-        count(DISTINCT if(is_held, asset_id, NULL)) AS starting_balance,
-        count(asset_id) FILTER (WHERE is_new) AS new_cases,
-        count(asset_id) FILTER (WHERE is_closed) AS closed_cases
+    SELECT device_type, tally.date - days_early AS date, {split}
+        count(DISTINCT if(days_early = 0 OR new_rows < copies, asset_id, NULL)) AS starting_balance,
+        count(asset_id) FILTER (WHERE days_early = 1 AND new_rows > 0) AS new_cases,
+        count(asset_id) FILTER (WHERE days_early = 0 AND closed_rows > 0) AS closed_cases
     FROM {_flagged_tallies(today, first_day)} tally {join}
-    LATERAL VIEW inline(array(
-        struct(date - 1, new_rows < copies, new_rows > 0, false),
-        struct(date - 0, true, false, closed_rows > 0)
-    )) AS booked_on, is_held, is_new, is_closed
-    WHERE booked_on != {today}
+    LATERAL VIEW explode(array(0, 1)) AS days_early
+    WHERE tally.date - days_early != {today}
     GROUP BY ALL
 )"""
 
 
-def _packed(rows: str, keys: str) -> str:
-    """Dated `rows` as masks of days, like `day_masks.pack_days`."""
-    offset = f"pmod(unix_date(date), {BLOCK_DAYS})"
+def _packed(rows: str, keys: str, day: str = "date") -> str:
+    """The `rows` as masks of their `day`, like `day_masks.pack_days`.
+
+    Day, block and bit come from one projection, which leaves Spark one way to plan the scan. Only
+    equal plans are shared by a query that reads both the coverage and the rates.
+    """
+    offset = f"pmod(unix_date({day}), {BLOCK_DAYS})"
     return f"""(
-        SELECT {keys}, date - {offset} AS block, bit_or(1L << {offset}) AS days
-        FROM ({rows}) GROUP BY ALL
+        SELECT {keys}, block, bit_or(day_bit) AS days
+        FROM (SELECT {keys}, {day} - {offset} AS block, 1L << {offset} AS day_bit FROM ({rows}))
+        GROUP BY ALL
     )"""
 
 
-def _devices_per_day(masks: str, **conditions: str) -> str:
-    """Per date and ranking, the distinct inventory ids in `masks` that meet each condition."""
+def _devices_per_day(masks: str, outer_join: str = "", **conditions: str) -> str:
+    """Per date and ranking, the distinct inventory ids in `masks` that meet each condition.
+
+    An `outer_join` that only conditions need comes last, where Spark drops it if none is read.
+    """
     days = (f"bit_or(if({test}, days, 0)) AS {name}" for name, test in conditions.items())
     counts = (
         f"count(if(bit_get({name}, day_no) = 1, ams_id, NULL)) AS {name}" for name in conditions
@@ -186,6 +196,7 @@ def _devices_per_day(masks: str, **conditions: str) -> str:
         SELECT ranking, device.ams_id, block, bit_or(days) AS days, {", ".join(days)}
         FROM {masks}
         JOIN {_RANKINGS} site ON site.cmh_id <=> device.cmh_id AND ranking IS NOT NULL
+        {outer_join}
         GROUP BY ALL
     )
     LATERAL VIEW explode(sequence(0, {BLOCK_DAYS - 1})) AS day_no
@@ -196,13 +207,13 @@ def _devices_per_day(masks: str, **conditions: str) -> str:
 
 def _fleet_coverage(since: str, history_by_day: bool) -> str:
     stored_days = f"date >= {since}" if history_by_day else "true"
-    screens = f"""SELECT *, to_date(export_date) - 1 AS date
+    screens = f"""SELECT *
         FROM (SELECT export_date, ams_id, cmh_id, asset_tag FROM assets_history
               WHERE status = '{INSTALLED}' AND product = '{SCREEN_PRODUCT}' AND {stored_days})
         WHERE export_date >= to_timestamp_ntz({since} + 1)"""
     fleet = _devices_per_day(
-        f"""{_packed(screens, "ams_id, cmh_id, asset_tag")} device
-        LEFT JOIN (
+        f"{_packed(screens, 'ams_id, cmh_id, asset_tag', 'to_date(export_date) - 1')} device",
+        """LEFT JOIN (
             SELECT DISTINCT upper(tags.field_services_tag) AS tag, sku_type.name AS type_name
             FROM asset_registry tags
             JOIN sku ON sku.id = tags.sku_id
